@@ -1,0 +1,39 @@
+"""Feeding stored tables to a streaming job piece by piece, in their order of arrival."""
+
+from collections.abc import Iterator, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from clickweir.sources.files import Files
+from clickweir.sources.sinks import replace_partitions
+from clickweir.sources.tables import SCHEMAS, read_table, stream_parquet
+
+
+def split_by_arrival(rows: DataFrame, count: int) -> list[DataFrame]:
+    """Cut a table into `count` consecutive ranges of `seq` of equal width.
+
+    The cuts depend on the table alone, so a resumed replay makes the same ones. A table without a `seq`
+    has no order to keep and is cut by a hash of its rows.
+    """
+    if "seq" not in rows.columns:
+        return [rows.where(F.pmod(F.hash(*rows.columns), F.lit(count)) == i) for i in range(count)]
+    low, high = rows.agg(F.min("seq"), F.max("seq")).first()
+    if low is None:
+        return [rows] * count
+    ends = [low - 1 + (high - low + 1) * i // count for i in range(count + 1)]
+    return [rows.where(F.col("seq").between(before + 1, last)) for before, last in zip(ends, ends[1:])]
+
+
+def replay(spark: SparkSession, data_dir: str, tables: Sequence[str], inbox: str, count: int) -> Iterator[list[DataFrame]]:
+    """Deliver `tables` to `inbox` in `count` increments, yielding a stream per table after each.
+
+    Increments that an earlier run delivered are not delivered again.
+    """
+    files = Files(spark, inbox)
+    pieces = {table: split_by_arrival(read_table(spark, data_dir, table), count) for table in tables}
+    for i in range(count):
+        for table in tables:
+            if not files.exists(f"{inbox}/{table}/increment={i}"):
+                replace_partitions(pieces[table][i].withColumn("increment", F.lit(i)), f"{inbox}/{table}", "increment")
+        yield [stream_parquet(spark, f"{inbox}/{table}/increment=*/*.parquet", SCHEMAS[table]) for table in tables]
