@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickweir.functions.time import shifted
-from clickweir.operators.skew import SLICE, slice_hot_keys
+from clickweir.operators.skew import SLICE, Slicing
 
 _BORROWED = "_borrowed"
 _VALUE = "_value"
@@ -34,16 +34,12 @@ def with_previous(
             {f"previous_{back}": F.lag(F.struct(*columns), back).over(history) for back in range(1, depth + 1)}
         )
 
-    sliced = slice_hot_keys(rows, keys, order)
-    if sliced is None:
+    slicing = Slicing.of(rows, keys, order)
+    if slicing is None:
         return lagged(rows, keys)
 
     newest_first = Window.partitionBy(*keys, SLICE).orderBy(*map(F.desc, order))
-    tails = (
-        sliced.where(F.col(SLICE).isNotNull())
-        .withColumn(_VALUE, F.row_number().over(newest_first))
-        .where(F.col(_VALUE) <= depth)
-    )
+    tails = slicing.hot(rows).withColumn(_VALUE, F.row_number().over(newest_first)).where(F.col(_VALUE) <= depth)
     # A tail row is needed up to the slice in which `depth` later rows have replaced it.
     per_key = Window.partitionBy(*keys)
     needed_until = F.coalesce(F.lead(SLICE, depth).over(per_key.orderBy(*order)), F.max(SLICE).over(per_key))
@@ -53,7 +49,7 @@ def with_previous(
         .withColumn(SLICE, F.explode(F.sequence(F.col(SLICE) + 1, F.col(_VALUE))))
         .drop(_VALUE)
     )
-    return _own_rows(lagged(_with_borrowed(sliced, borrowed), [*keys, SLICE]))
+    return _own_rows(lagged(_with_borrowed(slicing.all(rows), borrowed), [*keys, SLICE]))
 
 
 def with_running(
@@ -78,15 +74,15 @@ def with_running(
         return aggregate(_VALUE).over(frame)
 
     in_order = [direction(column) for column in order]
-    sliced = slice_hot_keys(rows, keys, order)
-    if sliced is None:
-        return rows.withColumn(_VALUE, value).withColumn(name, so_far(keys, in_order, include_current)).drop(_VALUE)
+    slicing = Slicing.of(rows, keys, order)
+    valued = rows.withColumn(_VALUE, value)
+    if slicing is None:
+        return valued.withColumn(name, so_far(keys, in_order, include_current)).drop(_VALUE)
 
-    sliced = sliced.withColumn(_VALUE, value)
-    totals = sliced.where(F.col(SLICE).isNotNull()).groupBy(*keys, SLICE).agg(aggregate(_VALUE).alias(_VALUE))
+    totals = slicing.hot(valued).groupBy(*keys, SLICE).agg(aggregate(_VALUE).alias(_VALUE))
     borrowed = totals.withColumn(_VALUE, so_far(keys, [direction(SLICE)], current=False))
     running = so_far([*keys, SLICE], [F.desc(_BORROWED), *in_order], include_current)
-    return _own_rows(_with_borrowed(sliced, borrowed).withColumn(name, running)).drop(_VALUE)
+    return _own_rows(_with_borrowed(slicing.all(valued), borrowed).withColumn(name, running)).drop(_VALUE)
 
 
 def with_newest_time(events: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

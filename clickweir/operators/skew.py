@@ -50,25 +50,41 @@ def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()
     return cuts.select("at.key", F.to_json("at", _EXACT_TIMES).alias("json")).collect()
 
 
-def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
-    """Cut each hot key's rows into slices that follow `order`; None when no key is hot.
+@dataclass(frozen=True)
+class Slicing:
+    """Cuts the rows of each hot key into slices that follow an order."""
 
-    The added `SLICE` column rises with `order` inside a hot key and is null for all other keys.
-    """
-    cuts = _sample_cuts(rows, keys, order)
-    if not cuts:
-        return None
-    position = _position(keys, order)
-    position_type = rows.select(position).schema[0].dataType.simpleString()
-    as_json = "[" + ",".join(cut.json for cut in cuts) + "]"
-    bounds = F.sort_array(F.from_json(F.lit(as_json), f"array<{position_type}>", _EXACT_TIMES))
-
-    sliced = rows.withColumn(SLICE, F.when(_key_hash(keys).isin({cut.key for cut in cuts}), 0))
-    # A binary search, unrolled so that it stays inside generated code.
-    for bit in reversed(range(len(cuts).bit_length())):
-        ahead = F.col(SLICE) + (1 << bit)
-        sliced = sliced.withColumn(SLICE, F.when(F.get(bounds, ahead - 1) <= position, ahead).otherwise(F.col(SLICE)))
-    return sliced
+    is_hot: Column
+    slice_number: Column
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Slicing | None":
+        """The slicing for `rows`, or None if no key is hot."""
+        cuts = _sample_cuts(rows, keys, order)
+        if not cuts:
+            return None
+        position = _position(keys, order)
+        position_type = rows.select(position).schema[0].dataType.simpleString()
+        as_json = "[" + ",".join(cut.json for cut in cuts) + "]"
+        bounds = F.sort_array(F.from_json(F.lit(as_json), f"array<{position_type}>", _EXACT_TIMES))
+        strides = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
+
+        def binary_search(at: Column) -> Column:
+            def stride_on(passed: Column, stride: Column) -> Column:
+                return F.when(F.get(bounds, passed + stride - 1) <= at, passed + stride).otherwise(passed)
+
+            return F.aggregate(strides, F.lit(0), stride_on)
+
+        # Going through `transform` evaluates the position once instead of at every stride.
+        return cls(_key_hash(keys).isin({cut.key for cut in cuts}), F.transform(F.array(position), binary_search)[0])
+
+    def all(self, rows: DataFrame) -> DataFrame:
+        """Add `SLICE`, which rises with the order inside a hot key and is null for the other keys."""
+        return rows.withColumn(SLICE, F.when(self.is_hot, self.slice_number))
+
+    def hot(self, rows: DataFrame) -> DataFrame:
+        """The rows of hot keys only, with their `SLICE`."""
+        return rows.where(self.is_hot).withColumn(SLICE, self.slice_number)
 
 
 @dataclass(frozen=True)

@@ -252,4 +252,4 @@ class AdConversions(CapParameters, StreamJob):
 
 def ad_conversions_stream(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
     """Stream the behaviour and ad click archives through `AdConversions` and return the credited purchases."""
-    return AdConversions.create(spark, **parameters).run_stored(data_dir)
+    return AdConversions.for_archive(spark, **parameters).run_stored(data_dir)

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweir.functions.time import HOUR, is_plausible, period_index
+from clickweir.functions.time import is_plausible, period_index
 from clickweir.plans.events import having
 from clickweir.session import fresh_folder
 from clickweir.sources.files import Files
@@ -40,7 +40,7 @@ class TopicTail(StreamJob):
     def open_tables(self) -> None:
         self.messages = self.append_table("messages", LINES)
 
-    def attach(self, topic: Topic) -> DataFrame:
+    def attach(self, topic: Topic, max_files: int | None = None) -> DataFrame:
         """The stream to start the job with. The first call fixes the position; later ones resume from it."""
         files, marker = Files(self.spark, self.output), f"{self.output}/attached"
         if not files.exists(marker):
@@ -49,7 +49,7 @@ class TopicTail(StreamJob):
                 skip = topic.stream(self.spark).writeStream.foreachBatch(lambda batch, batch_id: None)
                 skip.option("checkpointLocation", self.checkpoint).trigger(availableNow=True).start().awaitTermination()
             files.make_folder(marker)
-        return topic.stream(self.spark)
+        return topic.stream(self.spark, max_files)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.messages.append(number_lines(batch, after=batch_id * LINES_PER_BATCH), batch_id)
@@ -82,14 +82,14 @@ def behavior_archive_replay(spark: SparkSession, data_dir: str, output: str | No
 class BehaviorDedup(StreamJob):
     """Remove redelivered behaviour events: append the first copy of each to `events`.
 
-    Copies share their event time, so a micro-batch is compared with the stored hours that it touches and
-    no others. That recognises a repeat however late it comes, with no state that must expire.
+    Copies share their event time, so a micro-batch is compared with the stored periods that it touches
+    and no others. That recognises a repeat however late it comes, with no state that must expire.
     """
 
     inputs = ("behavior_log",)
 
     def open_tables(self) -> None:
-        self.events = self.append_table("events", SCHEMAS["behavior_log"], period_index("ts", HOUR))
+        self.events = self.append_table("events", SCHEMAS["behavior_log"], period_index("ts", self.partition_seconds))
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return having(events, "ts")
@@ -106,4 +106,4 @@ class BehaviorDedup(StreamJob):
 
 def behavior_dedup_stream(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
     """Stream the behaviour archive through `BehaviorDedup` and return the first copies."""
-    return BehaviorDedup.create(spark, **parameters).run_stored(data_dir)
+    return BehaviorDedup.for_archive(spark, **parameters).run_stored(data_dir)

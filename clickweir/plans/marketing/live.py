@@ -56,12 +56,12 @@ class MarketingTotal(MarketingByChannel):
 
 def marketing_by_channel_job(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
     """Stream the stored promotion events through `MarketingByChannel` and return every window's counts."""
-    return MarketingByChannel.create(spark, **parameters).run_stored(data_dir)
+    return MarketingByChannel.for_archive(spark, **parameters).run_stored(data_dir)
 
 
 def marketing_total_job(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
     """Stream the stored promotion events through `MarketingTotal` and return every window's total."""
-    return MarketingTotal.create(spark, **parameters).run_stored(data_dir)
+    return MarketingTotal.for_archive(spark, **parameters).run_stored(data_dir)
 
 
 @dataclass(kw_only=True)

@@ -58,16 +58,16 @@ class UniqueVisitors(FeedJob):
     feed = BEHAVIOR
 
     def open_tables(self) -> None:
-        hour = period_index(last_second(), HOUR)
-        self.visitors = self.append_table("state/visitors", "window_end timestamp, user_id bigint", hour)
-        self.counts = self.versioned_table("counts", "window_end timestamp, uv bigint", hour)
+        period = period_index(last_second(), self.partition_seconds)
+        self.visitors = self.append_table("state/visitors", "window_end timestamp, user_id bigint", period)
+        self.counts = self.versioned_table("counts", "window_end timestamp, uv bigint", period)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         sightings = views(batch).select(period_end("ts", self.size).alias("window_end"), "user_id")
         known = self.visitors.read(self.visitors.partitions_of(sightings), before=batch_id)
-        hours = self.visitors.append(sightings.distinct().join(known, sightings.columns, "left_anti"), batch_id)
-        counts = self.visitors.read(hours).groupBy("window_end").agg(F.count("*").alias("uv"))
-        self.counts.replace(counts, batch_id, hours)
+        periods = self.visitors.append(sightings.distinct().join(known, sightings.columns, "left_anti"), batch_id)
+        counts = self.visitors.read(periods).groupBy("window_end").agg(F.count("*").alias("uv"))
+        self.counts.replace(counts, batch_id, periods)
         self.print(counts.orderBy("window_end"), "uv count")
 
     def result(self) -> DataFrame:
@@ -168,20 +168,20 @@ def running_daily_visitors_stream(spark: SparkSession, data_dir: str, **paramete
 
 @dataclass(kw_only=True)
 class AbandonedCarts(StreamJob):
-    """Keep in `carts` every item put in a cart and not bought by that user within `wait` seconds.
+    """Keep in `carts` every item put in a cart and not bought by that user within `patience` seconds.
 
     A purchase takes its carts out of the table, however late it arrives. `overdue` gives the ones to alert
     on while the stream is live; at the end of the input, those still waiting count as abandoned too.
     """
 
-    wait: int = HOUR
+    patience: int = HOUR
 
     inputs = ("behavior_log",)
 
     def open_tables(self) -> None:
         action = "seq bigint, user_id bigint, item_id bigint, ts timestamp"
         self.clock = Clock(self.spark, f"{self.output}/state/clock")
-        self.join = AsOfStreams(self, action, action, ["user_id", "item_id"], self.wait, forward=True)
+        self.join = AsOfStreams(self, action, action, ["user_id", "item_id"], self.patience, forward=True)
         self.carts = self.join.result_table("carts", "seq bigint, user_id bigint, item_id bigint, cart_ts timestamp", "cart_ts")
 
     def prepare(self, events: DataFrame) -> DataFrame:
@@ -196,7 +196,7 @@ class AbandonedCarts(StreamJob):
 
     def overdue(self, periods: list[int] | None = None) -> DataFrame:
         """The carts whose waiting time the stream has passed."""
-        return self.carts.read(periods).where(shifted("cart_ts", self.wait) < self.clock.reading())
+        return self.carts.read(periods).where(shifted("cart_ts", self.patience) < self.clock.reading())
 
     def result(self) -> DataFrame:
         return self.carts.read()
@@ -204,4 +204,4 @@ class AbandonedCarts(StreamJob):
 
 def abandoned_carts_stream(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
     """Stream the behaviour archive through `AbandonedCarts` and return the carts that no purchase followed."""
-    return AbandonedCarts.create(spark, **parameters).run_stored(data_dir)
+    return AbandonedCarts.for_archive(spark, **parameters).run_stored(data_dir)

@@ -5,7 +5,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickweir.functions.time import HOUR, period_index, shifted
+from clickweir.functions.time import period_index, shifted
 from clickweir.operators.sessions import session_pieces, with_session_start
 from clickweir.operators.windows import Windows, count_runs, event_spans, per_window, side_by_side, top_of_runs
 from clickweir.plans.events import having
@@ -111,15 +111,15 @@ class UrlCountRevisions(StreamJob):
 
 def url_count_revisions_stream(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
     """Stream the access archive through `UrlCountRevisions` and return the counts that late requests changed."""
-    return UrlCountRevisions.create(spark, **parameters).run_stored(data_dir)
+    return UrlCountRevisions.for_archive(spark, **parameters).run_stored(data_dir)
 
 
 @dataclass(kw_only=True)
 class SiteVisits(StreamJob):
     """Group each address's requests into `visits`, which end at a pause of over `gap` seconds.
 
-    A late request can extend a stored visit or join two into one. Visits are filed by the hour of their
-    end, so a micro-batch reads only the hours from just before its oldest request on.
+    A late request can extend a stored visit or join two into one. Visits are filed by the time of their
+    end, so a micro-batch reads only the periods from just before its oldest request on.
     """
 
     gap: int = VISIT_GAP
@@ -129,7 +129,7 @@ class SiteVisits(StreamJob):
     def open_tables(self) -> None:
         schema = """ip string, visit_start timestamp, visit_end timestamp, requests bigint,
             entry_url string, exit_url string, entry_seq bigint, exit_seq bigint"""
-        self.visits = self.versioned_table("visits", schema, period_index("visit_end", HOUR))
+        self.visits = self.versioned_table("visits", schema, period_index("visit_end", self.partition_seconds))
 
     def prepare(self, requests: DataFrame) -> DataFrame:
         return having(requests, "ip", "ts", "url").select("seq", "ip", "ts", "url")
@@ -138,14 +138,14 @@ class SiteVisits(StreamJob):
         request = F.struct("ts", "seq", "url")
         summaries = F.count("*").alias("requests"), F.min(request).alias("entry"), F.max(request).alias("exit")
         new = session_pieces(batch, ["ip"], self.gap, *summaries).drop("block").withColumn("is_new", F.lit(True))
-        (earliest,) = batch.select(F.min(period_index(shifted("ts", -self.gap), HOUR))).first()
-        stored = self.visits.read([hour for hour in self.visits.partitions() if hour >= earliest], before=batch_id)
+        (earliest,) = batch.select(F.min(period_index(shifted("ts", -self.gap), self.partition_seconds))).first()
+        stored = self.visits.read([part for part in self.visits.partitions() if part >= earliest], before=batch_id)
 
         chained = with_session_start(new.unionByName(self._as_pieces(stored)), ["ip"], self.gap)
         pieces = self.cached(chained.withColumn("changed", F.max("is_new").over(Window.partitionBy("ip", "session_start"))))
-        hours = self.visits.partitions_of(pieces.where("changed").withColumnRenamed("end", "visit_end"))
-        visits = self._as_visits(pieces).where(self.visits.partition.isin(hours))
-        self.visits.replace(visits, batch_id, hours)
+        periods = self.visits.partitions_of(pieces.where("changed").withColumnRenamed("end", "visit_end"))
+        visits = self._as_visits(pieces).where(self.visits.partition.isin(periods))
+        self.visits.replace(visits, batch_id, periods)
         self.print(visits.orderBy(F.desc("visit_end")), "visit")
 
     def result(self) -> DataFrame:
@@ -174,4 +174,4 @@ class SiteVisits(StreamJob):
 
 def site_visits_stream(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
     """Stream the access archive through `SiteVisits` and return all visits, the open ones included."""
-    return SiteVisits.create(spark, **parameters).run_stored(data_dir)
+    return SiteVisits.for_archive(spark, **parameters).run_stored(data_dir)

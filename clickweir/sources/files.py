@@ -1,5 +1,7 @@
 """Folder operations on whichever file system Spark reads a path from: local, HDFS or an object store."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -23,6 +25,24 @@ class Files:
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
+    def read_text(self, path: str) -> str:
+        stream = self._system.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, path: str, text: str) -> None:
+        """Write a small new file. It appears whole or not at all."""
+        draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
+        stream = self._system.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if not self._system.rename(draft, self._path(path)):
+            raise OSError(f"could not create {path}")
+
     def remove(self, path: str) -> None:
         """Remove a folder and its content. Only for folders that the caller wrote in this run."""
         self._system.delete(self._path(path), True)

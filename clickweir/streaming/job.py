@@ -1,17 +1,21 @@
 """The frame of a streaming job: one query, one checkpoint, and tables written per micro-batch."""
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
-from typing import ClassVar
+from dataclasses import dataclass, fields
+from typing import ClassVar, Self
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clickweir.functions.time import DAY, HOUR
 from clickweir.session import fresh_folder
 from clickweir.sources.feeds import REJECTED, Feed, fail_on_first, rejected_rows
+from clickweir.sources.files import Files
 from clickweir.sources.lines import number_lines
 from clickweir.sources.sinks import show
 from clickweir.sources.tables import SCHEMAS, stream_parquet, table_path
@@ -22,25 +26,30 @@ from clickweir.streaming.tables import AppendTable, VersionedTable
 LINES_PER_BATCH = 10**11
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
+_FREE_TO_CHANGE = {"spark", "output", "console", "strict"}
 
 
 @dataclass(kw_only=True)
 class StreamJob(ABC):
     """A streaming job that keeps its tables and its checkpoint together under `output`.
 
-    Start it again with the same `output` and parameters and it resumes where it stopped. Its fields are
-    its parameters; `console` also prints what each micro-batch produces.
+    Start it again with the same `output` and it resumes where it stopped. Its fields are its parameters,
+    and those that shape its tables cannot change between runs. `console` also prints what each micro-batch
+    produces. Tables that are divided by time have partitions of `partition_seconds`: the shorter they are,
+    the less a micro-batch has to redo, and the more files a long backlog makes.
     """
 
     spark: SparkSession
     output: str
     console: bool = False
+    partition_seconds: int = HOUR
 
     # The names of the tables that the input streams look like, in the order that `start` takes them.
     inputs: ClassVar[tuple[str, ...]]
 
     def __post_init__(self) -> None:
         self._cleanup = ExitStack()
+        self._failure: Exception | None = None
         self.open_tables()
 
     @property
@@ -69,14 +78,25 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, every: int | None = None) -> StreamingQuery:
         """Start the job: with a trigger `every` so many seconds, or else until the input at hand is done."""
+        self._failure = None
+        self._pin_parameters()
         self.before_start()
         trigger = {"availableNow": True} if every is None else {"processingTime": f"{every} seconds"}
         writer = self.prepare(*streams).writeStream.outputMode("update").foreachBatch(self._on_batch)
         return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
+    def wait(self, query: StreamingQuery) -> None:
+        """Block until a started job ends. If `process` failed, its own error is raised instead of Spark's wrapper."""
+        try:
+            query.awaitTermination()
+        except StreamingQueryException:
+            if self._failure is None:
+                raise
+            raise self._failure from None
+
     def run(self, *streams: DataFrame) -> DataFrame:
         """Process the input at hand, stop, and return the result."""
-        self.start(*streams).awaitTermination()
+        self.wait(self.start(*streams))
         return self.result()
 
     def run_stored(self, data_dir: str, increments: int = 1) -> DataFrame:
@@ -84,14 +104,19 @@ class StreamJob(ABC):
         if increments == 1:
             return self.run(*[stream_parquet(self.spark, table_path(data_dir, t), SCHEMAS[t]) for t in self.inputs])
         for streams in replay(self.spark, data_dir, self.inputs, f"{self.output}/replay", increments):
-            self.start(*streams).awaitTermination()
+            self.wait(self.start(*streams))
         return self.result()
 
     @classmethod
-    def create(cls, spark: SparkSession, output: str | None = None, **parameters) -> "StreamJob":
+    def create(cls, spark: SparkSession, output: str | None = None, **parameters) -> Self:
         """The job with these parameters; without an `output`, it writes to a new place in the shared folder."""
         return cls(spark=spark, output=output or fresh_folder(spark, cls.__name__), **parameters)
 
+    @classmethod
+    def for_archive(cls, spark: SparkSession, **parameters) -> Self:
+        """`create` for input that spans many days, where partitions of a day make fewer and larger files."""
+        return cls.create(spark, **{"partition_seconds": DAY, **parameters})
+
     def append_table(self, name: str, schema: str, partition: Column | None = None) -> AppendTable:
         return AppendTable(self.spark, f"{self.output}/{name}", schema, partition)
 
@@ -108,14 +133,28 @@ class StreamJob(ABC):
         if self.console:
             show(rows, label)
 
+    def _pin_parameters(self) -> None:
+        """Record the job in a new output, and refuse to mix its results with those of a different one."""
+        pinned = {"job": type(self).__name__}
+        pinned |= {field.name: getattr(self, field.name) for field in fields(self) if field.name not in _FREE_TO_CHANGE}
+        files, path = Files(self.spark, self.output), f"{self.output}/job.json"
+        if not files.exists(path):
+            files.create_text(path, json.dumps(pinned))
+        elif (earlier := json.loads(files.read_text(path))) != pinned:
+            raise ValueError(f"{self.output} belongs to {earlier}; use a new output for {pinned}")
+
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         self.process(batch, batch_id)
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with _adaptive(batch.sparkSession), self._cleanup:
-            # Counting runs every partition once, which is also what commits the state of aggregations.
-            if self.cached(batch).count():
-                self._apply(batch, batch_id)
+        try:
+            with _adaptive(batch.sparkSession), self._cleanup:
+                # Counting runs every partition once, which is also what commits the state of aggregations.
+                if self.cached(batch).count():
+                    self._apply(batch, batch_id)
+        except Exception as error:
+            self._failure = error
+            raise
 
 
 @dataclass(kw_only=True)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickweir.functions.time import HOUR, period_index
+from clickweir.functions.time import period_index
 from clickweir.operators.ordered import as_of
 from clickweir.operators.ranking import top_n
 from clickweir.operators.sequences import BY_ARRIVAL, match_sequence
@@ -54,7 +54,7 @@ class AsOfStreams:
         self._keys = keys
         self._within = within
         self._forward = forward
-        self._period = max(within, HOUR)
+        self._period = max(within, job.partition_seconds)
         self._events = job.append_table("state/events", events, period_index("ts", self._period))
         self._candidates = job.append_table("state/candidates", candidates, period_index("ts", self._period))
 

@@ -7,12 +7,13 @@ it touches, and the job recomputes its results for just those. Windows that have
 included, and keep being revised until they have.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickweir.functions.time import HOUR, last_second, period_index, shifted
+from clickweir.functions.time import last_second, period_index, shifted
 from clickweir.operators.ranking import BoardStyle, leaderboards
 from clickweir.operators.windows import Windows, add_up, cut_spans, sliding_counts, sliding_top
 from clickweir.sources.sinks import CONSOLE_ROWS
@@ -32,18 +33,16 @@ class Restated:
 class SpanStore:
     """The spans of a job, for the key columns in the schema `keys`.
 
-    A period is the smallest multiple of the window size that is at least `min_period` seconds long.
+    A period is the job's `partition_seconds`, rounded up to a multiple of the window size.
     """
 
-    def __init__(
-        self, job: StreamJob, windows: Windows, keys: str = "", counts: str = "cnt bigint", min_period: int = HOUR
-    ) -> None:
+    def __init__(self, job: StreamJob, windows: Windows, keys: str, counts: str = "cnt bigint") -> None:
         self._job = job
         self.windows = windows
         self.keys = column_names(keys)
-        self._period = -(-min_period // windows.size) * windows.size
+        self._period = math.ceil(job.partition_seconds / windows.size) * windows.size
         self._length = self._period // windows.slide
-        self._schema = ", ".join(filter(None, [keys, "first bigint, last bigint", counts]))
+        self._schema = f"{keys}, first bigint, last bigint, {counts}"
         self._spans = self.run_table("state/spans")
 
     def run_table(self, name: str) -> VersionedTable:
