@@ -21,7 +21,8 @@ def is_blank(text: Column) -> Column:
 
 def integer(text: Column, data_type: str) -> Column:
     """An optionally signed, optionally padded ASCII integer; null for anything else or on overflow."""
-    return F.when(text.rlike(r"\A[\x00-\x20]*+[+-]?[0-9]++[\x00-\x20]*+\z"), text.try_cast(data_type))
+    # Spark's cast accepts just that, except that it also takes the delete character for padding.
+    return F.when(~text.contains("\x7f"), text.try_cast(data_type))
 
 
 def log_time(text: Column, zone: str = "UTC") -> Column:
@@ -37,4 +38,5 @@ def page_of(url: Column | str) -> Column:
 
 def is_content_page(page: Column) -> Column:
     """Whether a page is something people read, as opposed to an empty path or a static file."""
-    return (page != "") & ~page.rlike(rf"(?i)\.({'|'.join(STATIC_FILE_EXTENSIONS)})\z")
+    ending = F.right(page, F.lit(1 + max(map(len, STATIC_FILE_EXTENSIONS))))
+    return (page != "") & ~ending.rlike(rf"(?i)\.({'|'.join(STATIC_FILE_EXTENSIONS)})\z")

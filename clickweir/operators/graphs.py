@@ -1,13 +1,13 @@
 """Iterative graph algorithms on DataFrames of edges.
 
 Each runs until it has converged, with no limit on the number of passes. Neighbours are only ever
-aggregated or joined, never collected, and every join is followed by an aggregation on the other end of
-the edge, which lets adaptive execution split the partition of a hub.
+aggregated or joined, never collected, and every join spreads the edges of a hub over many tasks.
 """
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from clickweir.operators.skew import Salting, with_group_totals
 from clickweir.session import fresh_folder, materialize
 from clickweir.sources.files import Files
 
@@ -50,44 +50,47 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each node's higher neighbours at the lowest node it knows."""
-    lowest = links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest"))
-    joined = links.join(lowest, F.col("low") == F.col("node"), "left")
-    return joined.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
+    ends = links.withColumn("node", F.explode(F.array("high", "low")))
+    known = with_group_totals(ends, ["node"], F.min, lowest="low")
+    return known.where(F.col("node") == F.col("low")).select("high", F.col("lowest").alias("low")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Point each node and its lower neighbours at the lowest of them."""
-    lowest = links.groupBy("high").agg(F.min("low").alias("lowest"))
+    known = with_group_totals(links, ["high"], F.min, lowest="low")
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return links.join(lowest, "high").select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
+    return known.select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
 
 
-def bipartite_core(edges: DataFrame, left: str, right: str, left_degree: int, right_degree: int) -> DataFrame:
-    """The distinct `edges` of the largest subgraph in which every node has its side's minimum degree."""
-
-    def peel(links: DataFrame, side: str, degree: int) -> DataFrame:
-        weak = links.groupBy(side).count().where(F.col("count") < degree)
-        return links.join(weak, side, "left_anti")
+def bipartite_core(edges: DataFrame, degrees: dict[str, int]) -> DataFrame:
+    """The distinct `edges` of the largest subgraph in which every node has its side's minimum degree.
 
+    `degrees` maps the column of each side to that minimum.
+    """
     passes = _Passes("core")
-    links, before = passes.save(edges, edges=F.count("*"))
-    while True:
-        links, after = passes.save(peel(peel(links, left, left_degree), right, right_degree), edges=F.count("*"))
-        if after == before:
-            return links
+    links, after = passes.save(edges, edges=F.count("*"))
+    saltings = {side: Salting.of(links, [side]) for side in degrees}
+    before = None
+    while after != before:
         before = after
+        for side, degree in degrees.items():
+            strong = links.groupBy(side).count().where(F.col("count") >= degree).select(side)
+            links = saltings[side].join(links, strong)
+        links, after = passes.save(links.select(*edges.columns), edges=F.count("*"))
+    return links
 
 
 def shortest_depths(edges: DataFrame, start: DataFrame) -> DataFrame:
     """`(node, depth)`: the fewest directed edges `(src, dst)` from a `node` of `start` to each reachable node."""
     edges = materialize(edges.select("src", "dst"), "edges")
+    salting = Salting.of(edges, ["src"])
     passes = _Passes("depths")
     depth = 0
     reached, level = passes.save(start.select("node", F.lit(0).alias("depth")), found=F.count("*"))
     while level["found"]:
         frontier = reached.where(F.col("depth") == depth).select(F.col("node").alias("src"))
         depth += 1
-        beyond = edges.join(frontier, "src", "left_semi").select(F.col("dst").alias("node"), F.lit(depth).alias("depth"))
+        beyond = salting.join(edges, frontier).select(F.col("dst").alias("node"), F.lit(depth).alias("depth"))
         nearest = reached.unionByName(beyond).groupBy("node").agg(F.min("depth").alias("depth"))
         reached, level = passes.save(nearest, found=F.count_if(F.col("depth") == depth))
     return reached
@@ -103,9 +106,14 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8,
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
     edges = materialize(edges.select("src", "dst", "share"), "edges")
-    ends = edges.select(F.col("src").alias("node"), F.lit(True).alias("leads_on")).unionByName(
-        edges.select(F.col("dst").alias("node"), F.lit(False).alias("leads_on"))
+    salting = Salting.of(edges, ["src"])
+    uniform = (
+        edges.withColumn("node", F.explode(F.array("src", "dst")))
+        .groupBy("node")
+        .agg(F.max(F.col("node") == F.col("src")).alias("leads_on"))
+        .withColumns({"score": F.lit(1.0), "earlier": F.lit(0.0)})
     )
+    per_node = F.max("leads_on").alias("leads_on"), F.sum("score").alias("score"), F.max("earlier").alias("earlier")
     measures = {
         "nodes": F.count("*"),
         "total": F.sum("score"),
@@ -113,20 +121,14 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8,
         "moved": F.sum(F.abs(F.col("score") - F.col("earlier"))),
     }
     passes = _Passes("page-rank")
-    uniform = ends.groupBy("node").agg(F.max("leads_on").alias("leads_on")).withColumns({"score": F.lit(1.0), "earlier": F.lit(0.0)})
     state, seen = passes.save(uniform, **measures)
-
     while seen["nodes"] and seen["moved"] > tolerance * seen["total"]:
         jump = (seen["total"] - damping * seen["linked"]) / seen["nodes"]
-        floor = state.select("node", "leads_on", F.col("score").alias("earlier"), F.lit(jump).alias("score"))
+        jumps = state.select("node", "leads_on", F.col("score").alias("earlier"), F.lit(jump).alias("score"))
         for _ in range(steps_per_pass):
-            inflow = edges.join(state.select(F.col("node").alias("src"), "score"), "src").select(
+            inflow = salting.join(edges, state.select(F.col("node").alias("src"), "score")).select(
                 F.col("dst").alias("node"), (F.col("score") * F.col("share") * damping).alias("score")
             )
-            state = (
-                floor.unionByName(inflow, allowMissingColumns=True)
-                .groupBy("node")
-                .agg(F.max("leads_on").alias("leads_on"), F.sum("score").alias("score"), F.max("earlier").alias("earlier"))
-            )
+            state = jumps.unionByName(inflow, allowMissingColumns=True).groupBy("node").agg(*per_node)
         state, seen = passes.save(state, **measures)
     return state.select("node", (F.col("score") / (seen["total"] or 1.0)).alias("score"))

@@ -1,11 +1,11 @@
-"""Finding keys that are too large for one task, and spreading them over many.
+"""Keeping a hot key from landing in one task.
 
-A small random sample decides *where* work is split. It never decides a result: the operators built on
-it return the same rows whichever keys the sample calls hot and wherever it cuts them.
+`Slicing` and `Salting` find hot keys in a small random sample. The sample decides *where* work is split
+and never a result: the same rows come out whichever keys it calls hot and wherever it cuts them.
 """
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -19,7 +19,8 @@ SLICES_PER_TASK = 2
 SAMPLES_PER_SLICE = 32
 
 SLICE = "_slice"
-SALT = "_salt"
+_SALT = "_salt"
+_POSITION = "_position"
 
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
@@ -55,7 +56,9 @@ class Slicing:
     """Cuts the rows of each hot key into slices that follow an order."""
 
     is_hot: Column
-    slice_number: Column
+    position: Column
+    cuts: Column
+    cut_count: int
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Slicing | None":
@@ -66,25 +69,23 @@ class Slicing:
         position = _position(keys, order)
         position_type = rows.select(position).schema[0].dataType.simpleString()
         as_json = "[" + ",".join(cut.json for cut in cuts) + "]"
-        bounds = F.sort_array(F.from_json(F.lit(as_json), f"array<{position_type}>", _EXACT_TIMES))
-        strides = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
-
-        def binary_search(at: Column) -> Column:
-            def stride_on(passed: Column, stride: Column) -> Column:
-                return F.when(F.get(bounds, passed + stride - 1) <= at, passed + stride).otherwise(passed)
-
-            return F.aggregate(strides, F.lit(0), stride_on)
-
-        # Going through `transform` evaluates the position once instead of at every stride.
-        return cls(_key_hash(keys).isin({cut.key for cut in cuts}), F.transform(F.array(position), binary_search)[0])
+        in_order = F.sort_array(F.from_json(F.lit(as_json), f"array<{position_type}>", _EXACT_TIMES))
+        is_hot = _key_hash(keys).isin({cut.key for cut in cuts})
+        return cls(is_hot, position.cast(position_type), in_order, len(cuts))
 
     def all(self, rows: DataFrame) -> DataFrame:
         """Add `SLICE`, which rises with the order inside a hot key and is null for the other keys."""
-        return rows.withColumn(SLICE, F.when(self.is_hot, self.slice_number))
+        # A binary search among the cuts. One projection per step keeps it inside generated code.
+        sliced = rows.withColumns({_POSITION: self.position, SLICE: F.when(self.is_hot, 0)})
+        for bit in reversed(range(self.cut_count.bit_length())):
+            stride = 1 << bit
+            is_past = F.get(self.cuts, F.col(SLICE) + (stride - 1)) <= F.col(_POSITION)
+            sliced = sliced.withColumn(SLICE, F.col(SLICE) + F.when(is_past, stride).otherwise(0))
+        return sliced.drop(_POSITION)
 
     def hot(self, rows: DataFrame) -> DataFrame:
         """The rows of hot keys only, with their `SLICE`."""
-        return rows.where(self.is_hot).withColumn(SLICE, self.slice_number)
+        return self.all(rows.where(self.is_hot))
 
 
 @dataclass(frozen=True)
@@ -109,6 +110,21 @@ class Salting:
         if not self.hot:
             return many.join(one, list(self.keys), how)
         salts = F.when(_key_hash(self.keys).isin(set(self.hot)), self.salts).otherwise(1)
-        spread = many.withColumn(SALT, F.pmod(F.hash(*many.columns), salts))
-        copied = one.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-        return spread.join(copied, [*self.keys, SALT], how).drop(SALT)
+        spread = many.withColumn(_SALT, F.pmod(F.hash(*many.columns), salts))
+        copied = one.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+        return spread.join(copied, [*self.keys, _SALT], how).drop(_SALT)
+
+
+def with_group_totals(
+    rows: DataFrame, keys: Sequence[str], aggregate: Callable[[Column | str], Column], **values: Column | str
+) -> DataFrame:
+    """Add, under the names in `values`, their `aggregate` (`F.sum`, `F.min` or `F.max`) over each non-null key.
+
+    A window would put a hot key in one task. So would a join with the grouped rows, because adaptive
+    execution cannot split a join that reads straight from an aggregation. Here each key is divided into
+    salts by the content of its rows, and only the subtotals of the salts ever meet.
+    """
+    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(*rows.columns), F.lit(parallelism(rows.sparkSession))))
+    subtotals = salted.groupBy(*keys, _SALT).agg(*[aggregate(value).alias(name) for name, value in values.items()])
+    totals = subtotals.withColumns({name: aggregate(name).over(Window.partitionBy(*keys)) for name in values})
+    return salted.join(totals, [*keys, _SALT]).select(*rows.columns, *values)

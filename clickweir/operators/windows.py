@@ -19,7 +19,11 @@ from pyspark.sql import functions as F
 
 from clickweir.functions.time import period_index
 from clickweir.operators.ranking import top_n
-from clickweir.session import parallelism
+from clickweir.operators.stacking import stacked
+from clickweir.session import estimated_bytes, materialize, parallelism
+
+# On less input than this, ranking every key is quicker than first ruling out the long tail.
+LONG_TAIL_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -64,7 +68,7 @@ def event_spans(events: DataFrame, keys: Sequence[str], windows: Windows, grace:
     if grace is not None:
         first = F.greatest(first, windows.first_open("newest_ts", grace))
     spans = events.select(*keys, first.alias("first"), windows.last("ts").alias("last"), F.lit(1).alias("cnt"))
-    return add_up(spans.where(F.col("first") <= F.col("last")), keys)
+    return spans if grace is None else spans.where(F.col("first") <= F.col("last"))
 
 
 def distinct_spans(events: DataFrame, keys: Sequence[str], member: str, windows: Windows) -> DataFrame:
@@ -88,8 +92,7 @@ def distinct_spans(events: DataFrame, keys: Sequence[str], member: str, windows:
     start = F.col("block") * length
     suffix_start = F.when(F.col("since").isNotNull(), F.greatest("since", F.col("until") + 1))
     covered = F.array(_span(start, F.col("until")), _span(suffix_start, start + (length - 1)))
-    spans = reach.select(*keys, F.inline(covered), F.lit(1).alias("cnt"))
-    return add_up(spans.where(F.col("first") <= F.col("last")), keys)
+    return reach.select(*keys, F.inline(covered), F.lit(1).alias("cnt")).where(F.col("first") <= F.col("last"))
 
 
 def add_up(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -100,20 +103,14 @@ def add_up(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def side_by_side(keys: Sequence[str], **spans: DataFrame) -> DataFrame:
     """Combine several sets of spans into one that has a count column named after each."""
-    parts = [
-        part.select(*keys, "first", "last", *[(F.col("cnt") if other == name else F.lit(0)).alias(other) for other in spans])
-        for name, part in spans.items()
-    ]
-    combined = parts[0]
-    for part in parts[1:]:
-        combined = combined.unionByName(part)
-    return combined
+    parts = [part.select(*keys, "first", "last", F.col("cnt").alias(name)) for name, part in spans.items()]
+    return stacked(parts).fillna(0, list(spans))
 
 
 def cut_spans(spans: DataFrame, length: int) -> DataFrame:
     """Cut spans so that none crosses a multiple of `length` windows."""
     start = F.col("_block") * length
-    blocks = F.sequence(F.floor(F.col("first") / length), F.floor(F.col("last") / length))
+    blocks = F.sequence(_block_of("first", length), _block_of("last", length))
     return (
         spans.withColumn("_block", F.explode(blocks))
         .withColumns({"first": F.greatest("first", start), "last": F.least("last", start + (length - 1))})
@@ -125,7 +122,7 @@ def count_runs(spans: DataFrame, keys: Sequence[str], windows: Windows) -> DataF
     """Turn spans into runs. Runs are cut every `overlap` windows, so neighbours may have equal counts."""
     counts = _counts(spans, keys)
     groups = [*keys, "_block"]
-    pieces = cut_spans(spans, windows.overlap).withColumn("_block", F.floor(F.col("first") / windows.overlap))
+    pieces = cut_spans(add_up(spans, keys), windows.overlap).withColumn("_block", _block_of("first", windows.overlap))
     # An explicit width keeps adaptive execution from merging small partitions that are about to expand.
     spread = pieces.repartition(parallelism(spans.sparkSession), *groups)
     return _accumulate(_changes(spread, groups, counts), groups, counts).drop("_block")
@@ -133,7 +130,7 @@ def count_runs(spans: DataFrame, keys: Sequence[str], windows: Windows) -> DataF
 
 def longest_runs(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Turn spans into runs that end only where the key's count changes."""
-    changes = _changes(spans, keys, ["cnt"]).groupBy(*keys, "at").agg(F.sum("cnt").alias("cnt"))
+    changes = _changes(add_up(spans, keys), keys, ["cnt"]).groupBy(*keys, "at").agg(F.sum("cnt").alias("cnt"))
     return _accumulate(changes.where(F.col("cnt") != 0), keys, ["cnt"])
 
 
@@ -150,24 +147,52 @@ def sliding_counts(spans: DataFrame, keys: Sequence[str], windows: Windows) -> D
 
 
 def sliding_top(spans: DataFrame, key: str, windows: Windows, n: int) -> DataFrame:
-    """The `n` keys with the highest `cnt` in each window, ties going to the lowest key."""
-    return top_of_runs(count_runs(spans, [key], windows), key, windows, n)
+    """The `n` non-null keys with the highest `cnt` in each window, ties going to the lowest key.
+
+    Large input is read an extra time to rule out the long tail before anything is sorted. The runs of
+    the remaining keys are cut into aligned power-of-two cells and compete once per cell. That leaves a
+    few candidates per window to expand, even if all keys are alike and none could be ruled out.
+    """
+    if estimated_bytes(spans) > LONG_TAIL_BYTES:
+        spans = contending_spans(spans, key, windows, n)
+    order = [F.desc("cnt"), key]
+    runs = count_runs(spans, [key], windows)
+    finalists = top_n(_aligned_cells(runs, windows.overlap), ["first", "last"], order, n).drop("rank")
+    return top_n(per_window(finalists, windows), ["window_end"], order, n).select("window_end", "rank", key, "cnt")
 
 
-def top_of_runs(runs: DataFrame, key: str, windows: Windows, n: int) -> DataFrame:
-    """Rank the output of `count_runs` in every window without expanding the runs that lose.
+def contending_spans(spans: DataFrame, key: str, windows: Windows, n: int) -> DataFrame:
+    """The parts of `spans` that remain when keys are left out wherever they provably miss the top `n`.
 
-    Runs over the same windows compete once for all of them. That leaves a number of runs per block that
-    depends on `n` and the overlap alone. Those are cut into aligned power-of-two cells and compete
-    again, after which only a few candidates per window remain, whatever the data looks like.
+    Take blocks of half an overlap. The spans that cover a whole block count in all its windows, so the
+    `n`-th best key by those sets a bar for the block. Each span is filed under the first block that starts
+    inside or after it, and reaches no further than that block's two neighbours. A key can thus clear a
+    block's bar only if one of three files holds a third of it.
     """
-    order = [F.desc("cnt"), key]
+    length = (windows.overlap + 1) // 2
+    home = F.ceil(F.col("first") / length)
+    covers_home = F.col("last") >= (home + 1) * length - 1
+    filed = (
+        spans.where(home.isNotNull())
+        .groupBy(key, home.alias("_block"))
+        .agg(F.sum("cnt").alias("filed"), F.sum(F.when(covers_home, F.col("cnt")).otherwise(0)).alias("bar"))
+    )
+    # Both uses of `filed` ask for the same rows and columns, so Spark computes it once.
+    bars = top_n(filed, ["_block"], [F.desc("bar"), "filed"], n).where(F.col("rank") == n).select("_block", "bar")
+    reached = F.explode(F.array(*[F.col("_block") + step for step in (-1, 0, 1)]))
+    contenders = (
+        filed.select(key, "filed", reached.alias("_block"))
+        .join(bars, "_block", "left")
+        .where(F.col("filed") * 3 >= F.coalesce("bar", F.lit(0)))
+        .select(key, "_block")
+    )
+    # Stored, the contenders have a known size, so Spark filters the spans without a shuffle if they are few.
+    pieces = cut_spans(spans, length).withColumn("_block", _block_of("first", length))
+    return pieces.join(materialize(contenders, "contenders"), [key, "_block"], "left_semi").drop("_block")
 
-    def winners(candidates: DataFrame) -> DataFrame:
-        return top_n(candidates, ["first", "last"], order, n).drop("rank")
 
-    finalists = winners(_aligned_cells(winners(runs), windows.overlap))
-    return top_n(per_window(finalists, windows), ["window_end"], order, n).select("window_end", "rank", key, "cnt")
+def _block_of(number: str, length: int) -> Column:
+    return F.floor(F.col(number) / length)
 
 
 def _span(first: Column, last: Column) -> Column:

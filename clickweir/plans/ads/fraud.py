@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from clickweir.functions.time import MINUTE, hour_of_day, period_index, utc_day
 from clickweir.operators.graphs import bipartite_core
 from clickweir.operators.learning import scoring_quality, train_scorer, with_score
+from clickweir.operators.skew import with_group_totals
 from clickweir.plans.events import having
 from clickweir.session import fresh_folder, materialize
 from clickweir.sources.tables import read_table
@@ -38,7 +39,7 @@ def click_ring_core(
     and every ad has been clicked like that by `users` of its users.
     """
     links = _clicks_per_ad(read_table(spark, data_dir, "ad_click_log")).where(F.col("clicks") >= link_clicks)
-    core = bipartite_core(links, "user_id", "ad_id", ads, users)
+    core = bipartite_core(links, {"user_id": ads, "ad_id": users})
     return core.groupBy("user_id").agg(F.count("*").alias("core_ads"), F.sum("clicks").alias("core_clicks"))
 
 
@@ -54,11 +55,10 @@ def clicking_features(ad_clicks: DataFrame) -> DataFrame:
     )
     per_ad = _clicks_per_ad(ad_clicks)
     linked = F.col("clicks") >= LINK_CLICKS
-    audiences = per_ad.groupBy("ad_id").agg(F.count("*").alias("audience"), F.count_if(linked).alias("audience_linked"))
     # The share of the ad's other clickers who are linked with it, shrunk toward 0 for small audiences.
     company = (F.col("audience_linked") - 1) / (F.col("audience") + 4)
     targets = (
-        per_ad.join(audiences, "ad_id")
+        with_group_totals(per_ad, ["ad_id"], F.sum, audience=F.lit(1), audience_linked=linked.cast("int"))
         .groupBy("user_id")
         .agg(
             F.count("*").alias("ads"),

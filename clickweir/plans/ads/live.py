@@ -31,6 +31,8 @@ class CapParameters:
     period: int = DAY
     lateness: int | None = None
 
+    follows_arrival = True
+
     @property
     def cap(self) -> Cap:
         return click_cap(self.limit, self.period)

@@ -24,7 +24,8 @@ def ad_click_verdicts(
     judged = click_cap(limit).judge(ad_clicks).withColumnRenamed("position", "click_no")
     verdicts = write_by_day(judged, f"{output}/verdicts", F.col("ts"), days)
     for table, verdict in (("passed", PASS), ("warnings", WARN)):
-        write_by_day(verdicts.where(F.col("verdict") == verdict).drop("verdict"), f"{output}/{table}", F.col("ts"), days)
+        chosen = verdicts.where(F.col("verdict") == verdict).drop("verdict")
+        write_by_day(chosen, f"{output}/{table}", F.col("ts"), days, regroup=False)
     return verdicts
 
 

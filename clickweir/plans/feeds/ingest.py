@@ -2,12 +2,12 @@
 
 import hashlib
 from dataclasses import replace
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweir.functions.time import utc_day
+from clickweir.operators.stacking import stacked
 from clickweir.session import fresh_folder
 from clickweir.sources.feeds import ACCESS, AD_CLICKS, BEHAVIOR, FEEDS, LOGINS, REJECTED, Feed, fail_on_first
 from clickweir.sources.sinks import replace_partitions
@@ -31,7 +31,7 @@ def ingest(lines: DataFrame, feed: Feed, output: str, load: str, strict: bool =
     else:
         _set_aside(_rejected(lines, feed, load), output)
     events = feed.events(lines).withColumns({"event_day": utc_day("ts"), "load": F.lit(load)})
-    replace_partitions(events, table_path(output, feed.archive), "event_day", "load")
+    replace_partitions(events, table_path(output, feed.archive), "event_day", "load", regroup=False)
     return read_table(lines.sparkSession, output, feed.archive)
 
 
@@ -69,7 +69,7 @@ def rejected_lines(spark: SparkSession, data_dir: str, output: str | None = None
         _rejected(read_table(spark, data_dir, name), feed, load_name(table_path(data_dir, name)))
         for name, feed in FEEDS.items()
     ]
-    _set_aside(reduce(DataFrame.unionByName, per_feed), output)
+    _set_aside(stacked(per_feed), output)
     return read_quarantine(spark, output)
 
 
@@ -78,7 +78,7 @@ def validate(lines: DataFrame, feed: Feed) -> DataFrame:
     distinct = lines.groupBy("line").agg(F.count("*").alias("copies"), F.min("seq").alias("seq"))
     is_bad = F.col("reason").isNotNull()
 
-    def total(value):
+    def total(value: Column | str) -> Column:
         return F.coalesce(F.sum(value), F.lit(0))
 
     return feed.parse(distinct).select(
@@ -92,7 +92,7 @@ def validate(lines: DataFrame, feed: Feed) -> DataFrame:
 
 def feed_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every stored feed ahead of a strict run: one row of `validate` each."""
-    return reduce(DataFrame.unionByName, [validate(read_table(spark, data_dir, name), feed) for name, feed in FEEDS.items()])
+    return stacked(validate(read_table(spark, data_dir, name), feed) for name, feed in FEEDS.items())
 
 
 def _ingest_stored(spark: SparkSession, data_dir: str, feed: Feed, output: str | None, strict: bool) -> DataFrame:

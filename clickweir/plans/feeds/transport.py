@@ -87,6 +87,7 @@ class BehaviorDedup(StreamJob):
     """
 
     inputs = ("behavior_log",)
+    follows_arrival = True
 
     def open_tables(self) -> None:
         self.events = self.append_table("events", SCHEMAS["behavior_log"], period_index("ts", self.partition_seconds))

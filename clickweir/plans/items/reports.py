@@ -11,6 +11,7 @@ from clickweir.operators.sequences import BY_EVENT_TIME
 from clickweir.operators.windows import Windows, distinct_spans, event_spans, longest_runs, sliding_top
 from clickweir.plans.events import BUY, CART, FAVOURITE, VIEW, did, having, read_views
 from clickweir.plans.items.rules import BOARD, SIZE, SLIDE, TOP
+from clickweir.session import materialize
 from clickweir.sources.sinks import Days, during, write_boards, write_by_day
 from clickweir.sources.tables import read_table
 
@@ -48,7 +49,8 @@ def hot_items_by_visitors(
     """Rank items by exact distinct viewers per window, so that reloads and bots cannot push one up."""
     windows = Windows(size, slide)
     spans = distinct_spans(read_views(spark, data_dir, "user_id", "item_id"), ["item_id"], "user_id", windows)
-    return sliding_top(spans, "item_id", windows, top).withColumnRenamed("cnt", "visitors")
+    stored = materialize(spans, "spans")
+    return sliding_top(stored, "item_id", windows, top).withColumnRenamed("cnt", "visitors")
 
 
 def hot_item_spells(spark: SparkSession, data_dir: str, size: int = SIZE, slide: int = SLIDE, top: int = TOP) -> DataFrame:

@@ -34,6 +34,7 @@ class ConsecutiveFailures(FeedJob):
     buckets: int = DEFAULT_BUCKETS
 
     feed = LOGINS
+    follows_arrival = True
 
     def open_tables(self) -> None:
         self.streaks = ArrivalStreaks(self, "user_id", failed(), self.failures, self.within, self.buckets)
@@ -67,6 +68,7 @@ class FailurePattern(FeedJob):
     disorder: int = rules.PATTERN_DISORDER
 
     feed = LOGINS
+    follows_arrival = True
 
     def open_tables(self) -> None:
         self.clock = Clock(self.spark, f"{self.output}/state/clock")
@@ -116,6 +118,7 @@ class LoginIncidents(StreamJob):
     buckets: int = DEFAULT_BUCKETS
 
     inputs = ("login_log",)
+    follows_arrival = True
 
     def open_tables(self) -> None:
         self.streaks = ArrivalStreaks(self, "user_id", failed(), self.failures, self.within, self.buckets)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clickweir.functions.time import MINUTE, shifted
 from clickweir.operators.graphs import connected_components
 from clickweir.operators.sequences import BY_ARRIVAL, BY_EVENT_TIME, bursts, match_sequence, unbroken_runs
+from clickweir.operators.skew import with_group_totals
 from clickweir.operators.windows import Windows, count_runs, distinct_spans, event_spans, per_window, side_by_side
 from clickweir.plans.events import SUCCESS, failed, having, read_logins
 from clickweir.plans.logins import rules
@@ -111,15 +112,11 @@ def password_spray_ips(
 def login_attack_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group accounts that are linked by chains of shared addresses of failed logins, to see a campaign whole."""
     failures = having(read_table(spark, data_dir, "login_log").where(failed() & (F.col("ip") != "")), "user_id")
-    links = materialize(failures.select("user_id", "ip").distinct(), "links")
     # Each address is represented by its lowest account, so its other accounts need one edge each.
-    addresses = links.groupBy("ip").agg(F.min("user_id").alias("lowest"))
-    components = connected_components(links.join(addresses, "ip").select(F.col("user_id").alias("src"), F.col("lowest").alias("dst")))
-
-    owned = addresses.select(F.col("lowest").alias("user_id"), F.lit(1).alias("ips"))
-    accounts = links.select("user_id", F.lit(0).alias("ips")).unionByName(owned).groupBy("user_id").agg(F.sum("ips").alias("ips"))
-    members = accounts.join(components, F.col("user_id") == F.col("node"), "left").select(
-        "user_id", F.coalesce("component", "user_id").alias("cluster_id"), "ips"
+    links = with_group_totals(failures.select("user_id", "ip").distinct(), ["ip"], F.min, lowest="user_id")
+    edges = materialize(links.select(F.col("user_id").alias("src"), F.col("lowest").alias("dst")), "edges")
+    accounts = edges.groupBy(F.col("src").alias("node")).agg(F.count_if(F.col("src") == F.col("dst")).alias("ips"))
+    members = accounts.join(connected_components(edges), "node", "left").select(
+        F.col("node").alias("user_id"), F.coalesce("component", "node").alias("cluster_id"), "ips"
     )
-    sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_users"), F.sum("ips").alias("cluster_ips"))
-    return members.join(sizes, "cluster_id").select("user_id", "cluster_id", "cluster_users", "cluster_ips")
+    return with_group_totals(members, ["cluster_id"], F.sum, cluster_users=F.lit(1), cluster_ips="ips").drop("ips")

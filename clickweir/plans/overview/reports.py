@@ -1,13 +1,13 @@
 """Batch reports across the event sources."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweir.functions.time import HOUR, period_end, utc_day
 from clickweir.operators.sequences import BY_EVENT_TIME
+from clickweir.operators.stacking import stacked
 from clickweir.plans import events
 from clickweir.plans.ads.reports import dropped_per_day
 from clickweir.plans.logins.reports import failure_pairs
@@ -49,6 +49,6 @@ def user_risk_report(
 
 def _side_by_side(counts: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """Full outer join of tables of counts in one shuffle, with 0 for what is missing."""
-    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), counts)
-    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in stacked.columns if name not in keys]
-    return stacked.groupBy(*keys).agg(*totals)
+    rows = stacked(counts)
+    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(*totals)

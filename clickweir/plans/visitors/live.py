@@ -64,8 +64,9 @@ class UniqueVisitors(FeedJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         sightings = views(batch).select(period_end("ts", self.size).alias("window_end"), "user_id")
-        known = self.visitors.read(self.visitors.partitions_of(sightings), before=batch_id)
-        periods = self.visitors.append(sightings.distinct().join(known, sightings.columns, "left_anti"), batch_id)
+        periods = self.visitors.partitions_of(sightings)
+        known = self.visitors.read(periods, before=batch_id)
+        self.visitors.append(sightings.distinct().join(known, sightings.columns, "left_anti"), batch_id)
         counts = self.visitors.read(periods).groupBy("window_end").agg(F.count("*").alias("uv"))
         self.counts.replace(counts, batch_id, periods)
         self.print(counts.orderBy("window_end"), "uv count")

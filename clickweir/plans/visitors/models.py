@@ -1,7 +1,6 @@
 """Learning from visitors' behaviour: who will buy, which kinds of visitors there are, and tomorrow's traffic."""
 
 from datetime import date, timedelta
-from functools import reduce
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clickweir.functions.time import DAY, HOUR, hour_of_day, midnight, period_index, seconds_between, shifted, utc_day
 from clickweir.operators.learning import scoring_quality, train_scorer, with_score
+from clickweir.operators.stacking import stacked
 from clickweir.plans.events import BUY, CART, DEFAULT_CUTOFF, FAVOURITE, VIEW, did, having, read_views
 from clickweir.session import fresh_folder, materialize
 from clickweir.sources.sinks import Days, during
@@ -61,7 +61,7 @@ def purchase_propensity(
         return users.join(buyers, "user_id", "left").fillna(False, "label")
 
     earlier = [cutoff - timedelta(days=back) for back in range(1, training_days + 1)]
-    examples = reduce(DataFrame.unionByName, [labelled(buying_features(events, day), day) for day in earlier])
+    examples = stacked(labelled(buying_features(events, day), day) for day in earlier)
     train_scorer(examples, BUYING_FEATURES, f"{output}/model")
 
     scored = with_score(buying_features(events, cutoff), f"{output}/model")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickweir.functions.time import period_index, shifted
 from clickweir.operators.sessions import session_pieces, with_session_start
-from clickweir.operators.windows import Windows, count_runs, event_spans, per_window, side_by_side, top_of_runs
+from clickweir.operators.windows import Windows, count_runs, event_spans, per_window, side_by_side, sliding_top
 from clickweir.plans.events import having
 from clickweir.plans.web.rules import BOARD, DISORDER, LATENESS, SIZE, SLIDE, TOP, VISIT_GAP
 from clickweir.sources.feeds import ACCESS
@@ -33,6 +33,7 @@ class TopUrls(FeedJob):
     zone: str = "UTC"
 
     feed = ACCESS
+    follows_arrival = True
 
     def open_tables(self) -> None:
         self.feed = replace(ACCESS, zone=self.zone)
@@ -69,6 +70,7 @@ class UrlCountRevisions(StreamJob):
     lateness: int = LATENESS
 
     inputs = ("access_log",)
+    follows_arrival = True
 
     def open_tables(self) -> None:
         counts = "first_cnt bigint, final_cnt bigint"
@@ -92,11 +94,11 @@ class UrlCountRevisions(StreamJob):
         restated = self.store.add(spans, batch_id)
         runs = self.cached(count_runs(restated.spans, ["url"], self.windows))
         revised = per_window(runs.where(F.col("final_cnt") > F.col("first_cnt")), self.windows)
-        final = runs.select("url", "first", "last", F.col("final_cnt").alias("cnt"))
+        final = restated.spans.select("url", "first", "last", F.col("final_cnt").alias("cnt"))
 
         self.runs.replace(runs, batch_id, restated.periods)
         self.revisions.replace(revised, batch_id, restated.periods)
-        self.rankings.replace(top_of_runs(final, "url", self.windows, self.top), batch_id, restated.periods)
+        self.rankings.replace(sliding_top(final, "url", self.windows, self.top), batch_id, restated.periods)
         self.print(revised.orderBy(F.desc("window_end")), "revised")
 
     def published(self) -> DataFrame:

@@ -7,6 +7,7 @@ from clickweir.functions.time import shifted
 from clickweir.operators.graphs import page_rank, shortest_depths
 from clickweir.operators.ordered import with_previous
 from clickweir.operators.sequences import BY_EVENT_TIME
+from clickweir.operators.skew import with_group_totals
 from clickweir.plans.events import read_requests
 from clickweir.plans.web.reports import page_requests
 from clickweir.plans.web.rules import VISIT_GAP
@@ -26,9 +27,8 @@ def page_moves(requests: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
 def page_transitions(spark: SparkSession, data_dir: str, gap: int = VISIT_GAP) -> DataFrame:
     """How often visitors went from one page to another, and that move's share of all moves out of the page."""
     moves = page_moves(_read_page_requests(spark, data_dir), gap)
-    outgoing = moves.groupBy("from_page").agg(F.sum("moves").alias("outgoing"))
-    shares = moves.join(outgoing, "from_page").withColumn("share", F.col("moves") / F.col("outgoing"))
-    return shares.drop("outgoing")
+    totalled = with_group_totals(moves, ["from_page"], F.sum, outgoing="moves")
+    return totalled.withColumn("share", F.col("moves") / F.col("outgoing")).drop("outgoing")
 
 
 def page_importance(spark: SparkSession, data_dir: str, gap: int = VISIT_GAP, damping: float = 0.85) -> DataFrame:

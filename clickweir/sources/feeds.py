@@ -13,6 +13,8 @@ Quotes have no meaning and extra fields are ignored.
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,10 +52,15 @@ class Feed(ABC):
         read = lines.withColumn("_fields", self._split(F.col("line"))).withColumns(values)
 
         seconds = F.col("_seconds")
-        reason = F.when(is_blank(F.col("line")), "empty").when(F.size(fields) < self._width, "short")
-        for name in self._numbers:
-            reason = reason.when(F.col(name).isNull(), "bad_number")
-        reason = reason.when(is_plausible(seconds), None).otherwise("bad_time")
+        is_short = F.size(fields) < self._width
+        has_bad_number = reduce(or_, [F.col(name).isNull() for name in self._numbers], F.lit(False))
+        reason = (
+            F.when(~is_short & ~has_bad_number & is_plausible(seconds), None)
+            .when(is_blank(F.col("line")), "empty")
+            .when(is_short, "short")
+            .when(has_bad_number, "bad_number")
+            .otherwise("bad_time")
+        )
 
         typed = [name for name in values if name != "_seconds"]
         ts = F.when(is_plausible(seconds), F.timestamp_seconds(seconds))

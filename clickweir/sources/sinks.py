@@ -1,5 +1,6 @@
 """Writing results so that a rerun replaces what it wrote before and nothing else."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -13,12 +14,13 @@ from clickweir.sources.files import Files
 CONSOLE_ROWS = 20
 
 
-def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
+def replace_partitions(rows: DataFrame, path: str, *partition_by: str, regroup: bool = True) -> None:
     """Replace the partitions of a table that `rows` fall in and leave the others alone.
 
-    Rebalancing gives a small partition one file and still spreads a large one over many tasks.
+    Regrouping gives a small partition one file and still spreads a large one over many tasks. Save that
+    shuffle where each task's rows fall in a few partitions already, as those of a log in arrival order do.
     """
-    _replacing(rows.hint("rebalance", *partition_by), *partition_by).parquet(path)
+    _replacing(rows.hint("rebalance", *partition_by) if regroup else rows, *partition_by).parquet(path)
 
 
 @dataclass(frozen=True)
@@ -34,7 +36,7 @@ class Days:
         first, _, last = text.partition("..")
         return cls(date.fromisoformat(first), date.fromisoformat(last or first))
 
-    def __iter__(self):
+    def __iter__(self) -> Iterator[date]:
         return (self.first + timedelta(days=n) for n in range((self.last - self.first).days + 1))
 
     def hold(self, ts: Column, lead_in: int = 0) -> Column:
@@ -47,7 +49,9 @@ def during(events: DataFrame, days: Days | None, lead_in: int = 0) -> DataFrame:
     return events.where(days.hold(F.col("ts"), lead_in)) if days else events
 
 
-def write_by_day(rows: DataFrame, output: str | None, ts: Column, days: Days | None = None) -> DataFrame:
+def write_by_day(
+    rows: DataFrame, output: str | None, ts: Column, days: Days | None = None, regroup: bool = True
+) -> DataFrame:
     """Write `rows` to a table divided by the UTC day of `ts`, and return the table's rows for `days`.
 
     Without `days`, the days that have rows are replaced. With `days`, exactly those are: rows of other
@@ -60,7 +64,7 @@ def write_by_day(rows: DataFrame, output: str | None, ts: Column, days: Days | N
     earlier = {day: files.matching(f"{output}/event_day={day}/*") for day in days or ()}
 
     covered = days.hold(ts) if days else F.lit(True)
-    replace_partitions(rows.where(covered).withColumn("event_day", utc_day(ts)), output, "event_day")
+    replace_partitions(rows.where(covered).withColumn("event_day", utc_day(ts)), output, "event_day", regroup=regroup)
     for day, paths in earlier.items():
         if paths and paths == files.matching(f"{output}/event_day={day}/*"):
             rows.limit(0).write.mode("overwrite").parquet(f"{output}/event_day={day}")

@@ -36,9 +36,11 @@ def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*column_names(schema))
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: str, max_files: int | None = None) -> DataFrame:
+def stream_parquet(
+    spark: SparkSession, path: str, schema: str, max_files: int | None = None, **options: str
+) -> DataFrame:
     """Read the columns of `schema` from a Parquet file or a growing folder, as a stream."""
-    return stream_files(spark, path, "parquet", schema, max_files).select(*column_names(schema))
+    return stream_files(spark, path, "parquet", schema, max_files, **options).select(*column_names(schema))
 
 
 def stream_files(

@@ -4,7 +4,8 @@ Both carry keyless UTF-8 messages and hand them out as `line`, next to an `arriv
 them (see `lines.number_lines`). Kafka needs Spark's `spark-sql-kafka-0-10` package on the class path.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,31 +25,36 @@ def to_messages(lines: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A topic on `brokers`. A new stream starts at `starting_offsets`; a resumed one where it stopped."""
+    """A topic on `brokers`, with any further `options` of Spark's Kafka connector.
+
+    A new stream starts at the latest offset unless `startingOffsets` says otherwise; a resumed one where it stopped.
+    """
 
     brokers: str
     name: str
-    starting_offsets: str = "latest"
+    options: dict[str, str] = field(default_factory=dict)
 
     def publish(self, lines: DataFrame) -> None:
-        to_messages(lines).write.format("kafka").options(**self._options(topic=self.name)).save()
+        to_messages(lines).write.format("kafka").options(**self.connector_options(topic=self.name)).save()
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self.decode(spark.read.format("kafka").options(**self._options(subscribe=self.name)).load())
+        return self.decode(spark.read.format("kafka").options(**self.connector_options(subscribe=self.name)).load())
 
     def stream(self, spark: SparkSession, max_files: int | None = None) -> DataFrame:
-        options = self._options(subscribe=self.name, startingOffsets=self.starting_offsets)
+        if max_files:
+            raise ValueError("a Kafka topic has no files; limit its micro-batches with ?maxOffsetsPerTrigger=")
+        options = self.connector_options(subscribe=self.name, startingOffsets="latest")
         return self.decode(spark.readStream.format("kafka").options(**options).load())
 
+    def connector_options(self, **defaults: str) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.brokers, **defaults, **self.options}
+
     @staticmethod
     def decode(records: DataFrame) -> DataFrame:
         """Kafka has no order across partitions, so records are ordered by their timestamp first."""
         arrival = F.struct("timestamp", "partition", "offset")
         return records.select(arrival.alias("arrival"), F.col("value").cast("string").alias("line"))
 
-    def _options(self, **options: str) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.brokers, **options}
-
 
 @dataclass(frozen=True)
 class FolderTopic:
@@ -76,10 +82,11 @@ Topic = KafkaTopic | FolderTopic
 
 
 def open_topic(address: str) -> Topic:
-    """The topic at `kafka://host:port[,host:port]/name`, or at a folder's path."""
+    """The topic at `kafka://host:port[,host:port]/name[?option=value&...]`, or at a folder's path."""
     if not address.startswith(KAFKA_SCHEME):
         return FolderTopic(address)
-    brokers, _, name = address.removeprefix(KAFKA_SCHEME).partition("/")
-    if not brokers or not name:
+    parts = urlsplit(address)
+    name = parts.path.strip("/")
+    if not parts.netloc or not name:
         raise ValueError(f"expected {KAFKA_SCHEME}host:port/name, got {address}")
-    return KafkaTopic(brokers, name)
+    return KafkaTopic(parts.netloc, name, dict(parse_qsl(parts.query)))

@@ -1,6 +1,7 @@
 """The frame of a streaming job: one query, one checkpoint, and tables written per micro-batch."""
 
 import json
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
@@ -13,18 +14,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickweir.functions.time import DAY, HOUR
-from clickweir.session import fresh_folder
+from clickweir.session import estimated_bytes, fresh_folder
 from clickweir.sources.feeds import REJECTED, Feed, fail_on_first, rejected_rows
 from clickweir.sources.files import Files
 from clickweir.sources.lines import number_lines
 from clickweir.sources.sinks import show
-from clickweir.sources.tables import SCHEMAS, stream_parquet, table_path
+from clickweir.sources.tables import SCHEMAS, read_table, stream_parquet, table_path
 from clickweir.streaming.replay import replay
 from clickweir.streaming.tables import AppendTable, VersionedTable
 
 # Lines without a `seq` get one that starts at the micro-batch's number times this.
 LINES_PER_BATCH = 10**11
 
+# How much of a stored table goes into one micro-batch. A micro-batch is cached while it is applied.
+BATCH_BYTES_SETTING = "spark.clickweir.batchBytes"
+DEFAULT_BATCH_BYTES = 256 << 30
+
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 _FREE_TO_CHANGE = {"spark", "output", "console", "strict"}
 
@@ -46,6 +51,8 @@ class StreamJob(ABC):
 
     # The names of the tables that the input streams look like, in the order that `start` takes them.
     inputs: ClassVar[tuple[str, ...]]
+    # Whether results depend on the order of arrival, so that micro-batches must come in rising ranges of `seq`.
+    follows_arrival: ClassVar[bool] = False
 
     def __post_init__(self) -> None:
         self._cleanup = ExitStack()
@@ -100,9 +107,19 @@ class StreamJob(ABC):
         return self.result()
 
     def run_stored(self, data_dir: str, increments: int = 1) -> DataFrame:
-        """Run over the tables of a data folder: in place, or as `increments` with a restart after each."""
+        """Run over the tables of a data folder: in place, or copied out as `increments` with a restart after each.
+
+        A table's files say nothing about `seq`. So a job that follows the order of arrival always gets a
+        table that is too large for one micro-batch as increments.
+        """
+        batch_bytes = self.spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
+        if self.follows_arrival:
+            size = max(estimated_bytes(read_table(self.spark, data_dir, table)) for table in self.inputs)
+            increments = max(increments, math.ceil(size / int(batch_bytes)))
         if increments == 1:
-            return self.run(*[stream_parquet(self.spark, table_path(data_dir, t), SCHEMAS[t]) for t in self.inputs])
+            limit = {} if self.follows_arrival else {"maxBytesPerTrigger": batch_bytes}
+            streams = [stream_parquet(self.spark, table_path(data_dir, t), SCHEMAS[t], **limit) for t in self.inputs]
+            return self.run(*streams)
         for streams in replay(self.spark, data_dir, self.inputs, f"{self.output}/replay", increments):
             self.wait(self.start(*streams))
         return self.result()

@@ -64,10 +64,13 @@ class AsOfStreams:
 
     def add(self, events: DataFrame, candidates: DataFrame, batch_id: int) -> tuple[list[int], DataFrame]:
         """Take in a micro-batch. Returns the affected periods and all their events, each with its `match`."""
+        candidates = self._job.cached(candidates)
+        self._events.append(events, batch_id)
+        self._candidates.append(candidates, batch_id)
+
         neighbour = 1 if self._forward else -1
-        affected = set(self._events.append(events, batch_id))
-        for period in self._candidates.append(candidates, batch_id):
+        affected = set(self._events.partitions_of(events))
+        for period in self._candidates.partitions_of(candidates):
             affected |= {period, period - neighbour}
-        in_reach = affected | {period + neighbour for period in affected}
-        matched = as_of(self._events.read(affected), self._candidates.read(in_reach), self._keys, self._within, self._forward)
-        return sorted(affected), matched
+        in_reach = self._candidates.read(affected | {period + neighbour for period in affected})
+        return sorted(affected), as_of(self._events.read(affected), in_reach, self._keys, self._within, self._forward)

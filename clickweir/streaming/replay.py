@@ -35,5 +35,6 @@ def replay(spark: SparkSession, data_dir: str, tables: Sequence[str], inbox: str
     for i in range(count):
         for table in tables:
             if not files.exists(f"{inbox}/{table}/increment={i}"):
-                replace_partitions(pieces[table][i].withColumn("increment", F.lit(i)), f"{inbox}/{table}", "increment")
+                piece = pieces[table][i].withColumn("increment", F.lit(i))
+                replace_partitions(piece, f"{inbox}/{table}", "increment", regroup=False)
         yield [stream_parquet(spark, f"{inbox}/{table}/increment=*/*.parquet", SCHEMAS[table]) for table in tables]

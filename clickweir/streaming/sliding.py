@@ -54,7 +54,9 @@ class SpanStore:
         return self._job.versioned_table(name, schema, period_index(last_second(), self._period))
 
     def add(self, spans: DataFrame, batch_id: int) -> Restated:
-        periods = self._spans.merge(cut_spans(spans, self._length), batch_id, lambda both: add_up(both, self.keys))
+        """Merge a micro-batch's spans into the periods that they reach."""
+        new = cut_spans(add_up(spans, self.keys), self._length)
+        periods = self._spans.merge(new, batch_id, lambda both: add_up(both, self.keys))
         return Restated(periods, self._spans.read(periods))
 
     def counts(self, restated: Restated) -> DataFrame:

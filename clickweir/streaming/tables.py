@@ -11,7 +11,7 @@ event needs them. With a table format that has `MERGE`, this module is the one t
 from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweir.sources.files import Files
@@ -35,6 +35,7 @@ class _BatchTable:
         self.schema = schema
         self.columns = column_names(schema)
         self.partition = F.lit(0) if partition is None else partition
+        self._is_divided = partition is not None
         self._files = Files(spark, path)
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
@@ -47,6 +48,8 @@ class _BatchTable:
 
     def _batches(self, partitions: Collection[int] | None, before: int | None) -> dict[int, list[int]]:
         """The batch numbers present in each partition, in ascending order."""
+        if partitions is not None and not partitions:
+            return {}
         found = defaultdict(list)
         wanted = "*" if partitions is None else "{" + ",".join(map(str, partitions)) + "}"
         for path in self._files.matching(f"{self.path}/part={wanted}/batch=*"):
@@ -65,17 +68,15 @@ class _BatchTable:
 
     def _write(self, rows: DataFrame, batch_id: int) -> None:
         placed = rows.select(*self.columns).withColumns({"part": self.partition, "batch": F.lit(batch_id)})
-        replace_partitions(placed, self.path, "part", "batch")
+        replace_partitions(placed, self.path, "part", "batch", regroup=self._is_divided)
 
 
 class AppendTable(_BatchTable):
     """Rows that never change once written. Any Parquet reader can read the folder as it is."""
 
-    def append(self, rows: DataFrame, batch_id: int) -> list[int]:
-        """Add a micro-batch's rows. Returns the partitions they fell in."""
-        written = Observation()
-        self._write(rows.observe(written, F.collect_set(self.partition).alias("partitions")), batch_id)
-        return sorted(written.get["partitions"])
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a micro-batch's rows."""
+        self._write(rows, batch_id)
 
     def read(self, partitions: Collection[int] | None = None, before: int | None = None) -> DataFrame:
         """The rows in `partitions` that batches below `before` added; by default all of them."""

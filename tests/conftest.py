@@ -45,8 +45,21 @@ def awkward_dir(tmp_path_factory):
 
 
 @pytest.fixture
-def tiny_slices(spark):
+def settings(spark):
+    """Change settings of the session for the length of a test."""
+    changed = set()
+
+    def change(values):
+        changed.update(values)
+        for name, value in values.items():
+            spark.conf.set(name, value)
+
+    yield change
+    for name in changed:
+        spark.conf.unset(name)
+
+
+@pytest.fixture
+def tiny_slices(settings):
     """Have even small tables split their hot keys, as large ones do."""
-    spark.conf.set(MIN_SLICE_ROWS_SETTING, "5")
-    yield
-    spark.conf.unset(MIN_SLICE_ROWS_SETTING)
+    settings({MIN_SLICE_ROWS_SETTING: "5"})
