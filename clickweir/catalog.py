@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from clickweir.plans.ads import fraud
 from clickweir.plans.ads import live as ad_jobs
@@ -23,7 +23,7 @@ from clickweir.plans.visitors import reports as visitors
 from clickweir.plans.web import live as web_jobs
 from clickweir.plans.web import navigation
 from clickweir.plans.web import reports as web
-from clickweir.streaming.job import StreamJob
+from clickweir.streaming.job import StreamJob, pinned_parameters
 
 JOBS: dict[str, type[StreamJob]] = {
     "hot-items": item_jobs.HotItems,
@@ -47,6 +47,7 @@ JOBS: dict[str, type[StreamJob]] = {
     "ad-conversions": ad_jobs.AdConversions,
     "consecutive-failures": login_jobs.ConsecutiveFailures,
     "failure-pattern": login_jobs.FailurePattern,
+    "failure-bursts": login_jobs.FailureBursts,
     "login-incidents": login_jobs.LoginIncidents,
 }
 
@@ -78,6 +79,7 @@ _REPORTS = [
     web.top_urls_backfill,
     web.top_urls_leaderboard,
     web.late_request_audit,
+    web.url_lateness_sweep,
     web.top_pages,
     web.url_traffic_spikes,
     web.ip_rate_offenders,
@@ -91,6 +93,7 @@ _REPORTS = [
     ads.ad_click_verdicts,
     ads.ad_cap_effect_by_province,
     ads.ad_lifetime_cap,
+    ads.ad_cap_limit_sweep,
     ads.top_ads_per_province,
     ads.ad_geo_rollup,
     fraud.click_ring_core,
@@ -107,3 +110,10 @@ _REPORTS = [
 ]
 
 REPORTS: dict[str, Callable[..., DataFrame]] = {report.__name__.replace("_", "-"): report for report in _REPORTS}
+
+
+def open_job(spark: SparkSession, output: str) -> StreamJob:
+    """The job that writes to `output`, with the parameters it was started with, to read its tables or resume it."""
+    parameters = pinned_parameters(spark, output)
+    classes = {job.__name__: job for job in (*JOBS.values(), transport.TopicTail)}
+    return classes[parameters.pop("job")].create(spark, output, **parameters)

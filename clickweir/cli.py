@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import sys
 import types
 import typing
@@ -11,7 +12,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickweir.catalog import JOBS, REPORTS
+from clickweir.catalog import JOBS, REPORTS, open_job
 from clickweir.plans.feeds.ingest import feed_validation_report, ingest, load_name, validate
 from clickweir.plans.feeds.transport import TopicTail
 from clickweir.session import build_session
@@ -32,6 +33,7 @@ _PARSERS = {
     date: date.fromisoformat,
     Days: Days.parse,
     Sequence[str]: lambda text: text.split(","),
+    Sequence[int]: lambda text: [int(number) for number in text.split(",")],
 }
 _NOT_OPTIONS = {"spark", "data_dir", "output"}
 
@@ -39,6 +41,8 @@ _NOT_OPTIONS = {"spark", "data_dir", "output"}
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run a command. Returns the exit status: 0 on success, or 3 for malformed lines."""
     args = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         return args.command(spark or build_session(f"clickweir {args.name}"), args) or OK
     except MalformedLineError as error:
@@ -53,7 +57,8 @@ def build_parser() -> argparse.ArgumentParser:
     jobs = commands.add_parser("stream", help="Run a streaming job.").add_subparsers(required=True, metavar="job")
     for name, job in JOBS.items():
         command = _add_command(jobs, name, _stream, described_by=job)
-        command.add_argument("--input", required=True, nargs=len(job.inputs), help=f"shaped like {', '.join(job.inputs)}")
+        shapes = ", ".join(job.inputs)
+        command.add_argument("--input", required=True, nargs=len(job.inputs), help=f"shaped like {shapes}")
         formats = ["table", "text", "topic"] if issubclass(job, FeedJob) else ["table"]
         command.add_argument("--format", choices=formats, default="table", help="what the input is (default: table)")
         _add_stream_options(command)
@@ -66,11 +71,17 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--output", help="where to write the result; the first rows are printed without it")
         _add_parameters(command, report)
 
+    command = _add_command(commands, "export", _export)
+    command.add_argument("--job", required=True, help="the output folder of a streaming job")
+    command.add_argument("--table", help="the name of one of its tables (default: its main result)")
+    command.add_argument("--output", help="a new folder to write to; the first rows are printed without it")
+    command.add_argument("--format", choices=["parquet", "json", "csv"], default="parquet")
+
     command = _add_command(commands, "ingest", _ingest)
     command.add_argument("feed", choices=FEEDS)
     _add_line_input(command)
     command.add_argument("--output", required=True, help="the data folder to load into")
-    command.add_argument("--load", help="the name of this load, which a rerun replaces (default: derived from the input)")
+    command.add_argument("--load", help="the name of this load, which a rerun replaces (default: from the input)")
     command.add_argument("--strict", action="store_true", help="fail on a malformed line instead of setting it aside")
     command.add_argument("--zone", default="UTC", help="the time zone of the access log (default: UTC)")
 
@@ -111,6 +122,18 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
         rows.write.parquet(args.output)
 
 
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print or copy out the current content of a streaming job's table."""
+    job = open_job(spark, args.job)
+    if args.table and args.table not in job.tables:
+        raise SystemExit(f"{args.job} has no table {args.table}; choose from {', '.join(job.tables)}")
+    rows = job.tables[args.table].read() if args.table else job.result()
+    if args.output:
+        rows.write.format(args.format).option("header", True).save(args.output)
+    else:
+        show(rows, args.table or "result")
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load raw lines into a typed table divided by UTC day, setting malformed lines aside."""
     feed = replace(ACCESS, zone=args.zone) if args.feed == ACCESS.name else FEEDS[args.feed]
@@ -156,12 +179,12 @@ def _add_command(commands, name: str, run: Callable, described_by: Callable | No
 
 def _add_line_input(command: argparse.ArgumentParser) -> None:
     command.add_argument("--input", required=True, help="a file or folder of lines")
-    command.add_argument("--format", choices=["table", "text"], default="table", help="Parquet (seq, line) or plain text")
+    command.add_argument("--format", choices=["table", "text"], default="table", help="Parquet (seq, line) or text")
 
 
 def _add_stream_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--output", required=True, help="the job's folder; starting again with it resumes")
-    command.add_argument("--every", type=int, help="keep running with a trigger of this many seconds; else stop when done")
+    command.add_argument("--every", type=int, help="keep running, with this many seconds between micro-batches")
     command.add_argument("--max-files", type=int, help="the most input files in a micro-batch")
 
 

@@ -36,4 +36,5 @@ def funnel(
             .agg(F.min("attempt").alias("at"))
         )
         arrivals = arrivals.unionByName(reached.select("label", F.lit(name).alias("step")))
-    return arrivals.groupBy(F.col("label").alias(by)).agg(*[F.count_if(F.col("step") == name).alias(name) for name in steps])
+    counts = [F.count_if(F.col("step") == name).alias(name) for name in steps]
+    return arrivals.groupBy(F.col("label").alias(by)).agg(*counts)

@@ -3,37 +3,38 @@
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickweir.session import materialize
+
 NO_EVIDENCE = 0.5
 
 
-def train_scorer(examples: DataFrame, features: Sequence[str], path: str, regularization: float = 0.01) -> None:
+def train_scorer(examples: DataFrame, features: Sequence[str], path: str, regularization: float = 0.05) -> None:
     """Fit a logistic regression of the boolean `label` on `features` and save it at `path`, which must be new.
 
-    If a class has no examples there is nothing to learn, and the saved model scores everything alike.
+    It is fitted by Newton's method, which needs under ten passes over the examples where a gradient method
+    needs dozens. If a class has no examples there is nothing to learn, and the model scores everything alike.
     """
-    labelled = examples.select(*features, F.col("label").cast("double")).persist()
-    try:
-        if labelled.select("label").distinct().count() < 2:
-            stages = [SQLTransformer(statement="SELECT * FROM __THIS__")]
-        else:
-            stages = [VectorAssembler(inputCols=list(features), outputCol="features"), LogisticRegression(regParam=regularization)]
-        Pipeline(stages=stages).fit(labelled).save(path)
-    finally:
-        labelled.unpersist()
+    labelled = materialize(examples.select(*features, F.col("label").cast("double")), "examples")
+    if labelled.select("label").distinct().count() < 2:
+        stages = [SQLTransformer(statement=f"SELECT *, double({NO_EVIDENCE}) AS score FROM __THIS__")]
+    else:
+        stages = [
+            VectorAssembler(inputCols=list(features), outputCol="unscaled"),
+            StandardScaler(inputCol="unscaled", outputCol="features"),
+            GeneralizedLinearRegression(family="binomial", regParam=regularization, predictionCol="score"),
+        ]
+    Pipeline(stages=stages).fit(labelled).save(path)
 
 
 def with_score(rows: DataFrame, path: str) -> DataFrame:
     """Add `score`: the probability of a true label according to the model saved at `path`."""
-    scored = PipelineModel.load(path).transform(rows)
-    score = vector_to_array("probability")[1] if "probability" in scored.columns else F.lit(NO_EVIDENCE)
-    return scored.select(*rows.columns, score.alias("score"))
+    return PipelineModel.load(path).transform(rows).select(*rows.columns, "score")
 
 
 def scoring_quality(scored: DataFrame) -> DataFrame:
@@ -44,7 +45,8 @@ def scoring_quality(scored: DataFrame) -> DataFrame:
     cases = scored.select("score", F.col("label").cast("double")).persist()
     try:
         positives, negatives = cases.select(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
-        area = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(cases) if positives and negatives else None
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol="score")
+        area = evaluator.evaluate(cases) if positives and negatives else None
     finally:
         cases.unpersist()
     return scored.sparkSession.range(1).select(

@@ -90,7 +90,9 @@ def with_newest_time(events: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return with_running(events, keys, ["seq"], "newest_ts", F.max, F.col("ts"), include_current=False)
 
 
-def as_of(events: DataFrame, candidates: DataFrame, keys: Sequence[str], within: int, forward: bool = False) -> DataFrame:
+def as_of(
+    events: DataFrame, candidates: DataFrame, keys: Sequence[str], within: int, forward: bool = False
+) -> DataFrame:
     """As-of join: add `match`, the key's latest candidate from `within` seconds before an event up to it.
 
     With `forward` it is the earliest candidate from the event to `within` seconds after it. Both sides
@@ -104,7 +106,8 @@ def as_of(events: DataFrame, candidates: DataFrame, keys: Sequence[str], within:
     nearest = F.min if forward else F.max
     matched = with_running(both, keys, ["ts", "_side", "seq"], "match", nearest, F.col("_offer"), reverse=forward)
     in_reach = F.col("match.ts").between(shifted("ts", -within), shifted("ts", within))
-    return matched.where(F.col("_side") == event_side).select(*events.columns, F.when(in_reach, F.col("match")).alias("match"))
+    match = F.when(in_reach, F.col("match")).alias("match")
+    return matched.where(F.col("_side") == event_side).select(*events.columns, match)
 
 
 def _with_borrowed(sliced: DataFrame, borrowed: DataFrame) -> DataFrame:

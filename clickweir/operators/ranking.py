@@ -31,6 +31,7 @@ class BoardStyle:
 def leaderboards(ranked: DataFrame, key: str, style: BoardStyle) -> DataFrame:
     """Render the rows of each `window_end` of a top-N ranking as one multi-line `board`."""
     line = F.format_string(style.line, "rank", key, "cnt")
-    entries = ranked.groupBy("window_end").agg(F.sort_array(F.collect_list(F.struct("rank", line.alias("text")))).alias("e"))
+    in_rank_order = F.sort_array(F.collect_list(F.struct("rank", line.alias("text"))))
     header = F.format_string(style.header, utc_text("window_end"))
-    return entries.select("window_end", F.concat_ws("\n", header, F.col("e.text"), F.lit(style.footer)).alias("board"))
+    board = F.concat_ws("\n", header, in_rank_order["text"], F.lit(style.footer))
+    return ranked.groupBy("window_end").agg(board.alias("board"))

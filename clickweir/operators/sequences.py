@@ -70,7 +70,8 @@ def bursts(events: DataFrame, keys: Sequence[str], in_burst: Column, span: int,
         .agg(F.min_by("seq", "ts").alias("first_seq"), F.max("ts").alias("last_ts"), F.sum("size").alias("size"))
     )
     cancelled = F.col("ended_ts").isNotNull() & (F.col("ended_ts") <= shifted("first_ts", span))
-    return grouped.where(~cancelled & (F.col("size") >= at_least)).select(*keys, "first_seq", "first_ts", "last_ts", "size")
+    reported = grouped.where(~cancelled & (F.col("size") >= at_least))
+    return reported.select(*keys, "first_seq", "first_ts", "last_ts", "size")
 
 
 def with_opening_time(instants: DataFrame, keys: Sequence[str], length_micros: int) -> DataFrame:

@@ -30,4 +30,5 @@ def with_session_start(pieces: DataFrame, keys: Sequence[str], gap: int) -> Data
     in_order = Window.partitionBy(*keys).orderBy("start")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opening = F.when(F.col("start") <= shifted(reached, gap), None).otherwise(F.col("start"))
-    return pieces.withColumn("session_start", opening).withColumn("session_start", F.max("session_start").over(in_order))
+    opened = pieces.withColumn("session_start", opening)
+    return opened.withColumn("session_start", F.max("session_start").over(in_order))

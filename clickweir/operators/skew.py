@@ -11,10 +11,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from clickweir.session import parallelism
+from clickweir.session import parallelism, whole_setting
 
 MIN_SLICE_ROWS_SETTING = "spark.clickweir.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 2_000
+# Slices reach tasks by their hash, so it takes many of them to load a few tasks evenly.
+MIN_SLICES = 128
 SLICES_PER_TASK = 2
 SAMPLES_PER_SLICE = 32
 
@@ -39,11 +41,11 @@ def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()
     Both the sample and the returned list are sized by the cluster's parallelism, not by the data.
     """
     spark = rows.sparkSession
-    smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+    smallest = whole_setting(spark, MIN_SLICE_ROWS_SETTING, DEFAULT_MIN_SLICE_ROWS)
     total = rows.count()
     if total <= smallest:
         return []
-    slice_rows = max(smallest, total // (SLICES_PER_TASK * parallelism(spark)))
+    slice_rows = max(smallest, total // max(MIN_SLICES, SLICES_PER_TASK * parallelism(spark)))
     step = min(SAMPLES_PER_SLICE, slice_rows)
     sample = rows.select(_position(keys, order).alias("at")).sample(step / slice_rows, seed=0)
     place = F.row_number().over(Window.partitionBy("at.key").orderBy("at"))

@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 from clickweir.functions.time import period_index
 from clickweir.operators.ranking import top_n
 from clickweir.operators.stacking import stacked
-from clickweir.session import estimated_bytes, materialize, parallelism
+from clickweir.session import estimated_bytes, materialize, parallelism, whole_setting
 
 # On less input than this, ranking every key is quicker than first ruling out the long tail.
-LONG_TAIL_BYTES = 16 << 20
+LONG_TAIL_BYTES_SETTING = "spark.clickweir.longTailBytes"
+DEFAULT_LONG_TAIL_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -119,10 +120,13 @@ def cut_spans(spans: DataFrame, length: int) -> DataFrame:
 
 
 def count_runs(spans: DataFrame, keys: Sequence[str], windows: Windows) -> DataFrame:
-    """Turn spans into runs. Runs are cut every `overlap` windows, so neighbours may have equal counts."""
+    """Turn spans that went through `add_up` into runs.
+
+    Runs are cut every `overlap` windows, so neighbours may have equal counts.
+    """
     counts = _counts(spans, keys)
     groups = [*keys, "_block"]
-    pieces = cut_spans(add_up(spans, keys), windows.overlap).withColumn("_block", _block_of("first", windows.overlap))
+    pieces = cut_spans(spans, windows.overlap).withColumn("_block", _block_of("first", windows.overlap))
     # An explicit width keeps adaptive execution from merging small partitions that are about to expand.
     spread = pieces.repartition(parallelism(spans.sparkSession), *groups)
     return _accumulate(_changes(spread, groups, counts), groups, counts).drop("_block")
@@ -143,21 +147,27 @@ def per_window(runs: DataFrame, windows: Windows) -> DataFrame:
 
 def sliding_counts(spans: DataFrame, keys: Sequence[str], windows: Windows) -> DataFrame:
     """One row per window and key with a count above zero."""
-    return per_window(count_runs(spans, keys, windows), windows)
+    return per_window(count_runs(add_up(spans, keys), keys, windows), windows)
 
 
 def sliding_top(spans: DataFrame, key: str, windows: Windows, n: int) -> DataFrame:
     """The `n` non-null keys with the highest `cnt` in each window, ties going to the lowest key.
 
-    Large input is read an extra time to rule out the long tail before anything is sorted. The runs of
-    the remaining keys are cut into aligned power-of-two cells and compete once per cell. That leaves a
-    few candidates per window to expand, even if all keys are alike and none could be ruled out.
+    Large input is read an extra time to rule out the long tail before anything is sorted.
     """
-    if estimated_bytes(spans) > LONG_TAIL_BYTES:
+    if estimated_bytes(spans) > whole_setting(spans.sparkSession, LONG_TAIL_BYTES_SETTING, DEFAULT_LONG_TAIL_BYTES):
         spans = contending_spans(spans, key, windows, n)
+    return top_of_runs(count_runs(add_up(spans, [key]), [key], windows), key, windows, n)
+
+
+def top_of_runs(runs: DataFrame, key: str, windows: Windows, n: int) -> DataFrame:
+    """`sliding_top` for counts that are runs already.
+
+    The runs are cut into aligned power-of-two cells and compete once per cell. That leaves a few
+    candidates per window to expand, even if all keys are alike and none could be ruled out.
+    """
     order = [F.desc("cnt"), key]
-    runs = count_runs(spans, [key], windows)
-    finalists = top_n(_aligned_cells(runs, windows.overlap), ["first", "last"], order, n).drop("rank")
+    finalists = top_n(_aligned_cells(runs), ["first", "last"], order, n).drop("rank")
     return top_n(per_window(finalists, windows), ["window_end"], order, n).select("window_end", "rank", key, "cnt")
 
 
@@ -171,19 +181,27 @@ def contending_spans(spans: DataFrame, key: str, windows: Windows, n: int) -> Da
     """
     length = (windows.overlap + 1) // 2
     home = F.ceil(F.col("first") / length)
-    covers_home = F.col("last") >= (home + 1) * length - 1
+    covering = F.when(F.col("last") >= (home + 1) * length - 1, F.col("cnt")).otherwise(0)
     filed = (
         spans.where(home.isNotNull())
         .groupBy(key, home.alias("_block"))
-        .agg(F.sum("cnt").alias("filed"), F.sum(F.when(covers_home, F.col("cnt")).otherwise(0)).alias("bar"))
+        .agg(F.sum(covering).alias("covering"), F.sum(F.col("cnt") - covering).alias("partial"))
     )
+    nearby = F.explode(F.array(*[F.col("_block") + step for step in (-1, 0, 1)])).alias("_block")
+
     # Both uses of `filed` ask for the same rows and columns, so Spark computes it once.
-    bars = top_n(filed, ["_block"], [F.desc("bar"), "filed"], n).where(F.col("rank") == n).select("_block", "bar")
-    reached = F.explode(F.array(*[F.col("_block") + step for step in (-1, 0, 1)]))
+    bars = (
+        top_n(filed, ["_block"], [F.desc("covering"), "partial"], n)
+        .where(F.col("rank") == n)
+        .select(F.struct("_block", "covering").alias("bar"), nearby)
+        .groupBy("_block")
+        .agg(F.map_from_entries(F.collect_list("bar")).alias("nearby_bars"))
+    )
+    bar = F.coalesce(F.try_element_at("nearby_bars", "_block"), F.lit(0))
     contenders = (
-        filed.select(key, "filed", reached.alias("_block"))
-        .join(bars, "_block", "left")
-        .where(F.col("filed") * 3 >= F.coalesce("bar", F.lit(0)))
+        filed.join(bars, "_block", "left")
+        .select(key, (F.col("covering") + F.col("partial")).alias("filed"), "nearby_bars", nearby)
+        .where(F.col("filed") * 3 >= bar)
         .select(key, "_block")
     )
     # Stored, the contenders have a known size, so Spark filters the spans without a shuffle if they are few.
@@ -221,20 +239,21 @@ def _accumulate(changes: DataFrame, groups: Sequence[str], counts: Sequence[str]
     return runs.where((F.col("first") <= F.col("last")) & (F.greatest(F.lit(0), *counts) > 0))
 
 
-def _aligned_cells(runs: DataFrame, longest: int) -> DataFrame:
+def _aligned_cells(runs: DataFrame) -> DataFrame:
     """Cut each run into the fewest cells that are a power of two long and start at a multiple of it.
 
     Of the cells of one length that fit in a run, only the outermost two can lack the sibling that would
     merge them into a longer cell.
     """
-    choices = [(1 << level, left) for level in range(longest.bit_length()) for left in (True, False)]
-    options = F.array(*[F.struct(F.lit(length).alias("_length"), F.lit(left).alias("_left")) for length, left in choices])
-    length, left = F.col("_length"), F.col("_left")
+    levels = F.sequence(F.lit(0), F.ceil(F.log2(F.col("last") - F.col("first") + 1)).cast("int"))
+    length = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("_level"))
     low, high = F.ceil(F.col("first") / length), F.floor((F.col("last") + 1) / length)
+    left = F.col("_left")
     cell = F.when(left, low).otherwise(high - 1)
     return (
-        runs.select("*", F.inline(options))
+        runs.withColumn("_level", F.explode(levels))
+        .withColumn("_left", F.explode(F.lit([True, False])))
         .where((low < high) & (F.when(left, low).otherwise(high) % 2 != 0))
         .withColumns({"first": cell * length, "last": (cell + 1) * length - 1})
-        .drop("_length", "_left")
+        .drop("_level", "_left")
     )

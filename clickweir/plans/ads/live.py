@@ -48,13 +48,15 @@ class _CappedClicks(CapParameters, FeedJob):
     feed = AD_CLICKS
 
     def open_tables(self) -> None:
-        self.warnings = self.append_table("warnings", "seq bigint, user_id bigint, ad_id bigint, ts timestamp, msg string")
+        schema = "seq bigint, user_id bigint, ad_id bigint, ts timestamp, msg string"
+        self.warnings = self.append_table("warnings", schema)
 
     def running_totals(self, events: DataFrame) -> DataFrame:
         return self.click_totals(events)
 
     def warn(self, judged: DataFrame, batch_id: int) -> None:
-        warnings = judged.where(F.col("verdict") == WARN).withColumn("msg", F.lit(WARNING_TEXT.format(limit=self.limit)))
+        text = WARNING_TEXT.format(limit=self.limit)
+        warnings = judged.where(F.col("verdict") == WARN).withColumn("msg", F.lit(text))
         self.warnings.append(warnings, batch_id)
         self.print(warnings.select(*self.warnings.columns), "blacklist")
 
@@ -81,7 +83,7 @@ class AdBlacklist(_CappedClicks):
 
 def ad_blacklist_job(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
     """Stream the stored ad click lines through `AdBlacklist` and return the warnings."""
-    return AdBlacklist.create(spark, **parameters).run_stored(data_dir)
+    return AdBlacklist.for_backlog(spark, **parameters).run_stored(data_dir)
 
 
 @dataclass(kw_only=True)
@@ -103,7 +105,7 @@ class AdClicksByProvince(_CappedClicks):
         judged = self.cached(judge_batch(batch.drop("city"), self.cap))
         self.warn(judged, batch_id)
         passed = judged.where(F.col("verdict") == PASS)
-        restated = self.store.add(event_spans(passed, self.store.keys, self.store.windows), batch_id)
+        restated = self.store.add(event_spans(passed, self.store.keys, self.store.windows), passed, batch_id)
         self.counts.replace(self.store.counts(restated), batch_id, restated.periods)
         if self.console:
             self.print(self.store.current(self.counts.read(restated.periods), passed), "count")
@@ -114,7 +116,7 @@ class AdClicksByProvince(_CappedClicks):
 
 def ad_clicks_by_province_job(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
     """Stream the stored ad click lines through `AdClicksByProvince` and return every window's counts."""
-    return AdClicksByProvince.create(spark, **parameters).run_stored(data_dir)
+    return AdClicksByProvince.for_backlog(spark, **parameters).run_stored(data_dir)
 
 
 @dataclass(kw_only=True)
@@ -140,7 +142,8 @@ class WallClockCap(_CappedClicks):
         judged = self.cached(judge_batch(batch, replace(self.cap, period=0)))
         self.warn(judged, batch_id)
         period_start = having(batch, TOTAL).agg(F.min("ts")).scalar()
-        self.verdicts.append(judged.withColumns({"counted_since": period_start, "click_no": F.col("position")}), batch_id)
+        verdicts = judged.withColumns({"counted_since": period_start, "click_no": F.col("position")})
+        self.verdicts.append(verdicts, batch_id)
 
     def result(self) -> DataFrame:
         return self.verdicts.read()
@@ -148,7 +151,7 @@ class WallClockCap(_CappedClicks):
 
 def ad_cap_wall_clock_reset(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
     """Stream the stored ad click lines through `WallClockCap` and return every click with its verdict."""
-    return WallClockCap.create(spark, **parameters).run_stored(data_dir)
+    return WallClockCap.for_backlog(spark, **parameters).run_stored(data_dir)
 
 
 @dataclass(kw_only=True)
@@ -187,7 +190,7 @@ class BlacklistRegister(CapParameters, StreamJob):
                 "dropped": F.lit(1),
             }
         )
-        buckets = self.offences.merge(add_up(dropped), batch_id, add_up)
+        buckets = self.offences.merge(self.cached(add_up(dropped)), batch_id, add_up)
         register = self.offences.read(buckets).groupBy("user_id").agg(
             F.count("*").alias("warnings"),
             F.count_distinct("ad_id").alias("warned_ads"),
@@ -205,7 +208,7 @@ class BlacklistRegister(CapParameters, StreamJob):
 
 def blacklist_register_upsert(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
     """Stream the ad click archive through `BlacklistRegister` and return the register."""
-    return BlacklistRegister.create(spark, **parameters).run_stored(data_dir)
+    return BlacklistRegister.for_backlog(spark, **parameters).run_stored(data_dir)
 
 
 @dataclass(kw_only=True)
@@ -254,4 +257,4 @@ class AdConversions(CapParameters, StreamJob):
 
 def ad_conversions_stream(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
     """Stream the behaviour and ad click archives through `AdConversions` and return the credited purchases."""
-    return AdConversions.for_archive(spark, **parameters).run_stored(data_dir)
+    return AdConversions.for_backlog(spark, **parameters).run_stored(data_dir)

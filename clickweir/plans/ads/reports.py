@@ -1,5 +1,7 @@
 """Batch reports on the ad click archive. `limit` is always the cap: clicks per user, ad and UTC day."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,10 +11,17 @@ from clickweir.operators.ranking import top_n
 from clickweir.plans.events import DAILY_CLICK_LIMIT, click_cap, having, read_clicks
 from clickweir.session import fresh_folder
 from clickweir.sources.sinks import Days, during, write_by_day
+from clickweir.sources.tables import read_table
+
+CANDIDATE_LIMITS = (5, 10, 20, 50, 100, 200, 500)
 
 
 def ad_click_verdicts(
-    spark: SparkSession, data_dir: str, output: str | None = None, days: Days | None = None, limit: int = DAILY_CLICK_LIMIT
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    days: Days | None = None,
+    limit: int = DAILY_CLICK_LIMIT,
 ) -> DataFrame:
     """Number every click and tag it as passed, warned or dropped.
 
@@ -30,7 +39,11 @@ def ad_click_verdicts(
 
 
 def ad_cap_effect_by_province(
-    spark: SparkSession, data_dir: str, output: str | None = None, days: Days | None = None, limit: int = DAILY_CLICK_LIMIT
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    days: Days | None = None,
+    limit: int = DAILY_CLICK_LIMIT,
 ) -> DataFrame:
     """Hourly clicks per province and what the cap removed from them, as a table divided by UTC day."""
     passed = F.col("verdict") == PASS
@@ -47,10 +60,14 @@ def ad_cap_effect_by_province(
     return write_by_day(effect, output, last_second(), days)
 
 
+def clicks_per_day(ad_clicks: DataFrame) -> DataFrame:
+    """Each user's `clicks` on an ad per `event_day`."""
+    return ad_clicks.groupBy("user_id", "ad_id", utc_day("ts").alias("event_day")).agg(F.count("*").alias("clicks"))
+
+
 def dropped_per_day(ad_clicks: DataFrame, limit: int = DAILY_CLICK_LIMIT) -> DataFrame:
-    """Each user's `clicks` on an ad per `event_day`, and how many of them the cap `dropped`."""
-    counts = ad_clicks.groupBy("user_id", "ad_id", utc_day("ts").alias("event_day")).agg(F.count("*").alias("clicks"))
-    return counts.withColumn("dropped", F.greatest(F.col("clicks") - limit, F.lit(0)))
+    """`clicks_per_day`, and how many of them the cap `dropped`."""
+    return clicks_per_day(ad_clicks).withColumn("dropped", F.greatest(F.col("clicks") - limit, F.lit(0)))
 
 
 def ad_lifetime_cap(spark: SparkSession, data_dir: str, limit: int = DAILY_CLICK_LIMIT) -> DataFrame:
@@ -73,6 +90,34 @@ def ad_lifetime_cap(spark: SparkSession, data_dir: str, limit: int = DAILY_CLICK
     )
 
 
+def ad_cap_limit_sweep(spark: SparkSession, data_dir: str, limits: Sequence[int] = CANDIDATE_LIMITS) -> DataFrame:
+    """Show what each of several daily `limits` would have dropped and whom it would have hit, to choose one.
+
+    `capped_fraud` and `capped_honest` count the capped users by the verdict of their review, where they have one
+    that is not held out. A limit that drops nothing has no row.
+    """
+    limit = F.col("click_limit")
+    capped = (
+        clicks_per_day(read_clicks(spark, data_dir))
+        .withColumn("click_limit", F.explode(F.lit(sorted(set(limits)))))
+        .where(F.col("clicks") > limit)
+        .groupBy("click_limit", "user_id")
+        .agg(F.count("*").alias("warnings"), F.sum(F.col("clicks") - limit).alias("dropped"))
+    )
+    reviews = read_table(spark, data_dir, "ad_user_reviews").where(~F.col("held_out"))
+    return (
+        capped.join(reviews, "user_id", "left")
+        .groupBy("click_limit")
+        .agg(
+            F.sum("dropped").alias("dropped_clicks"),
+            F.sum("warnings").alias("warnings"),
+            F.count("*").alias("capped_users"),
+            F.count_if("is_fraud").alias("capped_fraud"),
+            F.count_if(~F.col("is_fraud")).alias("capped_honest"),
+        )
+    )
+
+
 def top_ads_per_province(spark: SparkSession, data_dir: str, limit: int = DAILY_CLICK_LIMIT, top: int = 3) -> DataFrame:
     """Each province's most clicked ads per day, after the cap."""
     counts = (

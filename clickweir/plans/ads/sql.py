@@ -6,7 +6,8 @@ _FEED_CLICKS = numbered_clicks(good_lines("ad_click_lines"))
 _PASSED = f"(SELECT * FROM {CLICKS} WHERE click_no <= 100)"
 
 FEED_WARNINGS = f"""
-SELECT seq, user_id, ad_id, make_timestamp(us) AS ts, 'Click over 100 times today.' AS msg FROM {_FEED_CLICKS} WHERE click_no = 101
+SELECT seq, user_id, ad_id, make_timestamp(us) AS ts, 'Click over 100 times today.' AS msg FROM {_FEED_CLICKS}
+WHERE click_no = 101
 """
 
 FEED_PROVINCE_COUNTS = f"""
@@ -33,6 +34,16 @@ SELECT user_id, ad_id, count(*) AS total_clicks, list(seq ORDER BY seq)[101] AS
 FROM {CLICKS} GROUP BY user_id, ad_id HAVING count(*) > 100
 """
 
+LIMIT_SWEEP = f"""
+SELECT click_limit, count(*) AS dropped_clicks, count(*) FILTER (click_no = click_limit + 1) AS warnings,
+    count(DISTINCT user_id) AS capped_users,
+    count(DISTINCT user_id) FILTER (is_fraud AND NOT held_out) AS capped_fraud,
+    count(DISTINCT user_id) FILTER (NOT is_fraud AND NOT held_out) AS capped_honest
+FROM {CLICKS} LEFT JOIN ad_user_reviews USING (user_id)
+JOIN (SELECT unnest([5, 10, 20, 50, 100, 200, 500]) AS click_limit) ON click_no > click_limit
+GROUP BY click_limit
+"""
+
 BLACKLIST_REGISTER = f"""
 SELECT user_id, count(*) FILTER (click_no = 101) AS warnings, count(DISTINCT ad_id) AS warned_ads,
     count(DISTINCT {day()}) AS warned_days,
@@ -42,7 +53,8 @@ FROM {CLICKS} WHERE click_no > 100 GROUP BY user_id
 """
 
 CONVERSIONS = f"""
-SELECT b.seq AS buy_seq, b.user_id, b.item_id, make_timestamp(b.us) AS buy_ts, c.seq AS click_seq, c.ad_id, make_timestamp(c.us) AS click_ts
+SELECT b.seq AS buy_seq, b.user_id, b.item_id, make_timestamp(b.us) AS buy_ts, c.seq AS click_seq, c.ad_id,
+    make_timestamp(c.us) AS click_ts
 FROM {archive("behavior_log", "user_id", where="behavior = 'buy'")} b
 JOIN {_PASSED} c ON c.user_id = b.user_id AND c.us BETWEEN b.us - 3600000000 AND b.us
 QUALIFY row_number() OVER (PARTITION BY b.seq ORDER BY c.us DESC, c.seq DESC) = 1
@@ -53,7 +65,8 @@ WITH counts AS (
     SELECT {day()} AS event_day, province, ad_id, count(*) AS cnt, count(DISTINCT user_id) AS users
     FROM {_PASSED} WHERE province IS NOT NULL GROUP BY ALL
 )
-SELECT event_day, province, row_number() OVER (PARTITION BY event_day, province ORDER BY cnt DESC, ad_id)::INT AS rank, ad_id, cnt, users
+SELECT event_day, province,
+    row_number() OVER (PARTITION BY event_day, province ORDER BY cnt DESC, ad_id)::INT AS rank, ad_id, cnt, users
 FROM counts QUALIFY rank <= 3
 """
 

@@ -97,7 +97,8 @@ def feed_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ingest_stored(spark: SparkSession, data_dir: str, feed: Feed, output: str | None, strict: bool) -> DataFrame:
     lines = read_table(spark, data_dir, feed.name)
-    return ingest(lines, feed, output or fresh_folder(spark, "ingest"), load_name(table_path(data_dir, feed.name)), strict)
+    load = load_name(table_path(data_dir, feed.name))
+    return ingest(lines, feed, output or fresh_folder(spark, "ingest"), load, strict)
 
 
 def _rejected(lines: DataFrame, feed: Feed, load: str) -> DataFrame:

@@ -19,7 +19,8 @@ SELECT seq, user_id, ip, event_type, make_timestamp(us) AS ts FROM {good_lines("
 """
 
 REJECTED_LINES = " UNION ALL ".join(
-    f"SELECT '{feed}' AS feed, seq, line, reason FROM {parsed} WHERE reason IS NOT NULL" for feed, parsed in PARSED_FEEDS.items()
+    f"SELECT '{feed}' AS feed, seq, line, reason FROM {parsed} WHERE reason IS NOT NULL"
+    for feed, parsed in PARSED_FEEDS.items()
 )
 
 FEED_VALIDATION = " UNION ALL ".join(

@@ -107,4 +107,4 @@ class BehaviorDedup(StreamJob):
 
 def behavior_dedup_stream(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
     """Stream the behaviour archive through `BehaviorDedup` and return the first copies."""
-    return BehaviorDedup.for_archive(spark, **parameters).run_stored(data_dir)
+    return BehaviorDedup.for_backlog(spark, **parameters).run_stored(data_dir)

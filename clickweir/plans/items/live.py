@@ -44,7 +44,7 @@ class HotItems(FeedJob):
 
 def hot_items_job(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
     """Stream the stored behaviour lines through `HotItems` and return every window's ranking."""
-    return HotItems.create(spark, **parameters).run_stored(data_dir)
+    return HotItems.for_backlog(spark, **parameters).run_stored(data_dir)
 
 
 @dataclass(kw_only=True)
@@ -83,9 +83,9 @@ class ItemDailyStats(FeedJob):
         singles = views(events, "item_id").select(
             utc_day("ts").alias("event_day"), "item_id", F.lit(1).alias("views"), F.col("ts").alias("last_view_ts")
         )
-        self.stats.merge(add_up(singles), batch_id, add_up)
+        self.stats.merge(singles, batch_id, add_up)
 
 
 def item_daily_stats_merge(spark: SparkSession, data_dir: str, increments: int = 2, **parameters) -> DataFrame:
-    """Count the behaviour archive with `ItemDailyStats`, merge the stored feed in `increments`, and return the table."""
-    return ItemDailyStats.create(spark, archive=data_dir, **parameters).run_stored(data_dir, increments)
+    """Count the archive with `ItemDailyStats`, merge the stored feed in `increments`, and return the table."""
+    return ItemDailyStats.for_backlog(spark, archive=data_dir, **parameters).run_stored(data_dir, increments)

@@ -75,7 +75,8 @@ def recommend(seen: DataFrame, items: DataFrame, shelves: DataFrame, top: int, s
     )
     history_sizes = tastes.where(F.col("shelf") == ALL_ITEMS).select("user_id", "seen_here")
     ranked = top_n(weights, ["user_id"], [F.desc("weight"), "item_id"], top).join(history_sizes, "user_id")
-    return ranked.select("user_id", "rank", "item_id", (F.col("weight") / (F.col("seen_here") + smoothing)).alias("score"))
+    probability = F.col("weight") / (F.col("seen_here") + smoothing)
+    return ranked.select("user_id", "rank", "item_id", probability.alias("score"))
 
 
 def most_viewed(seen: DataFrame, shelves: DataFrame, top: int) -> DataFrame:
@@ -88,15 +89,15 @@ def _describe_items(history: DataFrame, seen: DataFrame) -> DataFrame:
     """Each item's distinct `viewers`, and the `category` that it was most often logged under."""
     logged = history.groupBy("item_id", "category_id").count()
     usual = top_n(logged, ["item_id"], [F.col("category_id").isNull(), F.desc("count"), "category_id"], 1)
-    categories = usual.select("item_id", F.coalesce(F.col("category_id").cast("string"), F.lit("none")).alias("category"))
+    category = F.coalesce(F.col("category_id").cast("string"), F.lit("none"))
+    categories = usual.select("item_id", category.alias("category"))
     return seen.groupBy("item_id").agg(F.count("*").alias("viewers")).join(categories, "item_id")
 
 
 def _shelves(items: DataFrame) -> DataFrame:
     """Each item's `place` on its two shelves, its `share` of the shelf's viewers and its `overall_share`."""
-    shelved = items.select(
-        "item_id", "viewers", (-F.col("viewers")).alias("rarity"), F.explode(F.array("category", F.lit(ALL_ITEMS))).alias("shelf")
-    )
+    shelf = F.explode(F.array("category", F.lit(ALL_ITEMS)))
+    shelved = items.select("item_id", "viewers", (-F.col("viewers")).alias("rarity"), shelf.alias("shelf"))
     placed = with_running(shelved, ["shelf"], ["rarity", "item_id"], "place", F.sum, F.lit(1).cast("bigint"))
     totals = shelved.groupBy("shelf").agg(F.sum("viewers").alias("shelf_viewers"))
     return Salting.of(shelved, ["shelf"]).join(placed, totals).select(

@@ -53,7 +53,9 @@ def hot_items_by_visitors(
     return sliding_top(stored, "item_id", windows, top).withColumnRenamed("cnt", "visitors")
 
 
-def hot_item_spells(spark: SparkSession, data_dir: str, size: int = SIZE, slide: int = SLIDE, top: int = TOP) -> DataFrame:
+def hot_item_spells(
+    spark: SparkSession, data_dir: str, size: int = SIZE, slide: int = SLIDE, top: int = TOP
+) -> DataFrame:
     """Each unbroken stay of an item on the hot list: when it came and left, its best rank and its peak."""
     ranking = hot_items(read_views(spark, data_dir, "item_id"), Windows(size, slide), top)
     # Along consecutive windows, the time and the row number advance together, so their difference is constant.

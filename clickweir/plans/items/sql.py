@@ -9,7 +9,9 @@ FEED_HOT_ITEMS = ranking(in_windows(_FEED_VIEWS, 3600, 5), "item_id", 3)
 
 HOT_ITEMS = ranking(_WINDOWED_VIEWS, "item_id", 3)
 
-HOT_ITEMS_BY_VISITORS = ranking(in_windows(views("user_id", "item_id"), 3600, 5), "item_id", 3, "count(DISTINCT user_id)", "visitors")
+HOT_ITEMS_BY_VISITORS = ranking(
+    in_windows(views("user_id", "item_id"), 3600, 5), "item_id", 3, "count(DISTINCT user_id)", "visitors"
+)
 
 HOT_ITEM_BOARDS = f"""
 SELECT window_end,
@@ -21,12 +23,14 @@ FROM ({HOT_ITEMS}) GROUP BY window_end
 
 HOT_ITEM_SPELLS = f"""
 WITH marked AS (
-    SELECT *, lag(window_end) OVER (PARTITION BY item_id ORDER BY window_end) IS DISTINCT FROM window_end - INTERVAL 5 SECOND AS enters
+    SELECT *, lag(window_end) OVER (PARTITION BY item_id ORDER BY window_end)
+        IS DISTINCT FROM window_end - INTERVAL 5 SECOND AS enters
     FROM ({HOT_ITEMS})
 ), spells AS (
     SELECT *, sum(enters::INT) OVER (PARTITION BY item_id ORDER BY window_end) AS spell FROM marked
 )
-SELECT item_id, min(window_end) AS first_window_end, max(window_end) AS last_window_end, min(rank) AS best_rank, max(cnt) AS peak_cnt
+SELECT item_id, min(window_end) AS first_window_end, max(window_end) AS last_window_end, min(rank) AS best_rank,
+    max(cnt) AS peak_cnt
 FROM spells GROUP BY item_id, spell
 """
 
@@ -48,7 +52,8 @@ GROUP BY ALL
 
 HOT_ITEMS_PER_CATEGORY = f"""
 WITH counts AS (
-    SELECT {period_end(3600)} AS window_end, category_id, item_id, count(*) AS cnt FROM {views("item_id", "category_id")} GROUP BY ALL
+    SELECT {period_end(3600)} AS window_end, category_id, item_id, count(*) AS cnt
+    FROM {views("item_id", "category_id")} GROUP BY ALL
 )
 SELECT window_end, category_id,
     row_number() OVER (PARTITION BY window_end, category_id ORDER BY cnt DESC, item_id)::INT AS rank,
@@ -63,12 +68,14 @@ WITH counts AS (
     SELECT c.*, coalesce(p.cnt, 0) AS prev_cnt, c.cnt - coalesce(p.cnt, 0) AS gain
     FROM counts c LEFT JOIN counts p ON p.item_id = c.item_id AND p.window_end = c.window_end - INTERVAL 1 HOUR
 )
-SELECT window_end, row_number() OVER (PARTITION BY window_end ORDER BY gain DESC, item_id)::INT AS rank, item_id, cnt, prev_cnt, gain
+SELECT window_end, row_number() OVER (PARTITION BY window_end ORDER BY gain DESC, item_id)::INT AS rank, item_id, cnt,
+    prev_cnt, gain
 FROM gains WHERE gain > 0 QUALIFY rank <= 3
 """
 
 MEAN_VIEW_TIMES = f"""
-SELECT {period_end(3600)} AS window_end, item_id, count(*) AS cnt, (sum({period(1)}) // count(*))::DOUBLE AS mean_epoch_s
+SELECT {period_end(3600)} AS window_end, item_id, count(*) AS cnt,
+    (sum({period(1)}) // count(*))::DOUBLE AS mean_epoch_s
 FROM {views("item_id")} GROUP BY ALL
 """
 
@@ -80,7 +87,8 @@ WITH steps AS (
     SELECT item_id, next_item_id, count(DISTINCT user_id) AS users FROM steps
     WHERE item_id <> next_item_id AND pause <= 1800000000 GROUP BY ALL
 )
-SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY users DESC, next_item_id)::INT AS rank, next_item_id, users
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY users DESC, next_item_id)::INT AS rank, next_item_id,
+    users
 FROM counts QUALIFY rank <= 5
 """
 
@@ -89,7 +97,8 @@ WITH viewed AS (
     SELECT *, bool_or(behavior = 'pv') OVER (PARTITION BY user_id, item_id ORDER BY us, seq) AS has_viewed
     FROM {archive("behavior_log", "user_id", "item_id")}
 ), wanted AS (
-    SELECT *, bool_or(has_viewed AND behavior IN ('cart', 'fav')) OVER (PARTITION BY user_id, item_id ORDER BY us, seq) AS has_wanted
+    SELECT *, bool_or(has_viewed AND behavior IN ('cart', 'fav'))
+        OVER (PARTITION BY user_id, item_id ORDER BY us, seq) AS has_wanted
     FROM viewed
 )
 SELECT item_id, count(DISTINCT user_id) AS viewers, count(DISTINCT user_id) FILTER (has_wanted) AS interested,

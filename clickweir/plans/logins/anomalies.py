@@ -35,11 +35,12 @@ def anomaly_scores(attempts: DataFrame, prior_weight: float = 3.0) -> DataFrame:
             "lost": failed().cast("int"),
         }
     )
+    logins_in_band = [F.sum(F.when(F.col("band") == band, F.col("won")).otherwise(0)) for band in range(BANDS)]
     habits = [
         F.count("*").alias("attempts"),
         F.sum("lost").alias("failures"),
         F.sum("won").alias("logins"),
-        F.array(*[F.sum(F.when(F.col("band") == band, F.col("won")).otherwise(0)) for band in range(BANDS)]).alias("by_band"),
+        F.array(*logins_in_band).alias("by_band"),
     ]
     accounts = marked.groupBy("user_id").agg(*habits)
     addresses = marked.where(F.col("won") == 1).groupBy("user_id", "address").agg(F.count("*").alias("logins_here"))
@@ -57,10 +58,11 @@ def anomaly_scores(attempts: DataFrame, prior_weight: float = 3.0) -> DataFrame:
     won, other_logins, others = F.col("won"), F.col("logins") - F.col("won"), F.col("everyone")
     band_prior = (F.get(others.by_band, F.col("band")) + 1) / (others.logins + BANDS)
     outcome_prior = (same_outcome(others.failures, others.attempts) + 1) / (others.attempts + 2)
+    other_attempts = F.col("attempts") - 1
     surprises = {
         "hour_bits": bits(F.get("by_band", F.col("band")) - won, other_logins, band_prior),
         "address_bits": bits(F.col("logins_here") - won, other_logins, F.lit(NEW_ADDRESS_PRIOR)),
-        "outcome_bits": bits(same_outcome(F.col("failures"), F.col("attempts")) - 1, F.col("attempts") - 1, outcome_prior),
+        "outcome_bits": bits(same_outcome(F.col("failures"), F.col("attempts")) - 1, other_attempts, outcome_prior),
     }
     scored = profiled.select(*attempts.columns, *[surprise.alias(name) for name, surprise in surprises.items()])
     return scored.withColumn("score", F.col("hour_bits") + F.col("address_bits") + F.col("outcome_bits"))

@@ -1,6 +1,7 @@
 """Streaming jobs on login attempts."""
 
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +12,15 @@ from clickweir.operators.ranking import top_n
 from clickweir.operators.sequences import BY_EVENT_TIME, match_sequence, with_opening_time
 from clickweir.plans.events import failed, having
 from clickweir.plans.logins import rules
+from clickweir.plans.logins.reports import failure_bursts
 from clickweir.sources.feeds import LOGINS
-from clickweir.streaming.clock import Clock, stamped
+from clickweir.streaming.clock import Clock, Tick
 from clickweir.streaming.job import FeedJob, StreamJob
 from clickweir.streaming.matching import ArrivalStreaks
 from clickweir.streaming.tables import DEFAULT_BUCKETS, bucket_of
 
 ALERTS = "seq bigint, user_id bigint, first_fail_ts timestamp, last_fail_ts timestamp, msg string"
+BURSTS = "first_seq bigint, user_id bigint, first_fail_ts timestamp, last_fail_ts timestamp, fails bigint, msg string"
 INCIDENTS = "first_seq bigint, user_id bigint, opened_ts timestamp, last_alert_ts timestamp, alerts bigint"
 
 
@@ -51,57 +54,107 @@ class ConsecutiveFailures(FeedJob):
 
 def login_fail_consecutive_job(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
     """Stream the stored login lines through `ConsecutiveFailures` and return the alerts."""
-    return ConsecutiveFailures.create(spark, **parameters).run_stored(data_dir)
+    return ConsecutiveFailures.for_backlog(spark, **parameters).run_stored(data_dir)
 
 
 @dataclass(kw_only=True)
-class FailurePattern(FeedJob):
-    """Alert when `failures` of a user's attempts fail in a row, by event time, in under `within` seconds.
+class _ReorderedLogins(FeedJob):
+    """A detector that takes attempts by event time, putting back in order those under `disorder` seconds late.
 
-    An attempt is dropped if one that is `disorder` or more seconds newer arrived before it. A match goes to
-    `alerts` once no attempt can come between its failures any more. Until then it is in `pending_alerts`,
-    which is where the last matches are when the input ends. The state is the last few seconds of attempts.
+    An attempt is dropped if one that is `disorder` or more seconds newer arrived before it. An alert goes to
+    `alerts` once no attempt can change it any more. Until then it is in `pending_alerts`, which is where the
+    last ones are when the input ends. The state is the last few seconds of attempts.
     """
 
     failures: int = rules.FAILURES
-    within: int = rules.PATTERN_WITHIN
     disorder: int = rules.PATTERN_DISORDER
 
     feed = LOGINS
     follows_arrival = True
+    alert_schema: ClassVar[str]
 
     def open_tables(self) -> None:
         self.clock = Clock(self.spark, f"{self.output}/state/clock")
         self.recent = self.versioned_table("state/recent", "seq bigint, user_id bigint, ts timestamp, failed boolean")
-        self.alerts = self.append_table("alerts", ALERTS)
-        self.pending = self.versioned_table("pending_alerts", ALERTS)
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        before = self.clock.advance(batch, batch_id)
-        after = self.clock.reading(before=batch_id + 1)
-        arrived = stamped(batch.select("seq", "user_id", "ts", failed().alias("failed")), before)
-        in_time = arrived.where(self._is_open("ts", F.col("newest_ts"))).drop("newest_ts")
-        attempts = self.cached(self.recent.read(before=batch_id).unionByName(in_time))
-
-        matches = match_sequence(attempts, ["user_id"], BY_EVENT_TIME, [F.col("failed")] * self.failures, self.within)
-        unreported = self.cached(_as_alerts(matches, rules.PATTERN_TEXT).where(self._is_open("last_fail_ts", before)))
-        confirmed = unreported.where(~self._is_open("last_fail_ts", after))
-        self.alerts.append(confirmed, batch_id)
-        self.pending.replace(unreported.where(self._is_open("last_fail_ts", after)), batch_id)
-        self.recent.replace(attempts.where(self._is_open(shifted("ts", self.within), after)), batch_id)
-        self.print(confirmed, "alert")
+        self.alerts = self.append_table("alerts", self.alert_schema)
+        self.pending = self.versioned_table("pending_alerts", self.alert_schema)
 
     def result(self) -> DataFrame:
         return self.alerts.read().unionByName(self.pending.read())
 
-    def _is_open(self, ts: Column | str, newest: Column) -> Column:
+    def attempts(self, batch: DataFrame, tick: Tick, batch_id: int) -> DataFrame:
+        """The attempts in the state, and those of the micro-batch that came in time."""
+        arrived = tick.stamped(batch.select("seq", "user_id", "ts", failed().alias("failed")))
+        in_time = arrived.where(self.is_open("ts", F.col("newest_ts"))).drop("newest_ts")
+        return self.cached(in_time.unionByName(self.recent.read(before=batch_id)))
+
+    def report(self, alerts: DataFrame, may_change: Column, batch_id: int) -> None:
+        """Write the alerts that no earlier micro-batch has confirmed."""
+        self.alerts.append(alerts.where(~may_change), batch_id)
+        self.pending.replace(alerts.where(may_change), batch_id)
+        self.print(alerts.where(~may_change), "alert")
+
+    def is_open(self, ts: Column | str, newest: Column) -> Column:
         """Whether an attempt at `ts` would still be accepted when the clock shows `newest`."""
         return newest.isNull() | (newest < shifted(ts, self.disorder))
 
 
+@dataclass(kw_only=True)
+class FailurePattern(_ReorderedLogins):
+    """Alert when `failures` of a user's attempts fail in a row, by event time, in under `within` seconds.
+
+    Attempts that are `disorder` or more seconds late are dropped. A match is in `pending_alerts` while another
+    attempt can still come between its failures, and then moves to `alerts`.
+    """
+
+    within: int = rules.PATTERN_WITHIN
+
+    alert_schema = ALERTS
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        tick = self.clock.advance(batch, batch_id)
+        attempts = self.attempts(batch, tick, batch_id)
+        matches = match_sequence(attempts, ["user_id"], BY_EVENT_TIME, [F.col("failed")] * self.failures, self.within)
+        unreported = _as_alerts(matches, rules.PATTERN_TEXT).where(self.is_open("last_fail_ts", tick.before))
+        self.report(self.cached(unreported), self.is_open("last_fail_ts", tick.after), batch_id)
+        self.recent.replace(attempts.where(self.is_open(shifted("ts", self.within), tick.after)), batch_id)
+
+
 def login_fail_pattern_job(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
     """Stream the stored login lines through `FailurePattern` and return the alerts, the pending ones included."""
-    return FailurePattern.create(spark, **parameters).run_stored(data_dir)
+    return FailurePattern.for_backlog(spark, **parameters).run_stored(data_dir)
+
+
+@dataclass(kw_only=True)
+class FailureBursts(_ReorderedLogins):
+    """Report each burst of `failures` or more within `span` seconds once, with its size, as logins arrive.
+
+    Attempts that are `disorder` or more seconds late are dropped. A burst is in `pending_alerts` while it can
+    still grow or be cancelled by another outcome, and then moves to `alerts`.
+    """
+
+    span: int = rules.BURST_SPAN
+
+    alert_schema = BURSTS
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        tick = self.clock.advance(batch, batch_id)
+        attempts = self.attempts(batch, tick, batch_id)
+        found = self.cached(failure_bursts(attempts, F.col("failed"), self.span, at_least=1))
+        may_change = self.is_open(shifted("first_fail_ts", self.span), tick.after)
+        self.report(found.where(F.col("fails") >= self.failures), may_change, batch_id)
+
+        # The failures of a finished burst must leave the state, or the last of them would open another.
+        opening = F.struct(F.col("first_fail_ts").alias("ts"), F.col("first_seq").alias("seq"))
+        unfinished = found.where(may_change).groupBy("user_id").agg(F.min(opening).alias("opening"))
+        latest = attempts.where(self.is_open(shifted("ts", self.span), tick.after)).join(unfinished, "user_id", "left")
+        is_needed = self.is_open("ts", tick.after) | (F.struct("ts", "seq") >= F.col("opening"))
+        self.recent.replace(latest.where(is_needed), batch_id)
+
+
+def login_fail_bursts_job(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
+    """Stream the stored login lines through `FailureBursts` and return the bursts, the pending ones included."""
+    return FailureBursts.for_backlog(spark, **parameters).run_stored(data_dir)
 
 
 @dataclass(kw_only=True)
@@ -130,7 +183,8 @@ class LoginIncidents(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         alerts = self.cached(self.streaks.add(batch, batch_id).select("seq", "user_id", "ts"))
-        current = self.current.read(self.current.partitions_of(alerts), before=batch_id).join(alerts, "user_id", "left_semi")
+        stored = self.current.read(self.current.partitions_of(alerts), before=batch_id)
+        current = stored.join(alerts.select("user_id").distinct(), "user_id", "left_semi")
         singles = alerts.select(
             F.col("seq").alias("first_seq"),
             "user_id",
@@ -153,7 +207,11 @@ def fold_incidents(incidents: DataFrame, quiet: int) -> DataFrame:
     Only one that is newer than all before it can stay open, and the others go wherever that one goes. So they
     are first folded by the newest time so far, which leaves a user with one row per distinct time.
     """
-    totals = F.min("first_seq").alias("first_seq"), F.max("last_alert_ts").alias("last_alert_ts"), F.sum("alerts").alias("alerts")
+    totals = [
+        F.min("first_seq").alias("first_seq"),
+        F.max("last_alert_ts").alias("last_alert_ts"),
+        F.sum("alerts").alias("alerts"),
+    ]
     newest = with_running(incidents, ["user_id"], ["first_seq"], "ts", F.max, F.col("opened_ts"))
     records = newest.groupBy("user_id", "ts").agg(*totals)
     return with_opening_time(records, ["user_id"], quiet * MICROS).groupBy("user_id", "opened_ts").agg(*totals)
@@ -161,9 +219,10 @@ def fold_incidents(incidents: DataFrame, quiet: int) -> DataFrame:
 
 def login_incidents_stream(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
     """Stream the login archive through `LoginIncidents` and return the incidents."""
-    return LoginIncidents.create(spark, **parameters).run_stored(data_dir)
+    return LoginIncidents.for_backlog(spark, **parameters).run_stored(data_dir)
 
 
 def _as_alerts(matches: DataFrame, text: str) -> DataFrame:
     first = F.col("matched")[0]
-    return matches.select("seq", "user_id", first.ts.alias("first_fail_ts"), F.col("ts").alias("last_fail_ts"), F.lit(text).alias("msg"))
+    times = first.ts.alias("first_fail_ts"), F.col("ts").alias("last_fail_ts")
+    return matches.select("seq", "user_id", *times, F.lit(text).alias("msg"))

@@ -2,14 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweir.functions.time import MINUTE, shifted
 from clickweir.operators.graphs import connected_components
 from clickweir.operators.sequences import BY_ARRIVAL, BY_EVENT_TIME, bursts, match_sequence, unbroken_runs
 from clickweir.operators.skew import with_group_totals
-from clickweir.operators.windows import Windows, count_runs, distinct_spans, event_spans, per_window, side_by_side
+from clickweir.operators.windows import (
+    Windows,
+    add_up,
+    count_runs,
+    distinct_spans,
+    event_spans,
+    per_window,
+    side_by_side,
+)
 from clickweir.plans.events import SUCCESS, failed, having, read_logins
 from clickweir.plans.logins import rules
 from clickweir.session import materialize
@@ -19,7 +27,8 @@ from clickweir.sources.tables import read_table
 
 def failure_pairs(attempts: DataFrame, order: Sequence[str], within: int) -> DataFrame:
     """A user's two failures that are neighbours in `order`, the last under `within` seconds after the first."""
-    matches = match_sequence(attempts.select("seq", "user_id", "event_type", "ts"), ["user_id"], order, [failed()] * 2, within)
+    outcomes = attempts.select("seq", "user_id", "ts", failed().alias("failed"))
+    matches = match_sequence(outcomes, ["user_id"], order, [F.col("failed")] * 2, within)
     first = F.col("matched")[0]
     return matches.select(
         first.seq.alias("first_seq"),
@@ -54,11 +63,9 @@ def login_alerts_backfill(
     return write_by_day(alerts, output, F.col("last_fail_ts"), days)
 
 
-def login_fail_bursts(
-    spark: SparkSession, data_dir: str, span: int = rules.BURST_SPAN, failures: int = rules.FAILURES
-) -> DataFrame:
-    """Report each burst of `failures` or more within `span` seconds once, unless another outcome interrupts it."""
-    return bursts(read_logins(spark, data_dir).drop("ip"), ["user_id"], failed(), span, failures).select(
+def failure_bursts(attempts: DataFrame, is_failure: Column, span: int, at_least: int) -> DataFrame:
+    """Each user's uninterrupted bursts of `at_least` failures within `span` seconds, with their message."""
+    return bursts(attempts, ["user_id"], is_failure, span, at_least).select(
         "first_seq",
         "user_id",
         F.col("first_ts").alias("first_fail_ts"),
@@ -68,9 +75,17 @@ def login_fail_bursts(
     )
 
 
+def login_fail_bursts(
+    spark: SparkSession, data_dir: str, span: int = rules.BURST_SPAN, failures: int = rules.FAILURES
+) -> DataFrame:
+    """Report each burst of `failures` or more within `span` seconds once, unless another outcome interrupts it."""
+    return failure_bursts(read_logins(spark, data_dir).drop("ip"), failed(), span, failures)
+
+
 def login_fail_streaks(spark: SparkSession, data_dir: str, failures: int = 5, within: int = 10) -> DataFrame:
     """Alert on `failures` in a row in under `within` seconds, with the number of addresses they came from."""
-    matches = match_sequence(read_logins(spark, data_dir), ["user_id"], BY_EVENT_TIME, [failed()] * failures, within, keep=["ip"])
+    attempts = read_logins(spark, data_dir)
+    matches = match_sequence(attempts, ["user_id"], BY_EVENT_TIME, [failed()] * failures, within, keep=["ip"])
     return matches.select(
         "seq",
         "user_id",
@@ -81,7 +96,7 @@ def login_fail_streaks(spark: SparkSession, data_dir: str, failures: int = 5, wi
 
 
 def login_takeover_pattern(spark: SparkSession, data_dir: str, failures: int = 3, within: int = MINUTE) -> DataFrame:
-    """Find likely takeovers: a success directly after a run of failures, `failures` of them in the last `within` seconds."""
+    """Find likely takeovers: a success right after a run of failures, `failures` of them in `within` seconds."""
     success = F.col("ended_by")
     return (
         unbroken_runs(read_logins(spark, data_dir), ["user_id"], failed(), keep=["event_type", "ip"])
@@ -104,9 +119,12 @@ def password_spray_ips(
     windows = Windows(size, slide)
     failures = having(read_logins(spark, data_dir).where(failed()), "ip")
     spans = side_by_side(
-        ["ip"], accounts=distinct_spans(failures, ["ip"], "user_id", windows), fails=event_spans(failures, ["ip"], windows)
+        ["ip"],
+        accounts=distinct_spans(failures, ["ip"], "user_id", windows),
+        fails=event_spans(failures, ["ip"], windows),
     )
-    return per_window(count_runs(spans, ["ip"], windows).where(F.col("accounts") >= accounts), windows)
+    runs = count_runs(add_up(spans, ["ip"]), ["ip"], windows)
+    return per_window(runs.where(F.col("accounts") >= accounts), windows)
 
 
 def login_attack_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

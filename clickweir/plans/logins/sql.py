@@ -2,42 +2,59 @@
 
 from clickweir.plans.sql import LOGINS, archive, failure_pairs, good_lines, in_windows, with_newest
 
+
+def _numbered(attempts: str) -> str:
+    return f"""(SELECT *, coalesce(event_type = 'fail', false) AS failed,
+        row_number() OVER (PARTITION BY user_id ORDER BY us, seq) AS n FROM {attempts})"""
+
+
+def _bursts(attempts: str) -> str:
+    """Follow each user's attempts one by one, carrying the position and time of the failure that opened the burst."""
+    return f"""
+    WITH RECURSIVE attempts AS MATERIALIZED {_numbered(attempts)},
+    walk(user_id, n, failed, opened_n, opened_us, cancelled_n) AS (
+        SELECT user_id, n, failed, if(failed, n, NULL), if(failed, us, NULL), NULL::BIGINT FROM attempts WHERE n = 1
+        UNION ALL
+        SELECT a.user_id, a.n, a.failed,
+            CASE WHEN NOT a.failed THEN NULL WHEN a.us <= w.opened_us + 2000000 THEN w.opened_n ELSE a.n END,
+            CASE WHEN NOT a.failed THEN NULL WHEN a.us <= w.opened_us + 2000000 THEN w.opened_us ELSE a.us END,
+            CASE WHEN NOT a.failed AND a.us <= w.opened_us + 2000000 THEN w.opened_n END
+        FROM walk w JOIN attempts a ON a.user_id = w.user_id AND a.n = w.n + 1
+    )
+    SELECT arg_min(a.seq, a.n) AS first_seq, w.user_id,
+        make_timestamp(min(a.us)) AS first_fail_ts, make_timestamp(max(a.us)) AS last_fail_ts,
+        count(*) AS fails, 'login fail in 2 seconds for ' || count(*) || ' times.' AS msg
+    FROM walk w JOIN attempts a USING (user_id, n)
+    WHERE w.failed AND NOT EXISTS (SELECT 1 FROM walk c WHERE c.user_id = w.user_id AND c.cancelled_n = w.opened_n)
+    GROUP BY w.user_id, w.opened_n HAVING count(*) >= 2
+    """
+
+
 _TIMES = "make_timestamp(first_us) AS first_fail_ts, make_timestamp(us) AS last_fail_ts"
 _FEED = good_lines("login_lines")
 _FEED_IN_TIME = f"(SELECT * FROM {with_newest(_FEED)} WHERE newest_us IS NULL OR newest_us - us < 5000000)"
-_NUMBERED = f"""(SELECT *, coalesce(event_type = 'fail', false) AS failed,
-    row_number() OVER (PARTITION BY user_id ORDER BY us, seq) AS n FROM {LOGINS})"""
+_NUMBERED = _numbered(LOGINS)
 
-FEED_CONSECUTIVE_FAILURES = f"SELECT seq, user_id, {_TIMES}, 'login fail in 2 seconds.' AS msg FROM {failure_pairs(_FEED, 'seq', 2)}"
+FEED_CONSECUTIVE_FAILURES = f"""
+SELECT seq, user_id, {_TIMES}, 'login fail in 2 seconds.' AS msg FROM {failure_pairs(_FEED, "seq", 2)}
+"""
 
-FEED_FAILURE_PATTERNS = f"SELECT seq, user_id, {_TIMES}, 'login fail!' AS msg FROM {failure_pairs(_FEED_IN_TIME, 'us, seq', 3)}"
+FEED_FAILURE_PATTERNS = f"""
+SELECT seq, user_id, {_TIMES}, 'login fail!' AS msg FROM {failure_pairs(_FEED_IN_TIME, "us, seq", 3)}
+"""
 
 ALERTS_OF_BOTH_DETECTORS = f"""
-SELECT first_seq, seq AS last_seq, user_id, {_TIMES}, bool_or(arrival) AS by_arrival, bool_or(NOT arrival) AS by_event_time
+SELECT first_seq, seq AS last_seq, user_id, {_TIMES}, bool_or(arrival) AS by_arrival,
+    bool_or(NOT arrival) AS by_event_time
 FROM (
     SELECT *, true AS arrival FROM {failure_pairs(LOGINS, "seq", 2)}
     UNION ALL SELECT *, false FROM {failure_pairs(LOGINS, "us, seq", 3)}
 ) GROUP BY ALL
 """
 
-# Follows each user's attempts one by one, carrying the position and time of the failure that opened the burst.
-FAILURE_BURSTS = f"""
-WITH RECURSIVE attempts AS MATERIALIZED {_NUMBERED},
-walk(user_id, n, failed, opened_n, opened_us, cancelled_n) AS (
-    SELECT user_id, n, failed, if(failed, n, NULL), if(failed, us, NULL), NULL::BIGINT FROM attempts WHERE n = 1
-    UNION ALL
-    SELECT a.user_id, a.n, a.failed,
-        CASE WHEN NOT a.failed THEN NULL WHEN a.us <= w.opened_us + 2000000 THEN w.opened_n ELSE a.n END,
-        CASE WHEN NOT a.failed THEN NULL WHEN a.us <= w.opened_us + 2000000 THEN w.opened_us ELSE a.us END,
-        CASE WHEN NOT a.failed AND a.us <= w.opened_us + 2000000 THEN w.opened_n END
-    FROM walk w JOIN attempts a ON a.user_id = w.user_id AND a.n = w.n + 1
-)
-SELECT arg_min(a.seq, a.n) AS first_seq, w.user_id, make_timestamp(min(a.us)) AS first_fail_ts, make_timestamp(max(a.us)) AS last_fail_ts,
-    count(*) AS fails, 'login fail in 2 seconds for ' || count(*) || ' times.' AS msg
-FROM walk w JOIN attempts a USING (user_id, n)
-WHERE w.failed AND NOT EXISTS (SELECT 1 FROM walk c WHERE c.user_id = w.user_id AND c.cancelled_n = w.opened_n)
-GROUP BY w.user_id, w.opened_n HAVING count(*) >= 2
-"""
+FAILURE_BURSTS = _bursts(LOGINS)
+
+FEED_FAILURE_BURSTS = _bursts(_FEED_IN_TIME)
 
 FAILURE_STREAKS = f"""
 SELECT seq, user_id, {_TIMES}, len(list_distinct(ips))::INT AS ips FROM (
@@ -52,7 +69,8 @@ WITH attempts AS MATERIALIZED {_NUMBERED}, successes AS (
         coalesce(max(n) FILTER (NOT failed) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) + 1 AS first_n
     FROM attempts WINDOW w AS (PARTITION BY user_id ORDER BY n)
 )
-SELECT s.seq, s.user_id, s.ip, make_timestamp(s.us) AS success_ts, make_timestamp(f.us) AS first_fail_ts, s.n - s.first_n AS fails
+SELECT s.seq, s.user_id, s.ip, make_timestamp(s.us) AS success_ts, make_timestamp(f.us) AS first_fail_ts,
+    s.n - s.first_n AS fails
 FROM successes s JOIN attempts f ON f.user_id = s.user_id AND f.n = s.first_n
 WHERE s.event_type = 'success' AND s.n - s.first_n >= 3 AND s.us - s.third_us < 60000000
 """
@@ -65,7 +83,8 @@ GROUP BY ALL HAVING accounts >= 10
 
 INCIDENTS = f"""
 WITH RECURSIVE alerts AS MATERIALIZED (
-    SELECT user_id, seq, us, row_number() OVER (PARTITION BY user_id ORDER BY seq) AS n FROM {failure_pairs(LOGINS, "seq", 2)}
+    SELECT user_id, seq, us, row_number() OVER (PARTITION BY user_id ORDER BY seq) AS n
+    FROM {failure_pairs(LOGINS, "seq", 2)}
 ), walk(user_id, n, us, opened_seq, opened_us) AS (
     SELECT user_id, n, us, seq, us FROM alerts WHERE n = 1
     UNION ALL
@@ -73,6 +92,7 @@ WITH RECURSIVE alerts AS MATERIALIZED (
         if(a.us >= w.opened_us + 900000000, a.seq, w.opened_seq), if(a.us >= w.opened_us + 900000000, a.us, w.opened_us)
     FROM walk w JOIN alerts a ON a.user_id = w.user_id AND a.n = w.n + 1
 )
-SELECT opened_seq AS first_seq, user_id, make_timestamp(opened_us) AS opened_ts, make_timestamp(max(us)) AS last_alert_ts, count(*) AS alerts
+SELECT opened_seq AS first_seq, user_id, make_timestamp(opened_us) AS opened_ts,
+    make_timestamp(max(us)) AS last_alert_ts, count(*) AS alerts
 FROM walk GROUP BY ALL
 """

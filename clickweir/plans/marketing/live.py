@@ -30,13 +30,14 @@ class MarketingByChannel(StreamJob):
     def open_tables(self) -> None:
         keys = "channel string, behavior string"
         self.store = SpanStore(self, Windows(self.size, self.slide), keys)
-        self.counts = self.store.result_table("counts", f"window_start timestamp, window_end timestamp, {keys}, cnt bigint")
+        schema = f"window_start timestamp, window_end timestamp, {keys}, cnt bigint"
+        self.counts = self.store.result_table("counts", schema)
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return without_uninstalls(promotions(events)).select("channel", "behavior", "ts")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        restated = self.store.add(event_spans(batch, self.store.keys, self.store.windows), batch_id)
+        restated = self.store.add(event_spans(batch, self.store.keys, self.store.windows), batch, batch_id)
         counts = self.store.counts(restated).withColumn("window_start", shifted("window_end", -self.size))
         self.counts.replace(counts, batch_id, restated.periods)
         if self.console:
@@ -56,12 +57,12 @@ class MarketingTotal(MarketingByChannel):
 
 def marketing_by_channel_job(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
     """Stream the stored promotion events through `MarketingByChannel` and return every window's counts."""
-    return MarketingByChannel.for_archive(spark, **parameters).run_stored(data_dir)
+    return MarketingByChannel.for_backlog(spark, **parameters).run_stored(data_dir)
 
 
 def marketing_total_job(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
     """Stream the stored promotion events through `MarketingTotal` and return every window's total."""
-    return MarketingTotal.for_archive(spark, **parameters).run_stored(data_dir)
+    return MarketingTotal.for_backlog(spark, **parameters).run_stored(data_dir)
 
 
 @dataclass(kw_only=True)
@@ -97,4 +98,4 @@ class InstallState(StreamJob):
 
 def install_state_upsert(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
     """Stream the stored promotion events through `InstallState` and return each user's final state."""
-    return InstallState.create(spark, **parameters).run_stored(data_dir)
+    return InstallState.for_backlog(spark, **parameters).run_stored(data_dir)

@@ -14,9 +14,12 @@ from clickweir.sources.sinks import Days, during, write_by_day
 GRAINS = ["channel_behavior", "channel", "behavior", "total"]
 
 
-def marketing_rollup(spark: SparkSession, data_dir: str, output: str | None = None, days: Days | None = None) -> DataFrame:
+def marketing_rollup(
+    spark: SparkSession, data_dir: str, output: str | None = None, days: Days | None = None
+) -> DataFrame:
     """Hourly promotion events and users by channel and behaviour, with subtotals, in a table divided by UTC day."""
-    events = without_uninstalls(during(read_promotions(spark, data_dir), days)).withColumn("window_end", period_end("ts", HOUR))
+    counted = without_uninstalls(during(read_promotions(spark, data_dir), days))
+    events = counted.withColumn("window_end", period_end("ts", HOUR))
     levels = [["window_end", *rest] for rest in (["channel", "behavior"], ["channel"], ["behavior"], [])]
     totals = events.groupingSets(levels, "window_end", "channel", "behavior").agg(
         F.grouping_id().alias("level"), F.count("*").alias("cnt"), F.count_distinct("user_id").alias("users")
@@ -35,7 +38,8 @@ def marketing_rollup(spark: SparkSession, data_dir: str, output: str | None = No
 
 def marketing_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow users from their first promotion click to download, install and uninstall, by that click's channel."""
-    steps = {"clicked": did(CLICK), "downloaded": did(DOWNLOAD), "installed": did(INSTALL), "uninstalled": did(UNINSTALL)}
+    stages = {"clicked": CLICK, "downloaded": DOWNLOAD, "installed": INSTALL, "uninstalled": UNINSTALL}
+    steps = {name: did(behavior) for name, behavior in stages.items()}
     return funnel(having(read_promotions(spark, data_dir), "user_id"), ["user_id"], ["ts"], steps, by="channel")
 
 

@@ -6,7 +6,9 @@ _BOUNDS = "make_timestamp(end_us - 3600000000) AS window_start, make_timestamp(e
 _WINDOWED = in_windows(COUNTED_PROMOTIONS, 3600, 10)
 _OF_USERS = f"(SELECT * FROM {PROMOTIONS} WHERE user_id IS NOT NULL)"
 
-SLIDING_TOTALS = f"SELECT {_BOUNDS}, 'app marketing' AS channel, 'total' AS behavior, count(*) AS cnt FROM {_WINDOWED} GROUP BY end_us"
+SLIDING_TOTALS = f"""
+SELECT {_BOUNDS}, 'app marketing' AS channel, 'total' AS behavior, count(*) AS cnt FROM {_WINDOWED} GROUP BY end_us
+"""
 
 SLIDING_CHANNEL_COUNTS = f"SELECT {_BOUNDS}, channel, behavior, count(*) AS cnt FROM {_WINDOWED} GROUP BY ALL"
 
@@ -34,19 +36,24 @@ clicked AS (
     SELECT user_id, channel, us FROM events WHERE behavior = 'CLICK'
     QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY us, channel NULLS LAST) = 1
 ), downloaded AS (
-    SELECT user_id, min(e.us) AS us FROM events e JOIN clicked p USING (user_id) WHERE behavior = 'DOWNLOAD' AND e.us >= p.us GROUP BY ALL
+    SELECT user_id, min(e.us) AS us FROM events e JOIN clicked p USING (user_id)
+    WHERE behavior = 'DOWNLOAD' AND e.us >= p.us GROUP BY ALL
 ), installed AS (
-    SELECT user_id, min(e.us) AS us FROM events e JOIN downloaded p USING (user_id) WHERE behavior = 'INSTALL' AND e.us >= p.us GROUP BY ALL
+    SELECT user_id, min(e.us) AS us FROM events e JOIN downloaded p USING (user_id)
+    WHERE behavior = 'INSTALL' AND e.us >= p.us GROUP BY ALL
 ), uninstalled AS (
-    SELECT user_id, min(e.us) AS us FROM events e JOIN installed p USING (user_id) WHERE behavior = 'UNINSTALL' AND e.us >= p.us GROUP BY ALL
+    SELECT user_id, min(e.us) AS us FROM events e JOIN installed p USING (user_id)
+    WHERE behavior = 'UNINSTALL' AND e.us >= p.us GROUP BY ALL
 )
 SELECT channel, count(*) AS clicked, count(d.us) AS downloaded, count(i.us) AS installed, count(u.us) AS uninstalled
-FROM clicked LEFT JOIN downloaded d USING (user_id) LEFT JOIN installed i USING (user_id) LEFT JOIN uninstalled u USING (user_id)
+FROM clicked LEFT JOIN downloaded d USING (user_id) LEFT JOIN installed i USING (user_id)
+LEFT JOIN uninstalled u USING (user_id)
 GROUP BY channel
 """
 
 ATTRIBUTED_INSTALLS = f"""
-WITH events AS {_OF_USERS}, installs AS (SELECT user_id, min(us) AS us FROM events WHERE behavior = 'INSTALL' GROUP BY ALL)
+WITH events AS {_OF_USERS},
+installs AS (SELECT user_id, min(us) AS us FROM events WHERE behavior = 'INSTALL' GROUP BY ALL)
 SELECT i.user_id, make_timestamp(i.us) AS install_ts, c.channel, make_timestamp(c.us) AS click_ts
 FROM installs i LEFT JOIN (SELECT * FROM events WHERE behavior = 'CLICK' AND channel IS NOT NULL) c
     ON c.user_id = i.user_id AND c.us BETWEEN i.us - 86400000000 AND i.us

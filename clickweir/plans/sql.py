@@ -46,12 +46,14 @@ def ranking(windowed: str, key: str, top: int, measure: str = "count(*)", name:
 
 def with_newest(rows: str) -> str:
     """The rows with `newest_us`, the greatest time among those with a lower `seq`."""
-    return f"(SELECT *, max(us) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_us FROM {rows})"
+    earlier = "ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    return f"(SELECT *, max(us) OVER ({earlier}) AS newest_us FROM {rows})"
 
 
 def numbered_clicks(rows: str) -> str:
     """Ad clicks with `click_no`, their position per user, ad and UTC day."""
-    return f"(SELECT *, row_number() OVER (PARTITION BY user_id, ad_id, {period(86_400)} ORDER BY seq) AS click_no FROM {rows})"
+    same_cap = f"PARTITION BY user_id, ad_id, {period(86_400)}"
+    return f"(SELECT *, row_number() OVER ({same_cap} ORDER BY seq) AS click_no FROM {rows})"
 
 
 def failure_pairs(rows: str, order: str, within: int) -> str:
@@ -71,7 +73,8 @@ def _comma_feed(table: str, **fields: str) -> str:
     fields |= {"seconds": "BIGINT"}
     values = ", ".join(f"{read(i, kind)} AS {name}" for i, (name, kind) in enumerate(fields.items(), 1))
     bad_number = " OR ".join(f"{name} IS NULL" for name, kind in fields.items() if kind != "VARCHAR")
-    return _with_reason(f"SELECT *, {values} FROM (SELECT *, string_split(line, ',') AS f FROM {table})", len(fields), bad_number)
+    typed = f"SELECT *, {values} FROM (SELECT *, string_split(line, ',') AS f FROM {table})"
+    return _with_reason(typed, len(fields), bad_number)
 
 
 def _with_reason(typed: str, width: int, bad_number: str) -> str:
@@ -85,8 +88,12 @@ def _with_reason(typed: str, width: int, bad_number: str) -> str:
 
 
 PARSED_FEEDS = {
-    "behavior_lines": _comma_feed("behavior_lines", user_id="BIGINT", item_id="BIGINT", category_id="INT", behavior="VARCHAR"),
-    "ad_click_lines": _comma_feed("ad_click_lines", user_id="BIGINT", ad_id="BIGINT", province="VARCHAR", city="VARCHAR"),
+    "behavior_lines": _comma_feed(
+        "behavior_lines", user_id="BIGINT", item_id="BIGINT", category_id="INT", behavior="VARCHAR"
+    ),
+    "ad_click_lines": _comma_feed(
+        "ad_click_lines", user_id="BIGINT", ad_id="BIGINT", province="VARCHAR", city="VARCHAR"
+    ),
     "login_lines": _comma_feed("login_lines", user_id="BIGINT", ip="VARCHAR", event_type="VARCHAR"),
     "access_lines": _with_reason(
         """SELECT *, f[1] AS ip, '' AS user_id, f[6] AS method, f[7] AS url,
@@ -105,5 +112,6 @@ def good_lines(feed: str, where: str = "true") -> str:
 
 CLICKS = numbered_clicks(archive("ad_click_log", "user_id", "ad_id"))
 LOGINS = archive("login_log", "user_id")
-PROMOTIONS = "(SELECT * EXCLUDE (ts_ms), ts_ms * 1000 AS us FROM marketing_events WHERE ts_ms BETWEEN 0 AND 4102444799999)"
+PROMOTIONS = """(SELECT * EXCLUDE (ts_ms), ts_ms * 1000 AS us
+    FROM marketing_events WHERE ts_ms BETWEEN 0 AND 4102444799999)"""
 COUNTED_PROMOTIONS = f"(SELECT * FROM {PROMOTIONS} WHERE behavior IS DISTINCT FROM 'UNINSTALL')"

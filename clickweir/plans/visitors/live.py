@@ -26,7 +26,8 @@ class PageViews(FeedJob):
     feed = BEHAVIOR
 
     def open_tables(self) -> None:
-        self.counts = self.versioned_table("counts", "window_end timestamp, pv bigint", period_index(last_second(), DAY))
+        day = period_index(last_second(), DAY)
+        self.counts = self.versioned_table("counts", "window_end timestamp, pv bigint", day)
 
     def running_totals(self, events: DataFrame) -> DataFrame:
         counts = with_lateness(views(events), self.lateness).groupBy(F.window("ts", f"{self.size} seconds")).count()
@@ -43,7 +44,7 @@ class PageViews(FeedJob):
 
 def page_views_job(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
     """Stream the stored behaviour lines through `PageViews` and return the hourly counts."""
-    return PageViews.create(spark, **parameters).run_stored(data_dir)
+    return PageViews.for_backlog(spark, **parameters).run_stored(data_dir)
 
 
 @dataclass(kw_only=True)
@@ -77,7 +78,7 @@ class UniqueVisitors(FeedJob):
 
 def unique_visitors_job(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
     """Stream the stored behaviour lines through `UniqueVisitors` and return the hourly counts."""
-    return UniqueVisitors.create(spark, **parameters).run_stored(data_dir)
+    return UniqueVisitors.for_backlog(spark, **parameters).run_stored(data_dir)
 
 
 @dataclass(kw_only=True)
@@ -116,7 +117,7 @@ class EstimatedVisitors(StreamJob):
 
 def approx_unique_visitors_stream(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
     """Stream the behaviour archive through `EstimatedVisitors` and return the hourly estimates."""
-    return EstimatedVisitors.create(spark, **parameters).run_stored(data_dir)
+    return EstimatedVisitors.for_backlog(spark, **parameters).run_stored(data_dir)
 
 
 @dataclass(kw_only=True)
@@ -146,8 +147,8 @@ class RunningDailyVisitors(StreamJob):
         def first_per_day(rows: DataFrame) -> DataFrame:
             return rows.groupBy(utc_day(last_second()), "user_id").agg(F.min("window_end").alias("window_end"))
 
-        days = self.hourly_views.merge(per_hour(batch.withColumn("pv", F.lit(1))), batch_id, per_hour)
-        self.first_views.merge(first_per_day(having(batch, "user_id")), batch_id, first_per_day)
+        days = self.hourly_views.merge(batch.withColumn("pv", F.lit(1)), batch_id, per_hour)
+        self.first_views.merge(having(batch, "user_id"), batch_id, first_per_day)
 
         arrivals = self.first_views.read(days).groupBy("window_end").agg(F.count("*").alias("new"))
         hours = self.hourly_views.read(days).join(arrivals, "window_end", "left").fillna(0, "new")
@@ -164,7 +165,7 @@ class RunningDailyVisitors(StreamJob):
 
 def running_daily_visitors_stream(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
     """Stream the behaviour archive through `RunningDailyVisitors` and return the running totals."""
-    return RunningDailyVisitors.create(spark, **parameters).run_stored(data_dir)
+    return RunningDailyVisitors.for_backlog(spark, **parameters).run_stored(data_dir)
 
 
 @dataclass(kw_only=True)
@@ -183,7 +184,8 @@ class AbandonedCarts(StreamJob):
         action = "seq bigint, user_id bigint, item_id bigint, ts timestamp"
         self.clock = Clock(self.spark, f"{self.output}/state/clock")
         self.join = AsOfStreams(self, action, action, ["user_id", "item_id"], self.patience, forward=True)
-        self.carts = self.join.result_table("carts", "seq bigint, user_id bigint, item_id bigint, cart_ts timestamp", "cart_ts")
+        schema = "seq bigint, user_id bigint, item_id bigint, cart_ts timestamp"
+        self.carts = self.join.result_table("carts", schema, "cart_ts")
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return having(events.where(did(CART, BUY)), "user_id", "item_id", "ts").drop("category_id")
@@ -205,4 +207,4 @@ class AbandonedCarts(StreamJob):
 
 def abandoned_carts_stream(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
     """Stream the behaviour archive through `AbandonedCarts` and return the carts that no purchase followed."""
-    return AbandonedCarts.for_archive(spark, **parameters).run_stored(data_dir)
+    return AbandonedCarts.for_backlog(spark, **parameters).run_stored(data_dir)

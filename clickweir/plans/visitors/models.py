@@ -1,5 +1,6 @@
 """Learning from visitors' behaviour: who will buy, which kinds of visitors there are, and tomorrow's traffic."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.ml.clustering import KMeans
@@ -7,9 +8,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweir.functions.time import DAY, HOUR, hour_of_day, midnight, period_index, seconds_between, shifted, utc_day
+from clickweir.functions.time import HOUR, hour_of_day, midnight, period_index, utc_day
 from clickweir.operators.learning import scoring_quality, train_scorer, with_score
-from clickweir.operators.stacking import stacked
 from clickweir.plans.events import BUY, CART, DEFAULT_CUTOFF, FAVOURITE, VIEW, did, having, read_views
 from clickweir.session import fresh_folder, materialize
 from clickweir.sources.sinks import Days, during
@@ -17,7 +17,11 @@ from clickweir.sources.tables import read_table
 
 ACTIONS = {"views": VIEW, "carts": CART, "favs": FAVOURITE, "buys": BUY}
 
-BUYING_FEATURES = [*(f"log_{name}" for name in ACTIONS), "log_days", "log_last_day", "log_idle_hours", "buy_rate", "cart_rate"]
+_AMOUNTS = (*ACTIONS, "days", "last_day", "idle_hours")
+BUYING_FEATURES = [*(f"log_{name}" for name in _AMOUNTS), "buy_rate", "cart_rate"]
+
+# Added to a user's views in the rates, which keeps a lucky first view from looking like a habit.
+PRIOR_VIEWS = 20
 
 
 def action_counts() -> list[Column]:
@@ -25,21 +29,41 @@ def action_counts() -> list[Column]:
     return [F.count_if(did(behavior)).alias(name) for name, behavior in ACTIONS.items()]
 
 
-def buying_features(events: DataFrame, day: date) -> DataFrame:
-    """Describe each user by `BUYING_FEATURES`, from their events before `day` starts, next to their `past_buys`."""
-    start = midnight(day)
-    history = events.where(F.col("ts") < start).groupBy("user_id").agg(
-        *action_counts(),
-        F.count_distinct(utc_day("ts")).alias("days"),
-        F.count_if(F.col("ts") >= shifted(start, -DAY)).alias("last_day"),
-        (seconds_between(F.max("ts"), start) / HOUR).alias("idle_hours"),
+def daily_activity(events: DataFrame) -> DataFrame:
+    """One row per user and UTC day: the counts of `ACTIONS`, of all `actions`, and the time of the last."""
+    per_day = events.groupBy("user_id", utc_day("ts").alias("event_day"))
+    return per_day.agg(*action_counts(), F.count("*").alias("actions"), F.max("ts").alias("last_ts"))
+
+
+def buying_examples(activity: DataFrame, days: Sequence[date]) -> DataFrame:
+    """One row for each of `days` and each user with `daily_activity` before it.
+
+    `BUYING_FEATURES` and `past_buys` come from before that `day` alone; `label` tells whether they bought on it.
+    """
+    day, event_day = F.col("day"), F.col("event_day")
+
+    def before(value: str) -> Column:
+        return F.when(event_day < day, F.col(value))
+
+    histories = (
+        activity.withColumn("day", F.explode(F.lit(list(days))))
+        .where(event_day <= day)
+        .groupBy("user_id", "day")
+        .agg(
+            *[F.sum(before(name)).alias(name) for name in ACTIONS],
+            F.count(before("actions")).alias("days"),
+            F.sum(F.when(event_day == F.date_sub(day, 1), F.col("actions")).otherwise(0)).alias("last_day"),
+            (F.unix_date(day) * 24 - F.unix_seconds(F.max(before("last_ts"))) / HOUR).alias("idle_hours"),
+            F.bool_or((event_day == day) & (F.col("buys") > 0)).alias("label"),
+        )
     )
-    # The constant keeps a lucky first view from looking like a habit.
-    exposure = F.col("views") + 20
-    return history.select(
+    exposure = F.col("views") + PRIOR_VIEWS
+    return histories.where(F.col("days") > 0).select(
         "user_id",
+        "day",
+        "label",
         F.col("buys").alias("past_buys"),
-        *[F.log1p(name).alias(f"log_{name}") for name in (*ACTIONS, "days", "last_day", "idle_hours")],
+        *[F.log1p(name).alias(f"log_{name}") for name in _AMOUNTS],
         (F.col("buys") / exposure).alias("buy_rate"),
         (F.col("carts") / exposure).alias("cart_rate"),
     )
@@ -54,21 +78,15 @@ def purchase_propensity(
     `model` in `output`, a new folder, next to the `scores` and their `quality` against the day's purchases.
     """
     output = output or fresh_folder(spark, "propensity")
-    events = having(read_table(spark, data_dir, "behavior_log"), "user_id", "ts")
+    activity = daily_activity(having(read_table(spark, data_dir, "behavior_log"), "user_id", "ts"))
+    days = [cutoff - timedelta(days=back) for back in range(training_days + 1)]
+    examples = materialize(buying_examples(activity, days), "examples")
 
-    def labelled(users: DataFrame, day: date) -> DataFrame:
-        buyers = during(events, Days(day, day)).where(did(BUY)).select("user_id", F.lit(True).alias("label")).distinct()
-        return users.join(buyers, "user_id", "left").fillna(False, "label")
-
-    earlier = [cutoff - timedelta(days=back) for back in range(1, training_days + 1)]
-    examples = stacked(labelled(buying_features(events, day), day) for day in earlier)
-    train_scorer(examples, BUYING_FEATURES, f"{output}/model")
-
-    scored = with_score(buying_features(events, cutoff), f"{output}/model")
+    train_scorer(examples.where(F.col("day") < cutoff), BUYING_FEATURES, f"{output}/model")
+    scored = with_score(examples.where(F.col("day") == cutoff), f"{output}/model")
     scored.select("user_id", "past_buys", "score").write.parquet(f"{output}/scores")
-    scores = spark.read.parquet(f"{output}/scores")
-    scoring_quality(labelled(scores, cutoff)).write.json(f"{output}/quality")
-    return scores
+    scoring_quality(scored).write.json(f"{output}/quality")
+    return spark.read.parquet(f"{output}/scores")
 
 
 def visitor_segments(
@@ -85,38 +103,43 @@ def visitor_segments(
 
     points = users.groupBy(*ACTIONS).count().select(profile, "count").persist()
     try:
-        if points.isEmpty():
+        if points.count() < 2:
             segmented = users.withColumn("segment", F.lit(0))
         else:
-            models = [KMeans(k=segments, weightCol="count", predictionCol="segment", seed=seed).fit(points) for seed in range(attempts)]
+            clustering = KMeans(k=segments, weightCol="count", predictionCol="segment")
+            models = [clustering.fit(points, {clustering.seed: seed}) for seed in range(attempts)]
             best = min(models, key=lambda model: model.summary.trainingCost)
             segmented = best.transform(users.select("*", profile)).drop("features")
     finally:
         points.unpersist()
 
     means = [F.avg(F.log1p(name)).alias(f"mean_log_{name}") for name in ACTIONS]
-    segmented.groupBy("segment").agg(F.count("*").alias("users"), *means).write.parquet(output or fresh_folder(spark, "segments"))
+    summaries = segmented.groupBy("segment").agg(F.count("*").alias("users"), *means)
+    summaries.write.parquet(output or fresh_folder(spark, "segments"))
     return segmented
 
 
-def page_view_forecast(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, history_days: int = 14) -> DataFrame:
+def page_view_forecast(
+    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, history_days: int = 14
+) -> DataFrame:
     """Forecast the hourly page views of the day of `cutoff` from the `history_days` before, next to the actual ones.
 
-    The forecast is a level times a daily rhythm. The level is the median total of the days with traffic,
-    which an outage or a few stray events do not move, and the rhythm is each clock hour's share of views.
+    The forecast is a level times a daily rhythm. The level is the median daily total, each day weighing as
+    much as its views, so outages and stray events do not move it. The rhythm is each clock hour's share of views.
     """
     hourly = (
         during(read_views(spark, data_dir), Days(cutoff - timedelta(days=history_days), cutoff))
         .groupBy(F.timestamp_seconds(period_index("ts", HOUR) * HOUR).alias("start"))
         .agg(F.count("*").alias("pv"))
     )
-    history = hourly.where(F.col("start") < midnight(cutoff))
-    totals = history.groupBy(utc_day("start")).agg(F.sum("pv").alias("pv"))
-    level_per_view = totals.select(F.try_divide(F.median("pv"), F.sum("pv"))).scalar()
-
     in_history = F.col("start") < midnight(cutoff)
+    totals = hourly.where(in_history).groupBy(utc_day("start")).agg(F.sum("pv").alias("pv"))
+    level = F.percentile("pv", 0.5, frequency=F.col("pv"))
+    level_per_view = totals.select(F.try_divide(level, F.sum("pv"))).scalar()
+
     per_hour = hourly.groupBy(hour_of_day("start").alias("hour")).agg(
-        F.sum(F.when(in_history, F.col("pv"))).alias("history_pv"), F.sum(F.when(~in_history, F.col("pv"))).alias("actual_pv")
+        F.sum(F.when(in_history, F.col("pv"))).alias("history_pv"),
+        F.sum(F.when(~in_history, F.col("pv"))).alias("actual_pv"),
     )
     return (
         spark.range(24)

@@ -40,10 +40,15 @@ def daily_active_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     daily = (
         _visit_days(page_views)
         .groupBy("event_day")
-        .agg(F.count("*").alias("visitors"), F.count_if(is_new).alias("new_visitors"), F.count_if(~is_new).alias("returning_visitors"))
+        .agg(
+            F.count("*").alias("visitors"),
+            F.count_if(is_new).alias("new_visitors"),
+            F.count_if(~is_new).alias("returning_visitors"),
+        )
     )
     weekly = _sliding_visitors(page_views, Windows(WEEK_DAYS * DAY, DAY))
-    return daily.join(weekly.select(utc_day(last_second()).alias("event_day"), F.col("uv").alias("visitors_7d")), "event_day")
+    by_last_day = weekly.select(utc_day(last_second()).alias("event_day"), F.col("uv").alias("visitors_7d"))
+    return daily.join(by_last_day, "event_day")
 
 
 def visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +59,8 @@ def visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("visitors"))
     )
     on_first_day = F.first("visitors").over(Window.partitionBy("cohort_day").orderBy("days_later"))
-    return returns.withColumn("cohort_size", on_first_day).withColumn("retention", F.col("visitors") / F.col("cohort_size"))
+    sized = returns.withColumn("cohort_size", on_first_day)
+    return sized.withColumn("retention", F.col("visitors") / F.col("cohort_size"))
 
 
 def visitor_sessions(spark: SparkSession, data_dir: str, gap: int = 30 * MINUTE) -> DataFrame:
@@ -99,13 +105,17 @@ def weekly_reach(sketches: DataFrame) -> DataFrame:
     return (
         sketches.withColumn("days_later", F.explode(F.sequence(F.lit(0), F.lit(WEEK_DAYS - 1))))
         .groupBy(F.date_add("event_day", "days_later").alias("event_day"), "category_id")
-        .agg(F.max(own_day).alias("day_estimate"), F.hll_sketch_estimate(F.hll_union_agg("visitors", True)).alias("week_estimate"))
+        .agg(
+            F.max(own_day).alias("day_estimate"),
+            F.hll_sketch_estimate(F.hll_union_agg("visitors", allowDifferentLgConfigK=True)).alias("week_estimate"),
+        )
         .where(F.col("day_estimate").isNotNull())
     )
 
 
 def _sliding_visitors(page_views: DataFrame, windows: Windows) -> DataFrame:
-    return sliding_counts(distinct_spans(page_views, [], "user_id", windows), [], windows).withColumnRenamed("cnt", "uv")
+    spans = distinct_spans(page_views, [], "user_id", windows)
+    return sliding_counts(spans, [], windows).withColumnRenamed("cnt", "uv")
 
 
 def _visit_days(page_views: DataFrame) -> DataFrame:

@@ -2,16 +2,16 @@
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickweir.functions.time import period_index, shifted
 from clickweir.operators.sessions import session_pieces, with_session_start
-from clickweir.operators.windows import Windows, count_runs, event_spans, per_window, side_by_side, sliding_top
+from clickweir.operators.windows import Windows, event_spans, per_window, side_by_side, top_of_runs
 from clickweir.plans.events import having
 from clickweir.plans.web.rules import BOARD, DISORDER, LATENESS, SIZE, SLIDE, TOP, VISIT_GAP
 from clickweir.sources.feeds import ACCESS
-from clickweir.streaming.clock import Clock, stamped
+from clickweir.streaming.clock import Clock
 from clickweir.streaming.job import FeedJob, StreamJob
 from clickweir.streaming.sliding import SlidingRanking, SpanStore
 
@@ -42,7 +42,7 @@ class TopUrls(FeedJob):
         self.ranking = SlidingRanking(self, self.windows, "url string", self.top, BOARD)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        requests = stamped(batch.select("seq", "ts", "url"), self.clock.advance(batch, batch_id))
+        requests = self.clock.advance(batch, batch_id).stamped(batch.select("seq", "ts", "url"))
         self.ranking.add(event_spans(requests, ["url"], self.windows, self.disorder + self.lateness), batch, batch_id)
 
     def result(self) -> DataFrame:
@@ -51,7 +51,7 @@ class TopUrls(FeedJob):
 
 def top_urls_job(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
     """Stream the stored access log lines through `TopUrls` and return every window's ranking."""
-    return TopUrls.create(spark, **parameters).run_stored(data_dir)
+    return TopUrls.for_backlog(spark, **parameters).run_stored(data_dir)
 
 
 @dataclass(kw_only=True)
@@ -85,20 +85,20 @@ class UrlCountRevisions(StreamJob):
         return having(requests, "ts", "url").select("seq", "ts", "url")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        requests = self.cached(stamped(batch, self.clock.advance(batch, batch_id)))
+        requests = self.cached(self.clock.advance(batch, batch_id).stamped(batch))
         spans = side_by_side(
             ["url"],
             first_cnt=event_spans(requests, ["url"], self.windows, self.disorder),
             final_cnt=event_spans(requests, ["url"], self.windows, self.disorder + self.lateness),
         )
-        restated = self.store.add(spans, batch_id)
-        runs = self.cached(count_runs(restated.spans, ["url"], self.windows))
+        restated = self.store.add(spans, batch, batch_id)
+        runs = self.cached(self.store.runs(restated))
         revised = per_window(runs.where(F.col("final_cnt") > F.col("first_cnt")), self.windows)
-        final = restated.spans.select("url", "first", "last", F.col("final_cnt").alias("cnt"))
+        final = runs.select("url", "first", "last", F.col("final_cnt").alias("cnt"))
 
         self.runs.replace(runs, batch_id, restated.periods)
         self.revisions.replace(revised, batch_id, restated.periods)
-        self.rankings.replace(sliding_top(final, "url", self.windows, self.top), batch_id, restated.periods)
+        self.rankings.replace(top_of_runs(final, "url", self.windows, self.top), batch_id, restated.periods)
         self.print(revised.orderBy(F.desc("window_end")), "revised")
 
     def published(self) -> DataFrame:
@@ -113,7 +113,7 @@ class UrlCountRevisions(StreamJob):
 
 def url_count_revisions_stream(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
     """Stream the access archive through `UrlCountRevisions` and return the counts that late requests changed."""
-    return UrlCountRevisions.for_archive(spark, **parameters).run_stored(data_dir)
+    return UrlCountRevisions.for_backlog(spark, **parameters).run_stored(data_dir)
 
 
 @dataclass(kw_only=True)
@@ -144,7 +144,8 @@ class SiteVisits(StreamJob):
         stored = self.visits.read([part for part in self.visits.partitions() if part >= earliest], before=batch_id)
 
         chained = with_session_start(new.unionByName(self._as_pieces(stored)), ["ip"], self.gap)
-        pieces = self.cached(chained.withColumn("changed", F.max("is_new").over(Window.partitionBy("ip", "session_start"))))
+        same_visit = Window.partitionBy("ip", "session_start")
+        pieces = self.cached(chained.withColumn("changed", F.max("is_new").over(same_visit)))
         periods = self.visits.partitions_of(pieces.where("changed").withColumnRenamed("end", "visit_end"))
         visits = self._as_visits(pieces).where(self.visits.partition.isin(periods))
         self.visits.replace(visits, batch_id, periods)
@@ -155,8 +156,9 @@ class SiteVisits(StreamJob):
 
     @staticmethod
     def _as_pieces(visits: DataFrame) -> DataFrame:
-        def request(ts: str, side: str):
-            return F.struct(F.col(ts).alias("ts"), F.col(f"{side}_seq").alias("seq"), F.col(f"{side}_url").alias("url")).alias(side)
+        def request(ts: str, side: str) -> Column:
+            fields = {"ts": ts, "seq": f"{side}_seq", "url": f"{side}_url"}
+            return F.struct(*[F.col(column).alias(name) for name, column in fields.items()]).alias(side)
 
         bounds = F.col("visit_start").alias("start"), F.col("visit_end").alias("end")
         ends = request("visit_start", "entry"), request("visit_end", "exit")
@@ -176,4 +178,4 @@ class SiteVisits(StreamJob):
 
 def site_visits_stream(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
     """Stream the access archive through `SiteVisits` and return all visits, the open ones included."""
-    return SiteVisits.for_archive(spark, **parameters).run_stored(data_dir)
+    return SiteVisits.for_backlog(spark, **parameters).run_stored(data_dir)

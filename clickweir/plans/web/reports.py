@@ -1,6 +1,7 @@
 """Batch reports on the access archive."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from clickweir.plans.events import read_requests
 from clickweir.plans.web.rules import BOARD, DISORDER, LATENESS, SIZE, SLIDE, TOP
 from clickweir.sources.sinks import Days, during, write_boards, write_by_day
 
+CANDIDATE_LATENESS = (0, 15, 30, MINUTE, 5 * MINUTE, 30 * MINUTE, 2 * HOUR)
+
 # A frequent-items sketch of m entries over n rows is off by at most this times n / m.
 SKETCH_ERROR_FACTOR = 3.5
 
@@ -55,18 +58,44 @@ def late_request_audit(
 ) -> DataFrame:
     """For each late request, how many of its URL windows it reached on time, revised, or missed for good."""
     windows = Windows(size, slide)
-
-    def windows_past(grace: int) -> Column:
-        passed = windows.first_open("newest_ts", grace) - windows.first("ts")
-        return F.least(F.greatest(passed, F.lit(0)), F.lit(windows.overlap)).cast("int")
-
-    closed, lost = windows_past(disorder), windows_past(disorder + lateness)
+    closed, lost = _windows_past(windows, disorder), _windows_past(windows, disorder + lateness)
     requests = with_newest_time(read_requests(spark, data_dir, "url").select("seq", "url", "ts"))
     return requests.where(closed > 0).withColumns(
         {"on_time_windows": windows.overlap - closed, "revised_windows": closed - lost, "lost_windows": lost}
     )
 
 
+def url_lateness_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    bounds: Sequence[int] = CANDIDATE_LATENESS,
+    size: int = SIZE,
+    slide: int = SLIDE,
+    disorder: int = DISORDER,
+) -> DataFrame:
+    """Show what the URL ranking would have lost under each of several `bounds` on lateness, to choose one.
+
+    Per bound: the requests that missed some of their windows, those that missed all, and the share of all
+    pairs of a request and a window that went uncounted.
+    """
+    windows = Windows(size, slide)
+    requests = with_newest_time(read_requests(spark, data_dir, "url").select("seq", "ts"))
+    outcomes = [
+        F.struct(F.lit(bound).alias("lateness_s"), _windows_past(windows, disorder + bound).alias("lost"))
+        for bound in sorted(set(bounds))
+    ]
+    return (
+        requests.select(F.inline(F.array(*outcomes)))
+        .groupBy("lateness_s")
+        .agg(
+            F.count("*").alias("requests"),
+            F.count_if(F.col("lost").between(1, windows.overlap - 1)).alias("partly_lost"),
+            F.count_if(F.col("lost") == windows.overlap).alias("wholly_lost"),
+            (F.sum("lost") / (F.count("*") * windows.overlap)).alias("lost_share"),
+        )
+    )
+
+
 def page_requests(requests: DataFrame) -> DataFrame:
     """The requests for content pages, with the URL cut down to its `page`."""
     return requests.withColumn("page", page_of("url")).where(is_content_page(F.col("page"))).drop("url")
@@ -84,7 +113,12 @@ def top_pages(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
 
 
 def url_traffic_spikes(
-    spark: SparkSession, data_dir: str, size: int = 10 * MINUTE, baseline: int = HOUR, factor: int = 5, at_least: int = 20
+    spark: SparkSession,
+    data_dir: str,
+    size: int = 10 * MINUTE,
+    baseline: int = HOUR,
+    factor: int = 5,
+    at_least: int = 20,
 ) -> DataFrame:
     """Windows in which a URL had `at_least` requests and `factor` times its rate of the `baseline` before."""
     counts = (
@@ -94,7 +128,8 @@ def url_traffic_spikes(
     )
     before = Window.partitionBy("url").orderBy(F.unix_seconds("window_end")).rangeBetween(-baseline, -size)
     compared = counts.withColumn("prev_hour_cnt", F.coalesce(F.sum("cnt").over(before), F.lit(0)))
-    return compared.where((F.col("cnt") >= at_least) & (F.col("cnt") * baseline >= F.col("prev_hour_cnt") * (factor * size)))
+    is_steep = F.col("cnt") * baseline >= F.col("prev_hour_cnt") * (factor * size)
+    return compared.where((F.col("cnt") >= at_least) & is_steep)
 
 
 def ip_rate_offenders(spark: SparkSession, data_dir: str, limit: int = 60, span: int = MINUTE) -> DataFrame:
@@ -121,7 +156,11 @@ def ip_rate_offenders(spark: SparkSession, data_dir: str, limit: int = 60, span:
         .withColumn("load", load)
         .where((F.col("arrivals") > 0) & (F.col("load") > limit))
         .groupBy("ip", utc_day("ts").alias("event_day"))
-        .agg(F.sum("arrivals").alias("over_requests"), F.min("ts").alias("first_over_ts"), F.max("load").alias("peak_load"))
+        .agg(
+            F.sum("arrivals").alias("over_requests"),
+            F.min("ts").alias("first_over_ts"),
+            F.max("load").alias("peak_load"),
+        )
     )
 
 
@@ -142,3 +181,9 @@ def approx_heavy_urls(spark: SparkSession, data_dir: str, share: float = 0.01) -
         .withColumnsRenamed({"item": "url", "count": "cnt_estimate"})
         .where(F.col("cnt_estimate") >= F.col("day_requests") * reported_share)
     )
+
+
+def _windows_past(windows: Windows, grace: int) -> Column:
+    """How many of a request's windows had ended `grace` seconds before its `newest_ts`."""
+    passed = windows.first_open("newest_ts", grace) - windows.first("ts")
+    return F.least(F.greatest(passed, F.lit(0)), F.lit(windows.overlap)).cast("int")

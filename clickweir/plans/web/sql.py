@@ -7,12 +7,15 @@ _CLOCKED_WINDOWS = in_windows(with_newest(_REQUESTS), 600, 5)
 _ON_TIME = "(newest_us IS NULL OR newest_us < end_us + 1000000)"
 _COUNTED = "(newest_us IS NULL OR newest_us < end_us + 61000000)"
 
-_PAGES = rf"""(
+_STATIC_FILE = r"\.([cC][sS][sS]|[jJ][sS]|[iI][cC][oO]|[pP][nN][gG]|[jJ][pP][gG]|[gG][iI][fF]|[sS][vV][gG])$"
+_PAGES = f"""(
 SELECT * FROM (SELECT *, regexp_extract(url, '^[^?#]*') AS page FROM {_REQUESTS})
-WHERE page <> '' AND NOT regexp_matches(page, '\.([cC][sS][sS]|[jJ][sS]|[iI][cC][oO]|[pP][nN][gG]|[jJ][pP][gG]|[gG][iI][fF]|[sS][vV][gG])$')
+WHERE page <> '' AND NOT regexp_matches(page, '{_STATIC_FILE}')
 )"""
 
-FEED_TOP_URLS = ranking(f"(SELECT * FROM {in_windows(with_newest(good_lines('access_lines')), 600, 5)} WHERE {_COUNTED})", "url", 5)
+_FEED_WINDOWS = in_windows(with_newest(good_lines("access_lines")), 600, 5)
+
+FEED_TOP_URLS = ranking(f"(SELECT * FROM {_FEED_WINDOWS} WHERE {_COUNTED})", "url", 5)
 
 TOP_URLS = ranking(in_windows(_REQUESTS, 600, 5), "url", 5)
 
@@ -39,6 +42,16 @@ SELECT seq, url, make_timestamp(us) AS ts, make_timestamp(newest_us) AS newest_t
 FROM {_CLOCKED_WINDOWS} GROUP BY seq, url, us, newest_us HAVING on_time_windows < 120
 """
 
+LATENESS_SWEEP = f"""
+WITH losses AS (
+    SELECT lateness_s, seq, count(*) FILTER (newest_us >= end_us + (1 + lateness_s::BIGINT) * 1000000) AS lost
+    FROM (SELECT *, unnest([0, 15, 30, 60, 300, 1800, 7200]) AS lateness_s FROM {_CLOCKED_WINDOWS}) GROUP BY ALL
+)
+SELECT lateness_s, count(*) AS requests, count(*) FILTER (lost BETWEEN 1 AND 119) AS partly_lost,
+    count(*) FILTER (lost = 120) AS wholly_lost, sum(lost) / (120 * count(*)) AS lost_share
+FROM losses GROUP BY lateness_s
+"""
+
 SITE_VISITS = f"""
 WITH marked AS (
     SELECT *, coalesce(us - lag(us) OVER (PARTITION BY ip ORDER BY us, seq) > 1800000000, true) AS opens
@@ -52,15 +65,19 @@ FROM visits GROUP BY ip, visit
 """
 
 TOP_PAGES = f"""
-WITH counts AS (SELECT {day()} AS event_day, page, count(*) AS requests, count(DISTINCT ip) AS ips FROM {_PAGES} GROUP BY ALL)
-SELECT event_day, row_number() OVER (PARTITION BY event_day ORDER BY requests DESC, page)::INT AS rank, page, requests, ips
+WITH counts AS (
+    SELECT {day()} AS event_day, page, count(*) AS requests, count(DISTINCT ip) AS ips FROM {_PAGES} GROUP BY ALL
+)
+SELECT event_day, row_number() OVER (PARTITION BY event_day ORDER BY requests DESC, page)::INT AS rank, page,
+    requests, ips
 FROM counts QUALIFY rank <= 20
 """
 
 URL_SPIKES = f"""
 WITH counts AS (SELECT {period_end(600)} AS window_end, url, count(*) AS cnt FROM {_REQUESTS} GROUP BY ALL)
 SELECT c.window_end, c.url, c.cnt, coalesce(sum(p.cnt), 0)::BIGINT AS prev_hour_cnt
-FROM counts c LEFT JOIN counts p ON p.url = c.url AND p.window_end < c.window_end AND p.window_end >= c.window_end - INTERVAL 1 HOUR
+FROM counts c
+LEFT JOIN counts p ON p.url = c.url AND p.window_end < c.window_end AND p.window_end >= c.window_end - INTERVAL 1 HOUR
 WHERE c.cnt >= 20 GROUP BY ALL HAVING 6 * c.cnt >= 5 * prev_hour_cnt
 """
 
@@ -69,7 +86,8 @@ WITH loads AS (
     SELECT ip, us, count(*) OVER (PARTITION BY ip ORDER BY us RANGE BETWEEN 59999999 PRECEDING AND CURRENT ROW) AS load
     FROM {archive("access_log", "ip")}
 )
-SELECT ip, {day()} AS event_day, count(*) AS over_requests, make_timestamp(min(us)) AS first_over_ts, max(load) AS peak_load
+SELECT ip, {day()} AS event_day, count(*) AS over_requests, make_timestamp(min(us)) AS first_over_ts,
+    max(load) AS peak_load
 FROM loads WHERE load > 60 GROUP BY ALL
 """
 

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +28,24 @@ def build_session(name: str = "clickweir", settings: dict[str, str] | None = Non
     return SparkSession.builder.appName(name).config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()
 
 
+def whole_setting(spark: SparkSession, name: str, default: int) -> int:
+    """A setting of the session that holds a whole number."""
+    return int(spark.conf.get(name, str(default)))
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change some of Spark's own settings for the length of a `with` block."""
+    earlier = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            spark.conf.set(name, value)
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many tasks a wide stage should be spread over."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

@@ -36,11 +36,10 @@ def number_lines(lines: DataFrame, after: int = 0, settle: Callable[[DataFrame],
     placed = lines.withColumn("_place", F.monotonically_increasing_id())
     splits = placed.groupBy("arrival").agg(F.min("_place").alias("_first"), F.count("*").alias("_size"))
     totals = with_running(settle(splits) if settle else splits, [], ["arrival"], "_through", F.sum, F.col("_size"))
-    shifts = totals.select(
-        F.col("arrival").alias("_split"), (F.col("_through") - F.col("_size") - F.col("_first") + (after + 1)).alias("_shift")
-    )
+    first_seq = F.col("_through") - F.col("_size") + (after + 1)
+    shifts = totals.select(F.col("arrival").alias("_split"), (first_seq - F.col("_first")).alias("_shift"))
     numbered = placed.join(settle(shifts) if settle else shifts, F.col("arrival") == F.col("_split"))
-    return numbered.select((F.col("_place") + F.col("_shift")).alias("seq"), *[c for c in lines.columns if c != "arrival"])
+    return numbered.select((F.col("_place") + F.col("_shift")).alias("seq"), *lines.drop("arrival").columns)
 
 
 def _with_arrival(text: DataFrame) -> DataFrame:

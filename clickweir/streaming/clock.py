@@ -4,6 +4,8 @@ Spark's watermark moves only between micro-batches, so which rows it calls late
 was cut. This clock is the newest time among all earlier rows by `seq`, which does not.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,18 @@ from clickweir.operators.ordered import with_newest_time
 from clickweir.streaming.tables import VersionedTable
 
 
+@dataclass(frozen=True)
+class Tick:
+    """The clock's readings `before` and `after` a micro-batch, as constants; null before any event."""
+
+    before: Column
+    after: Column
+
+    def stamped(self, events: DataFrame) -> DataFrame:
+        """The micro-batch's events with the `newest_ts` that each one met."""
+        return with_newest_time(events).withColumn("newest_ts", F.greatest("newest_ts", self.before))
+
+
 class Clock:
     """Keeps the newest event time of a stream at `path`."""
 
@@ -22,13 +36,8 @@ class Clock:
         stored = self._table.read(before=before).select(F.unix_micros("newest_ts")).first()
         return F.timestamp_micros(F.lit(stored[0] if stored else None).cast("bigint"))
 
-    def advance(self, events: DataFrame, batch_id: int) -> Column:
-        """Move the clock past a micro-batch, and return its reading ahead of it."""
+    def advance(self, events: DataFrame, batch_id: int) -> Tick:
+        """Move the clock past a micro-batch."""
         before = self.reading(before=batch_id)
         self._table.replace(events.agg(F.greatest(F.max("ts"), before).alias("newest_ts")), batch_id)
-        return before
-
-
-def stamped(events: DataFrame, before: Column) -> DataFrame:
-    """The events of a micro-batch with the `newest_ts` that each one met, given the reading `before` it."""
-    return with_newest_time(events).withColumn("newest_ts", F.greatest("newest_ts", before))
+        return Tick(before, self.reading(before=batch_id + 1))

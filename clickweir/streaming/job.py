@@ -1,10 +1,11 @@
 """The frame of a streaming job: one query, one checkpoint, and tables written per micro-batch."""
 
 import json
+import logging
 import math
+import time
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack
 from dataclasses import dataclass, fields
 from typing import ClassVar, Self
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickweir.functions.time import DAY, HOUR
-from clickweir.session import estimated_bytes, fresh_folder
+from clickweir.session import estimated_bytes, fresh_folder, overridden, whole_setting
 from clickweir.sources.feeds import REJECTED, Feed, fail_on_first, rejected_rows
 from clickweir.sources.files import Files
 from clickweir.sources.lines import number_lines
@@ -23,6 +24,8 @@ from clickweir.sources.tables import SCHEMAS, read_table, stream_parquet, table_
 from clickweir.streaming.replay import replay
 from clickweir.streaming.tables import AppendTable, VersionedTable
 
+log = logging.getLogger(__name__)
+
 # Lines without a `seq` get one that starts at the micro-batch's number times this.
 LINES_PER_BATCH = 10**11
 
@@ -30,7 +33,11 @@ LINES_PER_BATCH = 10**11
 BATCH_BYTES_SETTING = "spark.clickweir.batchBytes"
 DEFAULT_BATCH_BYTES = 256 << 30
 
-_ADAPTIVE = "spark.sql.adaptive.enabled"
+# Spark turns adaptive execution off for a stateful query, and with it for the batch work inside. And what is
+# cached for the length of one micro-batch is not read often enough to pay for compressing it.
+_BATCH_SETTINGS = {"spark.sql.adaptive.enabled": "true", "spark.sql.inMemoryColumnarStorage.compressed": "false"}
+
+_PARAMETER_FILE = "job.json"
 _FREE_TO_CHANGE = {"spark", "output", "console", "strict"}
 
 
@@ -55,6 +62,7 @@ class StreamJob(ABC):
     follows_arrival: ClassVar[bool] = False
 
     def __post_init__(self) -> None:
+        self.tables: dict[str, AppendTable | VersionedTable] = {}
         self._cleanup = ExitStack()
         self._failure: Exception | None = None
         self.open_tables()
@@ -112,12 +120,12 @@ class StreamJob(ABC):
         A table's files say nothing about `seq`. So a job that follows the order of arrival always gets a
         table that is too large for one micro-batch as increments.
         """
-        batch_bytes = self.spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
+        batch_bytes = whole_setting(self.spark, BATCH_BYTES_SETTING, DEFAULT_BATCH_BYTES)
         if self.follows_arrival:
             size = max(estimated_bytes(read_table(self.spark, data_dir, table)) for table in self.inputs)
-            increments = max(increments, math.ceil(size / int(batch_bytes)))
+            increments = max(increments, math.ceil(size / batch_bytes))
         if increments == 1:
-            limit = {} if self.follows_arrival else {"maxBytesPerTrigger": batch_bytes}
+            limit = {} if self.follows_arrival else {"maxBytesPerTrigger": str(batch_bytes)}
             streams = [stream_parquet(self.spark, table_path(data_dir, t), SCHEMAS[t], **limit) for t in self.inputs]
             return self.run(*streams)
         for streams in replay(self.spark, data_dir, self.inputs, f"{self.output}/replay", increments):
@@ -130,15 +138,19 @@ class StreamJob(ABC):
         return cls(spark=spark, output=output or fresh_folder(spark, cls.__name__), **parameters)
 
     @classmethod
-    def for_archive(cls, spark: SparkSession, **parameters) -> Self:
-        """`create` for input that spans many days, where partitions of a day make fewer and larger files."""
+    def for_backlog(cls, spark: SparkSession, **parameters) -> Self:
+        """`create` for stored input that is taken in large steps, where partitions of a day make fewer files."""
         return cls.create(spark, **{"partition_seconds": DAY, **parameters})
 
     def append_table(self, name: str, schema: str, partition: Column | None = None) -> AppendTable:
-        return AppendTable(self.spark, f"{self.output}/{name}", schema, partition)
+        """Declare one of the job's `tables`, whose rows never change."""
+        self.tables[name] = AppendTable(self.spark, f"{self.output}/{name}", schema, partition)
+        return self.tables[name]
 
     def versioned_table(self, name: str, schema: str, partition: Column | None = None) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.output}/{name}", schema, partition)
+        """Declare one of the job's `tables`, whose rows later micro-batches revise."""
+        self.tables[name] = VersionedTable(self.spark, f"{self.output}/{name}", schema, partition)
+        return self.tables[name]
 
     def cached(self, rows: DataFrame) -> DataFrame:
         """Cache `rows` until the end of the micro-batch."""
@@ -152,26 +164,29 @@ class StreamJob(ABC):
 
     def _pin_parameters(self) -> None:
         """Record the job in a new output, and refuse to mix its results with those of a different one."""
-        pinned = {"job": type(self).__name__}
-        pinned |= {field.name: getattr(self, field.name) for field in fields(self) if field.name not in _FREE_TO_CHANGE}
-        files, path = Files(self.spark, self.output), f"{self.output}/job.json"
+        names = [field.name for field in fields(self) if field.name not in _FREE_TO_CHANGE]
+        pinned = {"job": type(self).__name__} | {name: getattr(self, name) for name in names}
+        files, path = Files(self.spark, self.output), f"{self.output}/{_PARAMETER_FILE}"
         if not files.exists(path):
             files.create_text(path, json.dumps(pinned))
-        elif (earlier := json.loads(files.read_text(path))) != pinned:
+        elif (earlier := pinned_parameters(self.spark, self.output)) != pinned:
             raise ValueError(f"{self.output} belongs to {earlier}; use a new output for {pinned}")
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         self.process(batch, batch_id)
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        started = time.monotonic()
         try:
-            with _adaptive(batch.sparkSession), self._cleanup:
+            with overridden(batch.sparkSession, _BATCH_SETTINGS), self._cleanup:
                 # Counting runs every partition once, which is also what commits the state of aggregations.
-                if self.cached(batch).count():
+                rows = self.cached(batch).count()
+                if rows:
                     self._apply(batch, batch_id)
         except Exception as error:
             self._failure = error
             raise
+        log.info("%s applied batch %d: %d rows, %.1f s", self.output, batch_id, rows, time.monotonic() - started)
 
 
 @dataclass(kw_only=True)
@@ -192,8 +207,8 @@ class FeedJob(StreamJob):
             cls.inputs = (cls.feed.name,)
 
     def __post_init__(self) -> None:
-        self.quarantine = self.append_table("quarantine", REJECTED)
         super().__post_init__()
+        self.quarantine = self.append_table("quarantine", REJECTED)
 
     def running_totals(self, events: DataFrame) -> DataFrame | None:
         """A streaming aggregation of `events`, if any. `process` gets its changed rows along with the events."""
@@ -216,20 +231,14 @@ class FeedJob(StreamJob):
         self.process(batch.where(F.col("reason").isNull()).drop("line", "reason"), batch_id)
 
 
+def pinned_parameters(spark: SparkSession, output: str) -> dict:
+    """The parameters that the job in `output` was started with, and the name of its class as `job`."""
+    return json.loads(Files(spark, output).read_text(f"{output}/{_PARAMETER_FILE}"))
+
+
 def with_lateness(events: DataFrame, lateness: int | None) -> DataFrame:
     """Let Spark forget the state of periods that ended over `lateness` seconds ago, and drop their events.
 
     With None, every event counts however late it is, and the state is kept.
     """
     return events if lateness is None else events.withWatermark("ts", f"{lateness} seconds")
-
-
-@contextmanager
-def _adaptive(spark: SparkSession) -> Iterator[None]:
-    """Spark turns adaptive execution off for a stateful query, and with it for the batch work inside."""
-    setting = spark.conf.get(_ADAPTIVE)
-    spark.conf.set(_ADAPTIVE, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_ADAPTIVE, setting)

@@ -25,7 +25,9 @@ def split_by_arrival(rows: DataFrame, count: int) -> list[DataFrame]:
     return [rows.where(F.col("seq").between(before + 1, last)) for before, last in zip(ends, ends[1:])]
 
 
-def replay(spark: SparkSession, data_dir: str, tables: Sequence[str], inbox: str, count: int) -> Iterator[list[DataFrame]]:
+def replay(
+    spark: SparkSession, data_dir: str, tables: Sequence[str], inbox: str, count: int
+) -> Iterator[list[DataFrame]]:
     """Deliver `tables` to `inbox` in `count` increments, yielding a stream per table after each.
 
     Increments that an earlier run delivered are not delivered again.

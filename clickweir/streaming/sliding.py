@@ -10,12 +10,12 @@ included, and keep being revised until they have.
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickweir.functions.time import last_second, period_index, shifted
 from clickweir.operators.ranking import BoardStyle, leaderboards
-from clickweir.operators.windows import Windows, add_up, cut_spans, sliding_counts, sliding_top
+from clickweir.operators.windows import Windows, add_up, count_runs, cut_spans, per_window, sliding_top
 from clickweir.sources.sinks import CONSOLE_ROWS
 from clickweir.sources.tables import column_names
 from clickweir.streaming.job import StreamJob
@@ -24,16 +24,17 @@ from clickweir.streaming.tables import VersionedTable
 
 @dataclass(frozen=True)
 class Restated:
-    """All the spans of the `periods` that a micro-batch touched."""
+    """The `periods` whose windows a micro-batch changed, and all the spans in them."""
 
     periods: list[int]
     spans: DataFrame
 
 
 class SpanStore:
-    """The spans of a job, for the key columns in the schema `keys`.
+    """The spans of a job, for the key columns in the schema `keys`, filed by the period of their events.
 
-    A period is the job's `partition_seconds`, rounded up to a multiple of the window size.
+    A period is the job's `partition_seconds`, rounded up to a multiple of the window size. So a span reaches
+    into the next period at most.
     """
 
     def __init__(self, job: StreamJob, windows: Windows, keys: str, counts: str = "cnt bigint") -> None:
@@ -43,31 +44,45 @@ class SpanStore:
         self._period = math.ceil(job.partition_seconds / windows.size) * windows.size
         self._length = self._period // windows.slide
         self._schema = f"{keys}, first bigint, last bigint, {counts}"
-        self._spans = self.run_table("state/spans")
+        event_period = self._period_of(F.col("last") - (windows.overlap - 1))
+        self._spans = job.versioned_table("state/spans", self._schema, event_period)
 
     def run_table(self, name: str) -> VersionedTable:
-        """A table of the job that holds spans or runs, filed by period."""
-        return self._job.versioned_table(name, self._schema, F.floor(F.col("first") / self._length))
+        """A table of the job that holds runs, filed by the period of their windows."""
+        return self._job.versioned_table(name, self._schema, self._period_of(F.col("first")))
 
     def result_table(self, name: str, schema: str) -> VersionedTable:
         """A table of the job with a `window_end`, filed by the same periods."""
         return self._job.versioned_table(name, schema, period_index(last_second(), self._period))
 
-    def add(self, spans: DataFrame, batch_id: int) -> Restated:
-        """Merge a micro-batch's spans into the periods that they reach."""
-        new = cut_spans(add_up(spans, self.keys), self._length)
-        periods = self._spans.merge(new, batch_id, lambda both: add_up(both, self.keys))
-        return Restated(periods, self._spans.read(periods))
+    def add(self, spans: DataFrame, events: DataFrame, batch_id: int) -> Restated:
+        """Merge in the `spans` of a micro-batch of `events`, and restate the periods whose windows hold those."""
+        ends = self._period_of(self.windows.first("ts")), self._period_of(self.windows.last("ts"))
+        reaches = events.select(*ends).distinct().collect()
+        filed = {own for own, _ in reaches}
+        both = spans.unionByName(self._spans.read(filed, before=batch_id))
+        self._spans.replace(add_up(both, self.keys), batch_id, filed)
+
+        periods = sorted({period for reach in reaches for period in reach})
+        pieces = cut_spans(self._spans.read({*periods, *(period - 1 for period in periods)}), self._length)
+        return Restated(periods, pieces.where(self._period_of(F.col("first")).isin(periods)))
+
+    def runs(self, restated: Restated) -> DataFrame:
+        """The runs of every key in the restated periods."""
+        return count_runs(restated.spans, self.keys, self.windows)
 
     def counts(self, restated: Restated) -> DataFrame:
         """One row per window and key of the restated periods."""
-        return sliding_counts(restated.spans, self.keys, self.windows)
+        return per_window(self.runs(restated), self.windows)
 
     def current(self, rows: DataFrame, events: DataFrame) -> DataFrame:
         """The `rows` of windows up to the one that the newest of `events` is filling, newest first."""
         newest = events.agg(F.max("ts")).scalar()
         return rows.where(F.col("window_end") <= shifted(newest, self.windows.slide)).orderBy(F.desc("window_end"))
 
+    def _period_of(self, window_number: Column) -> Column:
+        return F.floor(window_number / self._length)
+
 
 class SlidingRanking:
     """The `rankings` table of a job, with the `top` values of `key` per window, and its `leaderboards`."""
@@ -83,7 +98,7 @@ class SlidingRanking:
     def add(self, spans: DataFrame, events: DataFrame, batch_id: int) -> None:
         """Count the `spans` of a micro-batch of `events` and rank every window they reach again."""
         (key,) = self._store.keys
-        restated = self._store.add(spans, batch_id)
+        restated = self._store.add(spans, events, batch_id)
         periods = restated.periods
         self.rankings.replace(sliding_top(restated.spans, key, self._store.windows, self._top), batch_id, periods)
         self.leaderboards.replace(leaderboards(self.rankings.read(periods), key, self._style), batch_id, periods)

@@ -20,6 +20,9 @@ from clickweir.sources.tables import column_names, no_rows
 
 DEFAULT_BUCKETS = 16
 
+# Up to this many partitions, it is cheaper for every task to write a file to each than to regroup the rows.
+FEW_PARTITIONS = 12
+
 
 def bucket_of(key: str, buckets: int) -> Column:
     """A partition expression for tables that are looked up by key instead of by time."""
@@ -66,9 +69,9 @@ class _BatchTable:
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def _write(self, rows: DataFrame, batch_id: int) -> None:
+    def _write(self, rows: DataFrame, batch_id: int, regroup: bool) -> None:
         placed = rows.select(*self.columns).withColumns({"part": self.partition, "batch": F.lit(batch_id)})
-        replace_partitions(placed, self.path, "part", "batch", regroup=self._is_divided)
+        replace_partitions(placed, self.path, "part", "batch", regroup=regroup)
 
 
 class AppendTable(_BatchTable):
@@ -76,7 +79,7 @@ class AppendTable(_BatchTable):
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a micro-batch's rows."""
-        self._write(rows, batch_id)
+        self._write(rows, batch_id, regroup=self._is_divided)
 
     def read(self, partitions: Collection[int] | None = None, before: int | None = None) -> DataFrame:
         """The rows in `partitions` that batches below `before` added; by default all of them."""
@@ -88,7 +91,7 @@ class VersionedTable(_BatchTable):
     """Rows that later batches revise. A batch writes a whole new version of each partition it changes.
 
     The version before is kept for a repeat of the batch and for running readers. Older ones are removed
-    if this run wrote them.
+    if this run wrote them. `merge` and `upsert` read their rows twice, so cache any that are costly to compute.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition: Column | None = None) -> None:
@@ -97,13 +100,14 @@ class VersionedTable(_BatchTable):
 
     def read(self, partitions: Collection[int] | None = None, before: int | None = None) -> DataFrame:
         """The content of `partitions` ahead of batch `before`; by default the current content of all."""
-        return self._load([self._folder(part, batches[-1]) for part, batches in self._batches(partitions, before).items()])
+        batches = self._batches(partitions, before)
+        return self._load([self._folder(part, batches[part][-1]) for part in batches])
 
     def replace(self, rows: DataFrame, batch_id: int, partitions: Collection[int] = (0,)) -> None:
         """Make `rows` the whole content of `partitions`, which must hold all of them."""
         if not partitions:
             return
-        self._write(rows, batch_id)
+        self._write(rows, batch_id, regroup=len(partitions) > FEW_PARTITIONS)
         present = self._batches(partitions, batch_id + 1)
         for part in partitions:
             batches = present.get(part, [])
@@ -117,17 +121,14 @@ class VersionedTable(_BatchTable):
 
     def merge(self, rows: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]) -> list[int]:
         """Add `rows` to the partitions they fall in and `combine` old and new. Returns those partitions."""
-        return self._revise(rows, batch_id, lambda old, new: combine(new.unionByName(old)))
-
-    def upsert(self, rows: DataFrame, batch_id: int, keys: Sequence[str]) -> list[int]:
-        """Insert `rows` or replace the rows with their non-null `keys`. Returns the changed partitions."""
-        return self._revise(rows, batch_id, lambda old, new: new.unionByName(old.join(new, list(keys), "left_anti")))
-
-    def _revise(self, rows: DataFrame, batch_id: int, revised: Callable[[DataFrame, DataFrame], DataFrame]) -> list[int]:
-        new = rows.select(*self.columns).persist()
-        try:
-            touched = self.partitions_of(new)
-            self.replace(revised(self.read(touched, before=batch_id), new), batch_id, touched)
-            return touched
-        finally:
-            new.unpersist()
+        new = rows.select(*self.columns)
+        touched = self.partitions_of(new)
+        self.replace(combine(new.unionByName(self.read(touched, before=batch_id))), batch_id, touched)
+        return touched
+
+    def upsert(self, rows: DataFrame, batch_id: int, keys: Sequence[str]) -> None:
+        """Insert `rows`, or replace the stored rows that have their non-null `keys`."""
+        new = rows.select(*self.columns)
+        touched = self.partitions_of(new)
+        kept = self.read(touched, before=batch_id).join(new, list(keys), "left_anti")
+        self.replace(new.unionByName(kept), batch_id, touched)

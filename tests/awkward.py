@@ -12,8 +12,14 @@ from tests.support import data_folder, midnight
 
 START = midnight(2024, 3, 9) - 2 * 3600
 
-CORRUPTED_LINES = ["", " \t", "a,b,c,d,e", "1,2", "1;2;3;pv;5", "1.0,2,3,pv,5", '"1",2,3,pv,5', "1,2,3,4,-1", "1,2,3,4,1709935200000"]
-URLS = ["/a", "/b", "/c", "/d", "/e", "/f", "/A", "/a?x=1", "/b#top", "?q", "", "/é", "/\U0001f600", "/￮", "/x.CSS", "/y.js?v=2"]
+CORRUPTED_LINES = [
+    *["", " \t", "a,b,c,d,e", "1,2", "1;2;3;pv;5"],
+    *["1.0,2,3,pv,5", '"1",2,3,pv,5', "1,2,3,4,-1", "1,2,3,4,1709935200000"],
+]
+URLS = [
+    *["/a", "/b", "/c", "/d", "/e", "/f", "/A", "/a?x=1", "/b#top", "?q", ""],
+    *["/é", "/\U0001f600", "/￮", "/x.CSS", "/y.js?v=2"],
+]
 
 
 def write_tables(folder):
@@ -54,8 +60,9 @@ def _with_repeats(rng, rows):
 
 def _behavior(rng):
     behaviors = ["pv"] * 12 + ["cart", "cart", "fav", "buy", "buy", "PV", "", "a,b", None]
+    users, items = [*range(2, 14), 2**40], [-3, *range(10, 17)]
     rows = [
-        (_skewed(rng, 1, [*range(2, 14), 2**40]), _skewed(rng, 9, [-3, *range(10, 17)]), rng.choice([1, 1, 2, None]), rng.choice(behaviors), ts)
+        (_skewed(rng, 1, users), _skewed(rng, 9, items), rng.choice([1, 1, 2, None]), rng.choice(behaviors), ts)
         for ts in _times(rng, 900, [0, 0, 1, 4, 5, 15] * 25 + [1800, 3600])
     ]
     return _with_repeats(rng, rows)
@@ -71,10 +78,13 @@ def _requests(rng):
 
 
 def _clicks(rng):
+    def user_and_ad():
+        anyone = _skewed(rng, 1, range(2, 14)), _skewed(rng, 6, range(5, 10))
+        return rng.choices([(1, 5), (2, 5), anyone], [35, 15, 50])[0]
+
     provinces = ["north", "north", "North", "süd", "", None]
     rows = [
-        (*rng.choices([(1, 5), (2, 5), (_skewed(rng, 1, range(2, 14)), _skewed(rng, 6, range(5, 10)))], [35, 15, 50])[0],
-         rng.choice(provinces), rng.choice(["ford", "wick", None]), ts)
+        (*user_and_ad(), rng.choice(provinces), rng.choice(["ford", "wick", None]), ts)
         for ts in _times(rng, 1100, [0, 0, 1, 10, 60])
     ]
     return _with_repeats(rng, rows)
@@ -99,7 +109,8 @@ def _promotions(rng):
 
     users = [f"device-{n}" for n in range(60)]
     channels = ["store", "Store", "mail", "", None]
-    return _with_repeats(rng, [(_skewed(rng, "device", users), rng.choice(behaviors), rng.choice(channels), millis()) for _ in range(700)])
+    rows = [(_skewed(rng, "device", users), rng.choice(behaviors), rng.choice(channels), millis()) for _ in range(700)]
+    return _with_repeats(rng, rows)
 
 
 def _comma_line(rng, row):

@@ -3,6 +3,7 @@ import os
 import pytest
 
 from clickweir.operators.skew import MIN_SLICE_ROWS_SETTING
+from clickweir.operators.windows import LONG_TAIL_BYTES_SETTING
 from clickweir.session import SHARED_FOLDER_SETTING, build_session
 from tests import awkward
 
@@ -60,6 +61,6 @@ def settings(spark):
 
 
 @pytest.fixture
-def tiny_slices(settings):
-    """Have even small tables split their hot keys, as large ones do."""
-    settings({MIN_SLICE_ROWS_SETTING: "5"})
+def as_if_large(settings):
+    """Have even small tables split their hot keys and rule out their long tails, as large ones do."""
+    settings({MIN_SLICE_ROWS_SETTING: "5", LONG_TAIL_BYTES_SETTING: "0"})

@@ -46,6 +46,20 @@ def test_published_lines_reach_the_hot_items_job(spark, run, tmp_path):
     assert tuples(job.quarantine.read(), "line") == [("broken",)]
 
 
+def test_a_jobs_tables_are_exported_without_their_older_versions(spark, run, tmp_path, capsys):
+    (tmp_path / "logs").mkdir()
+    for name in ("first", "second"):
+        (tmp_path / "logs" / name).write_text(f"1,7,1,pv,1\n{name}\n")
+        run("stream page-views --format text --input ~/logs --output ~/job --size 60")
+
+    assert run("export --job ~/job --output ~/copy") == OK
+    assert tuples(spark.read.parquet(f"{tmp_path}/copy")) == [(60, 2)]
+    assert run("export --job ~/job --table quarantine") == OK
+    assert "|second|short" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="choose from counts, quarantine"):
+        run("export --job ~/job --table rankings")
+
+
 def test_a_folder_of_text_files_is_capped_in_line_order_across_restarts(spark, run, tmp_path):
     (tmp_path / "logs").mkdir()
     for name, times in {"first": [9, 8], "second": [7, 3, 5]}.items():

@@ -31,7 +31,8 @@ def crowded_dir(tmp_path_factory):
     def url():
         return rng.choices(["/", "", "/over", "/under", None, f"/{rng.random()}"], [30, 2, 1.1, 0.4, 1, 65.5])[0]
 
-    views = [(user(), 1, rng.choice([1, 1, 1, 2, None]), rng.choice(["pv"] * 9 + ["PV"]), when()) for _ in range(90_000)]
+    behaviors = ["pv"] * 9 + ["PV"]
+    views = [(user(), 1, rng.choice([1, 1, 1, 2, None]), rng.choice(behaviors), when()) for _ in range(90_000)]
     requests = [(None, "", when(), "GET", url()) for _ in range(90_000)]
     return data_folder(tmp_path_factory.mktemp("crowded"), behavior_log=numbered(views), access_log=numbered(requests))
 
@@ -82,7 +83,8 @@ def test_delay_percentiles_have_the_right_rank(spark, awkward_dir):
 
 
 @pytest.mark.parametrize(
-    "estimate", [approx_unique_visitors_stream, approx_category_reach, approx_heavy_urls, approx_arrival_delay_quantiles]
+    "estimate",
+    [approx_unique_visitors_stream, approx_category_reach, approx_heavy_urls, approx_arrival_delay_quantiles],
 )
 def test_no_events_give_no_rows(spark, tmp_path, estimate):
     assert estimate(spark, data_folder(tmp_path)).collect() == []

@@ -65,7 +65,8 @@ def test_access_lines_are_split_on_single_spaces_and_not_trimmed(spark):
     time = "29/02/2024:00:00:07"
     lines = [f" - - {time} +0800 get /a\r", f"ip - - {time} z GET  HTTP/1.1", f"ip - - {time} z GET   ", "\t " * 9]
     ts = midnight(2024, 2, 29) + 7
-    assert tuples(ACCESS.events(lines_of(spark, lines))) == [(1, "", "", ts, "get", "/a\r"), (2, "ip", "", ts, "GET", "")]
+    events = ACCESS.events(lines_of(spark, lines))
+    assert tuples(events) == [(1, "", "", ts, "get", "/a\r"), (2, "ip", "", ts, "GET", "")]
     assert tuples(ACCESS.rejected(lines_of(spark, lines)), "seq", "reason") == [(3, "short"), (4, "empty")]
 
 

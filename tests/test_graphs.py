@@ -63,7 +63,7 @@ def test_attack_clusters_of_the_sample_logs(spark, sample_dir):
     assert tuples(login_attack_clusters(spark, sample_dir)) == clusters_by_search(query(sample_dir, failures))
 
 
-def test_a_ring_survives_while_its_fringe_unravels(spark, tmp_path, tiny_slices):
+def test_a_ring_survives_while_its_fringe_unravels(spark, tmp_path, as_if_large):
     ring = [(user, ad) for user in (1, 2, 3) for ad in (1, 2, 3)]
     fringe = [(10 + i, 3 + i + step) for i in range(8) for step in range(3)]
     crowd = [(user, 1) for user in range(100, 140)]
@@ -78,7 +78,7 @@ def test_ring_core_of_the_sample_logs(spark, sample_dir):
     assert tuples(click_ring_core(spark, sample_dir)) == expected
 
 
-def test_page_importance_is_where_a_walker_spends_its_time(spark, tmp_path, tiny_slices):
+def test_page_importance_is_where_a_walker_spends_its_time(spark, tmp_path, as_if_large):
     rng = random.Random(3)
     urls = rng.choices(["/", "/", "/a", "/b?x=1", "/c", "/d#top", "/s.css", "", None], k=120) + ["/dead-end"]
     requests = [("192.0.2.1", "", ts, "GET", url) for ts, url in enumerate(["/way-in", *urls])]

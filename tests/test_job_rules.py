@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clickweir.plans.ads.live import AdBlacklist, AdClicksByProvince, WallClockCap
 from clickweir.plans.items.live import HotItems, ItemDailyStats
 from clickweir.plans.logins import sql as login_sql
-from clickweir.plans.logins.live import ConsecutiveFailures, FailurePattern
+from clickweir.plans.logins.live import ConsecutiveFailures, FailureBursts, FailurePattern
 from clickweir.plans.visitors.live import AbandonedCarts, PageViews
 from clickweir.plans.web.live import SiteVisits, TopUrls, UrlCountRevisions
 from clickweir.sources.feeds import MalformedLineError
@@ -90,7 +90,8 @@ def test_the_cap_warns_once_and_resets_at_midnight(spark, deliver):
 
 def test_province_counts_leave_out_capped_clicks_and_label_both_outputs(spark, deliver, capsys):
     job = AdClicksByProvince.create(spark, limit=1, period=0, size=5, slide=5, console=True)
-    assert tuples(deliver(job, ["1,1,north,ford,1", "1,1,south,wick,90000", "2,1,,,2"])) == [(5, "", 1), (5, "north", 1)]
+    counts = deliver(job, ["1,1,north,ford,1", "1,1,south,wick,90000", "2,1,,,2"])
+    assert tuples(counts) == [(5, "", 1), (5, "north", 1)]
     assert tuples(job.warnings.read(), "seq") == [(2,)]
     printed = capsys.readouterr().out
     assert "|count" in printed and "|blacklist" in printed
@@ -120,7 +121,7 @@ def test_the_wall_clock_cap_starts_afresh_when_its_period_ends(spark, deliver):
     ],
 )
 def test_the_two_login_detectors_differ(spark, deliver, detector, alerts):
-    histories = ["f100 f101 f102", "f100 f100", "f100 f102", "f100 f103", "f100 s101 f101", "f104 f100", "f100 f101 s100"]
+    histories = "f100 f101 f102, f100 f100, f100 f102, f100 f103, f100 s101 f101, f104 f100, f100 f101 s100".split(",")
     outcomes = {"f": "fail", "s": "success"}
     lines = [
         f"{user},ip,{outcomes[attempt[0]]},{attempt[1:]}"
@@ -140,6 +141,17 @@ def test_a_pending_alert_is_withdrawn_when_a_success_comes_between(spark, delive
     assert job.pending.read().count() == 0
 
 
+def test_a_burst_is_reported_once_although_its_failures_span_micro_batches(spark, deliver):
+    job = FailureBursts.create(spark)
+    deliver(job, [f"{user},ip,fail,{ts}" for ts in (100, 102, 102, 103, 104) for user in (1, 2)] + ["3,ip,fail,108"])
+    assert tuples(job.alerts.read(), "user_id", "first_fail_ts", "fails") == [(1, 100, 3), (2, 100, 3)]
+    assert tuples(job.pending.read(), "user_id", "first_fail_ts", "fails") == [(1, 103, 2), (2, 103, 2)]
+
+    bursts = deliver(job, ["1,ip,fail,105", "2,ip,success,105", "1,ip,fail,103", "3,ip,fail,120"])
+    assert tuples(bursts, "user_id", "first_fail_ts", "fails") == [(1, 100, 3), (1, 103, 3), (2, 100, 3)]
+    assert job.pending.read().count() == 0
+
+
 def test_a_longer_streak_spans_micro_batches(spark, deliver):
     job = ConsecutiveFailures.create(spark, failures=3, within=5)
     deliver(job, ["1,ip,fail,1", "1,ip,fail,2", "2,ip,fail,1", "2,ip,success,1", "2,ip,fail,2"])

@@ -52,7 +52,8 @@ def test_fraud_scores_rank_held_out_users_without_seeing_their_labels(spark, sam
 
 def test_fraud_scores_are_equal_when_training_lacks_a_class(spark, tmp_path):
     clicks = [(1, 5, "north", "ford", 10)] * 4 + [(2, None, None, None, None), (None, 5, None, None, 10)]
-    data_dir = data_folder(tmp_path, ad_click_log=numbered(clicks), ad_user_reviews=[(1, True, False), (2, False, True)])
+    reviews = [(1, True, False), (2, False, True)]
+    data_dir = data_folder(tmp_path, ad_click_log=numbered(clicks), ad_user_reviews=reviews)
     assert tuples(click_fraud_scores(spark, data_dir)) == [(1, 4, 0.5), (2, 1, 0.5)]
 
 
@@ -89,7 +90,7 @@ def test_personal_lists_beat_the_most_viewed_items(spark, sample_dir, tmp_path):
     assert (quality.personal_hits, quality.most_viewed_hits) == (len(personal & later), len(yardstick & later))
 
 
-def test_personal_lists_equal_scoring_every_item(spark, tmp_path, tiny_slices):
+def test_personal_lists_equal_scoring_every_item(spark, tmp_path, as_if_large):
     category = {item: item % 3 or None for item in range(12)}
     seen = {(user, item) for user in range(1, 12) for item in category if item % user == 0 or item == user // 2}
     views = [(user, item, category[item], "pv", CUTOFF - 1) for user, item in seen] * 2
@@ -163,7 +164,7 @@ def test_unusual_logins_score_higher(spark, tmp_path):
     assert max(scores[:40]) < min(scores[40:43]) and max(scores[40:43]) < min(scores[43:])
 
 
-def test_every_login_gets_one_finite_score(spark, awkward_dir, tiny_slices):
+def test_every_login_gets_one_finite_score(spark, awkward_dir, as_if_large):
     scores = tuples(login_anomaly_scores(spark, awkward_dir), "seq", "score")
     assert [(seq,) for seq, _ in scores] == query(awkward_dir, f"SELECT seq FROM {sql.LOGINS} ORDER BY seq")
     assert all(0 <= score < math.inf for _, score in scores)

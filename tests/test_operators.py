@@ -95,7 +95,7 @@ def test_a_hot_key_is_cut_into_even_slices_even_at_one_instant(spark):
     assert largest < 60_000 / 8
 
 
-def test_previous_rows_reach_across_slices(spark, tiny_slices):
+def test_previous_rows_reach_across_slices(spark, as_if_large):
     events = [(seq, None if key == 1 else key, ts, n) for seq, key, ts, n in skewed_events(90)]
     expected = []
     for history in histories(events):
@@ -108,7 +108,7 @@ def test_previous_rows_reach_across_slices(spark, tiny_slices):
 
 
 @pytest.mark.parametrize("reverse", [False, True])
-def test_running_totals_reach_across_slices(spark, tiny_slices, reverse):
+def test_running_totals_reach_across_slices(spark, as_if_large, reverse):
     events = skewed_events()
     expected = []
     for history in histories(events):
@@ -121,7 +121,7 @@ def test_running_totals_reach_across_slices(spark, tiny_slices, reverse):
 
 
 @pytest.mark.parametrize("forward", [False, True])
-def test_as_of_join_finds_the_nearest_candidate(spark, tiny_slices, forward):
+def test_as_of_join_finds_the_nearest_candidate(spark, as_if_large, forward):
     events, candidates = skewed_events(200, seed=2), skewed_events(200, seed=3)
 
     def nearest(key, ts):
@@ -135,7 +135,7 @@ def test_as_of_join_finds_the_nearest_candidate(spark, tiny_slices, forward):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_salted_join_equals_a_plain_one(spark, tiny_slices, how):
+def test_a_salted_join_equals_a_plain_one(spark, as_if_large, how):
     many = frame(spark, EVENTS, skewed_events() + [(-1, None, 0, 0)])
     one = frame(spark, "key bigint, name string", [(0, "hot"), (2, "two"), (None, "none"), (-7, "unused")])
     salting = Salting.of(many, ["key"])

@@ -49,6 +49,7 @@ STATEMENTS = {
     web.top_urls_backfill: web_sql.TOP_URLS,
     web.top_urls_leaderboard: web_sql.TOP_URL_BOARDS,
     web.late_request_audit: web_sql.LATE_REQUESTS,
+    web.url_lateness_sweep: web_sql.LATENESS_SWEEP,
     web.top_pages: web_sql.TOP_PAGES,
     web.url_traffic_spikes: web_sql.URL_SPIKES,
     web.ip_rate_offenders: web_sql.RATE_OFFENDERS,
@@ -60,6 +61,7 @@ STATEMENTS = {
     ads.ad_click_verdicts: ad_sql.CLICK_VERDICTS,
     ads.ad_cap_effect_by_province: ad_sql.CAP_EFFECT,
     ads.ad_lifetime_cap: ad_sql.LIFETIME_CAP,
+    ads.ad_cap_limit_sweep: ad_sql.LIMIT_SWEEP,
     ads.top_ads_per_province: ad_sql.TOP_ADS,
     ads.ad_geo_rollup: ad_sql.GEO_ROLLUP,
     logins.login_alerts_backfill: login_sql.ALERTS_OF_BOTH_DETECTORS,
@@ -84,7 +86,7 @@ def test_sample_logs(spark, sample_dir, report):
 
 
 @each_report
-def test_awkward_rows_with_hot_keys_split(spark, awkward_dir, tiny_slices, report):
+def test_awkward_rows_with_hot_keys_split(spark, awkward_dir, as_if_large, report):
     rows = report(spark, awkward_dir)
     assert_matches_sql(rows, STATEMENTS[report], awkward_dir)
     for costly in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):

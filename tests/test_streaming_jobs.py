@@ -42,6 +42,7 @@ JOBS = [
     (ads.AdConversions, ads.ad_conversions_stream, ad_sql.CONVERSIONS),
     (logins.ConsecutiveFailures, logins.login_fail_consecutive_job, login_sql.FEED_CONSECUTIVE_FAILURES),
     (logins.FailurePattern, logins.login_fail_pattern_job, login_sql.FEED_FAILURE_PATTERNS),
+    (logins.FailureBursts, logins.login_fail_bursts_job, login_sql.FEED_FAILURE_BURSTS),
     (logins.LoginIncidents, logins.login_incidents_stream, login_sql.INCIDENTS),
 ]
 
@@ -70,7 +71,7 @@ def test_sample_logs(spark, sample_dir, job_class, run_stored, statement):
 
 @each_job
 def test_restarts_and_crashes_change_nothing(
-    spark, awkward_dir, tiny_slices, tmp_path, monkeypatch, job_class, run_stored, statement
+    spark, awkward_dir, as_if_large, tmp_path, monkeypatch, job_class, run_stored, statement
 ):
     """Three increments, each by a new instance. The second dies halfway and the third just before its commit."""
     parameters = {"archive": awkward_dir} if job_class is items.ItemDailyStats else {}
