@@ -13,14 +13,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from clickweir.catalog import JOBS, REPORTS, open_job
-from clickweir.plans.feeds.ingest import feed_validation_report, ingest, load_name, validate
+from clickweir.plans.feeds.ingest import feed_validation_report, ingest, ingest_text, load_name, validate
 from clickweir.plans.feeds.transport import TopicTail
 from clickweir.session import build_session
 from clickweir.sources.feeds import ACCESS, FEEDS, MalformedLineError
 from clickweir.sources.lines import read_text, stream_text
 from clickweir.sources.sinks import Days, show
 from clickweir.sources.tables import LINES, SCHEMAS, read_parquet, stream_parquet
-from clickweir.sources.topics import KAFKA_SCHEME, open_topic
+from clickweir.sources.topics import KAFKA_SCHEME, FolderTopic, open_topic
 from clickweir.streaming.job import FeedJob, StreamJob
 
 OK, BAD_LINES = 0, 3
@@ -137,7 +137,11 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load raw lines into a typed table divided by UTC day, setting malformed lines aside."""
     feed = replace(ACCESS, zone=args.zone) if args.feed == ACCESS.name else FEEDS[args.feed]
-    ingest(_read_lines(spark, args), feed, args.output, args.load or load_name(args.input), args.strict)
+    load = args.load or load_name(args.input)
+    if args.format == "text":
+        ingest_text(spark, args.input, feed, args.output, load, args.strict)
+    else:
+        ingest(_read_lines(spark, args), feed, args.output, load, args.strict)
 
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -152,8 +156,9 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Publish each line, unchanged, as a keyless message."""
-    open_topic(args.topic).publish(_read_lines(spark, args))
+    """Publish each line, unchanged, as a keyless message. A folder keeps their order; Kafka's partitions do not."""
+    topic, lines = open_topic(args.topic), _read_lines(spark, args)
+    topic.publish(lines.orderBy("seq") if isinstance(topic, FolderTopic) else lines)
 
 
 def _tail(spark: SparkSession, args: argparse.Namespace) -> None:

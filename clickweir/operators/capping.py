@@ -41,14 +41,17 @@ class Cap:
 
     def passing(self, events: DataFrame) -> DataFrame:
         """The events that get through."""
-        return self._leading(events, self.limit).drop("position")
+        return self.leading(events, self.limit).drop("position")
 
     def warnings(self, events: DataFrame) -> DataFrame:
         """The first event that each key has beyond the limit in a period."""
-        return self._leading(events, self.limit + 1).where(F.col("position") > self.limit).drop("position")
+        return self.leading(events, self.limit + 1).where(F.col("position") > self.limit).drop("position")
 
-    def _leading(self, events: DataFrame, count: int) -> DataFrame:
-        """The first `count` events of each group. Spark can trim a hot group before the shuffle if they are few."""
+    def leading(self, events: DataFrame, count: int) -> DataFrame:
+        """The first `count` events of each key and period, with their `position`.
+
+        Spark can trim a hot key before the shuffle if they are few.
+        """
         if count > int(events.sparkSession.conf.get(_GROUP_LIMIT_SETTING)):
             return self.judge(events).where(F.col("position") <= count).drop("verdict")
         leading = top_n(self._with_period(events), self._groups, ["seq"], count)

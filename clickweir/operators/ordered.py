@@ -85,11 +85,6 @@ def with_running(
     return _own_rows(_with_borrowed(slicing.all(valued), borrowed).withColumn(name, running)).drop(_VALUE)
 
 
-def with_newest_time(events: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Add `newest_ts`, the clock that lateness is judged by: the greatest `ts` among rows with a lower `seq`."""
-    return with_running(events, keys, ["seq"], "newest_ts", F.max, F.col("ts"), include_current=False)
-
-
 def as_of(
     events: DataFrame, candidates: DataFrame, keys: Sequence[str], within: int, forward: bool = False
 ) -> DataFrame:

@@ -20,11 +20,7 @@ from pyspark.sql import functions as F
 from clickweir.functions.time import period_index
 from clickweir.operators.ranking import top_n
 from clickweir.operators.stacking import stacked
-from clickweir.session import estimated_bytes, materialize, parallelism, whole_setting
-
-# On less input than this, ranking every key is quicker than first ruling out the long tail.
-LONG_TAIL_BYTES_SETTING = "spark.clickweir.longTailBytes"
-DEFAULT_LONG_TAIL_BYTES = 4 << 20
+from clickweir.session import is_large, materialize, parallelism
 
 
 @dataclass(frozen=True)
@@ -134,7 +130,7 @@ def count_runs(spans: DataFrame, keys: Sequence[str], windows: Windows) -> DataF
 
 def longest_runs(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Turn spans into runs that end only where the key's count changes."""
-    changes = _changes(add_up(spans, keys), keys, ["cnt"]).groupBy(*keys, "at").agg(F.sum("cnt").alias("cnt"))
+    changes = _changes(spans, keys, ["cnt"]).groupBy(*keys, "at").agg(F.sum("cnt").alias("cnt"))
     return _accumulate(changes.where(F.col("cnt") != 0), keys, ["cnt"])
 
 
@@ -151,13 +147,9 @@ def sliding_counts(spans: DataFrame, keys: Sequence[str], windows: Windows) -> D
 
 
 def sliding_top(spans: DataFrame, key: str, windows: Windows, n: int) -> DataFrame:
-    """The `n` non-null keys with the highest `cnt` in each window, ties going to the lowest key.
-
-    Large input is read an extra time to rule out the long tail before anything is sorted.
-    """
-    if estimated_bytes(spans) > whole_setting(spans.sparkSession, LONG_TAIL_BYTES_SETTING, DEFAULT_LONG_TAIL_BYTES):
-        spans = contending_spans(spans, key, windows, n)
-    return top_of_runs(count_runs(add_up(spans, [key]), [key], windows), key, windows, n)
+    """The `n` non-null keys with the highest `cnt` in each window, ties going to the lowest key."""
+    shortlisted = add_up(shortlist(spans, key, windows, n), [key])
+    return top_of_runs(count_runs(shortlisted, [key], windows), key, windows, n)
 
 
 def top_of_runs(runs: DataFrame, key: str, windows: Windows, n: int) -> DataFrame:
@@ -171,6 +163,11 @@ def top_of_runs(runs: DataFrame, key: str, windows: Windows, n: int) -> DataFram
     return top_n(per_window(finalists, windows), ["window_end"], order, n).select("window_end", "rank", key, "cnt")
 
 
+def shortlist(spans: DataFrame, key: str, windows: Windows, n: int) -> DataFrame:
+    """Spans with the same top `n`. Large input is read an extra time to rule out its long tail before any sort."""
+    return contending_spans(spans, key, windows, n) if is_large(spans) else spans
+
+
 def contending_spans(spans: DataFrame, key: str, windows: Windows, n: int) -> DataFrame:
     """The parts of `spans` that remain when keys are left out wherever they provably miss the top `n`.
 

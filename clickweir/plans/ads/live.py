@@ -10,7 +10,7 @@ from clickweir.operators.capping import PASS, WARN, Cap
 from clickweir.operators.windows import Windows, event_spans
 from clickweir.plans.events import BUY, DAILY_CLICK_LIMIT, click_cap, clicks, did, having
 from clickweir.sources.feeds import AD_CLICKS
-from clickweir.streaming.capping import TOTAL, cap_totals, judge_batch
+from clickweir.streaming.capping import TOTAL, batch_verdicts, cap_totals, judge_batch
 from clickweir.streaming.job import FeedJob, StreamJob, with_lateness
 from clickweir.streaming.matching import AsOfStreams
 from clickweir.streaming.sliding import SpanStore
@@ -57,7 +57,7 @@ class _CappedClicks(CapParameters, FeedJob):
     def warn(self, judged: DataFrame, batch_id: int) -> None:
         text = WARNING_TEXT.format(limit=self.limit)
         warnings = judged.where(F.col("verdict") == WARN).withColumn("msg", F.lit(text))
-        self.warnings.append(warnings, batch_id)
+        self.meanwhile(self.warnings.append, warnings, batch_id)
         self.print(warnings.select(*self.warnings.columns), "blacklist")
 
 
@@ -73,7 +73,7 @@ class AdBlacklist(_CappedClicks):
         self.passed = self.append_table("passed", self.feed.schema)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        judged = self.cached(judge_batch(batch, self.cap))
+        judged = batch_verdicts(self, batch, self.cap)
         self.warn(judged, batch_id)
         self.passed.append(judged.where(F.col("verdict") == PASS), batch_id)
 
@@ -102,7 +102,7 @@ class AdClicksByProvince(_CappedClicks):
         self.counts = self.store.result_table("counts", "window_end timestamp, province string, cnt bigint")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        judged = self.cached(judge_batch(batch.drop("city"), self.cap))
+        judged = batch_verdicts(self, batch, self.cap)
         self.warn(judged, batch_id)
         passed = judged.where(F.col("verdict") == PASS)
         restated = self.store.add(event_spans(passed, self.store.keys, self.store.windows), passed, batch_id)
@@ -139,7 +139,7 @@ class WallClockCap(_CappedClicks):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # The whole micro-batch has one processing time, so each key has a single counter in it.
-        judged = self.cached(judge_batch(batch, replace(self.cap, period=0)))
+        judged = self.cached(judge_batch(batch, replace(self.cap, period=0)), eager=True)
         self.warn(judged, batch_id)
         period_start = having(batch, TOTAL).agg(F.min("ts")).scalar()
         verdicts = judged.withColumns({"counted_since": period_start, "click_no": F.col("position")})
@@ -183,7 +183,7 @@ class BlacklistRegister(CapParameters, StreamJob):
             totals = F.max("warn_ts").alias("warn_ts"), F.sum("dropped").alias("dropped")
             return offences.groupBy("user_id", "ad_id", "period").agg(*totals)
 
-        dropped = judge_batch(batch, self.cap).where(F.col("verdict") != PASS).withColumns(
+        dropped = batch_verdicts(self, batch, self.cap).where(F.col("verdict") != PASS).withColumns(
             {
                 "period": self.cap.period_number().cast("bigint"),
                 "warn_ts": F.when(F.col("verdict") == WARN, F.col("ts")),
@@ -237,7 +237,7 @@ class AdConversions(CapParameters, StreamJob):
         return counted.unionByName(purchases, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        passed = judge_batch(having(batch, "ad_id").drop("item_id"), self.cap).where(F.col("verdict") == PASS)
+        passed = batch_verdicts(self, having(batch, "ad_id").drop("item_id"), self.cap).where(F.col("verdict") == PASS)
         periods, purchases = self.join.add(batch.where(F.col("ad_id").isNull()), passed, batch_id)
         conversions = having(purchases, "match").select(
             F.col("seq").alias("buy_seq"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweir.functions.time import HOUR, period_end, seconds_between
-from clickweir.operators.ordered import with_newest_time
+from clickweir.operators.lateness import with_newest_time
 from clickweir.operators.stacking import stacked
 from clickweir.plans.events import having
 from clickweir.sources.tables import read_table
@@ -20,7 +20,7 @@ def out_of_order_events(
 ) -> DataFrame:
     """List the events that arrived after a newer one, how far behind, and whether their hour had closed."""
     arrivals = [read_table(spark, data_dir, name).select(F.lit(name).alias("feed"), "seq", "ts") for name in feeds]
-    clocked = with_newest_time(having(stacked(arrivals), "ts"), ["feed"])
+    clocked = stacked(with_newest_time(having(events, "ts")) for events in arrivals)
     return clocked.where(F.col("ts") < F.col("newest_ts")).withColumns(
         {"behind_s": seconds_between("ts", "newest_ts"), "hour_closed": F.col("newest_ts") >= period_end("ts", HOUR)}
     )

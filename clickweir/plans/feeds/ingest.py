@@ -2,6 +2,7 @@
 
 import hashlib
 from dataclasses import replace
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from clickweir.functions.time import utc_day
 from clickweir.operators.stacking import stacked
 from clickweir.session import fresh_folder
 from clickweir.sources.feeds import ACCESS, AD_CLICKS, BEHAVIOR, FEEDS, LOGINS, REJECTED, Feed, fail_on_first
+from clickweir.sources.files import Files
+from clickweir.sources.lines import read_text
 from clickweir.sources.sinks import replace_partitions
 from clickweir.sources.tables import read_parquet, read_table, table_path
 
@@ -35,6 +38,18 @@ def ingest(lines: DataFrame, feed: Feed, output: str, load: str, strict: bool =
     return read_table(lines.sparkSession, output, feed.archive)
 
 
+def ingest_text(spark: SparkSession, path: str, feed: Feed, output: str, load: str, strict: bool = False) -> DataFrame:
+    """`ingest` a text file or folder. Its lines arrive after those of earlier loads, and a rerun keeps their place.
+
+    Start the new loads of a feed one at a time, oldest first.
+    """
+    files, register = Files(spark, output), f"{output}/loads/{feed.name}"
+    entry = f"{register}/{quote(load, safe='')}.txt"
+    if not files.exists(entry):
+        files.create_text(entry, str(len(files.matching(f"{register}/*.txt"))))
+    return ingest(read_text(spark, path, block=int(files.read_text(entry))), feed, output, load, strict)
+
+
 def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
     """The lines that loads into `output` have set aside."""
     return read_parquet(spark, f"{output}/quarantine", f"feed string, {REJECTED}")

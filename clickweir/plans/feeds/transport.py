@@ -13,7 +13,7 @@ from clickweir.sources.lines import number_lines
 from clickweir.sources.sinks import write_by_day, write_text_by_day
 from clickweir.sources.tables import LINES, SCHEMAS, read_table
 from clickweir.sources.topics import FolderTopic, Topic, open_topic
-from clickweir.streaming.job import LINES_PER_BATCH, StreamJob
+from clickweir.streaming.job import StreamJob
 
 EVENT_COLUMNS = ["user_id", "item_id", "category_id", "behavior", "ts"]
 
@@ -52,7 +52,7 @@ class TopicTail(StreamJob):
         return topic.stream(self.spark, max_files)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.messages.append(number_lines(batch, after=batch_id * LINES_PER_BATCH), batch_id)
+        self.messages.append(number_lines(batch, batch_id), batch_id)
         self.print(batch.select("line"), "message")
 
     def result(self) -> DataFrame:
@@ -96,10 +96,13 @@ class BehaviorDedup(StreamJob):
         return having(events, "ts")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        firsts = batch.groupBy(*EVENT_COLUMNS).agg(F.min("seq").alias("seq"))
-        seen = self.events.read(self.events.partitions_of(batch), before=batch_id)
-        same_event = [firsts[column].eqNullSafe(seen[column]) for column in EVENT_COLUMNS]
-        self.events.append(firsts.join(seen, same_event, "left_anti"), batch_id)
+        periods = self.events.partitions_of(batch)
+        stored = self.events.read(periods, before=batch_id).withColumn("is_new", F.lit(False))
+        copies = batch.withColumn("is_new", F.lit(True)).unionByName(stored)
+        firsts = copies.groupBy(*EVENT_COLUMNS).agg(F.min("seq").alias("seq"), F.bool_and("is_new").alias("is_new"))
+        self.events.append(firsts.where("is_new"), batch_id, periods)
+        if self.console:
+            self.print(self.events.read(periods).orderBy(F.desc("seq")), "event")
 
     def result(self) -> DataFrame:
         return self.events.read()

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweir.functions.time import utc_day
-from clickweir.operators.windows import Windows, event_spans
-from clickweir.plans.events import views
+from clickweir.operators.windows import Windows
+from clickweir.plans.events import VIEW, did, views
 from clickweir.plans.items.rules import BOARD, SIZE, SLIDE, TOP
 from clickweir.sources.feeds import BEHAVIOR
 from clickweir.sources.files import Files
@@ -22,24 +22,31 @@ BEFORE_FIRST_BATCH = -1
 class HotItems(FeedJob):
     """Rank the `top` most viewed items of the past `size` seconds, every `slide` seconds.
 
-    Writes `rankings` and one text per window to `leaderboards`. A late view revises the windows it is in.
+    Writes `rankings` and one text per window to `leaderboards`. A late view revises the windows it is in. With
+    `lateness`, a window is final once the feed is that many seconds past its end, and later views miss it.
     """
 
     size: int = SIZE
     slide: int = SLIDE
     top: int = TOP
+    lateness: int | None = None
 
     feed = BEHAVIOR
 
+    @property
+    def follows_arrival(self) -> bool:
+        return self.lateness is not None
+
     def open_tables(self) -> None:
-        self.windows = Windows(self.size, self.slide)
-        self.ranking = SlidingRanking(self, self.windows, "item_id bigint", self.top, BOARD)
+        windows = Windows(self.size, self.slide)
+        self.ranking = SlidingRanking(self, windows, "item_id bigint", self.top, BOARD, self.lateness)
+        self.rankings, self.leaderboards = self.ranking.rankings, self.ranking.leaderboards
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.ranking.add(event_spans(views(batch), ["item_id"], self.windows), batch, batch_id)
+        self.ranking.add(batch.withColumn("item_id", F.when(did(VIEW), F.col("item_id"))), batch_id)
 
     def result(self) -> DataFrame:
-        return self.ranking.rankings.read()
+        return self.rankings.read()
 
 
 def hot_items_job(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
@@ -47,6 +54,11 @@ def hot_items_job(spark: SparkSession, data_dir: str, **parameters) -> DataFrame
     return HotItems.for_backlog(spark, **parameters).run_stored(data_dir)
 
 
+def hot_items_on_time_job(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
+    """Return every window's ranking as it stood when the window ended, which is what a live board would have shown."""
+    return hot_items_job(spark, data_dir, lateness=0, **parameters)
+
+
 @dataclass(kw_only=True)
 class ItemDailyStats(FeedJob):
     """Keep `stats`, each item's views and latest view per UTC day, up to date from the feed.

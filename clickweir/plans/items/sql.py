@@ -1,12 +1,17 @@
 """What the item jobs and reports return, as DuckDB statements."""
 
-from clickweir.plans.sql import archive, day, good_lines, in_windows, period, period_end, ranking, views
+from clickweir.plans.sql import archive, day, good_lines, in_windows, period, period_end, ranking, views, with_newest
 
 _FEED_VIEWS = good_lines("behavior_lines", where="behavior = 'pv'")
 _WINDOWED_VIEWS = in_windows(views("item_id"), 3600, 5)
 
 FEED_HOT_ITEMS = ranking(in_windows(_FEED_VIEWS, 3600, 5), "item_id", 3)
 
+_ON_TIME_VIEWS = f"""(SELECT * FROM {in_windows(with_newest(good_lines("behavior_lines")), 3600, 5)}
+    WHERE behavior = 'pv' AND (newest_us IS NULL OR newest_us < end_us))"""
+
+FEED_HOT_ITEMS_ON_TIME = ranking(_ON_TIME_VIEWS, "item_id", 3)
+
 HOT_ITEMS = ranking(_WINDOWED_VIEWS, "item_id", 3)
 
 HOT_ITEMS_BY_VISITORS = ranking(

@@ -14,7 +14,7 @@ from clickweir.plans.events import failed, having
 from clickweir.plans.logins import rules
 from clickweir.plans.logins.reports import failure_bursts
 from clickweir.sources.feeds import LOGINS
-from clickweir.streaming.clock import Clock, Tick
+from clickweir.streaming.clock import Clock, Tick, is_recent
 from clickweir.streaming.job import FeedJob, StreamJob
 from clickweir.streaming.matching import ArrivalStreaks
 from clickweir.streaming.tables import DEFAULT_BUCKETS, bucket_of
@@ -74,7 +74,7 @@ class _ReorderedLogins(FeedJob):
     alert_schema: ClassVar[str]
 
     def open_tables(self) -> None:
-        self.clock = Clock(self.spark, f"{self.output}/state/clock")
+        self.clock = Clock(self)
         self.recent = self.versioned_table("state/recent", "seq bigint, user_id bigint, ts timestamp, failed boolean")
         self.alerts = self.append_table("alerts", self.alert_schema)
         self.pending = self.versioned_table("pending_alerts", self.alert_schema)
@@ -91,12 +91,12 @@ class _ReorderedLogins(FeedJob):
     def report(self, alerts: DataFrame, may_change: Column, batch_id: int) -> None:
         """Write the alerts that no earlier micro-batch has confirmed."""
         self.alerts.append(alerts.where(~may_change), batch_id)
-        self.pending.replace(alerts.where(may_change), batch_id)
+        self.meanwhile(self.pending.replace, alerts.where(may_change), batch_id)
         self.print(alerts.where(~may_change), "alert")
 
     def is_open(self, ts: Column | str, newest: Column) -> Column:
         """Whether an attempt at `ts` would still be accepted when the clock shows `newest`."""
-        return newest.isNull() | (newest < shifted(ts, self.disorder))
+        return is_recent(ts, newest, self.disorder)
 
 
 @dataclass(kw_only=True)
@@ -115,9 +115,10 @@ class FailurePattern(_ReorderedLogins):
         tick = self.clock.advance(batch, batch_id)
         attempts = self.attempts(batch, tick, batch_id)
         matches = match_sequence(attempts, ["user_id"], BY_EVENT_TIME, [F.col("failed")] * self.failures, self.within)
+        latest = attempts.where(self.is_open(shifted("ts", self.within), tick.after))
+        self.meanwhile(self.recent.replace, latest, batch_id)
         unreported = _as_alerts(matches, rules.PATTERN_TEXT).where(self.is_open("last_fail_ts", tick.before))
         self.report(self.cached(unreported), self.is_open("last_fail_ts", tick.after), batch_id)
-        self.recent.replace(attempts.where(self.is_open(shifted("ts", self.within), tick.after)), batch_id)
 
 
 def login_fail_pattern_job(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
@@ -192,8 +193,8 @@ class LoginIncidents(StreamJob):
             F.col("ts").alias("last_alert_ts"),
             F.lit(1).alias("alerts"),
         )
-        incidents = self.cached(fold_incidents(self.cached(singles.unionByName(current)), self.quiet))
-        self.incidents.upsert(incidents, batch_id, ["first_seq"])
+        incidents = self.cached(fold_incidents(self.cached(singles.unionByName(current)), self.quiet), eager=True)
+        self.meanwhile(self.incidents.upsert, incidents, batch_id, ["first_seq"])
         self.current.upsert(top_n(incidents, ["user_id"], [F.desc("first_seq")], 1), batch_id, ["user_id"])
         self.print(incidents.orderBy(F.desc("last_alert_ts")), "incident")
 

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickweir.functions.time import DAY, HOUR, last_second, period_end, period_index, shifted, utc_day
@@ -33,6 +33,9 @@ class PageViews(FeedJob):
         counts = with_lateness(views(events), self.lateness).groupBy(F.window("ts", f"{self.size} seconds")).count()
         return counts.select(F.col("window.end").alias("window_end"), F.col("count").alias("pv"))
 
+    def prepare(self, lines: DataFrame) -> DataFrame:
+        return super().prepare(lines).select(*lines.columns, "reason", "window_end", "pv")
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         changed = having(batch, "pv").select("window_end", "pv")
         self.counts.upsert(changed, batch_id, ["window_end"])
@@ -67,7 +70,7 @@ class UniqueVisitors(FeedJob):
         sightings = views(batch).select(period_end("ts", self.size).alias("window_end"), "user_id")
         periods = self.visitors.partitions_of(sightings)
         known = self.visitors.read(periods, before=batch_id)
-        self.visitors.append(sightings.distinct().join(known, sightings.columns, "left_anti"), batch_id)
+        self.visitors.append(sightings.distinct().join(known, sightings.columns, "left_anti"), batch_id, periods)
         counts = self.visitors.read(periods).groupBy("window_end").agg(F.count("*").alias("uv"))
         self.counts.replace(counts, batch_id, periods)
         self.print(counts.orderBy("window_end"), "uv count")
@@ -182,7 +185,7 @@ class AbandonedCarts(StreamJob):
 
     def open_tables(self) -> None:
         action = "seq bigint, user_id bigint, item_id bigint, ts timestamp"
-        self.clock = Clock(self.spark, f"{self.output}/state/clock")
+        self.clock = Clock(self)
         self.join = AsOfStreams(self, action, action, ["user_id", "item_id"], self.patience, forward=True)
         schema = "seq bigint, user_id bigint, item_id bigint, cart_ts timestamp"
         self.carts = self.join.result_table("carts", schema, "cart_ts")
@@ -191,19 +194,23 @@ class AbandonedCarts(StreamJob):
         return having(events.where(did(CART, BUY)), "user_id", "item_id", "ts").drop("category_id")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        tick = self.clock.advance(batch, batch_id)
         periods, carts = self.join.add(batch.where(did(CART)), batch.where(did(BUY)), batch_id)
         self.carts.replace(carts.where(F.col("match").isNull()).withColumnRenamed("ts", "cart_ts"), batch_id, periods)
-        self.clock.advance(batch, batch_id)
         if self.console:
-            self.print(self.overdue(periods).orderBy(F.desc("cart_ts")), "abandoned")
+            overdue = self.carts.read(periods).where(self._is_overdue(tick.after))
+            self.print(overdue.orderBy(F.desc("cart_ts")), "abandoned")
 
-    def overdue(self, periods: list[int] | None = None) -> DataFrame:
+    def overdue(self) -> DataFrame:
         """The carts whose waiting time the stream has passed."""
-        return self.carts.read(periods).where(shifted("cart_ts", self.patience) < self.clock.reading())
+        return self.carts.read().where(self._is_overdue(self.clock.reading()))
 
     def result(self) -> DataFrame:
         return self.carts.read()
 
+    def _is_overdue(self, now: Column) -> Column:
+        return shifted("cart_ts", self.patience) < now
+
 
 def abandoned_carts_stream(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
     """Stream the behaviour archive through `AbandonedCarts` and return the carts that no purchase followed."""

@@ -11,7 +11,7 @@ from clickweir.operators.windows import Windows, event_spans, per_window, side_b
 from clickweir.plans.events import having
 from clickweir.plans.web.rules import BOARD, DISORDER, LATENESS, SIZE, SLIDE, TOP, VISIT_GAP
 from clickweir.sources.feeds import ACCESS
-from clickweir.streaming.clock import Clock
+from clickweir.streaming.clock import Clock, is_recent
 from clickweir.streaming.job import FeedJob, StreamJob
 from clickweir.streaming.sliding import SlidingRanking, SpanStore
 
@@ -37,16 +37,15 @@ class TopUrls(FeedJob):
 
     def open_tables(self) -> None:
         self.feed = replace(ACCESS, zone=self.zone)
-        self.windows = Windows(self.size, self.slide)
-        self.clock = Clock(self.spark, f"{self.output}/state/clock")
-        self.ranking = SlidingRanking(self, self.windows, "url string", self.top, BOARD)
+        windows = Windows(self.size, self.slide)
+        self.ranking = SlidingRanking(self, windows, "url string", self.top, BOARD, self.disorder + self.lateness)
+        self.rankings, self.leaderboards = self.ranking.rankings, self.ranking.leaderboards
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        requests = self.clock.advance(batch, batch_id).stamped(batch.select("seq", "ts", "url"))
-        self.ranking.add(event_spans(requests, ["url"], self.windows, self.disorder + self.lateness), batch, batch_id)
+        self.ranking.add(batch.select("seq", "ts", "url"), batch_id)
 
     def result(self) -> DataFrame:
-        return self.ranking.rankings.read()
+        return self.rankings.read()
 
 
 def top_urls_job(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
@@ -75,7 +74,7 @@ class UrlCountRevisions(StreamJob):
     def open_tables(self) -> None:
         counts = "first_cnt bigint, final_cnt bigint"
         self.windows = Windows(self.size, self.slide)
-        self.clock = Clock(self.spark, f"{self.output}/state/clock")
+        self.clock = Clock(self)
         self.store = SpanStore(self, self.windows, "url string", counts)
         self.runs = self.store.run_table("counts")
         self.revisions = self.store.result_table("revisions", f"window_end timestamp, url string, {counts}")
@@ -85,19 +84,21 @@ class UrlCountRevisions(StreamJob):
         return having(requests, "ts", "url").select("seq", "ts", "url")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        requests = self.cached(self.clock.advance(batch, batch_id).stamped(batch))
+        tick = self.clock.advance(batch, batch_id)
+        batch = batch.where(is_recent("ts", tick.before, self.size + self.disorder + self.lateness))
+        requests = self.cached(tick.stamped(batch))
         spans = side_by_side(
             ["url"],
             first_cnt=event_spans(requests, ["url"], self.windows, self.disorder),
             final_cnt=event_spans(requests, ["url"], self.windows, self.disorder + self.lateness),
         )
         restated = self.store.add(spans, batch, batch_id)
-        runs = self.cached(self.store.runs(restated))
+        runs = self.cached(self.store.runs(restated), eager=True)
         revised = per_window(runs.where(F.col("final_cnt") > F.col("first_cnt")), self.windows)
         final = runs.select("url", "first", "last", F.col("final_cnt").alias("cnt"))
 
-        self.runs.replace(runs, batch_id, restated.periods)
-        self.revisions.replace(revised, batch_id, restated.periods)
+        self.meanwhile(self.runs.replace, runs, batch_id, restated.periods)
+        self.meanwhile(self.revisions.replace, revised, batch_id, restated.periods)
         self.rankings.replace(top_of_runs(final, "url", self.windows, self.top), batch_id, restated.periods)
         self.print(revised.orderBy(F.desc("window_end")), "revised")
 

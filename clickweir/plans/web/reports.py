@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clickweir.functions.text import is_content_page, page_of
 from clickweir.functions.time import HOUR, MINUTE, last_second, period_end, period_index, shifted, utc_day
-from clickweir.operators.ordered import with_newest_time
+from clickweir.operators.lateness import with_newest_time
 from clickweir.operators.ranking import leaderboards, top_n
 from clickweir.operators.windows import Windows, event_spans, sliding_top
 from clickweir.plans.events import read_requests

@@ -3,12 +3,23 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickweir.sources.files import Files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# On less input than this, sorting all of it is quicker than an extra pass that avoids the sort.
+LARGE_INPUT_BYTES_SETTING = "spark.clickweir.largeInputBytes"
+DEFAULT_LARGE_INPUT_BYTES = 4 << 20
+
+# The most rows, of a few numbers each, that an operator asks Spark to broadcast.
+BROADCAST_ROWS_SETTING = "spark.clickweir.broadcastRows"
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
 # Results never depend on these; they only make long-running jobs cheaper.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -20,8 +31,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_removals: ContextVar[ExitStack | None] = ContextVar("removals", default=None)
+
 
 def build_session(name: str = "clickweir", settings: dict[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings, overridden by `settings`."""
@@ -56,6 +71,17 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def is_large(rows: DataFrame) -> bool:
+    """Whether `rows` are worth an extra pass that saves sorting them."""
+    limit = whole_setting(rows.sparkSession, LARGE_INPUT_BYTES_SETTING, DEFAULT_LARGE_INPUT_BYTES)
+    return estimated_bytes(rows) > limit
+
+
+def may_broadcast(spark: SparkSession, row_count: int) -> bool:
+    """Whether a table of so many narrow rows can be sent to every executor."""
+    return row_count <= whole_setting(spark, BROADCAST_ROWS_SETTING, DEFAULT_BROADCAST_ROWS)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
@@ -84,5 +110,15 @@ def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
     """
     spark = rows.sparkSession
     path = fresh_folder(spark, label)
+    if removals := _removals.get():
+        removals.callback(Files(spark, path).remove, path)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def short_lived_tables() -> Iterator[None]:
+    """Remove what `materialize` writes inside a `with` block when the block ends."""
+    with ExitStack() as removals:
+        removals.callback(_removals.reset, _removals.set(removals))
+        yield

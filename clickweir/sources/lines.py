@@ -16,10 +16,13 @@ from clickweir.sources.tables import stream_files
 # Only a line feed ends a line; a carriage return is data.
 _LINE_END = "\n"
 
+# Each micro-batch or load numbers its lines in a block of its own, so that no `seq` is given twice.
+LINES_PER_BLOCK = 10**11
 
-def read_text(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a text file or folder as `(seq, line)`, numbered from 1 with files in order of name."""
-    return number_lines(_with_arrival(spark.read.text(path, lineSep=_LINE_END)), settle=materialize)
+
+def read_text(spark: SparkSession, path: str, block: int = 0) -> DataFrame:
+    """The lines of a text file or folder as `(seq, line)`, numbered in a `block` with files in order of name."""
+    return number_lines(_with_arrival(spark.read.text(path, lineSep=_LINE_END)), block, settle=materialize)
 
 
 def stream_text(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
@@ -27,8 +30,8 @@ def stream_text(spark: SparkSession, path: str, max_files: int | None = None) ->
     return _with_arrival(stream_files(spark, path, "text", "value string", max_files, lineSep=_LINE_END))
 
 
-def number_lines(lines: DataFrame, after: int = 0, settle: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-    """Replace `arrival` by a gapless `seq` that starts above `after`.
+def number_lines(lines: DataFrame, block: int = 0, settle: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Replace `arrival` by a gapless `seq` from the start of a `block`. The first block starts at 1.
 
     Rows with the same `arrival` must still be as they were read: together and in order. Only the size of
     each such split is sorted, not its lines. `settle` can store those sizes where `lines` is not cached.
@@ -36,7 +39,7 @@ def number_lines(lines: DataFrame, after: int = 0, settle: Callable[[DataFrame],
     placed = lines.withColumn("_place", F.monotonically_increasing_id())
     splits = placed.groupBy("arrival").agg(F.min("_place").alias("_first"), F.count("*").alias("_size"))
     totals = with_running(settle(splits) if settle else splits, [], ["arrival"], "_through", F.sum, F.col("_size"))
-    first_seq = F.col("_through") - F.col("_size") + (after + 1)
+    first_seq = F.col("_through") - F.col("_size") + (block * LINES_PER_BLOCK + 1)
     shifts = totals.select(F.col("arrival").alias("_split"), (first_seq - F.col("_first")).alias("_shift"))
     numbered = placed.join(settle(shifts) if settle else shifts, F.col("arrival") == F.col("_split"))
     return numbered.select((F.col("_place") + F.col("_shift")).alias("seq"), *lines.drop("arrival").columns)

@@ -15,7 +15,7 @@ from clickweir.sources.tables import stream_files
 
 KAFKA_SCHEME = "kafka://"
 
-_MESSAGES = "value binary"
+_MESSAGES = "value binary, timestamp timestamp"
 
 
 def to_messages(lines: DataFrame) -> DataFrame:
@@ -58,12 +58,15 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A folder that stands in for a topic. Parquet keeps line ends inside a message intact."""
+    """A folder that stands in for a topic. Parquet keeps line ends inside a message intact.
+
+    Messages arrive in order of publication, and those published together in the order of their rows.
+    """
 
     path: str
 
     def publish(self, lines: DataFrame) -> None:
-        to_messages(lines).write.mode("append").parquet(self.path)
+        to_messages(lines).withColumn("timestamp", F.current_timestamp()).write.mode("append").parquet(self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self.decode(spark.read.schema(_MESSAGES).parquet(self.path))
@@ -74,7 +77,7 @@ class FolderTopic:
 
     @staticmethod
     def decode(records: DataFrame) -> DataFrame:
-        arrival = F.struct("_metadata.file_modification_time", "_metadata.file_path", "_metadata.file_block_start")
+        arrival = F.struct("timestamp", "_metadata.file_path", "_metadata.file_block_start")
         return records.select(arrival.alias("arrival"), F.col("value").cast("string").alias("line"))
 
 

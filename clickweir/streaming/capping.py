@@ -8,8 +8,10 @@ totals of their keys, and an event's position is found by counting back from the
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickweir.operators.capping import Cap
+from clickweir.operators.capping import DROP, PASS, WARN, Cap
 from clickweir.operators.ordered import with_running
+from clickweir.session import may_broadcast
+from clickweir.streaming.job import StreamJob
 
 TOTAL = "running_total"
 
@@ -36,3 +38,46 @@ def judge_batch(batch: DataFrame, cap: Cap) -> DataFrame:
     counted = with_running(marked, [*cap.keys, "_period"], ["_is_total", "seq"], "position", F.sum, step, reverse=True)
     judged = counted.where(~is_total & (F.col("position") > 0)).withColumn("verdict", cap.verdict(F.col("position")))
     return judged.drop("_is_total", "_period", TOTAL)
+
+
+def batch_verdicts(job: StreamJob, batch: DataFrame, cap: Cap) -> DataFrame:
+    """`judge_batch` without the `position`, which spares the events their shuffle. Cheap to compute twice.
+
+    A key whose total is within the limit passes whole, and for any other it is enough to know the first
+    event that is held back. Only if there are too many of those to broadcast is the micro-batch sorted.
+    """
+    groups = [*cap.keys, "_period"]
+    marked = batch.withColumn("_period", cap.period_number())
+    is_total, is_over = F.col(TOTAL).isNotNull(), F.col(TOTAL) > cap.limit
+    over, earliest = marked.where(is_total).select(F.count_if(is_over), F.min("_period")).first()
+    if not may_broadcast(job.spark, over):
+        return job.cached(judge_batch(batch, cap).drop("position"), eager=True)
+
+    # A watermark removes whole periods, oldest first.
+    events = marked.where(~is_total & (F.col("_period") >= earliest)).drop(TOTAL)
+    if not over:
+        return events.withColumn("verdict", F.lit(PASS)).drop("_period")
+
+    suspects = events.join(F.broadcast(marked.where(is_over).select(*groups, TOTAL)), groups)
+    cutoffs = job.cached(_cutoffs(suspects, cap), eager=True)
+    verdict = (
+        F.when((F.col("seq") == F.col("_cutoff")) & F.col("_warns"), WARN)
+        .when(F.col("seq") >= F.col("_cutoff"), DROP)
+        .otherwise(PASS)
+    )
+    judged = events.join(F.broadcast(cutoffs), groups, "left")
+    return judged.select(*batch.drop(TOTAL).columns, verdict.alias("verdict"))
+
+
+def _cutoffs(suspects: DataFrame, cap: Cap) -> DataFrame:
+    """Per key over the limit, the `seq` from which the micro-batch is held back, and whether that event warns."""
+    period = cap.period_number().alias("_period")
+    earlier = suspects.groupBy(*cap.keys, "_period").agg((F.max(TOTAL) - F.count("*")).alias("earlier"))
+    room = cap.limit - F.col("earlier")
+    return (
+        cap.leading(suspects, cap.limit + 1)
+        .select(*cap.keys, period, "seq", "position")
+        .join(earlier, [*cap.keys, "_period"])
+        .where(F.col("position") == F.greatest(room, F.lit(0)) + 1)
+        .select(*cap.keys, "_period", F.col("seq").alias("_cutoff"), (room >= 0).alias("_warns"))
+    )

@@ -6,11 +6,17 @@ was cut. This clock is the newest time among all earlier rows by `seq`, which do
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickweir.operators.ordered import with_newest_time
-from clickweir.streaming.tables import VersionedTable
+from clickweir.functions.time import shifted
+from clickweir.operators.lateness import with_newest_time
+from clickweir.streaming.job import StreamJob
+
+
+def is_recent(ts: Column | str, newest: Column, seconds: int) -> Column:
+    """Whether `ts` is under `seconds` behind a clock that shows `newest`."""
+    return newest.isNull() | (newest < shifted(ts, seconds))
 
 
 @dataclass(frozen=True)
@@ -26,18 +32,25 @@ class Tick:
 
 
 class Clock:
-    """Keeps the newest event time of a stream at `path`."""
+    """Keeps the newest event time that a job has seen."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = VersionedTable(spark, path, "newest_ts timestamp")
+    def __init__(self, job: StreamJob) -> None:
+        self._job = job
+        self._table = job.versioned_table("state/clock", "newest_ts timestamp")
 
     def reading(self, before: int | None = None) -> Column:
         """The newest time ahead of batch `before`, by default now, as a constant; null before any event."""
-        stored = self._table.read(before=before).select(F.unix_micros("newest_ts")).first()
-        return F.timestamp_micros(F.lit(stored[0] if stored else None).cast("bigint"))
+        return _as_constant(self._table.read(before=before), F.col("newest_ts"))
 
     def advance(self, events: DataFrame, batch_id: int) -> Tick:
-        """Move the clock past a micro-batch."""
+        """Move the clock past a micro-batch. Until that has ended, only the `Tick` shows the new time."""
         before = self.reading(before=batch_id)
-        self._table.replace(events.agg(F.greatest(F.max("ts"), before).alias("newest_ts")), batch_id)
-        return Tick(before, self.reading(before=batch_id + 1))
+        after = _as_constant(events, F.greatest(F.max("ts"), before))
+        one_row = self._job.spark.range(1, numPartitions=1)
+        self._job.meanwhile(self._table.replace, one_row.select(after.alias("newest_ts")), batch_id)
+        return Tick(before, after)
+
+
+def _as_constant(rows: DataFrame, ts: Column) -> Column:
+    (micros,) = rows.select(F.unix_micros(ts)).first() or [None]
+    return F.timestamp_micros(F.lit(micros).cast("bigint"))

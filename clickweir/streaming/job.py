@@ -5,17 +5,20 @@ import logging
 import math
 import time
 from abc import ABC, abstractmethod
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
 from dataclasses import dataclass, fields
 from typing import ClassVar, Self
 
+from pyspark import inheritable_thread_target
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickweir.functions.time import DAY, HOUR
-from clickweir.session import estimated_bytes, fresh_folder, overridden, whole_setting
+from clickweir.session import estimated_bytes, fresh_folder, overridden, short_lived_tables, whole_setting
 from clickweir.sources.feeds import REJECTED, Feed, fail_on_first, rejected_rows
 from clickweir.sources.files import Files
 from clickweir.sources.lines import number_lines
@@ -26,9 +29,6 @@ from clickweir.streaming.tables import AppendTable, VersionedTable
 
 log = logging.getLogger(__name__)
 
-# Lines without a `seq` get one that starts at the micro-batch's number times this.
-LINES_PER_BATCH = 10**11
-
 # How much of a stored table goes into one micro-batch. A micro-batch is cached while it is applied.
 BATCH_BYTES_SETTING = "spark.clickweir.batchBytes"
 DEFAULT_BATCH_BYTES = 256 << 30
@@ -152,11 +152,21 @@ class StreamJob(ABC):
         self.tables[name] = VersionedTable(self.spark, f"{self.output}/{name}", schema, partition)
         return self.tables[name]
 
-    def cached(self, rows: DataFrame) -> DataFrame:
-        """Cache `rows` until the end of the micro-batch."""
+    def cached(self, rows: DataFrame, eager: bool = False) -> DataFrame:
+        """Cache `rows` until the end of the micro-batch: on their first use, or with `eager` right now."""
         self._cleanup.callback(rows.persist().unpersist)
+        if eager:
+            rows.count()
         return rows
 
+    def meanwhile(self, write: Callable[..., None], *arguments) -> None:
+        """Start a write that the rest of the micro-batch does not read, so that the two share the cluster.
+
+        The micro-batch does not end before the write has, and fails if it does.
+        """
+        thread = self._cleanup.enter_context(ThreadPoolExecutor(1))
+        self._cleanup.callback(thread.submit(inheritable_thread_target(self.spark)(write), *arguments).result)
+
     def print(self, rows: DataFrame, label: str) -> None:
         """Print `rows` under a label if `console` is on."""
         if self.console:
@@ -178,7 +188,7 @@ class StreamJob(ABC):
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         started = time.monotonic()
         try:
-            with overridden(batch.sparkSession, _BATCH_SETTINGS), self._cleanup:
+            with overridden(batch.sparkSession, _BATCH_SETTINGS), short_lived_tables(), self._cleanup:
                 # Counting runs every partition once, which is also what commits the state of aggregations.
                 rows = self.cached(batch).count()
                 if rows:
@@ -220,15 +230,30 @@ class FeedJob(StreamJob):
         return parsed if totals is None else parsed.unionByName(totals, allowMissingColumns=True)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        if self.follows_arrival and "arrival" in batch.columns:
+            batch = self.cached(_numbered(batch, batch_id), eager=True)
+        if self.strict:
+            self._set_aside(batch, batch_id)
+        else:
+            self.meanwhile(self._set_aside, batch, batch_id)
+        self.process(batch.where(F.col("reason").isNull()).drop("line", "reason"), batch_id)
+
+    def _set_aside(self, batch: DataFrame, batch_id: int) -> None:
+        # Where the order of arrival does not matter, lines are numbered only to say which ones were bad.
         if "arrival" in batch.columns:
-            lines, totals = batch.where(F.col("arrival").isNotNull()), batch.where(F.col("arrival").isNull())
-            numbered = number_lines(lines, after=batch_id * LINES_PER_BATCH)
-            batch = self.cached(numbered.unionByName(totals.drop("arrival"), allowMissingColumns=True))
+            if batch.where(F.col("reason").isNotNull()).isEmpty():
+                return
+            batch = _numbered(batch, batch_id)
         if self.strict:
             fail_on_first(rejected_rows(batch), self.feed)
         else:
             self.quarantine.append(rejected_rows(batch), batch_id)
-        self.process(batch.where(F.col("reason").isNull()).drop("line", "reason"), batch_id)
+
+
+def _numbered(batch: DataFrame, batch_id: int) -> DataFrame:
+    """Give the lines of a micro-batch a `seq` for their `arrival`. Its running totals have neither."""
+    lines, totals = batch.where(F.col("arrival").isNotNull()), batch.where(F.col("arrival").isNull())
+    return number_lines(lines, batch_id).unionByName(totals.drop("arrival"), allowMissingColumns=True)
 
 
 def pinned_parameters(spark: SparkSession, output: str) -> dict:

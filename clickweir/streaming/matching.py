@@ -21,6 +21,7 @@ class ArrivalStreaks:
     """
 
     def __init__(self, job: StreamJob, key: str, condition: Column, length: int, within: int, buckets: int) -> None:
+        self._job = job
         self._key = key
         self._condition = condition
         self._length = length
@@ -36,7 +37,8 @@ class ArrivalStreaks:
 
         latest = top_n(both, [self._key], [F.desc("seq")], self._length - 1)
         unbroken = F.min("meets").over(Window.partitionBy(self._key).orderBy("rank"))
-        self._tails.replace(latest.withColumn("unbroken", unbroken).where("unbroken"), batch_id, buckets)
+        tails = latest.withColumn("unbroken", unbroken).where("unbroken")
+        self._job.meanwhile(self._tails.replace, tails, batch_id, buckets)
         return match_sequence(both, [self._key], BY_ARRIVAL, [F.col("meets")] * self._length, self._within)
 
 
@@ -63,14 +65,15 @@ class AsOfStreams:
         return self._job.versioned_table(name, schema, period_index(event_time, self._period))
 
     def add(self, events: DataFrame, candidates: DataFrame, batch_id: int) -> tuple[list[int], DataFrame]:
-        """Take in a micro-batch. Returns the affected periods and all their events, each with its `match`."""
-        candidates = self._job.cached(candidates)
-        self._events.append(events, batch_id)
-        self._candidates.append(candidates, batch_id)
+        """Take in a micro-batch. Returns the affected periods and all their events, each with its `match`.
+
+        Both sides are read twice.
+        """
+        asking, offering = self._events.partitions_of(events), self._candidates.partitions_of(candidates)
+        self._events.append(events, batch_id, asking)
+        self._candidates.append(candidates, batch_id, offering)
 
         neighbour = 1 if self._forward else -1
-        affected = set(self._events.partitions_of(events))
-        for period in self._candidates.partitions_of(candidates):
-            affected |= {period, period - neighbour}
+        affected = {*asking, *offering, *(period - neighbour for period in offering)}
         in_reach = self._candidates.read(affected | {period + neighbour for period in affected})
         return sorted(affected), as_of(self._events.read(affected), in_reach, self._keys, self._within, self._forward)

@@ -15,9 +15,19 @@ from pyspark.sql import functions as F
 
 from clickweir.functions.time import last_second, period_index, shifted
 from clickweir.operators.ranking import BoardStyle, leaderboards
-from clickweir.operators.windows import Windows, add_up, count_runs, cut_spans, per_window, sliding_top
+from clickweir.operators.windows import (
+    Windows,
+    add_up,
+    count_runs,
+    cut_spans,
+    event_spans,
+    per_window,
+    shortlist,
+    top_of_runs,
+)
 from clickweir.sources.sinks import CONSOLE_ROWS
 from clickweir.sources.tables import column_names
+from clickweir.streaming.clock import Clock, is_recent
 from clickweir.streaming.job import StreamJob
 from clickweir.streaming.tables import VersionedTable
 
@@ -85,23 +95,41 @@ class SpanStore:
 
 
 class SlidingRanking:
-    """The `rankings` table of a job, with the `top` values of `key` per window, and its `leaderboards`."""
+    """The `rankings` table of a job, with the `top` values of `key` per window, and its `leaderboards`.
 
-    def __init__(self, job: StreamJob, windows: Windows, key: str, top: int, style: BoardStyle) -> None:
+    With `grace`, a window is final once an event that many seconds past its end has arrived.
+    """
+
+    def __init__(
+        self, job: StreamJob, windows: Windows, key: str, top: int, style: BoardStyle, grace: int | None = None
+    ) -> None:
         self._job = job
         self._top = top
         self._style = style
+        self._grace = grace
+        self._clock = None if grace is None else Clock(job)
         self._store = SpanStore(job, windows, key)
         self.rankings = self._store.result_table("rankings", f"window_end timestamp, rank int, {key}, cnt bigint")
         self.leaderboards = self._store.result_table("leaderboards", "window_end timestamp, board string")
 
-    def add(self, spans: DataFrame, events: DataFrame, batch_id: int) -> None:
-        """Count the `spans` of a micro-batch of `events` and rank every window they reach again."""
-        (key,) = self._store.keys
-        restated = self._store.add(spans, events, batch_id)
+    def add(self, events: DataFrame, batch_id: int) -> None:
+        """Count a micro-batch and rank every window it reaches again. An event with a null key only tells the time."""
+        (key,), windows = self._store.keys, self._store.windows
+        restated = self._count(events, batch_id)
         periods = restated.periods
-        self.rankings.replace(sliding_top(restated.spans, key, self._store.windows, self._top), batch_id, periods)
+        runs = count_runs(shortlist(restated.spans, key, windows, self._top), [key], windows)
+        self.rankings.replace(top_of_runs(runs, key, windows, self._top), batch_id, periods)
         self.leaderboards.replace(leaderboards(self.rankings.read(periods), key, self._style), batch_id, periods)
         if self._job.console:
             for row in reversed(self._store.current(self.leaderboards.read(periods), events).take(CONSOLE_ROWS)):
                 print(row.board)
+
+    def _count(self, events: DataFrame, batch_id: int) -> Restated:
+        keys, windows = self._store.keys, self._store.windows
+        timed = events
+        if self._clock:
+            tick = self._clock.advance(events, batch_id)
+            events = events.where(is_recent("ts", tick.before, windows.size + self._grace))
+            timed = tick.stamped(events)
+        spans = event_spans(timed.dropna(subset=keys), keys, windows, self._grace)
+        return self._store.add(spans, events.dropna(subset=keys), batch_id)

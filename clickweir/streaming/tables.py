@@ -38,7 +38,6 @@ class _BatchTable:
         self.schema = schema
         self.columns = column_names(schema)
         self.partition = F.lit(0) if partition is None else partition
-        self._is_divided = partition is not None
         self._files = Files(spark, path)
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
@@ -69,17 +68,17 @@ class _BatchTable:
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def _write(self, rows: DataFrame, batch_id: int, regroup: bool) -> None:
+    def _write(self, rows: DataFrame, batch_id: int, partitions: Collection[int]) -> None:
         placed = rows.select(*self.columns).withColumns({"part": self.partition, "batch": F.lit(batch_id)})
-        replace_partitions(placed, self.path, "part", "batch", regroup=regroup)
+        replace_partitions(placed, self.path, "part", "batch", regroup=len(partitions) > FEW_PARTITIONS)
 
 
 class AppendTable(_BatchTable):
     """Rows that never change once written. Any Parquet reader can read the folder as it is."""
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a micro-batch's rows."""
-        self._write(rows, batch_id, regroup=self._is_divided)
+    def append(self, rows: DataFrame, batch_id: int, partitions: Collection[int] = (0,)) -> None:
+        """Add a micro-batch's rows, which fall in `partitions`."""
+        self._write(rows, batch_id, partitions)
 
     def read(self, partitions: Collection[int] | None = None, before: int | None = None) -> DataFrame:
         """The rows in `partitions` that batches below `before` added; by default all of them."""
@@ -107,7 +106,7 @@ class VersionedTable(_BatchTable):
         """Make `rows` the whole content of `partitions`, which must hold all of them."""
         if not partitions:
             return
-        self._write(rows, batch_id, regroup=len(partitions) > FEW_PARTITIONS)
+        self._write(rows, batch_id, partitions)
         present = self._batches(partitions, batch_id + 1)
         for part in partitions:
             batches = present.get(part, [])

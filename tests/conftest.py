@@ -3,8 +3,7 @@ import os
 import pytest
 
 from clickweir.operators.skew import MIN_SLICE_ROWS_SETTING
-from clickweir.operators.windows import LONG_TAIL_BYTES_SETTING
-from clickweir.session import SHARED_FOLDER_SETTING, build_session
+from clickweir.session import LARGE_INPUT_BYTES_SETTING, SHARED_FOLDER_SETTING, build_session
 from tests import awkward
 
 
@@ -62,5 +61,5 @@ def settings(spark):
 
 @pytest.fixture
 def as_if_large(settings):
-    """Have even small tables split their hot keys and rule out their long tails, as large ones do."""
-    settings({MIN_SLICE_ROWS_SETTING: "5", LONG_TAIL_BYTES_SETTING: "0"})
+    """Have even small tables split their hot keys and take the other detours that large ones do."""
+    settings({MIN_SLICE_ROWS_SETTING: "5", LARGE_INPUT_BYTES_SETTING: "0"})

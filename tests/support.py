@@ -65,6 +65,10 @@ def tuples(rows, *columns):
     return sorted(map(tuple, selected.select(*plain).collect()), key=lambda row: [(v is not None, v) for v in row])
 
 
+def plan_of(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def connect(data_dir):
     """DuckDB with the tables of a data folder as views."""
     database = duckdb.connect()

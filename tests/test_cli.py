@@ -36,6 +36,17 @@ def test_text_is_validated_loaded_and_reported_on(spark, run, tmp_path, capsys):
     assert tuples(spark.read.parquet(f"{tmp_path}/means")) == [(60, 7, 2, 1.0)]
 
 
+def test_text_loads_arrive_one_after_the_other_even_when_rerun(spark, run, tmp_path):
+    for name, times in {"first": [9, 8], "second": [7, 3]}.items():
+        (tmp_path / name).write_text("".join(f"1,1,north,ford,{ts}\n" for ts in times))
+    for name in ("first", "second", "first"):
+        assert run(f"ingest ad_click_lines --format text --input ~/{name} --output ~/data") == OK
+
+    assert run("report ad-click-verdicts --data ~/data --output ~/audit --limit 2") == OK
+    verdicts = tuples(spark.read.parquet(f"{tmp_path}/audit/verdicts"), "click_no", "ts", "verdict")
+    assert verdicts == [(1, 9, "pass"), (2, 8, "pass"), (3, 7, "warn"), (4, 3, "drop")]
+
+
 def test_published_lines_reach_the_hot_items_job(spark, run, tmp_path):
     (tmp_path / "views.csv").write_text("1,7,1,pv,1\n2,8,1,pv,2\nbroken\n3,8,1,pv,3\n")
     assert run("publish --format text --input ~/views.csv --topic ~/topic") == OK
@@ -43,7 +54,7 @@ def test_published_lines_reach_the_hot_items_job(spark, run, tmp_path):
 
     job = HotItems.create(spark, f"{tmp_path}/job")
     assert tuples(job.result()) == [(5, 1, 8, 2)]
-    assert tuples(job.quarantine.read(), "line") == [("broken",)]
+    assert tuples(job.quarantine.read(), "seq", "line") == [(3, "broken")]
 
 
 def test_a_jobs_tables_are_exported_without_their_older_versions(spark, run, tmp_path, capsys):

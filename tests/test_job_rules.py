@@ -13,6 +13,7 @@ from clickweir.plans.logins import sql as login_sql
 from clickweir.plans.logins.live import ConsecutiveFailures, FailureBursts, FailurePattern
 from clickweir.plans.visitors.live import AbandonedCarts, PageViews
 from clickweir.plans.web.live import SiteVisits, TopUrls, UrlCountRevisions
+from clickweir.session import BROADCAST_ROWS_SETTING, DEFAULT_BROADCAST_ROWS, shared_folder
 from clickweir.sources.feeds import MalformedLineError
 from clickweir.sources.tables import SCHEMAS, stream_parquet
 from clickweir.streaming.job import BATCH_BYTES_SETTING
@@ -55,6 +56,21 @@ def test_a_late_request_misses_only_the_windows_that_are_61_seconds_over(spark,
     assert tuples(job.leaderboards.read())[0] == (5, "时间: 1970-01-01 00:00:05.0\nNo1: url=/kept 访问量=1\n" + "=" * 15)
 
 
+def test_a_micro_batch_leaves_nothing_in_the_shared_folder(spark, deliver, as_if_large, tmp_path):
+    shared = Path(shared_folder(spark))
+    before = set(shared.iterdir())
+    job = TopUrls.create(spark, f"{tmp_path}/job", size=5)
+    assert tuples(deliver(job, ["ip - - 01/01/1970:00:00:01 +0000 GET /"] * 2)) == [(5, 1, "/", 2)]
+    assert set(shared.iterdir()) == before
+
+
+def test_a_view_that_misses_all_its_windows_rewrites_nothing(spark, deliver):
+    job = HotItems.create(spark, size=10, slide=5, lateness=0)
+    deliver(job, ["1,7,1,pv,101", "1,7,1,buy,105", "1,8,1,pv,102", "1,7,1,buy,200"])
+    assert tuples(deliver(job, ["1,9,1,pv,103"])) == [(105, 1, 7, 1), (110, 1, 7, 1), (110, 2, 8, 1)]
+    assert [path.name for path in Path(job.rankings.path).glob("part=*/*")] == ["batch=0"]
+
+
 def test_url_counts_are_published_at_the_close_and_then_revised(spark, deliver):
     job = UrlCountRevisions.create(spark, size=5, slide=5, top=1)
     assert tuples(deliver(job, [("ip", "", 1, "GET", "/b"), ("ip", "", 6, "GET", "/c")])) == []
@@ -88,6 +104,20 @@ def test_the_cap_warns_once_and_resets_at_midnight(spark, deliver):
     assert tuples(job.passed.read(), "seq") == [(1,), (2,), (4,), (5,)]
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, DEFAULT_BROADCAST_ROWS], ids=["sorted", "broadcast"])
+def test_the_cap_carries_on_across_micro_batches_until_a_day_is_forgotten(spark, deliver, settings, broadcast_rows):
+    def clicks(*users_and_times):
+        return [f"{user},1,north,ford,{ts}" for user, ts in users_and_times]
+
+    settings({BROADCAST_ROWS_SETTING: str(broadcast_rows)})
+    job = AdBlacklist.create(spark, limit=2, lateness=60)
+    deliver(job, clicks((1, 5), *[(user, 90_000) for user in (1, 2, 2, 3, 3, 3, 3)]))
+    warnings = deliver(job, clicks((1, 6), *[(user, 89_000) for user in (3, 2, 1, 1, 1, 2, 4)]))
+
+    assert tuples(warnings, "seq", "user_id") == [(7, 3), (11, 2), (13, 1)]
+    assert tuples(job.passed.read(), "seq") == [(seq,) for seq in (1, 2, 3, 4, 5, 6, 12, 16)]
+
+
 def test_province_counts_leave_out_capped_clicks_and_label_both_outputs(spark, deliver, capsys):
     job = AdClicksByProvince.create(spark, limit=1, period=0, size=5, slide=5, console=True)
     counts = deliver(job, ["1,1,north,ford,1", "1,1,south,wick,90000", "2,1,,,2"])

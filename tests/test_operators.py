@@ -5,11 +5,13 @@ from collections import Counter, defaultdict
 from itertools import accumulate
 
 import pytest
-from hypothesis import Phase, given, settings
+from hypothesis import Phase, given
+from hypothesis import settings as examples
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from clickweir.operators.capping import Cap
+from clickweir.operators.lateness import with_newest_time
 from clickweir.operators.ordered import as_of, with_previous, with_running
 from clickweir.operators.skew import SLICE, Salting, Slicing, with_group_totals
 from clickweir.operators.windows import (
@@ -20,11 +22,12 @@ from clickweir.operators.windows import (
     sliding_counts,
     sliding_top,
 )
-from tests.support import frame, tuples
+from clickweir.session import BROADCAST_ROWS_SETTING
+from tests.support import frame, plan_of, tuples
 
 EVENTS = "seq bigint, key bigint, ts timestamp, value bigint"
 
-a_few_examples = settings(max_examples=6, deadline=None, derandomize=True, phases=[Phase.generate], database=None)
+a_few_examples = examples(max_examples=6, deadline=None, derandomize=True, phases=[Phase.generate], database=None)
 any_windows = st.builds(lambda overlap, slide: Windows(overlap * slide, slide), st.integers(1, 13), st.integers(1, 7))
 
 
@@ -120,6 +123,28 @@ def test_running_totals_reach_across_slices(spark, as_if_large, reverse):
     assert tuples(totals, "seq", "total") == sorted(expected)
 
 
+@pytest.mark.parametrize(
+    "seqs, broadcast_rows, is_sorted",
+    [
+        (range(-3000, 3000, 3), 10_000, False),
+        (range(2**63 - 2000, 2**63), 10_000, True),
+        ([*range(1999), 2**63 - 1], 10_000, True),
+        (range(2000), 100, True),
+    ],
+    ids=["even", "too high to bin", "uneven", "too many times"],
+)
+def test_the_newest_time_needs_no_sort_if_its_steps_can_be_looked_up(
+    spark, as_if_large, settings, seqs, broadcast_rows, is_sorted
+):
+    settings({BROADCAST_ROWS_SETTING: str(broadcast_rows)})
+    rng = random.Random(4)
+    times = [place // 2 - 300 - rng.choice([0, 0, 0, 0.5, 1, 400]) for place in range(2000)]
+
+    clocked = with_newest_time(frame(spark, "seq bigint, ts timestamp", list(zip(seqs, times))))
+    assert tuples(clocked) == list(zip(seqs, times, [None, *accumulate(times, max)]))
+    assert ("Window" in plan_of(clocked)) == is_sorted
+
+
 @pytest.mark.parametrize("forward", [False, True])
 def test_as_of_join_finds_the_nearest_candidate(spark, as_if_large, forward):
     events, candidates = skewed_events(200, seed=2), skewed_events(200, seed=3)

@@ -19,7 +19,7 @@ from clickweir.plans.visitors import sql as visitor_sql
 from clickweir.plans.web import navigation
 from clickweir.plans.web import reports as web
 from clickweir.plans.web import sql as web_sql
-from tests.support import assert_matches_sql, data_folder
+from tests.support import assert_matches_sql, data_folder, plan_of
 
 STATEMENTS = {
     ingest.ingest_behavior: feed_sql.TYPED_BEHAVIOR,
@@ -76,10 +76,6 @@ STATEMENTS = {
 each_report = pytest.mark.parametrize("report", STATEMENTS, ids=lambda report: report.__name__)
 
 
-def plan_of(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 @each_report
 def test_sample_logs(spark, sample_dir, report):
     assert_matches_sql(report(spark, sample_dir), STATEMENTS[report], sample_dir)

@@ -57,8 +57,8 @@ def crash_after(monkeypatch, owner, name):
     """Have a function do its work and then fail."""
     work = getattr(owner, name)
 
-    def crashing(*arguments):
-        work(*arguments)
+    def crashing(*arguments, **options):
+        work(*arguments, **options)
         raise Crash
 
     monkeypatch.setattr(owner, name, crashing)
@@ -90,6 +90,25 @@ def test_restarts_and_crashes_change_nothing(
         assert_matches_sql(job.quarantine.read(), rejected, awkward_dir)
 
 
+def test_hot_items_as_they_stood_when_each_window_ended(spark, sample_dir, awkward_dir):
+    assert_matches_sql(items.hot_items_on_time_job(spark, sample_dir), item_sql.FEED_HOT_ITEMS_ON_TIME, sample_dir)
+    in_increments = items.HotItems.create(spark, lateness=0).run_stored(awkward_dir, increments=3)
+    assert_matches_sql(in_increments, item_sql.FEED_HOT_ITEMS_ON_TIME, awkward_dir)
+
+
+def test_a_failed_write_on_the_side_fails_its_micro_batch(spark, awkward_dir, tmp_path, monkeypatch):
+    def crash(*_):
+        raise Crash
+
+    job = visitors.UniqueVisitors.create(spark, str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(job.quarantine, "append", crash)
+        job.run_stored(awkward_dir)
+
+    assert_matches_sql(job.run_stored(awkward_dir), visitor_sql.FEED_UNIQUE_VISITORS, awkward_dir)
+    assert job.quarantine.read().count()
+
+
 @each_job
 def test_empty_tables(spark, tmp_path, job_class, run_stored, statement):
     data_dir = data_folder(tmp_path)
