@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from clickweir.catalog import JOBS, REPORTS, open_job
 from clickweir.plans.feeds.ingest import feed_validation_report, ingest, ingest_text, load_name, validate
 from clickweir.plans.feeds.transport import TopicTail
-from clickweir.session import build_session
+from clickweir.session import build_session, short_lived_tables
 from clickweir.sources.feeds import ACCESS, FEEDS, MalformedLineError
 from clickweir.sources.lines import read_text, stream_text
 from clickweir.sources.sinks import Days, show
 from clickweir.sources.tables import LINES, SCHEMAS, read_parquet, stream_parquet
 from clickweir.sources.topics import KAFKA_SCHEME, FolderTopic, open_topic
 from clickweir.streaming.job import FeedJob, StreamJob
+from clickweir.streaming.tables import VersionedTable
 
 OK, BAD_LINES = 0, 3
 
@@ -44,7 +45,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
-        return args.command(spark or build_session(f"clickweir {args.name}"), args) or OK
+        with short_lived_tables():
+            return args.command(spark or build_session(f"clickweir {args.name}"), args) or OK
     except MalformedLineError as error:
         print(error, file=sys.stderr)
         return BAD_LINES
@@ -77,6 +79,9 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--output", help="a new folder to write to; the first rows are printed without it")
     command.add_argument("--format", choices=["parquet", "json", "csv"], default="parquet")
 
+    command = _add_command(commands, "superseded", _superseded)
+    command.add_argument("--job", required=True, help="the output folder of a streaming job")
+
     command = _add_command(commands, "ingest", _ingest)
     command.add_argument("feed", choices=FEEDS)
     _add_line_input(command)
@@ -134,6 +139,14 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
         show(rows, args.table or "result")
 
 
+def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the old table versions that earlier runs of a streaming job left behind, which are safe to delete."""
+    for table in open_job(spark, args.job).tables.values():
+        if isinstance(table, VersionedTable):
+            for folder in table.superseded():
+                print(folder)
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load raw lines into a typed table divided by UTC day, setting malformed lines aside."""
     feed = replace(ACCESS, zone=args.zone) if args.feed == ACCESS.name else FEEDS[args.feed]

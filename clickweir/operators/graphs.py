@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from clickweir.operators.skew import Salting, with_group_totals
-from clickweir.session import fresh_folder, materialize
+from clickweir.session import materialize, scratch_folder
 from clickweir.sources.files import Files
 
 
@@ -22,7 +22,7 @@ class _Passes:
     def save(self, state: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
         """Return the saved state and the aggregates in `measures`, taken while writing it."""
         spark = state.sparkSession
-        path = fresh_folder(spark, self._label)
+        path = scratch_folder(spark, self._label)
         observation = Observation()
         state.observe(observation, *[measure.alias(name) for name, measure in measures.items()]).write.parquet(path)
         if self._latest:

@@ -102,6 +102,14 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A `fresh_folder` for intermediate data, which `short_lived_tables` may remove."""
+    path = fresh_folder(spark, label)
+    if removals := _removals.get():
+        removals.callback(Files(spark, path).remove, path)
+    return path
+
+
 def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
     """Write `rows` to the shared folder and read them back.
 
@@ -109,16 +117,14 @@ def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
     resets the size estimate to the true size, which iterative plans need to keep choosing sound joins.
     """
     spark = rows.sparkSession
-    path = fresh_folder(spark, label)
-    if removals := _removals.get():
-        removals.callback(Files(spark, path).remove, path)
+    path = scratch_folder(spark, label)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def short_lived_tables() -> Iterator[None]:
-    """Remove what `materialize` writes inside a `with` block when the block ends."""
+    """Remove the scratch folders that a `with` block makes when it ends. Use up its DataFrames before that."""
     with ExitStack() as removals:
         removals.callback(_removals.reset, _removals.set(removals))
         yield

@@ -118,6 +118,11 @@ class VersionedTable(_BatchTable):
                     self._written.remove((part, superseded))
                     self._files.remove(self._folder(part, superseded))
 
+    def superseded(self) -> list[str]:
+        """The folders of versions that nothing reads any more: all but the last two of each partition."""
+        versions = self._batches(None, None)
+        return [self._folder(part, batch) for part in sorted(versions) for batch in versions[part][:-2]]
+
     def merge(self, rows: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]) -> list[int]:
         """Add `rows` to the partitions they fall in and `combine` old and new. Returns those partitions."""
         new = rows.select(*self.columns)

@@ -1,11 +1,15 @@
 """The command line, from text files to tables. The log lines are made up."""
 
+import shutil
+from pathlib import Path
+
 import pytest
 
 from clickweir.catalog import JOBS, REPORTS
 from clickweir.cli import BAD_LINES, OK, build_parser, main
 from clickweir.plans.ads.live import AdBlacklist
-from clickweir.plans.items.live import HotItems
+from clickweir.plans.items.live import HotItems, ItemDailyStats
+from clickweir.session import shared_folder
 from tests.support import data_folder, numbered, tuples
 
 
@@ -71,6 +75,32 @@ def test_a_jobs_tables_are_exported_without_their_older_versions(spark, run, tmp
         run("export --job ~/job --table rankings")
 
 
+def test_a_job_goes_on_without_its_superseded_versions(spark, run, tmp_path, capsys):
+    def add_a_view(name):
+        (tmp_path / "logs" / name).write_text("1,7,1,pv,1\n")
+        assert run("stream item-daily-stats --format text --input ~/logs --output ~/job") == OK
+
+    (tmp_path / "logs").mkdir()
+    for name in ("first", "second", "third"):
+        add_a_view(name)
+    assert run("superseded --job ~/job") == OK
+    oldest = tmp_path / "job/stats/part=0/batch=0"
+    assert capsys.readouterr().out.split() == [str(oldest)]
+
+    shutil.rmtree(oldest)
+    add_a_view("fourth")
+    assert tuples(ItemDailyStats.create(spark, f"{tmp_path}/job").result(), "views") == [(4,)]
+
+
+def test_a_report_leaves_nothing_in_the_shared_folder(spark, run, tmp_path):
+    data_folder(tmp_path / "data", access_log=numbered([("ip", "", 1, "GET", "/"), ("ip", "", 2, "GET", "/a")]))
+    shared = Path(shared_folder(spark))
+    before = set(shared.iterdir())
+    assert run("report page-click-depth --data ~/data --output ~/depths") == OK
+    assert tuples(spark.read.parquet(f"{tmp_path}/depths")) == [("/", 0, 1), ("/a", 1, 1)]
+    assert set(shared.iterdir()) == before
+
+
 def test_a_folder_of_text_files_is_capped_in_line_order_across_restarts(spark, run, tmp_path):
     (tmp_path / "logs").mkdir()
     for name, times in {"first": [9, 8], "second": [7, 3, 5]}.items():

@@ -75,6 +75,12 @@ def test_access_times_are_read_in_the_given_zone(spark):
     assert tuples(replace(ACCESS, zone="Asia/Shanghai").events(lines), "ts") == [(midnight(2024, 3, 1),)]
 
 
+def test_access_times_follow_daylight_saving(spark):
+    lines = lines_of(spark, [f"ip - - {day}/03/2024:12:00:00 +0000 GET /" for day in (30, 31)])
+    noons = [(midnight(2024, 3, 30) + 11 * 3600,), (midnight(2024, 3, 31) + 10 * 3600,)]
+    assert tuples(replace(ACCESS, zone="Europe/Berlin").events(lines), "ts") == noons
+
+
 def test_text_lines_are_numbered_across_files_and_splits(spark, tmp_path, settings):
     settings({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"})
     lines = [f"line {n} é\r" if n % 7 else "" for n in range(900)]
