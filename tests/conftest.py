@@ -26,16 +26,28 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _sample(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    """The largest sample of the shop's logs."""
+    return _sample("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """The mid-sized sample of the shop's logs."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_dir():
     """The smallest sample of the shop's logs."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample("sf0.001")
 
 
 @pytest.fixture(scope="session")
