@@ -5,33 +5,34 @@ rows for the word, its beginnings and its ending, so there is no vocabulary and
 count. Filters of several widths slide over the whole text, and each one's strongest response feeds a logistic output.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from clickweir.llm.batches import bounds_of, buffers, slices
+from clickweir.llm.batches import bounds_of, buffers
 from clickweir.llm.words import NOT_ALPHANUMERIC, Words, scrambled, word_hashes
 
 HASH_BITS = 19
 DIMENSIONS = 8
 WIDTHS = (1, 2, 3)
-FILTERS_PER_WIDTH = 4
-PREFIX_BYTES = (4, 5, 6)
+FILTERS_PER_WIDTH = DIMENSIONS
+PREFIX_BYTES = (4, 6, 7)
 SUFFIX_BYTES = 4
 
+FOLDS = 10
 EPOCHS = 3
 MIN_STEPS = 150
 TEXTS_PER_STEP = 64
-LEARNING_RATE = 0.02
-# Embeddings have far more freedom than the filters, and would learn single texts by heart at the same rate.
+# For the taps, the filter bias, the output weights and the output bias.
+LEARNING_RATES = (0.02, 0.1, 0.2, 0.5)
+# Embeddings have far more freedom than those, and would learn single texts by heart at the same rates.
 EMBEDDING_RATE = 0.005
-# A hashed row's first estimate counts as if so many texts of the usual mix had been seen before its own.
-PRIOR_TEXTS = 20.0
+# A hashed row's evidence counts as if so many words of the usual mix of labels had been seen before its own.
+PRIOR_WORDS = 10
 
-_POSITIONS_AT_ONCE = 1 << 15
+_POSITIONS_AT_ONCE = 1 << 13
 _WIDEST = max(WIDTHS)
 _FILTERS = len(WIDTHS) * FILTERS_PER_WIDTH
 # Every filter has `_WIDEST` taps. Those beyond its own width are held at zero.
@@ -64,6 +65,22 @@ class HashedTexts:
         return HashedTexts(self.rows[used[1:]], codes - 1, bounds_of([len(part) for part in parts]))
 
 
+@dataclass(frozen=True)
+class Fold:
+    """Some training texts. `counts[label, row]` is how many of their distinct words, text by text, use a row."""
+
+    texts: HashedTexts
+    labels: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array, labels: np.ndarray) -> "Fold":
+        hashed, counts = HashedTexts.of(texts), np.zeros((2, 1 << HASH_BITS), np.float32)
+        for text, label in enumerate(labels):
+            np.add.at(counts[label], hashed.rows[np.unique(hashed.codes_of(text))[1:]].ravel(), np.float32(1))
+        return cls(hashed, labels, counts)
+
+
 @dataclass
 class TextCnn:
     """`taps[k, f]` is what filter `f` weighs the embedding of its `k`-th word with."""
@@ -87,11 +104,8 @@ class TextCnn:
             np.log([share / (1 - share)], dtype=np.float32),
         )
         if 0 < labels.sum() < len(labels):
-            parts = [HashedTexts.of(part) for part in slices(texts)]
-            cuts = np.cumsum([len(part.bounds) - 1 for part in parts])[:-1]
-            examples = list(zip(parts, np.split(labels.astype(np.float32), cuts)))
-            model._start_from_counts(examples, share)
-            model._descend(_steps(examples, random))
+            chosen = np.array_split(random.permutation(len(labels)), min(FOLDS, len(labels)))
+            model._train([Fold.of(texts.take(own), labels[own]) for own in chosen], random)
         return model
 
     def scores(self, texts: pa.Array) -> np.ndarray:
@@ -112,7 +126,8 @@ class TextCnn:
         inputs = vectors.take(codes, axis=0).T
         responses = self.taps[0] @ inputs
         for tap in range(1, _WIDEST):
-            responses[:, :-tap] += self.taps[tap] @ inputs[:, tap:]
+            wide_enough = slice(np.count_nonzero(_TAP_MASK[tap] == 0), None)
+            responses[wide_enough, :-tap] += self.taps[tap, wide_enough] @ inputs[:, tap:]
         responses[:, codes < 0] = 0
         return responses
 
@@ -128,42 +143,35 @@ class TextCnn:
             np.maximum(pooled[inside], strongest.T, out=pooled[inside])
         return pooled
 
-    def _start_from_counts(self, examples: list[tuple[HashedTexts, np.ndarray]], share: float) -> None:
-        """Put each row's log odds ratio in the first dimension, and point the first filter and the output at it.
+    def _train(self, folds: list[Fold], random: np.random.Generator) -> None:
+        """Lower the cross entropy with Adagrad, starting from what counting says about each hashed row.
 
-        Max pooling only trains the words that already respond most. From a random start it would rarely come
-        across the few telling words of a long text.
+        Max pooling only trains the words that already respond most, so from a random start it would rarely come
+        across the few telling words of a long text. Each row therefore carries its evidence for label 1 in one of its
+        dimensions, and each one-word filter starts out listening to one. While a fold is trained on, the evidence
+        comes from the other folds, so the network learns how far to trust it on texts that were not counted.
         """
-        seen = np.zeros((2, 1 << HASH_BITS), np.float32)
-        for texts, labels in examples:
-            for text, label in enumerate(labels):
-                seen[int(label)][texts.rows[texts.codes_of(text)[:-_WIDEST]]] += 1
-        odds_ratio = (1 + seen[1] / (PRIOR_TEXTS * share)) / (1 + seen[0] / (PRIOR_TEXTS * (1 - share)))
-        # Squaring sets the rows with much evidence apart from the many with a little, which would otherwise add up.
-        evidence = np.maximum(np.log(odds_ratio), 0) ** 2
-        self.embeddings[:, 0] = evidence
-        self.taps[0, 0] = np.eye(DIMENSIONS)[0]
-        strongest = np.concatenate([self._pooled(texts)[:, 0] for texts, _ in examples])
-        is_one = np.concatenate([labels for _, labels in examples]) == 1
-        order = np.argsort(strongest)
-        errors = np.cumsum(np.where(is_one[order], 1, -1))[:-1]
-        boundary = max(strongest[order][errors.argmin() :][:2].mean(), 0.01)
-        # The boundary with the fewest errors becomes a response of 1 and a score of one half.
-        self.embeddings[:, 0] = np.minimum(evidence / boundary, 2)
-        self.weights[0], self.bias[0] = 4, -4
-
-    def _descend(self, steps: Iterator[tuple[HashedTexts, np.ndarray]]) -> None:
-        """Lower the cross entropy with Adagrad."""
+        counts = sum(fold.counts for fold in folds)
+        carriers = np.arange(len(self.embeddings)), np.arange(len(self.embeddings)) % DIMENSIONS
+        self.taps[0, :DIMENSIONS] = np.eye(DIMENSIONS)
+        self.weights[:DIMENSIONS] = 0.5
         dense = [self.taps, self.filter_bias, self.weights, self.bias]
         squares = [np.full_like(parameter, 1e-4) for parameter in dense]
         row_squares = np.full(len(self.embeddings), 1e-4, np.float32)
-        for texts, labels in steps:
-            gradients, rows, row_gradients = self.gradients(texts, labels)
-            for parameter, gradient, square in zip(dense, gradients, squares):
-                square += gradient**2
-                parameter -= LEARNING_RATE * gradient / np.sqrt(square)
-            np.add.at(row_squares, rows, (row_gradients**2).mean(axis=1))
-            np.subtract.at(self.embeddings, rows, EMBEDDING_RATE * row_gradients / np.sqrt(row_squares[rows, None]))
+        steps_per_fold = -(-len(folds[0].labels) // TEXTS_PER_STEP)
+        evidences = [_evidence(counts - fold.counts) for fold in folds]
+        for _ in range(max(EPOCHS, MIN_STEPS // (steps_per_fold * len(folds)))):
+            for fold, evidence in zip(folds, evidences):
+                self.embeddings[carriers] += evidence
+                for texts in np.array_split(random.permutation(len(fold.labels)), steps_per_fold):
+                    gradients, rows, by_rows = self.gradients(fold.texts.subset(texts), fold.labels[texts])
+                    for parameter, gradient, square, rate in zip(dense, gradients, squares, LEARNING_RATES):
+                        square += gradient**2
+                        parameter -= rate * gradient / np.sqrt(square)
+                    np.add.at(row_squares, rows, (by_rows**2).mean(axis=1))
+                    np.subtract.at(self.embeddings, rows, EMBEDDING_RATE * by_rows / np.sqrt(row_squares[rows, None]))
+                self.embeddings[carriers] -= evidence
+        self.embeddings[carriers] += _evidence(counts)
 
     def gradients(self, texts: HashedTexts, labels: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
         """Of the mean cross entropy: by taps, filter bias, weights and bias; then embedding rows and theirs."""
@@ -182,14 +190,12 @@ class TextCnn:
         return dense, rows.ravel(), np.repeat(by_words, rows.shape[1], axis=0)
 
 
-def _steps(
-    examples: list[tuple[HashedTexts, np.ndarray]], random: np.random.Generator
-) -> Iterator[tuple[HashedTexts, np.ndarray]]:
-    steps_per_epoch = sum(-(-len(labels) // TEXTS_PER_STEP) for _, labels in examples)
-    for _ in range(max(EPOCHS, MIN_STEPS // steps_per_epoch)):
-        for texts, labels in examples:
-            for chosen in np.array_split(random.permutation(len(labels)), -(-len(labels) // TEXTS_PER_STEP)):
-                yield texts.subset(chosen), labels[chosen]
+def _evidence(counts: np.ndarray) -> np.ndarray:
+    """For each row, a lower confidence bound on the log of how much commoner it is under label 1, or 0."""
+    share = (counts[1].sum() + 1) / (counts.sum() + 2)
+    ones, zeros = counts[1] + PRIOR_WORDS * share, counts[0] + PRIOR_WORDS * (1 - share)
+    log_ratio = np.log(ones / zeros * (1 - share) / share)
+    return np.maximum(log_ratio - np.sqrt(1 / ones + 1 / zeros), 0)
 
 
 def _embedding_rows(words: pa.Array) -> np.ndarray:
