@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickweir.llm.batches import buffers, computed, concatenated
-from clickweir.llm.frames import text_or_empty
+from clickweir.llm.frames import text_or_empty, with_fields
 from clickweir.llm.vocabulary import Memo, Vocabulary
 
 ID_BYTES = 4
@@ -38,9 +38,21 @@ def decode_ids(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFra
     Every row is kept, and an existing column `decoded` is replaced.
     """
     spark = encoded.sparkSession
-    strings = spark.sparkContext.broadcast(pa.array([*Vocabulary.load(tokenizer_path).strings, b""], pa.large_binary()))
+    codec = spark.sparkContext.broadcast(Codec(Vocabulary.load(tokenizer_path)))
     ids = F.coalesce("ids", F.lit(b""))
-    return encoded.withColumn("decoded", computed(spark, lambda batch: _spell(batch, strings.value), ids, "string"))
+    return encoded.withColumn("decoded", computed(spark, lambda batch: codec.value.decode(batch), ids, "string"))
+
+
+def encode_and_decode(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+    """`decode_ids` of `encode_texts`, in one Python worker per task instead of two."""
+    spark = docs.sparkSession
+    codec = spark.sparkContext.broadcast(Codec(Vocabulary.load(tokenizer_path)))
+
+    def there_and_back(texts: pa.Array) -> pa.StructArray:
+        ids = codec.value.encode(texts)
+        return pa.StructArray.from_arrays([ids, codec.value.decode(ids)], ["ids", "decoded"])
+
+    return with_fields(docs, computed(spark, there_and_back, text_or_empty(), "struct<ids binary, decoded string>"))
 
 
 def id_count(ids: Column | str) -> Column:
@@ -49,10 +61,11 @@ def id_count(ids: Column | str) -> Column:
 
 
 class Codec:
-    """Encodes batches of texts. Each Python worker remembers the ids of the words that it has met."""
+    """Encodes and decodes batches. Each Python worker remembers the ids of the words that it has met."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._vocabulary = vocabulary
+        self._known = Memo()
 
     def with_ids(self, docs: DataFrame) -> DataFrame:
         """Add `ids`. What is broadcast is bounded by the vocabulary."""
@@ -63,12 +76,21 @@ class Codec:
 
     def encode(self, texts: pa.Array) -> pa.BinaryArray:
         distinct, codes, bounds = self._vocabulary.fragments(texts)
-        ids = pa.array(list(map(self._known.__getitem__, distinct)), pa.large_binary())
+        ids = pa.array(self._known.results(distinct, self._encode_fragment), pa.large_binary())
         return concatenated(ids.take(codes), bounds).cast(pa.binary())
 
+    def decode(self, batch: pa.Array) -> pa.StringArray:
+        data, offsets = buffers(batch)
+        if (offsets % ID_BYTES).any():
+            raise ValueError(f"ids must be a whole number of {ID_BYTES}-byte integers")
+        known = np.minimum(data.view("<u4"), len(self._strings) - 1)
+        spelled = concatenated(self._strings.take(known), offsets // ID_BYTES)
+        return pa.array([text.decode(errors="replace") for text in spelled.to_numpy(zero_copy_only=False)], pa.string())
+
     @cached_property
-    def _known(self) -> Memo:
-        return Memo(self._encode_fragment)
+    def _strings(self) -> pa.Array:
+        """The vocabulary, and last an empty string that stands for every unknown id."""
+        return pa.array([*self._vocabulary.strings, b""], pa.large_binary())
 
     def _encode_fragment(self, fragment: bytes) -> bytes:
         specials, ids = self._vocabulary.specials, []
@@ -105,12 +127,3 @@ class CompiledCodec(Codec):
         if len(pre_token) > LONG_PRE_TOKEN_BYTES:
             return super()._merge(pre_token)
         return self._encoding.encode_ordinary(pre_token.decode())
-
-
-def _spell(batch: pa.Array, strings: pa.Array) -> pa.StringArray:
-    """Decode binaries of ids. The last of `strings` is empty and stands for every unknown id."""
-    data, offsets = buffers(batch)
-    if (offsets % ID_BYTES).any():
-        raise ValueError(f"ids must be a whole number of {ID_BYTES}-byte integers")
-    spelled = concatenated(strings.take(np.minimum(data.view("<u4"), len(strings) - 1)), offsets // ID_BYTES)
-    return pa.array([text.decode(errors="replace") for text in spelled.to_numpy(zero_copy_only=False)], pa.string())

@@ -35,6 +35,14 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
+    """Add each field of `struct` as a column, in place of any that has its name."""
+    name = unused_name(rows, "fields")
+    extended = rows.withColumn(name, struct)
+    fields = extended.schema[name].dataType.names
+    return extended.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
+
+
 def lookup(table: DataFrame) -> DataFrame:
     """Prepare a stored table of narrow rows for a join with wide ones.
 

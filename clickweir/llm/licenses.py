@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickweir.llm.batches import bounds_of, computed, ship_package, slices
-from clickweir.llm.frames import text_or_empty, unused_name
+from clickweir.llm.frames import text_or_empty, with_fields
 from clickweir.llm.license_templates import TEMPLATES, Template
 from clickweir.llm.words import NOT_ALPHANUMERIC, Words
 
@@ -42,9 +42,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
     """
     patterns, vocabulary = _compile(templates)
     index = LicenseIndex(patterns, vocabulary, inverse_document_frequencies(docs, vocabulary), min_score)
-    scan = unused_name(docs, "scan")
-    scanned = docs.withColumn(scan, computed(docs.sparkSession, index.scan, text_or_empty(), _SCAN))
-    return scanned.withColumns({name: F.col(scan)[name] for name in ("n_words", "matches")}).drop(scan)
+    return with_fields(docs, computed(docs.sparkSession, index.scan, text_or_empty(), _SCAN))
 
 
 def inverse_document_frequencies(docs: DataFrame, vocabulary: pa.Array) -> np.ndarray:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweir.llm.bpe import decode_ids, encode_texts, id_count
+from clickweir.llm.bpe import encode_and_decode, id_count
 from clickweir.llm.embedding_dedup import embedding_components
 from clickweir.llm.exact_dedup import exact_duplicates
 from clickweir.llm.extraction import extract_main_text
@@ -28,8 +28,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Every document encoded and decoded again, with the SHA-256 of its ids and of the decoded text."""
-    docs = read_corpus_table(spark, data_dir, "documents")
-    return decode_ids(encode_texts(docs, tokenizer_path).select("doc_id", "ids"), tokenizer_path).select(
+    return encode_and_decode(read_corpus_table(spark, data_dir, "documents"), tokenizer_path).select(
         "doc_id",
         id_count("ids").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -1,7 +1,5 @@
 """Exact token counts that skip the merges for words that are known to be one token."""
 
-from functools import cached_property
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -40,16 +38,13 @@ class TokenCounter:
     def __init__(self, vocabulary: Vocabulary, whole: frozenset[bytes]) -> None:
         self._vocabulary = vocabulary
         self._whole = whole
+        self._known = Memo()
 
     def count(self, texts: pa.Array) -> pa.Int64Array:
         distinct, codes, bounds = self._vocabulary.fragments(texts)
-        counts = np.fromiter(map(self._known.__getitem__, distinct), np.int64, len(distinct))
+        counts = np.array(self._known.results(distinct, self._count_fragment), np.int64)
         return pa.array(np.diff(bounds_of(counts[codes.to_numpy()])[bounds]))
 
-    @cached_property
-    def _known(self) -> Memo:
-        return Memo(self._count_fragment)
-
     def _count_fragment(self, fragment: bytes) -> int:
         parts = self._vocabulary.pre_tokens(fragment)
         return sum(1 if part in self._whole else len(self._vocabulary.merge(part)) for part in parts)

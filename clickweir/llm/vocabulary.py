@@ -3,7 +3,7 @@
 import json
 import os
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from heapq import heapify, heappop, heappush
@@ -141,18 +141,19 @@ class Vocabulary:
 
 
 class Memo(dict):
-    """The results of `compute` for short fragments. It starts afresh when it is full, which bounds its memory."""
-
-    def __init__(self, compute: Callable[[bytes], object]) -> None:
-        self._compute = compute
-
-    def __missing__(self, fragment: bytes) -> object:
-        result = self._compute(fragment)
-        if len(fragment) <= MEMO_KEY_BYTES:
+    """Remembered results for short fragments. It starts afresh when it is full, which bounds its memory."""
+
+    def results(self, fragments: Sequence[bytes], compute: Callable[[bytes], object]) -> list:
+        """The result for each of some distinct `fragments`."""
+        found = list(map(self.get, fragments))
+        for place in [place for place, result in enumerate(found) if result is None]:
+            fragment = fragments[place]
+            found[place] = compute(fragment)
             if len(self) >= MEMO_ENTRIES:
                 self.clear()
-            self[fragment] = result
-        return result
+            if len(fragment) <= MEMO_KEY_BYTES:
+                self[fragment] = found[place]
+        return found
 
 
 def _byte_alphabet() -> dict[str, int]:

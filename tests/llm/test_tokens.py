@@ -79,8 +79,8 @@ def test_other_kinds_of_tokenizer_are_refused():
 
 def test_the_memo_stays_bounded(monkeypatch):
     monkeypatch.setattr(vocabulary_module, "MEMO_ENTRIES", 3)
-    memo = Memo(len)
-    assert [memo[b"x" * size] for size in range(100)] == list(range(100))
+    memo = Memo()
+    assert memo.results([b"x" * size for size in range(100)], len) == list(range(100))
     assert len(memo) <= 3
 
 
@@ -104,7 +104,7 @@ def test_sample_documents(spark, small_dir):
     docs = tuples(read_corpus_table(spark, small_dir, "documents"), "doc_id", "text")
     known = [(doc_id, text.encode(), library_ids(text)) for doc_id, text in docs]
     digests = token_digests(spark, small_dir)
-    assert plan_of(digests).count("ArrowEvalPython") == 2 and "Exchange" not in plan_of(digests)
+    assert plan_of(digests).count("ArrowEvalPython") == 1 and "Exchange" not in plan_of(digests)
     assert tuples(digests) == [
         (doc_id, len(ids), sha256(packed(ids)).hexdigest(), sha256(text).hexdigest()) for doc_id, text, ids in known
     ]
