@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampType
@@ -77,22 +79,26 @@ def bursts(events: DataFrame, keys: Sequence[str], in_burst: Column, span: int,
 def with_opening_time(instants: DataFrame, keys: Sequence[str], length_micros: int) -> DataFrame:
     """Tile each key's times with periods that open at the first `ts` not yet covered; adds `opened_ts`.
 
-    Where a period opens depends on where the one before did, which no window function can express. So
-    the rows are scanned in order, an Arrow batch at a time and in constant memory. Reduce them to one
-    per key and `ts` first: a key's share then grows with the length of the log, not with its traffic.
+    Where a period opens depends on where the one before did, which no window function can express. So the sorted
+    rows pass through numpy, an Arrow batch at a time. Each row points at the one that would open the period after
+    its own, and following those pointers by doubling finds all openings in a logarithmic number of steps. Reduce the
+    rows to one per key and `ts` first: a key's share then grows with the length of the log, not with its traffic.
     """
 
     def scan(batches):
-        import pyarrow as pa
-
-        opened = None
+        opened = 0
         for batch in batches:
-            openings = []
-            for micros, is_first in zip(batch["ts"].cast(pa.int64()).to_pylist(), batch["_is_first"].to_pylist()):
-                if is_first or micros - opened >= length_micros:
-                    opened = micros
-                openings.append(opened)
-            yield batch.append_column("opened_ts", pa.array(openings, batch["ts"].type))
+            # The period left open by the batch before goes in front. A new key starts a whole period further on.
+            micros = np.append(opened, batch["ts"].cast(pa.int64()))
+            gaps = np.where(batch["_is_first"], length_micros, np.minimum(np.diff(micros), length_micros))
+            line = np.append(0, np.cumsum(gaps))
+            following = np.append(np.searchsorted(line, line + length_micros), len(line))
+            openers = np.array([0])
+            while openers[-1] < len(line):
+                openers, following = np.append(openers, following[openers]), following[following]
+            openings = micros[openers[np.searchsorted(openers, np.arange(len(line)), "right") - 1]]
+            opened = openings[-1]
+            yield batch.append_column("opened_ts", pa.array(openings[1:], batch["ts"].type))
 
     is_first = F.row_number().over(Window.partitionBy(*keys).orderBy("ts")) == 1
     in_order = instants.withColumn("_is_first", is_first).sortWithinPartitions(*keys, "ts")

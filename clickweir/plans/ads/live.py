@@ -7,24 +7,23 @@ from pyspark.sql import functions as F
 
 from clickweir.functions.time import DAY, HOUR, utc_day
 from clickweir.operators.capping import PASS, WARN, Cap
-from clickweir.operators.windows import Windows, event_spans
+from clickweir.operators.windows import Windows
 from clickweir.plans.events import BUY, DAILY_CLICK_LIMIT, click_cap, clicks, did, having
 from clickweir.sources.feeds import AD_CLICKS
 from clickweir.streaming.capping import TOTAL, batch_verdicts, cap_totals, judge_batch
-from clickweir.streaming.job import FeedJob, StreamJob, with_lateness
+from clickweir.streaming.job import FeedJob, StreamJob, late_events, with_lateness
 from clickweir.streaming.matching import AsOfStreams
-from clickweir.streaming.sliding import SpanStore
-from clickweir.streaming.tables import DEFAULT_BUCKETS, bucket_of
+from clickweir.streaming.sliding import SlidingCounts
 
 WARNING_TEXT = "Click over {limit} times today."
 
 
 @dataclass(kw_only=True)
-class CapParameters:
-    """`limit` clicks per user and ad pass in each `period` of seconds; a period of 0 never resets.
+class CapJob(StreamJob):
+    """A job on ad clicks, of which `limit` per user and ad pass in each `period` of seconds; 0 never resets.
 
-    With `lateness`, a period's counters are dropped that many seconds after its end, and so are clicks
-    that come later still. Without it the counters are kept and every click is judged.
+    With `lateness`, a period's counters are dropped that many seconds after its end, and clicks that come later
+    still go to `late`. Without it the counters are kept and every click is judged.
     """
 
     limit: int = DAILY_CLICK_LIMIT
@@ -37,17 +36,32 @@ class CapParameters:
     def cap(self) -> Cap:
         return click_cap(self.limit, self.period)
 
+    def open_tables(self) -> None:
+        self.late = self.append_table("late", "seq bigint, user_id bigint, ad_id bigint, ts timestamp")
+
     def click_totals(self, ad_clicks: DataFrame) -> DataFrame:
         return cap_totals(with_lateness(ad_clicks, self.lateness), self.cap)
 
+    def with_totals(self, ad_clicks: DataFrame) -> DataFrame:
+        """A stream of clicks together with their `click_totals`, which is what `judge` takes."""
+        return ad_clicks.unionByName(self.click_totals(ad_clicks), allowMissingColumns=True)
+
+    def judge(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The clicks of a micro-batch with their `verdict`."""
+        if self.lateness is not None and self.period:
+            late = late_events(batch.where(F.col(TOTAL).isNull()), having(batch, TOTAL))
+            self.meanwhile(self.late.append, late, batch_id)
+        return batch_verdicts(self, batch, self.cap)
+
 
 @dataclass(kw_only=True)
-class _CappedClicks(CapParameters, FeedJob):
+class _CappedClicks(CapJob, FeedJob):
     """Raw ad clicks through the cap. The first click beyond it goes to `warnings`."""
 
     feed = AD_CLICKS
 
     def open_tables(self) -> None:
+        super().open_tables()
         schema = "seq bigint, user_id bigint, ad_id bigint, ts timestamp, msg string"
         self.warnings = self.append_table("warnings", schema)
 
@@ -58,7 +72,7 @@ class _CappedClicks(CapParameters, FeedJob):
         text = WARNING_TEXT.format(limit=self.limit)
         warnings = judged.where(F.col("verdict") == WARN).withColumn("msg", F.lit(text))
         self.meanwhile(self.warnings.append, warnings, batch_id)
-        self.print(warnings.select(*self.warnings.columns), "blacklist")
+        self.print(warnings.select(*self.warnings.columns).orderBy("seq"), "blacklist")
 
 
 @dataclass(kw_only=True)
@@ -73,7 +87,7 @@ class AdBlacklist(_CappedClicks):
         self.passed = self.append_table("passed", self.feed.schema)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        judged = batch_verdicts(self, batch, self.cap)
+        judged = self.judge(batch, batch_id)
         self.warn(judged, batch_id)
         self.passed.append(judged.where(F.col("verdict") == PASS), batch_id)
 
@@ -90,7 +104,8 @@ def ad_blacklist_job(spark: SparkSession, data_dir: str, **parameters) -> DataFr
 class AdClicksByProvince(_CappedClicks):
     """Count the clicks that pass the cap per province over the past `size` seconds, every `slide` seconds.
 
-    Writes `counts` and the blacklist `warnings`. A late click revises the windows it is in.
+    Writes `counts`, where a late click revises the windows it is in, and the blacklist `warnings`. Each window's
+    counts are also appended to `closed` as they stand when the feed passes its end.
     """
 
     size: int = HOUR
@@ -98,17 +113,16 @@ class AdClicksByProvince(_CappedClicks):
 
     def open_tables(self) -> None:
         super().open_tables()
-        self.store = SpanStore(self, Windows(self.size, self.slide), "province string")
-        self.counts = self.store.result_table("counts", "window_end timestamp, province string, cnt bigint")
+        self.sliding = SlidingCounts(self, Windows(self.size, self.slide), "province string")
+        self.counts = self.sliding.table
+        self.closed = self.append_table("closed", self.counts.schema)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        judged = batch_verdicts(self, batch, self.cap)
+        judged = self.judge(batch, batch_id)
         self.warn(judged, batch_id)
-        passed = judged.where(F.col("verdict") == PASS)
-        restated = self.store.add(event_spans(passed, self.store.keys, self.store.windows), passed, batch_id)
-        self.counts.replace(self.store.counts(restated), batch_id, restated.periods)
-        if self.console:
-            self.print(self.store.current(self.counts.read(restated.periods), passed), "count")
+        closed = self.sliding.add(judged, batch_id, counted=F.col("verdict") == PASS).closed
+        self.closed.append(closed, batch_id)
+        self.print(closed.orderBy("window_end"), "count")
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -155,43 +169,39 @@ def ad_cap_wall_clock_reset(spark: SparkSession, data_dir: str, **parameters) ->
 
 
 @dataclass(kw_only=True)
-class BlacklistRegister(CapParameters, StreamJob):
+class BlacklistRegister(CapJob):
     """Keep a `register` of the users who went over the cap, showing how often and on how many ads and days.
 
-    The table is divided into `buckets` by user, and only buckets with newly dropped clicks are rewritten.
+    A micro-batch looks up and writes only the users that it drops clicks of.
     """
 
-    buckets: int = DEFAULT_BUCKETS
-
     inputs = ("ad_click_log",)
 
     def open_tables(self) -> None:
-        bucket = bucket_of("user_id", self.buckets)
-        self.offences = self.versioned_table(
-            "state/offences", "user_id bigint, ad_id bigint, period bigint, warn_ts timestamp, dropped bigint", bucket
-        )
+        super().open_tables()
+        offences = "user_id bigint, ad_id bigint, period bigint, warn_ts timestamp, dropped bigint"
+        self.offences = self.keyed_table("state/offences", offences, ["user_id", "ad_id", "period"])
         schema = """user_id bigint, warnings bigint, warned_ads bigint, warned_days bigint,
             first_warn_ts timestamp, last_warn_ts timestamp, dropped_clicks bigint"""
-        self.register = self.versioned_table("register", schema, bucket)
+        self.register = self.keyed_table("register", schema, ["user_id"])
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        ad_clicks = clicks(events).select("seq", "user_id", "ad_id", "ts")
-        return ad_clicks.unionByName(self.click_totals(ad_clicks), allowMissingColumns=True)
+        return self.with_totals(clicks(events).select("seq", "user_id", "ad_id", "ts"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        def add_up(offences: DataFrame) -> DataFrame:
-            totals = F.max("warn_ts").alias("warn_ts"), F.sum("dropped").alias("dropped")
-            return offences.groupBy("user_id", "ad_id", "period").agg(*totals)
-
-        dropped = batch_verdicts(self, batch, self.cap).where(F.col("verdict") != PASS).withColumns(
-            {
-                "period": self.cap.period_number().cast("bigint"),
-                "warn_ts": F.when(F.col("verdict") == WARN, F.col("ts")),
-                "dropped": F.lit(1),
-            }
+        dropped = self.judge(batch, batch_id).where(F.col("verdict") != PASS).select(
+            "user_id",
+            "ad_id",
+            self.cap.period_number().cast("bigint").alias("period"),
+            F.when(F.col("verdict") == WARN, F.col("ts")).alias("warn_ts"),
+            F.lit(1).alias("dropped"),
+            F.lit(True).alias("is_new"),
         )
-        buckets = self.offences.merge(self.cached(add_up(dropped)), batch_id, add_up)
-        register = self.offences.read(buckets).groupBy("user_id").agg(
+        stored = self.offences.lookup(dropped.select("user_id"), before=batch_id).withColumn("is_new", F.lit(False))
+        totals = F.max("warn_ts").alias("warn_ts"), F.sum("dropped").alias("dropped"), F.max("is_new").alias("is_new")
+        offences = self.cached(dropped.unionByName(stored).groupBy("user_id", "ad_id", "period").agg(*totals))
+        self.offences.upsert(offences.where("is_new"), batch_id)
+        register = offences.groupBy("user_id").agg(
             F.count("*").alias("warnings"),
             F.count_distinct("ad_id").alias("warned_ads"),
             F.count_distinct(utc_day("warn_ts")).alias("warned_days"),
@@ -199,8 +209,8 @@ class BlacklistRegister(CapParameters, StreamJob):
             F.max("warn_ts").alias("last_warn_ts"),
             F.sum("dropped").alias("dropped_clicks"),
         )
-        self.register.replace(register, batch_id, buckets)
-        self.print(register.orderBy(F.desc("last_warn_ts")), "register")
+        self.register.upsert(register, batch_id)
+        self.print(register.orderBy("last_warn_ts"), "register")
 
     def result(self) -> DataFrame:
         return self.register.read()
@@ -212,7 +222,7 @@ def blacklist_register_upsert(spark: SparkSession, data_dir: str, **parameters)
 
 
 @dataclass(kw_only=True)
-class AdConversions(CapParameters, StreamJob):
+class AdConversions(CapJob):
     """Credit each purchase to the buyer's last click of the `lookback` seconds before it, in `conversions`.
 
     Clicks over the cap earn nothing. Either stream may lag: a late click takes over the purchases it fits.
@@ -223,6 +233,7 @@ class AdConversions(CapParameters, StreamJob):
     inputs = ("behavior_log", "ad_click_log")
 
     def open_tables(self) -> None:
+        super().open_tables()
         purchase = "seq bigint, user_id bigint, item_id bigint, ts timestamp"
         click = "seq bigint, user_id bigint, ad_id bigint, ts timestamp"
         self.join = AsOfStreams(self, purchase, click, ["user_id"], self.lookback)
@@ -232,13 +243,12 @@ class AdConversions(CapParameters, StreamJob):
 
     def prepare(self, behavior: DataFrame, ad_clicks: DataFrame) -> DataFrame:
         purchases = having(behavior.where(did(BUY)), "user_id", "ts").select("seq", "user_id", "item_id", "ts")
-        ad_clicks = clicks(ad_clicks).select("seq", "user_id", "ad_id", "ts")
-        counted = ad_clicks.unionByName(self.click_totals(ad_clicks), allowMissingColumns=True)
-        return counted.unionByName(purchases, allowMissingColumns=True)
+        return self.mixed(purchases, self.with_totals(clicks(ad_clicks).select("seq", "user_id", "ad_id", "ts")))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        passed = batch_verdicts(self, having(batch, "ad_id").drop("item_id"), self.cap).where(F.col("verdict") == PASS)
-        periods, purchases = self.join.add(batch.where(F.col("ad_id").isNull()), passed, batch_id)
+        bought, ad_clicks = self.unmixed(batch)
+        passed = self.judge(ad_clicks.drop("item_id"), batch_id).where(F.col("verdict") == PASS)
+        periods, purchases = self.join.add(bought, passed, batch_id)
         conversions = having(purchases, "match").select(
             F.col("seq").alias("buy_seq"),
             "user_id",
@@ -249,7 +259,9 @@ class AdConversions(CapParameters, StreamJob):
             F.col("match.ts").alias("click_ts"),
         )
         self.conversions.replace(conversions, batch_id, periods)
-        self.print(conversions.orderBy(F.desc("buy_ts")), "conversion")
+        if self.console:
+            new = self.conversions.read(periods).exceptAll(self.conversions.read(periods, before=batch_id))
+            self.print(new.orderBy("buy_ts"), "conversion")
 
     def result(self) -> DataFrame:
         return self.conversions.read()

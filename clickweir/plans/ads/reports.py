@@ -10,7 +10,7 @@ from clickweir.operators.capping import PASS, WARN
 from clickweir.operators.ranking import top_n
 from clickweir.plans.events import DAILY_CLICK_LIMIT, click_cap, having, read_clicks
 from clickweir.session import fresh_folder
-from clickweir.sources.sinks import Days, during, write_by_day
+from clickweir.sources.sinks import Days, write_by_day
 from clickweir.sources.tables import read_table
 
 CANDIDATE_LIMITS = (5, 10, 20, 50, 100, 200, 500)
@@ -29,7 +29,7 @@ def ad_click_verdicts(
     the `warnings`.
     """
     output = output or fresh_folder(spark, "verdicts")
-    ad_clicks = during(read_clicks(spark, data_dir), days).select("seq", "user_id", "ad_id", "ts")
+    ad_clicks = read_clicks(spark, data_dir, days=days).select("seq", "user_id", "ad_id", "ts")
     judged = click_cap(limit).judge(ad_clicks).withColumnRenamed("position", "click_no")
     verdicts = write_by_day(judged, f"{output}/verdicts", F.col("ts"), days)
     for table, verdict in (("passed", PASS), ("warnings", WARN)):
@@ -49,7 +49,7 @@ def ad_cap_effect_by_province(
     passed = F.col("verdict") == PASS
     effect = (
         click_cap(limit)
-        .judge(during(read_clicks(spark, data_dir), days).drop("city"))
+        .judge(read_clicks(spark, data_dir, days=days).drop("city"))
         .groupBy(period_end("ts", HOUR).alias("window_end"), "province")
         .agg(
             F.count_if(passed).alias("passed"),
@@ -94,12 +94,12 @@ def ad_cap_limit_sweep(spark: SparkSession, data_dir: str, limits: Sequence[int]
     """Show what each of several daily `limits` would have dropped and whom it would have hit, to choose one.
 
     `capped_fraud` and `capped_honest` count the capped users by the verdict of their review, where they have one
-    that is not held out. A limit that drops nothing has no row.
+    that is not held out. A limit that drops nothing has a row of zeros.
     """
-    limit = F.col("click_limit")
+    limit, each_limit = F.col("click_limit"), F.explode(F.lit(sorted(set(limits))))
     capped = (
         clicks_per_day(read_clicks(spark, data_dir))
-        .withColumn("click_limit", F.explode(F.lit(sorted(set(limits)))))
+        .withColumn("click_limit", each_limit)
         .where(F.col("clicks") > limit)
         .groupBy("click_limit", "user_id")
         .agg(F.count("*").alias("warnings"), F.sum(F.col("clicks") - limit).alias("dropped"))
@@ -107,14 +107,16 @@ def ad_cap_limit_sweep(spark: SparkSession, data_dir: str, limits: Sequence[int]
     reviews = read_table(spark, data_dir, "ad_user_reviews").where(~F.col("held_out"))
     return (
         capped.join(reviews, "user_id", "left")
+        .unionByName(spark.range(1).select(each_limit.alias("click_limit")), allowMissingColumns=True)
         .groupBy("click_limit")
         .agg(
             F.sum("dropped").alias("dropped_clicks"),
             F.sum("warnings").alias("warnings"),
-            F.count("*").alias("capped_users"),
+            F.count("user_id").alias("capped_users"),
             F.count_if("is_fraud").alias("capped_fraud"),
             F.count_if(~F.col("is_fraud")).alias("capped_honest"),
         )
+        .fillna(0)
     )
 
 

@@ -35,12 +35,12 @@ FROM {CLICKS} GROUP BY user_id, ad_id HAVING count(*) > 100
 """
 
 LIMIT_SWEEP = f"""
-SELECT click_limit, count(*) AS dropped_clicks, count(*) FILTER (click_no = click_limit + 1) AS warnings,
+SELECT click_limit, count(seq) AS dropped_clicks, count(*) FILTER (click_no = click_limit + 1) AS warnings,
     count(DISTINCT user_id) AS capped_users,
     count(DISTINCT user_id) FILTER (is_fraud AND NOT held_out) AS capped_fraud,
     count(DISTINCT user_id) FILTER (NOT is_fraud AND NOT held_out) AS capped_honest
 FROM {CLICKS} LEFT JOIN ad_user_reviews USING (user_id)
-JOIN (SELECT unnest([5, 10, 20, 50, 100, 200, 500]) AS click_limit) ON click_no > click_limit
+RIGHT JOIN (SELECT unnest([5, 10, 20, 50, 100, 200, 500]) AS click_limit) ON click_no > click_limit
 GROUP BY click_limit
 """
 
@@ -80,3 +80,9 @@ GEO_ROLLUP = " UNION ALL ".join(
         ("total", "NULL::VARCHAR", "NULL::VARCHAR"),
     )
 )
+
+RESTATED_CLICKS = f"""
+SELECT {day()} AS event_day, ad_id, count(*) AS published, count(*) FILTER (is_fraud) AS withdrawn,
+    published - withdrawn AS net, count(DISTINCT user_id) FILTER (is_fraud) AS fraud_users
+FROM {_PASSED} LEFT JOIN ad_user_reviews USING (user_id) GROUP BY 1, 2
+"""

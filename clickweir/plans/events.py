@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickweir.functions.time import DAY, is_plausible
 from clickweir.operators.capping import Cap
+from clickweir.sources.sinks import Days
 from clickweir.sources.tables import read_table
 
 # Values of `behavior` in the behaviour log.
@@ -39,14 +40,18 @@ def views(events: DataFrame, *required: str) -> DataFrame:
     return having(events.where(did(VIEW)), "ts", *required)
 
 
-def read_views(spark: SparkSession, data_dir: str, *required: str) -> DataFrame:
+def read_views(
+    spark: SparkSession, data_dir: str, *required: str, days: Days | None = None, lead_in: int = 0
+) -> DataFrame:
     """`views` of the archived behaviour log."""
-    return views(read_table(spark, data_dir, "behavior_log"), *required)
+    return views(read_table(spark, data_dir, "behavior_log", days, lead_in), *required)
 
 
-def read_requests(spark: SparkSession, data_dir: str, *required: str) -> DataFrame:
+def read_requests(
+    spark: SparkSession, data_dir: str, *required: str, days: Days | None = None, lead_in: int = 0
+) -> DataFrame:
     """The archived web requests that have a time and the `required` columns."""
-    return having(read_table(spark, data_dir, "access_log"), "ts", *required)
+    return having(read_table(spark, data_dir, "access_log", days, lead_in), "ts", *required)
 
 
 def clicks(events: DataFrame) -> DataFrame:
@@ -54,9 +59,9 @@ def clicks(events: DataFrame) -> DataFrame:
     return having(events, "user_id", "ad_id", "ts")
 
 
-def read_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_clicks(spark: SparkSession, data_dir: str, days: Days | None = None) -> DataFrame:
     """`clicks` of the archived ad click log."""
-    return clicks(read_table(spark, data_dir, "ad_click_log"))
+    return clicks(read_table(spark, data_dir, "ad_click_log", days))
 
 
 def click_cap(limit: int = DAILY_CLICK_LIMIT, period: int = DAY) -> Cap:
@@ -69,9 +74,9 @@ def failed() -> Column:
     return F.col("event_type").eqNullSafe(FAIL)
 
 
-def read_logins(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_logins(spark: SparkSession, data_dir: str, days: Days | None = None, lead_in: int = 0) -> DataFrame:
     """The archived login attempts that have an account and a time."""
-    return having(read_table(spark, data_dir, "login_log"), "user_id", "ts")
+    return having(read_table(spark, data_dir, "login_log", days, lead_in), "user_id", "ts")
 
 
 def promotions(events: DataFrame) -> DataFrame:
@@ -80,11 +85,15 @@ def promotions(events: DataFrame) -> DataFrame:
     return events.where(plausible).withColumn("ts", F.when(plausible, F.timestamp_millis("ts_ms"))).drop("ts_ms")
 
 
-def read_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`promotions` of the stored promotion events."""
-    return promotions(read_table(spark, data_dir, "marketing_events"))
+def read_promotions(spark: SparkSession, data_dir: str, days: Days | None = None) -> DataFrame:
+    """`promotions` of the stored promotion events. `days` are compared with the raw time, which a scan can prune by."""
+    events = read_table(spark, data_dir, "marketing_events")
+    if days:
+        start, end = days.seconds()
+        events = events.where((F.col("ts_ms") >= start * 1000) & (F.col("ts_ms") < end * 1000))
+    return promotions(events)
 
 
-def without_uninstalls(events: DataFrame) -> DataFrame:
-    """The promotion events that the marketing reports count. Null and unknown behaviours stay."""
-    return events.where(~F.col("behavior").eqNullSafe(UNINSTALL))
+def is_counted_promotion() -> Column:
+    """Whether the marketing reports count a promotion event: all do but uninstalls, null and unknown ones too."""
+    return ~F.col("behavior").eqNullSafe(UNINSTALL)

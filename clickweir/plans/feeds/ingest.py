@@ -13,7 +13,7 @@ from clickweir.session import fresh_folder
 from clickweir.sources.feeds import ACCESS, AD_CLICKS, BEHAVIOR, FEEDS, LOGINS, REJECTED, Feed, fail_on_first
 from clickweir.sources.files import Files
 from clickweir.sources.lines import read_text
-from clickweir.sources.sinks import replace_partitions
+from clickweir.sources.sinks import partition_name, replace_exactly
 from clickweir.sources.tables import read_parquet, read_table, table_path
 
 
@@ -26,16 +26,18 @@ def ingest(lines: DataFrame, feed: Feed, output: str, load: str, strict: bool =
     """Load `(seq, line)` into the data folder `output` and return the typed table.
 
     Good lines go to the feed's archive table, divided by UTC day, and the others to `quarantine`. Both are
-    also divided by `load`: a rerun of a load replaces its own rows, and other loads of the same day stay.
+    also divided by `load`: a rerun replaces all the rows of its load, also on days that it no longer has rows for,
+    and other loads of the same day stay.
     With `strict`, a malformed line fails the run before anything is written.
     """
+    spark = lines.sparkSession
     if strict:
         fail_on_first(feed.rejected(lines), feed)
-    else:
-        _set_aside(_rejected(lines, feed, load), output)
+    _set_aside([(lines.limit(0) if strict else lines, feed, load)], output)
     events = feed.events(lines).withColumns({"event_day": utc_day("ts"), "load": F.lit(load)})
-    replace_partitions(events, table_path(output, feed.archive), "event_day", "load", regroup=False)
-    return read_table(lines.sparkSession, output, feed.archive)
+    owned = [f"event_day=*/{partition_name(spark, 'load', load)}"]
+    replace_exactly(events, table_path(output, feed.archive), "event_day", "load", owned=owned, regroup=False)
+    return read_table(spark, output, feed.archive)
 
 
 def ingest_text(spark: SparkSession, path: str, feed: Feed, output: str, load: str, strict: bool = False) -> DataFrame:
@@ -80,11 +82,10 @@ def ingest_logins(spark: SparkSession, data_dir: str, output: str | None = None,
 def rejected_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Collect the malformed lines of all feeds, each with its reason, in one quarantine divided by feed."""
     output = output or fresh_folder(spark, "ingest")
-    per_feed = [
-        _rejected(read_table(spark, data_dir, name), feed, load_name(table_path(data_dir, name)))
-        for name, feed in FEEDS.items()
+    loads = [
+        (read_table(spark, data_dir, name), feed, load_name(table_path(data_dir, name))) for name, feed in FEEDS.items()
     ]
-    _set_aside(stacked(per_feed), output)
+    _set_aside(loads, output)
     return read_quarantine(spark, output)
 
 
@@ -116,9 +117,10 @@ def _ingest_stored(spark: SparkSession, data_dir: str, feed: Feed, output: str |
     return ingest(lines, feed, output or fresh_folder(spark, "ingest"), load, strict)
 
 
-def _rejected(lines: DataFrame, feed: Feed, load: str) -> DataFrame:
-    return feed.rejected(lines).withColumns({"feed": F.lit(feed.name), "load": F.lit(load)})
-
-
-def _set_aside(rejected: DataFrame, output: str) -> None:
-    replace_partitions(rejected, f"{output}/quarantine", "feed", "load")
+def _set_aside(loads: list[tuple[DataFrame, Feed, str]], output: str) -> None:
+    """Make the bad lines of each `(lines, feed, load)` the whole of that load in the quarantine."""
+    rejected = stacked(
+        feed.rejected(lines).withColumns({"feed": F.lit(feed.name), "load": F.lit(load)}) for lines, feed, load in loads
+    )
+    owned = [f"feed={feed.name}/{partition_name(rejected.sparkSession, 'load', load)}" for _, feed, load in loads]
+    replace_exactly(rejected, f"{output}/quarantine", "feed", "load", owned=owned)

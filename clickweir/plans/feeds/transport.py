@@ -90,7 +90,7 @@ class BehaviorDedup(StreamJob):
     follows_arrival = True
 
     def open_tables(self) -> None:
-        self.events = self.append_table("events", SCHEMAS["behavior_log"], period_index("ts", self.partition_seconds))
+        self.events = self.log_table("events", SCHEMAS["behavior_log"], period_index("ts", self.partition_seconds))
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return having(events, "ts")
@@ -101,8 +101,7 @@ class BehaviorDedup(StreamJob):
         copies = batch.withColumn("is_new", F.lit(True)).unionByName(stored)
         firsts = copies.groupBy(*EVENT_COLUMNS).agg(F.min("seq").alias("seq"), F.bool_and("is_new").alias("is_new"))
         self.events.append(firsts.where("is_new"), batch_id, periods)
-        if self.console:
-            self.print(self.events.read(periods).orderBy(F.desc("seq")), "event")
+        self.print(firsts.where("is_new").select(*self.events.columns).orderBy("seq"), "event")
 
     def result(self) -> DataFrame:
         return self.events.read()

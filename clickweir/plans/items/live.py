@@ -10,20 +10,18 @@ from clickweir.operators.windows import Windows
 from clickweir.plans.events import VIEW, did, views
 from clickweir.plans.items.rules import BOARD, SIZE, SLIDE, TOP
 from clickweir.sources.feeds import BEHAVIOR
-from clickweir.sources.files import Files
 from clickweir.sources.tables import read_table
-from clickweir.streaming.job import FeedJob
-from clickweir.streaming.sliding import SlidingRanking
-
-BEFORE_FIRST_BATCH = -1
+from clickweir.streaming.job import BEFORE_FIRST_BATCH, FeedJob
+from clickweir.streaming.sliding import RankingOutputs, SlidingRanking
 
 
 @dataclass(kw_only=True)
 class HotItems(FeedJob):
     """Rank the `top` most viewed items of the past `size` seconds, every `slide` seconds.
 
-    Writes `rankings` and one text per window to `leaderboards`. A late view revises the windows it is in. With
-    `lateness`, a window is final once the feed is that many seconds past its end, and later views miss it.
+    Writes `rankings` and one text per window to `leaderboards`, where a late view revises the windows it is in, and
+    appends each ranking to `closed` as it stands when the feed passes its window's end. With `lateness`, a window
+    closes that many seconds later and is then final: later views miss it.
     """
 
     size: int = SIZE
@@ -39,11 +37,13 @@ class HotItems(FeedJob):
 
     def open_tables(self) -> None:
         windows = Windows(self.size, self.slide)
-        self.ranking = SlidingRanking(self, windows, "item_id bigint", self.top, BOARD, self.lateness)
-        self.rankings, self.leaderboards = self.ranking.rankings, self.ranking.leaderboards
+        self.ranking = SlidingRanking(self, windows, "item_id bigint", self.top, self.lateness)
+        self.outputs = RankingOutputs(self, self.ranking.table, "item_id", BOARD)
+        self.rankings, self.leaderboards = self.ranking.table, self.outputs.leaderboards
+        self.closed = self.outputs.closed
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.ranking.add(batch.withColumn("item_id", F.when(did(VIEW), F.col("item_id"))), batch_id)
+        self.outputs.write(self.ranking.add(batch, batch_id, counted=did(VIEW)), batch_id)
 
     def result(self) -> DataFrame:
         return self.rankings.read()
@@ -70,16 +70,16 @@ class ItemDailyStats(FeedJob):
     archive: str | None = None
 
     feed = BEHAVIOR
+    # Its sums would come out the same in any order, but increments of a stored feed are ranges of `seq`.
+    follows_arrival = True
 
     def open_tables(self) -> None:
         schema = "event_day date, item_id bigint, views bigint, last_view_ts timestamp"
         self.stats = self.versioned_table("stats", schema, F.unix_date("event_day"))
 
-    def before_start(self) -> None:
-        files, marker = Files(self.spark, self.output), f"{self.output}/seeded"
-        if self.archive and not files.exists(marker):
+    def seed(self) -> None:
+        if self.archive:
             self._merge(read_table(self.spark, self.archive, "behavior_log"), BEFORE_FIRST_BATCH)
-            files.make_folder(marker)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._merge(batch, batch_id)

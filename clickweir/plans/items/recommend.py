@@ -60,11 +60,13 @@ def item_recommendations(
 
 def recommend(seen: DataFrame, items: DataFrame, shelves: DataFrame, top: int, smoothing: float) -> DataFrame:
     """Each user's `top` unseen items by the probability that the model gives them."""
-    tastes = (
-        seen.join(items, "item_id")
+    tastes = materialize(
+        Salting.of(seen, ["item_id"])
+        .join(seen, items)
         .select("user_id", F.explode(F.array("category", F.lit(ALL_ITEMS))).alias("shelf"))
         .groupBy("user_id", "shelf")
-        .agg(F.count("*").alias("seen_here"))
+        .agg(F.count("*").alias("seen_here")),
+        "tastes",
     )
     # An item that is on a user's category shelf scores higher there than on the shelf of all items.
     from_category = F.when(F.col("shelf") != ALL_ITEMS, F.col("seen_here") * F.col("share")).otherwise(0.0)
@@ -82,7 +84,7 @@ def recommend(seen: DataFrame, items: DataFrame, shelves: DataFrame, top: int, s
 def most_viewed(seen: DataFrame, shelves: DataFrame, top: int) -> DataFrame:
     """The yardstick: each user's `top` unseen items with the most distinct viewers."""
     tastes = seen.groupBy("user_id").agg(F.count("*").alias("seen_here")).withColumn("shelf", F.lit(ALL_ITEMS))
-    return top_n(_unseen_heads(tastes, seen, shelves, top), ["user_id"], ["place"], top)
+    return top_n(_unseen_heads(materialize(tastes, "tastes"), seen, shelves, top), ["user_id"], ["place"], top)
 
 
 def _describe_items(history: DataFrame, seen: DataFrame) -> DataFrame:
@@ -118,4 +120,6 @@ def _unseen_heads(tastes: DataFrame, seen: DataFrame, shelves: DataFrame, top: i
         .withColumn("place", F.explode(F.sequence("chunk", chunk_end)))
         .drop("chunk")
     )
-    return places.join(shelves, ["shelf", "place"]).join(seen, ["user_id", "item_id"], "left_anti")
+    # Every user asks for the first places of the same shelves.
+    heads = Salting.of(places, ["shelf", "place"]).join(places, shelves)
+    return heads.join(seen, ["user_id", "item_id"], "left_anti")

@@ -12,7 +12,7 @@ from clickweir.operators.windows import Windows, distinct_spans, event_spans, lo
 from clickweir.plans.events import BUY, CART, FAVOURITE, VIEW, did, having, read_views
 from clickweir.plans.items.rules import BOARD, SIZE, SLIDE, TOP
 from clickweir.session import materialize
-from clickweir.sources.sinks import Days, during, write_boards, write_by_day
+from clickweir.sources.sinks import Days, write_boards, write_by_day
 from clickweir.sources.tables import read_table
 
 
@@ -31,7 +31,7 @@ def hot_items_backfill(
     top: int = TOP,
 ) -> DataFrame:
     """Rebuild the history of hot item rankings, or some `days` of it, as a table divided by UTC day."""
-    item_views = during(read_views(spark, data_dir, "item_id"), days, lead_in=size)
+    item_views = read_views(spark, data_dir, "item_id", days=days, lead_in=size)
     return write_by_day(hot_items(item_views, Windows(size, slide), top), output, last_second(), days)
 
 

@@ -110,3 +110,27 @@ SELECT item_id, count(DISTINCT user_id) AS viewers, count(DISTINCT user_id) FILT
     count(DISTINCT user_id) FILTER (has_wanted AND behavior = 'buy') AS buyers
 FROM wanted WHERE has_viewed GROUP BY item_id
 """
+
+BASKET_RULES = """
+WITH RECURSIVE chosen AS MATERIALIZED (
+    SELECT DISTINCT user_id, item_id FROM behavior_log
+    WHERE behavior IN ('cart', 'fav', 'buy') AND user_id IS NOT NULL AND item_id IS NOT NULL
+), everyone AS (
+    SELECT count(DISTINCT user_id) AS n, greatest(3, (count(DISTINCT user_id) + 999) // 1000) AS enough FROM chosen
+), singles AS MATERIALIZED (
+    SELECT item_id, list(user_id) AS users FROM chosen GROUP BY 1 HAVING count(*) >= (SELECT enough FROM everyone)
+), sets(items, users) AS (
+    SELECT [item_id], users FROM singles
+    UNION ALL
+    SELECT list_append(items, item_id), list_intersect(sets.users, singles.users)
+    FROM sets JOIN singles ON item_id > items[-1]
+    WHERE len(list_intersect(sets.users, singles.users)) >= (SELECT enough FROM everyone)
+), members AS (
+    SELECT items, len(users) AS baskets, unnest(items) AS item_id FROM sets
+)
+SELECT array_to_string(given.items, ',') AS given_items, m.item_id, baskets, baskets / n AS support,
+    baskets / len(given.users) AS confidence, confidence / (len(singles.users) / n) AS lift
+FROM members m
+JOIN sets given ON given.items = [other FOR other IN m.items IF other != m.item_id]
+JOIN singles ON singles.item_id = m.item_id, everyone
+"""

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from clickweir.functions.time import hour_of_day
 from clickweir.operators.skew import Salting
-from clickweir.plans.events import SUCCESS, failed, read_logins
+from clickweir.plans.events import SUCCESS, failed
+from clickweir.sources.tables import read_table
 
 # The day is divided into this many equal bands of clock hours.
 BANDS = 6
@@ -16,7 +17,7 @@ NEW_ADDRESS_PRIOR = 0.25
 
 def login_anomaly_scores(spark: SparkSession, data_dir: str, prior_weight: float = 3.0) -> DataFrame:
     """Score every archived attempt by `anomaly_scores`."""
-    return anomaly_scores(read_logins(spark, data_dir), prior_weight)
+    return anomaly_scores(read_table(spark, data_dir, "login_log"), prior_weight)
 
 
 def anomaly_scores(attempts: DataFrame, prior_weight: float = 3.0) -> DataFrame:
@@ -25,7 +26,8 @@ def anomaly_scores(attempts: DataFrame, prior_weight: float = 3.0) -> DataFrame:
     Usual hours and addresses are learned from an account's successful logins only, so that an attacker
     cannot make theirs look usual by failing often; the failure rate is learned from all its attempts. An
     attempt is left out of the profile that it is judged by. Everyone's habits fill in for an account with
-    little history, weighing as much as `prior_weight` attempts.
+    little history, weighing as much as `prior_weight` attempts. They alone judge an attempt without an account, and
+    one without a time has no surprise for its hour.
     """
     marked = attempts.withColumns(
         {
@@ -42,15 +44,21 @@ def anomaly_scores(attempts: DataFrame, prior_weight: float = 3.0) -> DataFrame:
         F.sum("won").alias("logins"),
         F.array(*logins_in_band).alias("by_band"),
     ]
-    accounts = marked.groupBy("user_id").agg(*habits)
-    addresses = marked.where(F.col("won") == 1).groupBy("user_id", "address").agg(F.count("*").alias("logins_here"))
+    known = marked.where(F.col("user_id").isNotNull())
+    accounts = known.groupBy("user_id").agg(*habits)
+    addresses = known.where(F.col("won") == 1).groupBy("user_id", "address").agg(F.count("*").alias("logins_here"))
     everyone = marked.agg(*habits).select(F.struct("*")).scalar()
 
-    with_address = Salting.of(marked, ["user_id", "address"]).join(marked, addresses, "left").fillna(0, "logins_here")
-    profiled = Salting.of(marked, ["user_id"]).join(with_address, accounts).withColumn("everyone", everyone)
+    with_address = Salting.of(known, ["user_id", "address"]).join(known, addresses, "left").fillna(0, "logins_here")
+    profiled = (
+        Salting.of(known, ["user_id"])
+        .join(with_address, accounts)
+        .unionByName(marked.where(F.col("user_id").isNull()), allowMissingColumns=True)
+        .withColumn("everyone", everyone)
+    )
 
     def bits(alike: Column, out_of: Column, prior: Column) -> Column:
-        return -F.log2((alike + prior_weight * prior) / (out_of + prior_weight))
+        return F.log2(1 / F.coalesce((alike + prior_weight * prior) / (out_of + prior_weight), prior, F.lit(1.0)))
 
     def same_outcome(failures: Column, total: Column) -> Column:
         return F.when(F.col("lost") == 1, failures).otherwise(total - failures)

@@ -6,18 +6,16 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweir.functions.time import DAY, MICROS, MINUTE, period_index, shifted
+from clickweir.functions.time import MICROS, MINUTE, shifted
 from clickweir.operators.ordered import with_running
 from clickweir.operators.ranking import top_n
-from clickweir.operators.sequences import BY_EVENT_TIME, match_sequence, with_opening_time
+from clickweir.operators.sequences import with_opening_time
 from clickweir.plans.events import failed, having
 from clickweir.plans.logins import rules
 from clickweir.plans.logins.reports import failure_bursts
 from clickweir.sources.feeds import LOGINS
-from clickweir.streaming.clock import Clock, Tick, is_recent
 from clickweir.streaming.job import FeedJob, StreamJob
-from clickweir.streaming.matching import ArrivalStreaks
-from clickweir.streaming.tables import DEFAULT_BUCKETS, bucket_of
+from clickweir.streaming.matching import ArrivalStreaks, Reordering
 
 ALERTS = "seq bigint, user_id bigint, first_fail_ts timestamp, last_fail_ts timestamp, msg string"
 BURSTS = "first_seq bigint, user_id bigint, first_fail_ts timestamp, last_fail_ts timestamp, fails bigint, msg string"
@@ -29,24 +27,23 @@ class ConsecutiveFailures(FeedJob):
     """Write to `alerts` when `failures` of a user's attempts fail in a row in under `within` seconds.
 
     Attempts are taken as they arrive, so an alert is raised at once and nothing is dropped as late; a
-    failure that is older than the one before it always qualifies. The state has `buckets` parts by user.
+    failure that is older than the one before it always qualifies.
     """
 
     failures: int = rules.FAILURES
     within: int = rules.CONSECUTIVE_WITHIN
-    buckets: int = DEFAULT_BUCKETS
 
     feed = LOGINS
     follows_arrival = True
 
     def open_tables(self) -> None:
-        self.streaks = ArrivalStreaks(self, "user_id", failed(), self.failures, self.within, self.buckets)
+        self.streaks = ArrivalStreaks(self, "user_id", failed(), self.failures, self.within)
         self.alerts = self.append_table("alerts", ALERTS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         alerts = _as_alerts(self.streaks.add(batch, batch_id), rules.CONSECUTIVE_TEXT.format(seconds=self.within))
         self.alerts.append(alerts, batch_id)
-        self.print(alerts, "alert")
+        self.print(alerts.orderBy("seq"), "alert")
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -74,29 +71,18 @@ class _ReorderedLogins(FeedJob):
     alert_schema: ClassVar[str]
 
     def open_tables(self) -> None:
-        self.clock = Clock(self)
-        self.recent = self.versioned_table("state/recent", "seq bigint, user_id bigint, ts timestamp, failed boolean")
+        self.reordering = Reordering(self, "user_id", failed(), self.disorder)
         self.alerts = self.append_table("alerts", self.alert_schema)
         self.pending = self.versioned_table("pending_alerts", self.alert_schema)
 
     def result(self) -> DataFrame:
         return self.alerts.read().unionByName(self.pending.read())
 
-    def attempts(self, batch: DataFrame, tick: Tick, batch_id: int) -> DataFrame:
-        """The attempts in the state, and those of the micro-batch that came in time."""
-        arrived = tick.stamped(batch.select("seq", "user_id", "ts", failed().alias("failed")))
-        in_time = arrived.where(self.is_open("ts", F.col("newest_ts"))).drop("newest_ts")
-        return self.cached(in_time.unionByName(self.recent.read(before=batch_id)))
-
     def report(self, alerts: DataFrame, may_change: Column, batch_id: int) -> None:
         """Write the alerts that no earlier micro-batch has confirmed."""
         self.alerts.append(alerts.where(~may_change), batch_id)
         self.meanwhile(self.pending.replace, alerts.where(may_change), batch_id)
-        self.print(alerts.where(~may_change), "alert")
-
-    def is_open(self, ts: Column | str, newest: Column) -> Column:
-        """Whether an attempt at `ts` would still be accepted when the clock shows `newest`."""
-        return is_recent(ts, newest, self.disorder)
+        self.print(alerts.where(~may_change).select(*self.alerts.columns).orderBy("last_fail_ts"), "alert")
 
 
 @dataclass(kw_only=True)
@@ -112,13 +98,8 @@ class FailurePattern(_ReorderedLogins):
     alert_schema = ALERTS
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        tick = self.clock.advance(batch, batch_id)
-        attempts = self.attempts(batch, tick, batch_id)
-        matches = match_sequence(attempts, ["user_id"], BY_EVENT_TIME, [F.col("failed")] * self.failures, self.within)
-        latest = attempts.where(self.is_open(shifted("ts", self.within), tick.after))
-        self.meanwhile(self.recent.replace, latest, batch_id)
-        unreported = _as_alerts(matches, rules.PATTERN_TEXT).where(self.is_open("last_fail_ts", tick.before))
-        self.report(self.cached(unreported), self.is_open("last_fail_ts", tick.after), batch_id)
+        matches = self.reordering.streaks(batch, batch_id, self.failures, self.within)
+        self.report(self.cached(_as_alerts(matches, rules.PATTERN_TEXT, "settled")), ~F.col("settled"), batch_id)
 
 
 def login_fail_pattern_job(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
@@ -139,18 +120,18 @@ class FailureBursts(_ReorderedLogins):
     alert_schema = BURSTS
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        tick = self.clock.advance(batch, batch_id)
-        attempts = self.attempts(batch, tick, batch_id)
-        found = self.cached(failure_bursts(attempts, F.col("failed"), self.span, at_least=1))
-        may_change = self.is_open(shifted("first_fail_ts", self.span), tick.after)
+        is_open = self.reordering.is_open
+        tick, attempts = self.reordering.admit(batch, batch_id)
+        found = self.cached(failure_bursts(attempts, F.col("meets"), self.span, at_least=1))
+        may_change = is_open(shifted("first_fail_ts", self.span), tick.after)
         self.report(found.where(F.col("fails") >= self.failures), may_change, batch_id)
 
         # The failures of a finished burst must leave the state, or the last of them would open another.
         opening = F.struct(F.col("first_fail_ts").alias("ts"), F.col("first_seq").alias("seq"))
         unfinished = found.where(may_change).groupBy("user_id").agg(F.min(opening).alias("opening"))
-        latest = attempts.where(self.is_open(shifted("ts", self.span), tick.after)).join(unfinished, "user_id", "left")
-        is_needed = self.is_open("ts", tick.after) | (F.struct("ts", "seq") >= F.col("opening"))
-        self.recent.replace(latest.where(is_needed), batch_id)
+        latest = attempts.where(is_open(shifted("ts", self.span), tick.after)).join(unfinished, "user_id", "left")
+        is_needed = is_open("ts", tick.after) | (F.struct("ts", "seq") >= F.col("opening"))
+        self.reordering.recent.replace(latest.where(is_needed), batch_id)
 
 
 def login_fail_bursts_job(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
@@ -169,23 +150,21 @@ class LoginIncidents(StreamJob):
     quiet: int = 15 * MINUTE
     failures: int = rules.FAILURES
     within: int = rules.CONSECUTIVE_WITHIN
-    buckets: int = DEFAULT_BUCKETS
 
     inputs = ("login_log",)
     follows_arrival = True
 
     def open_tables(self) -> None:
-        self.streaks = ArrivalStreaks(self, "user_id", failed(), self.failures, self.within, self.buckets)
-        self.current = self.versioned_table("state/current", INCIDENTS, bucket_of("user_id", self.buckets))
-        self.incidents = self.versioned_table("incidents", INCIDENTS, period_index("opened_ts", DAY))
+        self.streaks = ArrivalStreaks(self, "user_id", failed(), self.failures, self.within)
+        self.current = self.keyed_table("state/current", INCIDENTS, ["user_id"])
+        self.incidents = self.keyed_table("incidents", INCIDENTS, ["first_seq"])
 
     def prepare(self, attempts: DataFrame) -> DataFrame:
         return having(attempts, "user_id", "ts").drop("ip")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         alerts = self.cached(self.streaks.add(batch, batch_id).select("seq", "user_id", "ts"))
-        stored = self.current.read(self.current.partitions_of(alerts), before=batch_id)
-        current = stored.join(alerts.select("user_id").distinct(), "user_id", "left_semi")
+        current = self.current.lookup(alerts.select("user_id"), before=batch_id)
         singles = alerts.select(
             F.col("seq").alias("first_seq"),
             "user_id",
@@ -194,9 +173,9 @@ class LoginIncidents(StreamJob):
             F.lit(1).alias("alerts"),
         )
         incidents = self.cached(fold_incidents(self.cached(singles.unionByName(current)), self.quiet), eager=True)
-        self.meanwhile(self.incidents.upsert, incidents, batch_id, ["first_seq"])
-        self.current.upsert(top_n(incidents, ["user_id"], [F.desc("first_seq")], 1), batch_id, ["user_id"])
-        self.print(incidents.orderBy(F.desc("last_alert_ts")), "incident")
+        self.meanwhile(self.incidents.upsert, incidents, batch_id)
+        self.current.upsert(top_n(incidents, ["user_id"], [F.desc("first_seq")], 1), batch_id)
+        self.print(incidents.orderBy("last_alert_ts"), "incident")
 
     def result(self) -> DataFrame:
         return self.incidents.read()
@@ -223,7 +202,67 @@ def login_incidents_stream(spark: SparkSession, data_dir: str, **parameters) ->
     return LoginIncidents.for_backlog(spark, **parameters).run_stored(data_dir)
 
 
-def _as_alerts(matches: DataFrame, text: str) -> DataFrame:
+@dataclass(kw_only=True)
+class FailingAccounts(StreamJob):
+    """Keep the accounts whose last login failed in `failing`, and append each change of that table to `changes`.
+
+    A failure inserts an account or raises its `fails`, and any other outcome deletes it. Applied in the order of
+    `seq`, the changes rebuild the table. A micro-batch looks up and writes only the accounts that it has events for.
+    """
+
+    inputs = ("login_log",)
+    follows_arrival = True
+
+    def open_tables(self) -> None:
+        entry = "user_id bigint, fails bigint, last_fail_ts timestamp, last_seq bigint"
+        self.failing = self.keyed_table("failing", entry, ["user_id"])
+        change = "seq bigint, user_id bigint, change string, fails bigint, last_fail_ts timestamp, prev_seq bigint"
+        self.changes = self.append_table("changes", change)
+
+    def prepare(self, attempts: DataFrame) -> DataFrame:
+        return having(attempts, "user_id", "ts").select("seq", "user_id", "ts", failed().cast("bigint").alias("fails"))
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        stored = self.cached(self.failing.lookup(batch.select("user_id"), before=batch_id))
+        carried = stored.withColumnsRenamed({"last_seq": "seq", "last_fail_ts": "ts"}).withColumn("is_new", F.lit(False))
+        history = carried.unionByName(batch.withColumn("is_new", F.lit(True)))
+        changes = self.cached(streak_changes(history).where("is_new").select(*self.changes.columns), eager=True)
+        self.meanwhile(self.changes.append, changes, batch_id)
+        latest = top_n(changes, ["user_id"], [F.desc("seq")], 1).where(F.col("change") != "delete")
+        self.failing.upsert(latest.withColumnRenamed("seq", "last_seq"), batch_id, instead_of=stored)
+        self.print(changes.orderBy("seq"), "change")
+
+    def result(self) -> DataFrame:
+        return self.changes.read()
+
+
+def streak_changes(history: DataFrame) -> DataFrame:
+    """How each row of `(seq, user_id, ts, fails)` changes its user's streak, which a row with 0 `fails` ends.
+
+    Rows that change nothing are left out. In the others `fails` and `last_fail_ts` are those of the streak.
+    """
+    is_failure, previous = F.col("fails") > 0, F.col("previous")
+    counted = with_running(history, ["user_id"], ["seq"], "total", F.sum, F.col("fails"))
+    for name, value in {"previous": F.struct("seq", "ts"), "forgiven": F.when(~is_failure, F.col("total"))}.items():
+        counted = with_running(counted, ["user_id"], ["seq"], name, F.max, value, include_current=False)
+    streaks = counted.withColumn("streak", F.col("total") - F.col("fails") - F.coalesce("forgiven", F.lit(0)))
+    is_listed = F.col("streak") > 0
+    return streaks.where(is_failure | is_listed).withColumns(
+        {
+            "change": F.when(~is_failure, "delete").when(is_listed, "update").otherwise("insert"),
+            "fails": F.col("streak") + F.col("fails"),
+            "last_fail_ts": F.when(is_failure, F.col("ts")).otherwise(previous.ts),
+            "prev_seq": F.when(is_listed, previous.seq),
+        }
+    )
+
+
+def failing_accounts_feed_job(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
+    """Stream the login archive through `FailingAccounts` and return the change feed."""
+    return FailingAccounts.for_backlog(spark, **parameters).run_stored(data_dir)
+
+
+def _as_alerts(matches: DataFrame, text: str, *kept: str) -> DataFrame:
     first = F.col("matched")[0]
     times = first.ts.alias("first_fail_ts"), F.col("ts").alias("last_fail_ts")
-    return matches.select("seq", "user_id", *times, F.lit(text).alias("msg"))
+    return matches.select("seq", "user_id", *times, F.lit(text).alias("msg"), *kept)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickweir.functions.time import MINUTE, shifted
 from clickweir.operators.graphs import connected_components
 from clickweir.operators.sequences import BY_ARRIVAL, BY_EVENT_TIME, bursts, match_sequence, unbroken_runs
-from clickweir.operators.skew import with_group_totals
+from clickweir.operators.skew import Salting, with_group_totals
 from clickweir.operators.windows import (
     Windows,
     add_up,
@@ -49,12 +49,17 @@ def login_alerts_backfill(
 ) -> DataFrame:
     """Run both failure detectors over the archive and show which of them raises each alert.
 
-    The table is divided by the UTC day of the last failure. The whole archive is read even for a few
-    `days`, because the attempt that arrived just before a failure can be of any age.
+    The table is divided by the UTC day of the last failure. The attempt that arrived just before a failure can be
+    of any age. So for a few `days` the archive is still scanned, but only the users who failed in them are sorted.
     """
     attempts = read_logins(spark, data_dir)
+    if days:
+        failing = read_logins(spark, data_dir, days).where(failed()).select("user_id").distinct()
+        attempts = Salting.of(attempts, ["user_id"]).join(attempts.drop("ip"), materialize(failing, "failing"))
+        attempts = materialize(attempts, "attempts")
     by_arrival = failure_pairs(attempts, BY_ARRIVAL, arrival_within)
-    by_event_time = failure_pairs(attempts, BY_EVENT_TIME, event_time_within)
+    recent = read_logins(spark, data_dir, days, lead_in=event_time_within)
+    by_event_time = failure_pairs(recent, BY_EVENT_TIME, event_time_within)
     alerts = (
         by_arrival.withColumn("by_arrival", F.lit(True))
         .join(by_event_time.withColumn("by_event_time", F.lit(True)), by_arrival.columns, "full")

@@ -96,3 +96,17 @@ SELECT opened_seq AS first_seq, user_id, make_timestamp(opened_us) AS opened_ts,
     make_timestamp(max(us)) AS last_alert_ts, count(*) AS alerts
 FROM walk GROUP BY ALL
 """
+
+FAILING_ACCOUNT_CHANGES = f"""
+WITH attempts AS (
+    SELECT *, coalesce(event_type = 'fail', false) AS failed, lag(seq) OVER w AS last_seq, lag(us) OVER w AS last_us,
+        count(*) FILTER (NOT failed) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS spell
+    FROM {LOGINS} WINDOW w AS (PARTITION BY user_id ORDER BY seq)
+), counted AS (
+    SELECT *, row_number() OVER (PARTITION BY user_id, spell ORDER BY seq) AS n FROM attempts
+)
+SELECT seq, user_id, CASE WHEN NOT failed THEN 'delete' WHEN n = 1 THEN 'insert' ELSE 'update' END AS change,
+    if(failed, n, n - 1) AS fails, make_timestamp(if(failed, us, last_us)) AS last_fail_ts,
+    if(n > 1, last_seq, NULL) AS prev_seq
+FROM counted WHERE failed OR n > 1
+"""

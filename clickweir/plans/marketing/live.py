@@ -5,21 +5,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweir.functions.time import HOUR, shifted
-from clickweir.operators.ranking import top_n
-from clickweir.operators.windows import Windows, event_spans
-from clickweir.plans.events import INSTALL, UNINSTALL, did, having, promotions, without_uninstalls
+from clickweir.functions.time import HOUR
+from clickweir.operators.windows import Windows
+from clickweir.plans.events import INSTALL, UNINSTALL, did, having, is_counted_promotion, promotions
 from clickweir.plans.marketing.rules import ALL_BEHAVIORS, ALL_CHANNELS
 from clickweir.streaming.job import StreamJob
-from clickweir.streaming.sliding import SpanStore
-from clickweir.streaming.tables import DEFAULT_BUCKETS, bucket_of
+from clickweir.streaming.sliding import SlidingCounts
 
 
 @dataclass(kw_only=True)
 class MarketingByChannel(StreamJob):
     """Count promotion events per channel and behaviour over the past `size` seconds, every `slide` seconds.
 
-    Uninstalls are left out. The result is `counts`; a late event revises the windows it is in.
+    Uninstalls are left out. The result is `counts`, where a late event revises the windows it is in. Each window's
+    counts are also appended to `closed` as they stand when the stream passes its end.
     """
 
     size: int = HOUR
@@ -29,19 +28,17 @@ class MarketingByChannel(StreamJob):
 
     def open_tables(self) -> None:
         keys = "channel string, behavior string"
-        self.store = SpanStore(self, Windows(self.size, self.slide), keys)
-        schema = f"window_start timestamp, window_end timestamp, {keys}, cnt bigint"
-        self.counts = self.store.result_table("counts", schema)
+        self.sliding = SlidingCounts(self, Windows(self.size, self.slide), keys, with_start=True)
+        self.counts = self.sliding.table
+        self.closed = self.append_table("closed", self.counts.schema)
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        return without_uninstalls(promotions(events)).select("channel", "behavior", "ts")
+        return promotions(events).select("channel", "behavior", "ts")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        restated = self.store.add(event_spans(batch, self.store.keys, self.store.windows), batch, batch_id)
-        counts = self.store.counts(restated).withColumn("window_start", shifted("window_end", -self.size))
-        self.counts.replace(counts, batch_id, restated.periods)
-        if self.console:
-            self.print(self.store.current(self.counts.read(restated.periods), batch), "marketing")
+        closed = self.sliding.add(batch, batch_id, counted=is_counted_promotion()).closed
+        self.closed.append(closed, batch_id)
+        self.print(closed.orderBy("window_end"), "marketing")
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -70,26 +67,32 @@ class InstallState(StreamJob):
     """Keep in `installs` whether each user has the app now, by their latest install or uninstall.
 
     The latest is by event time, so an old event that comes late changes nothing. At equal times an
-    uninstall wins, and then the lowest channel. The table is divided into `buckets` by user.
+    uninstall wins, and then the lowest channel. Spark's state store holds each user's latest event, and a
+    micro-batch writes only the users that it has events for.
     """
 
-    buckets: int = DEFAULT_BUCKETS
-
     inputs = ("marketing_events",)
 
     def open_tables(self) -> None:
         schema = "user_id string, installed boolean, channel string, changed_ts timestamp"
-        self.installs = self.versioned_table("installs", schema, bucket_of("user_id", self.buckets))
+        self.installs = self.keyed_table("installs", schema, ["user_id"])
 
     def prepare(self, events: DataFrame) -> DataFrame:
         changes = having(promotions(events), "user_id").where(did(INSTALL, UNINSTALL))
-        return changes.select("user_id", did(INSTALL).alias("installed"), "channel", F.col("ts").alias("changed_ts"))
+        claim = F.struct(
+            (-F.unix_micros("ts")).alias("age"),
+            did(INSTALL).alias("installed"),
+            F.col("channel").isNull().alias("has_no_channel"),
+            "channel",
+            F.col("ts").alias("changed_ts"),
+            # Spark fails to cache a micro-batch that is still sorted by the key of its aggregation.
+            "user_id",
+        )
+        latest = changes.groupBy("user_id").agg(F.min(claim).alias("latest"))
+        return latest.select("latest.user_id", "latest.installed", "latest.channel", "latest.changed_ts")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        def latest(changes: DataFrame) -> DataFrame:
-            return top_n(changes, ["user_id"], [F.desc("changed_ts"), "installed", F.asc_nulls_last("channel")], 1)
-
-        self.installs.merge(batch, batch_id, latest)
+        self.installs.upsert(batch, batch_id)
         self.print(batch, "install")
 
     def result(self) -> DataFrame:

@@ -1,14 +1,23 @@
 """Batch reports on app promotion events."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickweir.functions.time import DAY, HOUR, last_second, period_end, shifted
+from clickweir.functions.time import DAY, HOUR, last_second, period_end, seconds_between, shifted
 from clickweir.operators.funnels import funnel
 from clickweir.operators.skew import Salting
-from clickweir.plans.events import CLICK, DOWNLOAD, INSTALL, UNINSTALL, did, having, read_promotions, without_uninstalls
+from clickweir.plans.events import (
+    CLICK,
+    DOWNLOAD,
+    INSTALL,
+    UNINSTALL,
+    did,
+    having,
+    is_counted_promotion,
+    read_promotions,
+)
 from clickweir.plans.marketing.rules import ALL_BEHAVIORS, ALL_CHANNELS
-from clickweir.sources.sinks import Days, during, write_by_day
+from clickweir.sources.sinks import Days, write_by_day
 
 # Indexed by the grouping id of (channel, behavior): a set bit means that the column is summed over.
 GRAINS = ["channel_behavior", "channel", "behavior", "total"]
@@ -18,7 +27,7 @@ def marketing_rollup(
     spark: SparkSession, data_dir: str, output: str | None = None, days: Days | None = None
 ) -> DataFrame:
     """Hourly promotion events and users by channel and behaviour, with subtotals, in a table divided by UTC day."""
-    counted = without_uninstalls(during(read_promotions(spark, data_dir), days))
+    counted = read_promotions(spark, data_dir, days=days).where(is_counted_promotion())
     events = counted.withColumn("window_end", period_end("ts", HOUR))
     levels = [["window_end", *rest] for rest in (["channel", "behavior"], ["channel"], ["behavior"], [])]
     totals = events.groupingSets(levels, "window_end", "channel", "behavior").agg(
@@ -58,3 +67,35 @@ def install_attribution(spark: SparkSession, data_dir: str, lookback: int = DAY)
         .agg(F.min(latest_then_lowest_channel).alias("click"))
     )
     return installs.join(credited, "user_id", "left").select("user_id", "install_ts", "click.channel", "click.click_ts")
+
+
+def install_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate per channel the share of first installs that outlast each age in hours, by Kaplan and Meier's method.
+
+    An install belongs to its own channel, the lowest on a tie, and ends at the user's next uninstall. One that is
+    still there when the data ends is `censored`: it counts as at risk up to that age and says nothing beyond.
+    """
+    events = having(read_promotions(spark, data_dir), "user_id")
+    first = F.min(F.struct("ts", F.col("channel").isNull(), "channel"))
+    installs = events.where(did(INSTALL)).groupBy("user_id").agg(first.ts.alias("start"), first.channel.alias("channel"))
+    removals = events.where(did(UNINSTALL)).select("user_id", "ts")
+    ends = (
+        Salting.of(removals, ["user_id"])
+        .join(removals.distinct(), installs)
+        .where(F.col("ts") >= F.col("start"))
+        .groupBy("user_id")
+        .agg(F.min("ts").alias("end"))
+    )
+    followed = installs.join(ends, "user_id", "left").withColumn("last", events.agg(F.max("ts")).scalar())
+    age = F.floor(seconds_between("start", F.coalesce("end", "last")) / HOUR).cast("int").alias("age_hours")
+    ages = followed.groupBy("channel", age).agg(F.count("*").alias("users"), F.count("end").alias("uninstalled"))
+
+    per_channel = Window.partitionBy("channel")
+    return ages.withColumn("at_risk", F.sum("users").over(per_channel.orderBy(F.desc("age_hours")))).select(
+        "channel",
+        "age_hours",
+        "at_risk",
+        "uninstalled",
+        (F.col("users") - F.col("uninstalled")).alias("censored"),
+        F.product(1 - F.col("uninstalled") / F.col("at_risk")).over(per_channel.orderBy("age_hours")).alias("survival"),
+    )

@@ -59,3 +59,23 @@ FROM installs i LEFT JOIN (SELECT * FROM events WHERE behavior = 'CLICK' AND cha
     ON c.user_id = i.user_id AND c.us BETWEEN i.us - 86400000000 AND i.us
 QUALIFY row_number() OVER (PARTITION BY i.user_id ORDER BY c.us DESC, c.channel) = 1
 """
+
+INSTALL_SURVIVAL = f"""
+WITH installs AS (
+    SELECT user_id, us, channel FROM {_OF_USERS} WHERE behavior = 'INSTALL'
+    QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY us, channel NULLS LAST) = 1
+), followed AS (
+    SELECT *, (SELECT min(us) FROM {_OF_USERS} WHERE user_id = i.user_id AND behavior = 'UNINSTALL' AND us >= i.us) AS gone
+    FROM installs i
+), ages AS (
+    SELECT channel, ((coalesce(gone, (SELECT max(us) FROM {_OF_USERS})) - us) // 3600000000)::INT AS age_hours,
+        count(gone) AS uninstalled, count(*) - count(gone) AS censored
+    FROM followed GROUP BY 1, 2
+), risks AS (
+    SELECT *, (sum(uninstalled + censored) OVER (PARTITION BY channel ORDER BY age_hours DESC))::BIGINT AS at_risk
+    FROM ages
+)
+SELECT channel, age_hours, at_risk, uninstalled, censored,
+    product(1 - uninstalled / at_risk) OVER (PARTITION BY channel ORDER BY age_hours) AS survival
+FROM risks
+"""

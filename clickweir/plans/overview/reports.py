@@ -20,7 +20,7 @@ def hourly_site_overview(spark: SparkSession, data_dir: str, limit: int = events
     """The headline numbers of all five sources side by side per UTC hour, with ad clicks capped at `limit`."""
     counted = {
         "requests": events.read_requests(spark, data_dir),
-        "marketing_cnt": events.without_uninstalls(events.read_promotions(spark, data_dir)),
+        "marketing_cnt": events.read_promotions(spark, data_dir).where(events.is_counted_promotion()),
         "ad_clicks": events.click_cap(limit).passing(events.read_clicks(spark, data_dir)),
         "login_fails": events.having(read_table(spark, data_dir, "login_log"), "ts").where(events.failed()),
     }

@@ -1,6 +1,6 @@
 """What the cross-source reports return, as DuckDB statements."""
 
-from clickweir.plans.sql import CLICKS, COUNTED_PROMOTIONS, LOGINS, archive, day, failure_pairs, period_end, views
+from clickweir.plans.sql import CLICKS, COUNTED_PROMOTIONS, LOGINS, archive, day, failure_pairs, in_windows, period, period_end, views, with_newest
 
 HOURLY_OVERVIEW = f"""
 SELECT {period_end(3600)} AS window_end, count(*) FILTER (source = 'view') AS pv, count(DISTINCT visitor) AS uv,
@@ -23,3 +23,39 @@ FROM (
     UNION ALL SELECT user_id, us, NULL FROM {failure_pairs(LOGINS, "us, seq", 3)}
 ) GROUP BY ALL
 """
+
+
+def _closed_windows(report: str, table: str, counted: str, key: str, size: int, top: int, grace: int = 0) -> str:
+    clock = f"(SELECT seq, us FROM {with_newest(archive(table))} WHERE newest_us IS NULL OR us > newest_us)"
+    in_time = f"""(SELECT e.*, c.seq AS closed_seq FROM {in_windows(counted, size, 5)} e
+        ASOF JOIN {clock} c ON e.end_us + {grace * 1_000_000} <= c.us WHERE e.seq < c.seq)"""
+    order = f"ORDER BY cnt DESC, {key}"
+    return f"""SELECT '{report}' AS report, make_timestamp(end_us) AS window_end, closed_seq,
+            list({key}::VARCHAR {order})[1:{top}] AS subjects, list(cnt {order})[1:{top}] AS counts
+        FROM (SELECT end_us, closed_seq, {key}, count(*) AS cnt FROM {in_time} WHERE {key} IS NOT NULL GROUP BY ALL)
+        GROUP BY end_us, closed_seq"""
+
+
+CLOSED_WINDOWS = " UNION ALL ".join(
+    [
+        _closed_windows("items", "behavior_log", archive("behavior_log", where="behavior = 'pv'"), "item_id", 3600, 3),
+        _closed_windows("urls", "access_log", archive("access_log"), "url", 600, 5, grace=61),
+        _closed_windows("provinces", "ad_click_log", f"(FROM {CLICKS} WHERE click_no <= 100)", "province", 3600, -1),
+    ]
+)
+
+_IN_SECONDS = f"(SELECT * REPLACE ({period(1)} * 1000000 AS us) FROM {LOGINS})"
+_IN_TIME = f"(SELECT * FROM {with_newest(_IN_SECONDS)} WHERE newest_us IS NULL OR newest_us - us < 5000000)"
+_WARNING = "'Warning(' || user_id || ',' || first_us // 1000000 || ',' || us // 1000000"
+
+OUTBOX = f"""
+SELECT 'blacklist' AS detector, seq, user_id,
+    'BlackListWarning(' || user_id || ',' || ad_id || ',Click over 100 times today.)' AS line
+FROM {CLICKS} WHERE click_no = 101
+UNION ALL
+SELECT 'consecutive', seq, user_id, {_WARNING} || ',login fail in 2 seconds.)'
+FROM {failure_pairs(_IN_SECONDS, "seq", 2)}
+UNION ALL
+SELECT 'pattern', seq, user_id, {_WARNING} || ',login fail!)'
+FROM {failure_pairs(_IN_TIME, "us, seq", 3)} WHERE us + 5000000 <= (SELECT max(us) FROM {_IN_SECONDS})
+"""

@@ -5,19 +5,22 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickweir.functions.time import DAY, HOUR, last_second, period_end, period_index, shifted, utc_day
+from clickweir.functions.time import DAY, HOUR, hour_of_day, last_second, period_end, period_index, shifted, utc_day
 from clickweir.plans.events import BUY, CART, did, having, views
 from clickweir.sources.feeds import BEHAVIOR
 from clickweir.streaming.clock import Clock
-from clickweir.streaming.job import FeedJob, StreamJob, with_lateness
+from clickweir.streaming.job import FeedJob, StreamJob, late_events, with_lateness
 from clickweir.streaming.matching import AsOfStreams
 
+LATE_VIEWS = "user_id bigint, item_id bigint, ts timestamp"
+
 
 @dataclass(kw_only=True)
 class PageViews(FeedJob):
     """Count page views per window of `size` seconds into `counts`.
 
-    The state is one counter per window. `lateness` bounds how long it is kept; by default every late view counts.
+    The state is one counter per window, and every late view counts. With `lateness`, a counter is kept only so
+    long, and views that come after that go to `late`.
     """
 
     size: int = HOUR
@@ -28,16 +31,21 @@ class PageViews(FeedJob):
     def open_tables(self) -> None:
         day = period_index(last_second(), DAY)
         self.counts = self.versioned_table("counts", "window_end timestamp, pv bigint", day)
+        self.late = self.append_table("late", LATE_VIEWS)
 
     def running_totals(self, events: DataFrame) -> DataFrame:
         counts = with_lateness(views(events), self.lateness).groupBy(F.window("ts", f"{self.size} seconds")).count()
         return counts.select(F.col("window.end").alias("window_end"), F.col("count").alias("pv"))
 
     def prepare(self, lines: DataFrame) -> DataFrame:
-        return super().prepare(lines).select(*lines.columns, "reason", "window_end", "pv")
+        details = [] if self.lateness is None else ["behavior", *self.late.columns]
+        return super().prepare(lines).select(*lines.columns, "reason", "window_end", "pv", *details)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         changed = having(batch, "pv").select("window_end", "pv")
+        if self.lateness is not None:
+            starts = changed.select(shifted("window_end", -self.size).alias("ts"))
+            self.meanwhile(self.late.append, late_events(views(batch), starts), batch_id)
         self.counts.upsert(changed, batch_id, ["window_end"])
         self.print(changed.orderBy("window_end"), "pv count")
 
@@ -54,7 +62,8 @@ def page_views_job(spark: SparkSession, data_dir: str, **parameters) -> DataFram
 class UniqueVisitors(FeedJob):
     """Count the exact distinct visitors per window of `size` seconds into `counts`.
 
-    The visitors of each window are kept as rows of a table, so no task ever holds a window's whole set.
+    Spark's state store counts the views of each visitor and window, so no task ever holds a window's whole set. A
+    visitor is new if all those views are in the micro-batch, and the new ones are added to the stored count.
     """
 
     size: int = HOUR
@@ -63,21 +72,29 @@ class UniqueVisitors(FeedJob):
 
     def open_tables(self) -> None:
         period = period_index(last_second(), self.partition_seconds)
-        self.visitors = self.append_table("state/visitors", "window_end timestamp, user_id bigint", period)
         self.counts = self.versioned_table("counts", "window_end timestamp, uv bigint", period)
 
+    def running_totals(self, events: DataFrame) -> DataFrame:
+        return self._sightings(events).groupBy("window_end", "user_id").agg(F.count("*").alias("views"))
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        sightings = views(batch).select(period_end("ts", self.size).alias("window_end"), "user_id")
-        periods = self.visitors.partitions_of(sightings)
-        known = self.visitors.read(periods, before=batch_id)
-        self.visitors.append(sightings.distinct().join(known, sightings.columns, "left_anti"), batch_id, periods)
-        counts = self.visitors.read(periods).groupBy("window_end").agg(F.count("*").alias("uv"))
-        self.counts.replace(counts, batch_id, periods)
-        self.print(counts.orderBy("window_end"), "uv count")
+        def add_up(counts: DataFrame) -> DataFrame:
+            return counts.groupBy("window_end").agg(F.sum("uv").alias("uv"))
+
+        taken_back = self._sightings(batch).withColumn("views", F.lit(-1))
+        both = having(batch, "views").select(*taken_back.columns).unionByName(taken_back)
+        earlier = both.groupBy("window_end", "user_id").agg(F.sum("views").alias("views"))
+        new = self.cached(add_up(earlier.where(F.col("views") == 0).withColumn("uv", F.lit(1))))
+        periods = self.counts.merge(new, batch_id, add_up)
+        if self.console:
+            self.print(self.counts.read(periods).join(new, "window_end", "left_semi").orderBy("window_end"), "uv count")
 
     def result(self) -> DataFrame:
         return self.counts.read()
 
+    def _sightings(self, events: DataFrame) -> DataFrame:
+        return views(events).select(period_end("ts", self.size).alias("window_end"), "user_id")
+
 
 def unique_visitors_job(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
     """Stream the stored behaviour lines through `UniqueVisitors` and return the hourly counts."""
@@ -89,7 +106,8 @@ class EstimatedVisitors(StreamJob):
     """Estimate distinct visitors per window of `size` seconds into `estimates`, next to the exact views.
 
     The state is one HyperLogLog sketch of at most 2 ** `precision` bytes per window, however many users
-    come. The default precision gives a standard error of 0.8%.
+    come. The default precision gives a standard error of 0.8%. With `lateness`, a sketch is kept only so long, and
+    views that come after that go to `late`.
     """
 
     size: int = HOUR
@@ -101,18 +119,25 @@ class EstimatedVisitors(StreamJob):
     def open_tables(self) -> None:
         schema = "window_end timestamp, pv bigint, uv_estimate bigint"
         self.estimates = self.versioned_table("estimates", schema, period_index(last_second(), DAY))
+        self.late = self.append_table("late", LATE_VIEWS)
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        return (
-            with_lateness(views(events, "user_id"), self.lateness)
+        page_views = views(events, "user_id").select(*self.late.columns)
+        estimates = (
+            with_lateness(page_views, self.lateness)
             .groupBy(F.window("ts", f"{self.size} seconds"))
             .agg(F.count("*").alias("pv"), F.hll_sketch_agg("user_id", self.precision).alias("users"))
             .select(F.col("window.end").alias("window_end"), "pv", F.hll_sketch_estimate("users").alias("uv_estimate"))
         )
+        return estimates if self.lateness is None else estimates.unionByName(page_views, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.estimates.upsert(batch, batch_id, ["window_end"])
-        self.print(batch.orderBy("window_end"), "uv estimate")
+        changed = having(batch, "pv").select(*self.estimates.columns)
+        if self.lateness is not None:
+            starts = changed.select(shifted("window_end", -self.size).alias("ts"))
+            self.meanwhile(self.late.append, late_events(having(batch, "ts"), starts), batch_id)
+        self.estimates.upsert(changed, batch_id, ["window_end"])
+        self.print(changed.orderBy("window_end"), "uv estimate")
 
     def result(self) -> DataFrame:
         return self.estimates.read()
@@ -127,45 +152,57 @@ def approx_unique_visitors_stream(spark: SparkSession, data_dir: str, **paramete
 class RunningDailyVisitors(StreamJob):
     """Keep the day's page views and exact distinct visitors so far in `totals`, one row per hour.
 
-    A visitor counts from the hour of their first view of the day, which a late view can move earlier.
+    A visitor counts from the hour of their first view of the day, which a late view can move earlier. Spark's state
+    store holds each visitor's views per hour of the day. Taking a micro-batch's own views back from those shows which
+    hour was the first before it.
     """
 
     inputs = ("behavior_log",)
 
     def open_tables(self) -> None:
         day = period_index(last_second(), DAY)
-        self.hourly_views = self.versioned_table("state/views", "window_end timestamp, pv bigint", day)
-        self.first_views = self.versioned_table("state/first_views", "window_end timestamp, user_id bigint", day)
+        self.hours = self.versioned_table("state/hours", "window_end timestamp, pv bigint, first_views bigint", day)
         self.totals = self.versioned_table(
             "totals", "window_end timestamp, event_day date, pv_so_far bigint, uv_so_far bigint", day
         )
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        return views(events).select(period_end("ts", HOUR).alias("window_end"), "user_id")
+        timed = views(events).select("user_id", period_index("ts", DAY).alias("day"), hour_of_day("ts").alias("hour"))
+        totals = having(timed, "user_id").groupBy("day", "user_id").agg(_views_by_hour().alias("by_hour"))
+        return timed.unionByName(totals, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        def per_hour(rows: DataFrame) -> DataFrame:
-            return rows.groupBy("window_end").agg(F.sum("pv").alias("pv"))
+        def add_up(changes: DataFrame) -> DataFrame:
+            return changes.groupBy("window_end").agg(*[F.sum(name).alias(name) for name in ("pv", "first_views")])
+
+        def first_hour(by_hour: Column, change: int) -> Column:
+            hour = F.array_position(F.transform(by_hour, lambda count: count > 0), True) - 1
+            return F.struct(hour.alias("hour"), F.lit(0).alias("pv"), F.lit(change).alias("first_views"))
+
+        visitors = having(batch, "user_id").groupBy("day", "user_id")
+        visitors = visitors.agg(F.max("by_hour").alias("now"), _views_by_hour().alias("added"))
+        before = F.zip_with("now", "added", lambda now, added: now - added)
+        moves = visitors.select("day", F.inline(F.array(first_hour(F.col("now"), 1), first_hour(before, -1))))
+        page_views = having(batch, "hour").select("day", "hour", F.lit(1).alias("pv"), F.lit(0).alias("first_views"))
+        window_end = F.timestamp_seconds(F.col("day") * DAY + (F.col("hour") + 1) * HOUR)
+        changes = moves.where(F.col("hour") >= 0).unionByName(page_views).withColumn("window_end", window_end)
+        days = self.hours.merge(self.cached(add_up(changes)), batch_id, add_up)
 
-        def first_per_day(rows: DataFrame) -> DataFrame:
-            return rows.groupBy(utc_day(last_second()), "user_id").agg(F.min("window_end").alias("window_end"))
-
-        days = self.hourly_views.merge(batch.withColumn("pv", F.lit(1)), batch_id, per_hour)
-        self.first_views.merge(having(batch, "user_id"), batch_id, first_per_day)
-
-        arrivals = self.first_views.read(days).groupBy("window_end").agg(F.count("*").alias("new"))
-        hours = self.hourly_views.read(days).join(arrivals, "window_end", "left").fillna(0, "new")
         so_far = Window.partitionBy("event_day").orderBy("window_end")
-        totals = hours.withColumn("event_day", utc_day(last_second())).withColumns(
-            {"pv_so_far": F.sum("pv").over(so_far), "uv_so_far": F.sum("new").over(so_far)}
+        totals = self.hours.read(days).withColumn("event_day", utc_day(last_second())).withColumns(
+            {"pv_so_far": F.sum("pv").over(so_far), "uv_so_far": F.sum("first_views").over(so_far)}
         )
         self.totals.replace(totals, batch_id, days)
-        self.print(self.totals.read(days).orderBy(F.desc("window_end")), "so far")
+        self.print(self.totals.read(days).orderBy("window_end"), "so far")
 
     def result(self) -> DataFrame:
         return self.totals.read()
 
 
+def _views_by_hour() -> Column:
+    return F.array(*[F.count_if(F.col("hour") == hour) for hour in range(24)])
+
+
 def running_daily_visitors_stream(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
     """Stream the behaviour archive through `RunningDailyVisitors` and return the running totals."""
     return RunningDailyVisitors.for_backlog(spark, **parameters).run_stored(data_dir)
@@ -198,8 +235,11 @@ class AbandonedCarts(StreamJob):
         periods, carts = self.join.add(batch.where(did(CART)), batch.where(did(BUY)), batch_id)
         self.carts.replace(carts.where(F.col("match").isNull()).withColumnRenamed("ts", "cart_ts"), batch_id, periods)
         if self.console:
-            overdue = self.carts.read(periods).where(self._is_overdue(tick.after))
-            self.print(overdue.orderBy(F.desc("cart_ts")), "abandoned")
+            # The carts that were still waiting lie in the last two periods that earlier micro-batches wrote.
+            periods += [period for period in self.carts.partitions() if period not in periods][-2:]
+            earlier = self.carts.read(periods, before=batch_id).where(self._is_overdue(tick.before))
+            due = self.carts.read(periods).where(self._is_overdue(tick.after)).exceptAll(earlier)
+            self.print(due.orderBy("cart_ts"), "abandoned")
 
     def overdue(self) -> DataFrame:
         """The carts whose waiting time the stream has passed."""

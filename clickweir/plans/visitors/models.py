@@ -12,7 +12,6 @@ from clickweir.functions.time import HOUR, hour_of_day, midnight, period_index,
 from clickweir.operators.learning import scoring_quality, train_scorer, with_score
 from clickweir.plans.events import BUY, CART, DEFAULT_CUTOFF, FAVOURITE, VIEW, did, having, read_views
 from clickweir.session import fresh_folder, materialize
-from clickweir.sources.sinks import Days, during
 from clickweir.sources.tables import read_table
 
 ACTIONS = {"views": VIEW, "carts": CART, "favs": FAVOURITE, "buys": BUY}
@@ -120,25 +119,30 @@ def visitor_segments(
 
 
 def page_view_forecast(
-    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, history_days: int = 14
+    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, half_weight_days: float = 14.0
 ) -> DataFrame:
-    """Forecast the hourly page views of the day of `cutoff` from the `history_days` before, next to the actual ones.
+    """Forecast the hourly page views of the day of `cutoff` from all the days before, next to the actual ones.
 
     The forecast is a level times a daily rhythm. The level is the median daily total, each day weighing as
     much as its views, so outages and stray events do not move it. The rhythm is each clock hour's share of views.
+    In both, a view that is `half_weight_days` old weighs half, and older ones ever less but never nothing.
     """
+    recency = 1 / (1 + (F.datediff(F.lit(cutoff), utc_day("start")) / half_weight_days) ** 2)
     hourly = (
-        during(read_views(spark, data_dir), Days(cutoff - timedelta(days=history_days), cutoff))
+        read_views(spark, data_dir)
+        .where(F.col("ts") < midnight(cutoff + timedelta(days=1)))
         .groupBy(F.timestamp_seconds(period_index("ts", HOUR) * HOUR).alias("start"))
         .agg(F.count("*").alias("pv"))
+        .withColumn("weight", F.col("pv") * recency)
     )
     in_history = F.col("start") < midnight(cutoff)
-    totals = hourly.where(in_history).groupBy(utc_day("start")).agg(F.sum("pv").alias("pv"))
-    level = F.percentile("pv", 0.5, frequency=F.col("pv"))
-    level_per_view = totals.select(F.try_divide(level, F.sum("pv"))).scalar()
+    days = hourly.where(in_history).groupBy(utc_day("start"))
+    totals = days.agg(F.sum("pv").alias("pv"), F.sum("weight").alias("weight"))
+    level = F.percentile("pv", 0.5, frequency=F.ceil("weight"))
+    level_per_view = totals.select(F.try_divide(level, F.sum("weight"))).scalar()
 
     per_hour = hourly.groupBy(hour_of_day("start").alias("hour")).agg(
-        F.sum(F.when(in_history, F.col("pv"))).alias("history_pv"),
+        F.sum(F.when(in_history, F.col("weight"))).alias("history_pv"),
         F.sum(F.when(~in_history, F.col("pv"))).alias("actual_pv"),
     )
     return (

@@ -8,7 +8,7 @@ from clickweir.operators.sessions import session_block, session_pieces, with_ses
 from clickweir.operators.windows import Windows, distinct_spans, sliding_counts
 from clickweir.plans.events import BUY, VIEW, did, having, read_views
 from clickweir.session import fresh_folder
-from clickweir.sources.sinks import Days, during, replace_partitions, write_by_day
+from clickweir.sources.sinks import Days, replace_days, write_by_day
 from clickweir.sources.tables import read_parquet, read_table
 
 WEEK_DAYS = 7
@@ -24,7 +24,7 @@ def hourly_traffic_backfill(
     spark: SparkSession, data_dir: str, output: str | None = None, days: Days | None = None
 ) -> DataFrame:
     """Rebuild hourly page views and unique visitors, or some `days` of them, as a table divided by UTC day."""
-    traffic = hourly_traffic(during(read_views(spark, data_dir), days))
+    traffic = hourly_traffic(read_views(spark, data_dir, days=days))
     return write_by_day(traffic.withColumn("views_per_visitor", F.try_divide("pv", "uv")), output, last_second(), days)
 
 
@@ -91,11 +91,11 @@ def approx_category_reach(
     """
     output = output or fresh_folder(spark, "reach")
     sketches = (
-        during(read_views(spark, data_dir, "user_id", "category_id"), days)
+        read_views(spark, data_dir, "user_id", "category_id", days=days)
         .groupBy(utc_day("ts").alias("event_day"), "category_id")
         .agg(F.hll_sketch_agg("user_id", precision).alias("visitors"))
     )
-    replace_partitions(sketches, output, "event_day")
+    replace_days(sketches, output, days)
     return weekly_reach(read_parquet(spark, output, "event_day date, category_id int, visitors binary"))
 
 

@@ -5,15 +5,15 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickweir.functions.time import period_index, shifted
+from clickweir.functions.time import period_index, seconds_between, shifted
 from clickweir.operators.sessions import session_pieces, with_session_start
-from clickweir.operators.windows import Windows, event_spans, per_window, side_by_side, top_of_runs
+from clickweir.operators.windows import Windows, event_spans, per_window, side_by_side
 from clickweir.plans.events import having
 from clickweir.plans.web.rules import BOARD, DISORDER, LATENESS, SIZE, SLIDE, TOP, VISIT_GAP
 from clickweir.sources.feeds import ACCESS
 from clickweir.streaming.clock import Clock, is_recent
 from clickweir.streaming.job import FeedJob, StreamJob
-from clickweir.streaming.sliding import SlidingRanking, SpanStore
+from clickweir.streaming.sliding import RankingOutputs, SlidingRanking, SpanStore
 
 
 @dataclass(kw_only=True)
@@ -22,7 +22,8 @@ class TopUrls(FeedJob):
 
     Writes `rankings` and one text per window to `leaderboards`. A request misses only the windows that had
     ended `disorder` + `lateness` seconds before the newest request ahead of it; the others are ranked
-    again as a whole. The log's times are read in time zone `zone`.
+    again as a whole. From then on a ranking is final, and is appended to `closed`. The log's times are read in
+    time zone `zone`.
     """
 
     size: int = SIZE
@@ -38,11 +39,13 @@ class TopUrls(FeedJob):
     def open_tables(self) -> None:
         self.feed = replace(ACCESS, zone=self.zone)
         windows = Windows(self.size, self.slide)
-        self.ranking = SlidingRanking(self, windows, "url string", self.top, BOARD, self.disorder + self.lateness)
-        self.rankings, self.leaderboards = self.ranking.rankings, self.ranking.leaderboards
+        self.ranking = SlidingRanking(self, windows, "url string", self.top, self.disorder + self.lateness)
+        self.outputs = RankingOutputs(self, self.ranking.table, "url", BOARD)
+        self.rankings, self.leaderboards = self.ranking.table, self.outputs.leaderboards
+        self.closed = self.outputs.closed
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.ranking.add(batch.select("seq", "ts", "url"), batch_id)
+        self.outputs.write(self.ranking.add(batch.select("seq", "ts", "url"), batch_id), batch_id)
 
     def result(self) -> DataFrame:
         return self.rankings.read()
@@ -76,8 +79,10 @@ class UrlCountRevisions(StreamJob):
         self.windows = Windows(self.size, self.slide)
         self.clock = Clock(self)
         self.store = SpanStore(self, self.windows, "url string", counts)
-        self.runs = self.store.run_table("counts")
-        self.revisions = self.store.result_table("revisions", f"window_end timestamp, url string, {counts}")
+        runs = f"url string, block bigint, first bigint, last bigint, {counts}"
+        self.runs = self.keyed_table("counts", runs, ["url", "block"])
+        revisions = f"window_end timestamp, url string, {counts}"
+        self.revisions = self.keyed_table("revisions", revisions, ["url", "window_end"])
         self.rankings = self.store.result_table("rankings", "window_end timestamp, rank int, url string, cnt bigint")
 
     def prepare(self, requests: DataFrame) -> DataFrame:
@@ -92,15 +97,16 @@ class UrlCountRevisions(StreamJob):
             first_cnt=event_spans(requests, ["url"], self.windows, self.disorder),
             final_cnt=event_spans(requests, ["url"], self.windows, self.disorder + self.lateness),
         )
-        restated = self.store.add(spans, batch, batch_id)
+        restated = self.store.add(spans, batch, batch_id, changes_only=True)
         runs = self.cached(self.store.runs(restated), eager=True)
         revised = per_window(runs.where(F.col("final_cnt") > F.col("first_cnt")), self.windows)
         final = runs.select("url", "first", "last", F.col("final_cnt").alias("cnt"))
 
-        self.meanwhile(self.runs.replace, runs, batch_id, restated.periods)
-        self.meanwhile(self.revisions.replace, revised, batch_id, restated.periods)
-        self.rankings.replace(top_of_runs(final, "url", self.windows, self.top), batch_id, restated.periods)
-        self.print(revised.orderBy(F.desc("window_end")), "revised")
+        self.meanwhile(self.runs.upsert, runs.withColumn("block", self.store.block_of(F.col("first"))), batch_id)
+        self.meanwhile(self.revisions.upsert, revised, batch_id)
+        holders = self.rankings.read(restated.periods, before=batch_id) if restated.is_partial else None
+        self.rankings.replace(self.store.ranking(final, self.top, holders), batch_id, restated.periods)
+        self.print(revised.orderBy("window_end"), "revised")
 
     def published(self) -> DataFrame:
         """The current count of every URL in every window that has closed."""
@@ -121,8 +127,9 @@ def url_count_revisions_stream(spark: SparkSession, data_dir: str, **parameters)
 class SiteVisits(StreamJob):
     """Group each address's requests into `visits`, which end at a pause of over `gap` seconds.
 
-    A late request can extend a stored visit or join two into one. Visits are filed by the time of their
-    end, so a micro-batch reads only the periods from just before its oldest request on.
+    A late request can extend a stored visit or join two into one. Visits are filed by the time of their end. So a
+    micro-batch reads only the periods from just before each request to the longest visit's length after it, and
+    sorts only the visits of its own addresses.
     """
 
     gap: int = VISIT_GAP
@@ -133,6 +140,7 @@ class SiteVisits(StreamJob):
         schema = """ip string, visit_start timestamp, visit_end timestamp, requests bigint,
             entry_url string, exit_url string, entry_seq bigint, exit_seq bigint"""
         self.visits = self.versioned_table("visits", schema, period_index("visit_end", self.partition_seconds))
+        self.longest = self.batch_value("state/longest_visit")
 
     def prepare(self, requests: DataFrame) -> DataFrame:
         return having(requests, "ip", "ts", "url").select("seq", "ip", "ts", "url")
@@ -141,20 +149,32 @@ class SiteVisits(StreamJob):
         request = F.struct("ts", "seq", "url")
         summaries = F.count("*").alias("requests"), F.min(request).alias("entry"), F.max(request).alias("exit")
         new = session_pieces(batch, ["ip"], self.gap, *summaries).drop("block").withColumn("is_new", F.lit(True))
-        (earliest,) = batch.select(F.min(period_index(shifted("ts", -self.gap), self.partition_seconds))).first()
-        stored = self.visits.read([part for part in self.visits.partitions() if part >= earliest], before=batch_id)
+        longest = self.longest.read(before=batch_id) or 0
+        nearby = self.visits.read(self._periods_in_reach(batch, longest), before=batch_id)
+        stored = nearby.join(batch.select("ip").distinct(), "ip", "left_semi")
 
         chained = with_session_start(new.unionByName(self._as_pieces(stored)), ["ip"], self.gap)
         same_visit = Window.partitionBy("ip", "session_start")
-        pieces = self.cached(chained.withColumn("changed", F.max("is_new").over(same_visit)))
-        periods = self.visits.partitions_of(pieces.where("changed").withColumnRenamed("end", "visit_end"))
-        visits = self._as_visits(pieces).where(self.visits.partition.isin(periods))
-        self.visits.replace(visits, batch_id, periods)
-        self.print(visits.orderBy(F.desc("visit_end")), "visit")
+        pieces = self.cached(chained.withColumn("changed", F.max("is_new").over(same_visit)).where("changed"))
+        periods = self.visits.partitions_of(pieces.withColumnRenamed("end", "visit_end"))
+        changed = self.cached(self._as_visits(pieces))
+        replaced = pieces.where(~F.col("is_new")).select("ip", F.col("start").alias("visit_start"))
+        others = self.visits.read(periods, before=batch_id).join(replaced, replaced.columns, "left_anti")
+        self.visits.replace(changed.unionByName(others), batch_id, periods)
+        (length,) = changed.select(F.max(seconds_between("visit_start", "visit_end")) + 1).first()
+        self.longest.write(max(longest, length), batch_id)
+        self.print(changed.orderBy("visit_end"), "visit")
 
     def result(self) -> DataFrame:
         return self.visits.read().drop("entry_seq", "exit_seq")
 
+    def _periods_in_reach(self, requests: DataFrame, longest: int) -> list[int]:
+        """The stored periods in which a visit can end if one of `requests` joins it."""
+        stored = self.visits.partitions()
+        bounds = [period_index(shifted("ts", by), self.partition_seconds) for by in (-self.gap, self.gap + longest)]
+        reaches = requests.select(*bounds).distinct().collect() if stored else []
+        return [period for period in stored if any(first <= period <= last for first, last in reaches)]
+
     @staticmethod
     def _as_pieces(visits: DataFrame) -> DataFrame:
         def request(ts: str, side: str) -> Column:

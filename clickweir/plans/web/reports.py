@@ -13,7 +13,7 @@ from clickweir.operators.ranking import leaderboards, top_n
 from clickweir.operators.windows import Windows, event_spans, sliding_top
 from clickweir.plans.events import read_requests
 from clickweir.plans.web.rules import BOARD, DISORDER, LATENESS, SIZE, SLIDE, TOP
-from clickweir.sources.sinks import Days, during, write_boards, write_by_day
+from clickweir.sources.sinks import Days, write_boards, write_by_day
 
 CANDIDATE_LATENESS = (0, 15, 30, MINUTE, 5 * MINUTE, 30 * MINUTE, 2 * HOUR)
 
@@ -36,7 +36,7 @@ def top_urls_backfill(
     top: int = TOP,
 ) -> DataFrame:
     """Rebuild the URL rankings as a table divided by UTC day, including requests too late for the stream."""
-    requests = during(read_requests(spark, data_dir, "url"), days, lead_in=size)
+    requests = read_requests(spark, data_dir, "url", days=days, lead_in=size)
     return write_by_day(top_urls(requests, Windows(size, slide), top), output, last_second(), days)
 
 

@@ -113,3 +113,12 @@ levels(depth, frontier, seen) AS (
 )
 SELECT page, depth, requests FROM pages LEFT JOIN (SELECT depth, unnest(frontier) AS page FROM levels) USING (page)
 """
+
+IDENTIFIED_REQUESTS = """
+SELECT a.seq, a.ip, a.ts, a.method, a.url, first(l.user_id ORDER BY l.ts DESC, l.seq DESC) AS user_id,
+    first(l.seq ORDER BY l.ts DESC, l.seq DESC) AS login_seq, count(DISTINCT l.user_id) AS accounts
+FROM access_log a LEFT JOIN (
+    SELECT * FROM login_log WHERE event_type = 'success' AND user_id IS NOT NULL AND ip NOT IN ('', '-')
+) l ON l.ip = a.ip AND epoch_us(l.ts) BETWEEN epoch_us(a.ts) - 86400000000 AND epoch_us(a.ts)
+GROUP BY a.seq, a.ip, a.ts, a.method, a.url
+"""

@@ -20,6 +20,10 @@ DEFAULT_LARGE_INPUT_BYTES = 4 << 20
 BROADCAST_ROWS_SETTING = "spark.clickweir.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
+# About how much input a streaming job takes in one micro-batch, which is cached while it is applied.
+BATCH_BYTES_SETTING = "spark.clickweir.batchBytes"
+DEFAULT_BATCH_BYTES = 256 << 30
+
 # Results never depend on these; they only make long-running jobs cheaper.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -82,6 +86,11 @@ def may_broadcast(spark: SparkSession, row_count: int) -> bool:
     return row_count <= whole_setting(spark, BROADCAST_ROWS_SETTING, DEFAULT_BROADCAST_ROWS)
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """About how many bytes of input make a micro-batch."""
+    return whole_setting(spark, BATCH_BYTES_SETTING, DEFAULT_BATCH_BYTES)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 

@@ -22,6 +22,10 @@ class Files:
         """The paths that match a glob pattern."""
         return [status.getPath().toString() for status in self._system.globStatus(self._path(pattern)) or []]
 
+    def sizes(self, pattern: str) -> list[int]:
+        """The bytes of each file that matches a glob pattern."""
+        return [status.getLen() for status in self._system.globStatus(self._path(pattern)) or []]
+
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 

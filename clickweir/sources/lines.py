@@ -22,12 +22,17 @@ LINES_PER_BLOCK = 10**11
 
 def read_text(spark: SparkSession, path: str, block: int = 0) -> DataFrame:
     """The lines of a text file or folder as `(seq, line)`, numbered in a `block` with files in order of name."""
-    return number_lines(_with_arrival(spark.read.text(path, lineSep=_LINE_END)), block, settle=materialize)
+    lines = _with_arrival(spark.read.text(path, lineSep=_LINE_END), "file_path")
+    return number_lines(lines, block, settle=materialize)
 
 
 def stream_text(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    """The lines of a text file or a growing folder as a stream of `(arrival, line)`."""
-    return _with_arrival(stream_files(spark, path, "text", "value string", max_files, lineSep=_LINE_END))
+    """The lines of a text file or a growing folder as a stream of `(arrival, line)`.
+
+    Files arrive oldest first, which is the order in which Spark deals them out to micro-batches, and then by name.
+    """
+    text = stream_files(spark, path, "text", "value string", max_files, lineSep=_LINE_END)
+    return _with_arrival(text, "file_modification_time", "file_path")
 
 
 def number_lines(lines: DataFrame, block: int = 0, settle: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
@@ -36,6 +41,8 @@ def number_lines(lines: DataFrame, block: int = 0, settle: Callable[[DataFrame],
     Rows with the same `arrival` must still be as they were read: together and in order. Only the size of
     each such split is sorted, not its lines. `settle` can store those sizes where `lines` is not cached.
     """
+    if "offset" in lines.schema["arrival"].dataType.names:
+        return _number_records(lines, block)
     placed = lines.withColumn("_place", F.monotonically_increasing_id())
     splits = placed.groupBy("arrival").agg(F.min("_place").alias("_first"), F.count("*").alias("_size"))
     totals = with_running(settle(splits) if settle else splits, [], ["arrival"], "_through", F.sum, F.col("_size"))
@@ -45,6 +52,14 @@ def number_lines(lines: DataFrame, block: int = 0, settle: Callable[[DataFrame],
     return numbered.select((F.col("_place") + F.col("_shift")).alias("seq"), *lines.drop("arrival").columns)
 
 
-def _with_arrival(text: DataFrame) -> DataFrame:
-    arrival = F.struct("_metadata.file_path", "_metadata.file_block_start")
+def _number_records(records: DataFrame, block: int) -> DataFrame:
+    """Each partition of a topic keeps the order of its offsets. Partitions interleave by their newest time so far."""
+    placed = records.withColumns({f"_{name}": F.col("arrival")[name] for name in ("partition", "offset")})
+    timed = with_running(placed, ["_partition"], ["_offset"], "_newest", F.max, F.col("arrival.timestamp"))
+    counted = with_running(timed, [], ["_newest", "_partition", "_offset"], "seq", F.sum, F.lit(1).cast("bigint"))
+    return counted.select((F.col("seq") + block * LINES_PER_BLOCK).alias("seq"), *records.drop("arrival").columns)
+
+
+def _with_arrival(text: DataFrame, *file_order: str) -> DataFrame:
+    arrival = F.struct(*[f"_metadata.{name}" for name in (*file_order, "file_block_start")])
     return text.select(arrival.alias("arrival"), F.col("value").alias("line"))

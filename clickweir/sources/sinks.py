@@ -1,26 +1,50 @@
 """Writing results so that a rerun replaces what it wrote before and nothing else."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from clickweir.functions.time import DAY, last_second, midnight, shifted, utc_day
+from clickweir.functions.time import DAY, last_second, utc_day
 from clickweir.session import fresh_folder, materialize
 from clickweir.sources.files import Files
 
-CONSOLE_ROWS = 20
+PREVIEW_ROWS = 20
 
+_EPOCH = date(1970, 1, 1)
 
-def replace_partitions(rows: DataFrame, path: str, *partition_by: str, regroup: bool = True) -> None:
-    """Replace the partitions of a table that `rows` fall in and leave the others alone.
+
+def replace_partitions(
+    rows: DataFrame, path: str, *partition_by: str, regroup: bool = True, order: Sequence[str] = ()
+) -> None:
+    """Replace the partitions of a table that `rows` fall in, with files sorted by `order`, and leave the others.
 
     Regrouping gives a small partition one file and still spreads a large one over many tasks. Save that
     shuffle where each task's rows fall in a few partitions already, as those of a log in arrival order do.
     """
-    _replacing(rows.hint("rebalance", *partition_by) if regroup else rows, *partition_by).parquet(path)
+    placed = rows.hint("rebalance", *partition_by) if regroup else rows
+    _replacing(placed.sortWithinPartitions(*partition_by, *order) if order else placed, *partition_by).parquet(path)
+
+
+def replace_exactly(
+    rows: DataFrame, path: str, *partition_by: str, owned: Iterable[str], regroup: bool = True
+) -> None:
+    """`replace_partitions`, and empty the partitions that match a pattern in `owned` but got no rows this time."""
+    files = Files(rows.sparkSession, path)
+    folders = [folder for pattern in owned for folder in files.matching(f"{path}/{pattern}")]
+    earlier = {folder: files.matching(f"{folder}/*") for folder in folders}
+    replace_partitions(rows, path, *partition_by, regroup=regroup)
+    for folder, content in earlier.items():
+        if content == files.matching(f"{folder}/*"):
+            rows.drop(*partition_by).limit(0).write.mode("overwrite").parquet(folder)
+
+
+def partition_name(spark: SparkSession, column: str, value: str) -> str:
+    """The name of a partition's folder, escaped as Spark does."""
+    catalog = spark._jvm.org.apache.spark.sql.catalyst.catalog
+    return catalog.ExternalCatalogUtils.getPartitionPathString(column, value)
 
 
 @dataclass(frozen=True)
@@ -39,14 +63,31 @@ class Days:
     def __iter__(self) -> Iterator[date]:
         return (self.first + timedelta(days=n) for n in range((self.last - self.first).days + 1))
 
+    def seconds(self, lead_in: int = 0) -> tuple[int, int]:
+        """The epoch second that is `lead_in` before the start of these days, and the one at their exclusive end."""
+        return (self.first - _EPOCH).days * DAY - lead_in, ((self.last - _EPOCH).days + 1) * DAY
+
     def hold(self, ts: Column, lead_in: int = 0) -> Column:
         """Whether `ts` lies in these days or the `lead_in` seconds before them. Scans can prune by this."""
-        return (ts >= shifted(midnight(self.first), -lead_in)) & (ts < shifted(midnight(self.last), DAY))
+        start, end = (F.timestamp_seconds(F.lit(second)) for second in self.seconds(lead_in))
+        return (ts >= start) & (ts < end)
 
 
 def during(events: DataFrame, days: Days | None, lead_in: int = 0) -> DataFrame:
-    """The events that results for `days` depend on; all of them if `days` is None."""
-    return events.where(days.hold(F.col("ts"), lead_in)) if days else events
+    """The events that results for `days` depend on; all of them if `days` is None.
+
+    If they are divided by `event_day`, the files of other days are not opened.
+    """
+    if not days:
+        return events
+    if "event_day" in events.columns:
+        events = events.where(F.col("event_day").between(days.first + timedelta(days=-lead_in // DAY), days.last))
+    return events.where(days.hold(F.col("ts"), lead_in))
+
+
+def replace_days(rows: DataFrame, output: str, days: Days | None, regroup: bool = True) -> None:
+    """Replace the days that `rows` have an `event_day` in, and empty the rest of `days`."""
+    replace_exactly(rows, output, "event_day", owned=[f"event_day={day}" for day in days or ()], regroup=regroup)
 
 
 def write_by_day(
@@ -60,15 +101,11 @@ def write_by_day(
     """
     spark = rows.sparkSession
     output = output or fresh_folder(spark, "table")
-    files = Files(spark, output)
-    earlier = {day: files.matching(f"{output}/event_day={day}/*") for day in days or ()}
-
     covered = days.hold(ts) if days else F.lit(True)
-    replace_partitions(rows.where(covered).withColumn("event_day", utc_day(ts)), output, "event_day", regroup=regroup)
-    for day, paths in earlier.items():
-        if paths and paths == files.matching(f"{output}/event_day={day}/*"):
-            rows.limit(0).write.mode("overwrite").parquet(f"{output}/event_day={day}")
-    return spark.read.schema(rows.schema).parquet(output).where(covered).select(*rows.columns)
+    dated = rows.where(covered).withColumn("event_day", utc_day(ts))
+    replace_days(dated, output, days, regroup)
+    table = spark.read.schema(dated.schema).parquet(output)
+    return (table.where(F.col("event_day").between(days.first, days.last)) if days else table).select(*rows.columns)
 
 
 def write_text_by_day(rows: DataFrame, path: str, text: str, ts: Column, order: str) -> None:
@@ -78,7 +115,12 @@ def write_text_by_day(rows: DataFrame, path: str, text: str, ts: Column, order:
     """
     dated = rows.withColumn("event_day", utc_day(ts))
     in_order = dated.repartitionByRange("event_day", order).sortWithinPartitions("event_day", order)
-    _replacing(in_order.select(text, "event_day"), "event_day").text(path)
+    replace_text(in_order.select(text, "event_day"), path, "event_day")
+
+
+def replace_text(rows: DataFrame, path: str, partition_by: str) -> None:
+    """Write the one other column of `rows` as UTF-8 lines, replacing the partitions that they fall in."""
+    _replacing(rows, partition_by).text(path)
 
 
 def write_boards(boards: DataFrame, output: str | None) -> DataFrame:
@@ -88,9 +130,21 @@ def write_boards(boards: DataFrame, output: str | None) -> DataFrame:
     return stored
 
 
-def show(rows: DataFrame, label: str) -> None:
-    """Print the first rows under a label, as Spark's console sink does."""
-    rows.select(F.lit(label).alias("output"), "*").show(CONSOLE_ROWS, truncate=False)
+def preview(rows: DataFrame, label: str) -> None:
+    """Print the first rows as a table under a label, and a notice if there are more."""
+    rows.select(F.lit(label).alias("output"), "*").show(PREVIEW_ROWS, truncate=False)
+
+
+def print_rows(rows: DataFrame, label: str) -> None:
+    """Print every row on a line of its own, as `label> name=value ...`."""
+    cells = [F.format_string(f"{name}=%s", F.col(name).cast("string")) for name in rows.columns]
+    print_lines(rows.select(F.concat_ws(" ", F.lit(f"{label}>"), *cells)))
+
+
+def print_lines(texts: DataFrame) -> None:
+    """Print every value of a single column in order, fetching one partition at a time."""
+    for (text,) in texts.toLocalIterator():
+        print(text)
 
 
 def _replacing(rows: DataFrame, *partition_by: str) -> DataFrameWriter:

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickweir.session import batch_bytes
 from clickweir.sources.files import Files
+from clickweir.sources.sinks import Days, during
 
 LINES = "seq bigint, line string"
 
@@ -26,9 +28,10 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table of a data folder. Partition columns, if it has any, are left out."""
-    return read_parquet(spark, table_path(data_dir, name), SCHEMAS[name])
+def read_table(spark: SparkSession, data_dir: str, name: str, days: Days | None = None, lead_in: int = 0) -> DataFrame:
+    """Read a table of a data folder, or an archive's events `during` some days. Partition columns are left out."""
+    stored = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return during(stored, days, lead_in).select(*column_names(SCHEMAS[name]))
 
 
 def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -36,20 +39,17 @@ def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*column_names(schema))
 
 
-def stream_parquet(
-    spark: SparkSession, path: str, schema: str, max_files: int | None = None, **options: str
-) -> DataFrame:
+def stream_parquet(spark: SparkSession, path: str, schema: str, max_files: int | None = None) -> DataFrame:
     """Read the columns of `schema` from a Parquet file or a growing folder, as a stream."""
-    return stream_files(spark, path, "parquet", schema, max_files, **options).select(*column_names(schema))
+    return stream_files(spark, path, "parquet", schema, max_files).select(*column_names(schema))
 
 
 def stream_files(
     spark: SparkSession, path: str, file_format: str, schema: str, max_files: int | None = None, **options: str
 ) -> DataFrame:
-    """Stream a file or a growing folder, oldest file first and at most `max_files` in a micro-batch."""
-    reader = spark.readStream.format(file_format).schema(schema).options(**options)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    """Stream a file or a growing folder, oldest file first, in micro-batches of `max_files` or else `batch_bytes`."""
+    limit = {"maxFilesPerTrigger": max_files} if max_files else {"maxBytesPerTrigger": batch_bytes(spark)}
+    reader = spark.readStream.format(file_format).schema(schema).options(**limit, **options)
     if Files(spark, path).is_file(path):
         # The file source wants a folder or a pattern, so name the file by a pattern that only it matches.
         folder, separator, name = path.rpartition("/")

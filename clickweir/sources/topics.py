@@ -10,11 +10,15 @@ from urllib.parse import parse_qsl, urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickweir.session import batch_bytes
 from clickweir.sources.files import Files
 from clickweir.sources.tables import stream_files
 
 KAFKA_SCHEME = "kafka://"
 
+# Kafka limits a micro-batch by its number of messages, not by its bytes.
+USUAL_MESSAGE_BYTES = 128
+
 _MESSAGES = "value binary, timestamp timestamp"
 
 
@@ -43,7 +47,8 @@ class KafkaTopic:
     def stream(self, spark: SparkSession, max_files: int | None = None) -> DataFrame:
         if max_files:
             raise ValueError("a Kafka topic has no files; limit its micro-batches with ?maxOffsetsPerTrigger=")
-        options = self.connector_options(subscribe=self.name, startingOffsets="latest")
+        most = str(max(1, batch_bytes(spark) // USUAL_MESSAGE_BYTES))
+        options = self.connector_options(subscribe=self.name, startingOffsets="latest", maxOffsetsPerTrigger=most)
         return self.decode(spark.readStream.format("kafka").options(**options).load())
 
     def connector_options(self, **defaults: str) -> dict[str, str]:
@@ -51,8 +56,8 @@ class KafkaTopic:
 
     @staticmethod
     def decode(records: DataFrame) -> DataFrame:
-        """Kafka has no order across partitions, so records are ordered by their timestamp first."""
-        arrival = F.struct("timestamp", "partition", "offset")
+        """Offsets order a partition. Timestamps need not rise, and only say how partitions interleave."""
+        arrival = F.struct("partition", "offset", "timestamp")
         return records.select(arrival.alias("arrival"), F.col("value").cast("string").alias("line"))
 
 

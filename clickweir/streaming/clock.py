@@ -21,10 +21,18 @@ def is_recent(ts: Column | str, newest: Column, seconds: int) -> Column:
 
 @dataclass(frozen=True)
 class Tick:
-    """The clock's readings `before` and `after` a micro-batch, as constants; null before any event."""
+    """The clock's readings ahead of a micro-batch and past it, in epoch microseconds; None before any event."""
 
-    before: Column
-    after: Column
+    micros_before: int | None
+    micros_after: int | None
+
+    @property
+    def before(self) -> Column:
+        return _as_time(self.micros_before)
+
+    @property
+    def after(self) -> Column:
+        return _as_time(self.micros_after)
 
     def stamped(self, events: DataFrame) -> DataFrame:
         """The micro-batch's events with the `newest_ts` that each one met."""
@@ -32,25 +40,22 @@ class Tick:
 
 
 class Clock:
-    """Keeps the newest event time that a job has seen."""
+    """Keeps the newest event time that a job has seen. A job with several streams has a `scope` for each."""
 
-    def __init__(self, job: StreamJob) -> None:
-        self._job = job
-        self._table = job.versioned_table("state/clock", "newest_ts timestamp")
+    def __init__(self, job: StreamJob, scope: str = "") -> None:
+        self._micros = job.batch_value(f"{scope}state/clock")
 
-    def reading(self, before: int | None = None) -> Column:
-        """The newest time ahead of batch `before`, by default now, as a constant; null before any event."""
-        return _as_constant(self._table.read(before=before), F.col("newest_ts"))
+    def reading(self) -> Column:
+        """The newest time so far, as a constant; null before any event."""
+        return _as_time(self._micros.read())
 
     def advance(self, events: DataFrame, batch_id: int) -> Tick:
-        """Move the clock past a micro-batch. Until that has ended, only the `Tick` shows the new time."""
-        before = self.reading(before=batch_id)
-        after = _as_constant(events, F.greatest(F.max("ts"), before))
-        one_row = self._job.spark.range(1, numPartitions=1)
-        self._job.meanwhile(self._table.replace, one_row.select(after.alias("newest_ts")), batch_id)
+        """Move the clock past a micro-batch."""
+        before = self._micros.read(before=batch_id)
+        (after,) = events.select(F.unix_micros(F.greatest(F.max("ts"), _as_time(before)))).first()
+        self._micros.write(after, batch_id)
         return Tick(before, after)
 
 
-def _as_constant(rows: DataFrame, ts: Column) -> Column:
-    (micros,) = rows.select(F.unix_micros(ts)).first() or [None]
+def _as_time(micros: int | None) -> Column:
     return F.timestamp_micros(F.lit(micros).cast("bigint"))

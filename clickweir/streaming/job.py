@@ -2,11 +2,10 @@
 
 import json
 import logging
-import math
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import ExitStack
 from dataclasses import dataclass, fields
 from typing import ClassVar, Self
@@ -18,20 +17,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickweir.functions.time import DAY, HOUR
-from clickweir.session import estimated_bytes, fresh_folder, overridden, short_lived_tables, whole_setting
+from clickweir.operators.stacking import stacked
+from clickweir.session import fresh_folder, overridden, short_lived_tables
 from clickweir.sources.feeds import REJECTED, Feed, fail_on_first, rejected_rows
 from clickweir.sources.files import Files
 from clickweir.sources.lines import number_lines
-from clickweir.sources.sinks import show
-from clickweir.sources.tables import SCHEMAS, read_table, stream_parquet, table_path
-from clickweir.streaming.replay import replay
-from clickweir.streaming.tables import AppendTable, VersionedTable
+from clickweir.sources.sinks import print_rows
+from clickweir.sources.tables import SCHEMAS, stream_parquet, table_path
+from clickweir.streaming.backlog import Backlog, OutOfOrderError
+from clickweir.streaming.tables import AppendTable, BatchTable, BatchValue, KeyedTable, LogTable, VersionedTable
 
 log = logging.getLogger(__name__)
 
-# How much of a stored table goes into one micro-batch. A micro-batch is cached while it is applied.
-BATCH_BYTES_SETTING = "spark.clickweir.batchBytes"
-DEFAULT_BATCH_BYTES = 256 << 30
+# In a micro-batch that mixes several inputs, this column names the one that each row came from.
+INPUT = "input"
+
+BEFORE_FIRST_BATCH = -1
 
 # Spark turns adaptive execution off for a stateful query, and with it for the batch work inside. And what is
 # cached for the length of one micro-batch is not read often enough to pay for compressing it.
@@ -62,7 +63,9 @@ class StreamJob(ABC):
     follows_arrival: ClassVar[bool] = False
 
     def __post_init__(self) -> None:
-        self.tables: dict[str, AppendTable | VersionedTable] = {}
+        self.tables: dict[str, BatchTable] = {}
+        self.values: dict[str, BatchValue] = {}
+        self._applied = self.batch_value("state/applied")
         self._cleanup = ExitStack()
         self._failure: Exception | None = None
         self.open_tables()
@@ -75,8 +78,8 @@ class StreamJob(ABC):
     def open_tables(self) -> None:
         """Declare the tables that the job writes."""
 
-    def before_start(self) -> None:
-        """Work that must be done before any micro-batch. It is called again on every restart."""
+    def seed(self) -> None:
+        """Fill the tables as batch `BEFORE_FIRST_BATCH`. This is called again only if it did not finish."""
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """The streaming part of the plan. Aggregations in it hand their changed rows to `process`."""
@@ -94,8 +97,7 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, every: int | None = None) -> StreamingQuery:
         """Start the job: with a trigger `every` so many seconds, or else until the input at hand is done."""
         self._failure = None
-        self._pin_parameters()
-        self.before_start()
+        self._set_up()
         trigger = {"availableNow": True} if every is None else {"processingTime": f"{every} seconds"}
         writer = self.prepare(*streams).writeStream.outputMode("update").foreachBatch(self._on_batch)
         return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
@@ -115,23 +117,31 @@ class StreamJob(ABC):
         return self.result()
 
     def run_stored(self, data_dir: str, increments: int = 1) -> DataFrame:
-        """Run over the tables of a data folder: in place, or copied out as `increments` with a restart after each.
+        """`run_tables` on the tables of a data folder."""
+        return self.run_tables([table_path(data_dir, table) for table in self.inputs], increments)
+
+    def run_tables(
+        self, paths: Sequence[str], increments: int = 1, max_files: int | None = None, every: int | None = None
+    ) -> DataFrame:
+        """Process what is new in the Parquet tables at `paths`, and with `every` keep following them.
 
-        A table's files say nothing about `seq`. So a job that follows the order of arrival always gets a
-        table that is too large for one micro-batch as increments.
+        A table's files say nothing about `seq`. So a job that follows the order of arrival takes its tables, whatever
+        their size, as the ranges of a `Backlog`, in at least so many `increments`. Other jobs take them file by file.
         """
-        batch_bytes = whole_setting(self.spark, BATCH_BYTES_SETTING, DEFAULT_BATCH_BYTES)
         if self.follows_arrival:
-            size = max(estimated_bytes(read_table(self.spark, data_dir, table)) for table in self.inputs)
-            increments = max(increments, math.ceil(size / batch_bytes))
-        if increments == 1:
-            limit = {} if self.follows_arrival else {"maxBytesPerTrigger": str(batch_bytes)}
-            streams = [stream_parquet(self.spark, table_path(data_dir, t), SCHEMAS[t], **limit) for t in self.inputs]
-            return self.run(*streams)
-        for streams in replay(self.spark, data_dir, self.inputs, f"{self.output}/replay", increments):
-            self.wait(self.start(*streams))
+            self._set_up()
+            backlog = Backlog(self.spark, dict(zip(self.inputs, paths)), f"{self.output}/increments")
+            for streams in backlog.increments(increments, max_files, every):
+                self.wait(self.start(*streams))
+        else:
+            streams = [stream_parquet(self.spark, path, SCHEMAS[t], max_files) for t, path in zip(self.inputs, paths)]
+            self.wait(self.start(*streams, every=every))
         return self.result()
 
+    def superseded(self) -> list[str]:
+        """The paths under `output` that earlier runs left behind and nothing reads any more."""
+        return [path for store in (*self.tables.values(), *self.values.values()) for path in store.superseded()]
+
     @classmethod
     def create(cls, spark: SparkSession, output: str | None = None, **parameters) -> Self:
         """The job with these parameters; without an `output`, it writes to a new place in the shared folder."""
@@ -142,9 +152,9 @@ class StreamJob(ABC):
         """`create` for stored input that is taken in large steps, where partitions of a day make fewer files."""
         return cls.create(spark, **{"partition_seconds": DAY, **parameters})
 
-    def append_table(self, name: str, schema: str, partition: Column | None = None) -> AppendTable:
+    def append_table(self, name: str, schema: str) -> AppendTable:
         """Declare one of the job's `tables`, whose rows never change."""
-        self.tables[name] = AppendTable(self.spark, f"{self.output}/{name}", schema, partition)
+        self.tables[name] = AppendTable(self.spark, f"{self.output}/{name}", schema)
         return self.tables[name]
 
     def versioned_table(self, name: str, schema: str, partition: Column | None = None) -> VersionedTable:
@@ -152,6 +162,29 @@ class StreamJob(ABC):
         self.tables[name] = VersionedTable(self.spark, f"{self.output}/{name}", schema, partition)
         return self.tables[name]
 
+    def log_table(self, name: str, schema: str, partition: Column | None = None, **options) -> LogTable:
+        """Declare one of the job's `tables`, whose rows never change and are read again by later micro-batches."""
+        self.tables[name] = LogTable(self.spark, f"{self.output}/{name}", schema, partition, **options)
+        return self.tables[name]
+
+    def keyed_table(self, name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
+        """Declare one of the job's `tables`, in which a micro-batch changes a few keys out of many."""
+        self.tables[name] = KeyedTable(self.spark, f"{self.output}/{name}", schema, keys)
+        return self.tables[name]
+
+    def batch_value(self, name: str) -> BatchValue:
+        """Declare one of the job's small `values`."""
+        self.values[name] = BatchValue(self.spark, f"{self.output}/{name}")
+        return self.values[name]
+
+    def mixed(self, *streams: DataFrame) -> DataFrame:
+        """One stream for each of the `inputs` as a single one, in which `INPUT` tells their rows apart."""
+        return stacked(stream.withColumn(INPUT, F.lit(table)) for table, stream in zip(self.inputs, streams))
+
+    def unmixed(self, batch: DataFrame) -> list[DataFrame]:
+        """The rows of each of the `inputs` in a micro-batch of a `mixed` stream."""
+        return [batch.where(F.col(INPUT) == table).drop(INPUT) for table in self.inputs]
+
     def cached(self, rows: DataFrame, eager: bool = False) -> DataFrame:
         """Cache `rows` until the end of the micro-batch: on their first use, or with `eager` right now."""
         self._cleanup.callback(rows.persist().unpersist)
@@ -159,18 +192,27 @@ class StreamJob(ABC):
             rows.count()
         return rows
 
-    def meanwhile(self, write: Callable[..., None], *arguments) -> None:
+    def meanwhile(self, write: Callable, *arguments) -> Future:
         """Start a write that the rest of the micro-batch does not read, so that the two share the cluster.
 
         The micro-batch does not end before the write has, and fails if it does.
         """
         thread = self._cleanup.enter_context(ThreadPoolExecutor(1))
-        self._cleanup.callback(thread.submit(inheritable_thread_target(self.spark)(write), *arguments).result)
+        outcome = thread.submit(inheritable_thread_target(self.spark)(write), *arguments)
+        self._cleanup.callback(outcome.result)
+        return outcome
 
     def print(self, rows: DataFrame, label: str) -> None:
-        """Print `rows` under a label if `console` is on."""
+        """Print all `rows` under a label if `console` is on."""
         if self.console:
-            show(rows, label)
+            print_rows(rows, label)
+
+    def _set_up(self) -> None:
+        self._pin_parameters()
+        files, marker = Files(self.spark, self.output), f"{self.output}/seeded"
+        if not files.exists(marker):
+            self.seed()
+            files.make_folder(marker)
 
     def _pin_parameters(self) -> None:
         """Record the job in a new output, and refuse to mix its results with those of a different one."""
@@ -190,7 +232,7 @@ class StreamJob(ABC):
         try:
             with overridden(batch.sparkSession, _BATCH_SETTINGS), short_lived_tables(), self._cleanup:
                 # Counting runs every partition once, which is also what commits the state of aggregations.
-                rows = self.cached(batch).count()
+                rows = self._count_in_order(self.cached(batch), batch_id)
                 if rows:
                     self._apply(batch, batch_id)
         except Exception as error:
@@ -198,6 +240,21 @@ class StreamJob(ABC):
             raise
         log.info("%s applied batch %d: %d rows, %.1f s", self.output, batch_id, rows, time.monotonic() - started)
 
+    def _count_in_order(self, batch: DataFrame, batch_id: int) -> int:
+        """Count a micro-batch. If the order of arrival matters, refuse one that does not follow those before it."""
+        if not self.follows_arrival or "seq" not in batch.columns:
+            return batch.count()
+        seqs = [F.when(F.col(INPUT) == table, F.col("seq")) for table in self.inputs] if self.inputs[1:] else ["seq"]
+        rows, *ranges = batch.select(F.count("*"), *[F.struct(F.min(seq), F.max(seq)) for seq in seqs]).first()
+        applied = self._applied.read(before=batch_id) or {}
+        for table, (first, last) in zip(self.inputs, ranges):
+            if first is not None:
+                if first <= applied.get(table, first - 1):
+                    raise OutOfOrderError(f"{table}: seq {first} came after seq {applied[table]} had been applied")
+                applied[table] = last
+        self._applied.write(applied, batch_id)
+        return rows
+
 
 @dataclass(kw_only=True)
 class FeedJob(StreamJob):
@@ -264,6 +321,15 @@ def pinned_parameters(spark: SparkSession, output: str) -> dict:
 def with_lateness(events: DataFrame, lateness: int | None) -> DataFrame:
     """Let Spark forget the state of periods that ended over `lateness` seconds ago, and drop their events.
 
-    With None, every event counts however late it is, and the state is kept.
+    With None, every event counts however late it is, and the state is kept. `late_events` finds the dropped ones.
     """
     return events if lateness is None else events.withWatermark("ts", f"{lateness} seconds")
+
+
+def late_events(events: DataFrame, totals: DataFrame) -> DataFrame:
+    """The `events` of a micro-batch that a watermark kept out of its `totals`, whose `ts` is their period's start.
+
+    A watermark drops whole periods, oldest first, so they are the ones from before the oldest total.
+    """
+    oldest = totals.agg(F.min("ts")).scalar()
+    return events.where(F.coalesce(F.col("ts") < oldest, F.lit(True)))

@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickweir.functions.time import period_index
+from clickweir.functions.time import period_index, shifted
 from clickweir.operators.ordered import as_of
 from clickweir.operators.ranking import top_n
-from clickweir.operators.sequences import BY_ARRIVAL, match_sequence
+from clickweir.operators.sequences import BY_ARRIVAL, BY_EVENT_TIME, match_sequence
+from clickweir.streaming.clock import Clock, Tick, is_recent
 from clickweir.streaming.job import StreamJob
-from clickweir.streaming.tables import VersionedTable, bucket_of
+from clickweir.streaming.tables import VersionedTable
 
 
 class ArrivalStreaks:
@@ -20,28 +21,64 @@ class ArrivalStreaks:
     It is put in front of the next micro-batch, so the batch operator finds the matches that span the two.
     """
 
-    def __init__(self, job: StreamJob, key: str, condition: Column, length: int, within: int, buckets: int) -> None:
+    def __init__(self, job: StreamJob, key: str, condition: Column, length: int, within: int) -> None:
         self._job = job
         self._key = key
         self._condition = condition
         self._length = length
         self._within = within
         schema = f"{key} bigint, seq bigint, ts timestamp, meets boolean"
-        self._tails = job.versioned_table("state/streaks", schema, bucket_of(key, buckets))
+        self._tails = job.keyed_table("state/streaks", schema, [key])
 
     def add(self, events: DataFrame, batch_id: int) -> DataFrame:
         """The matches that end among `events`, as `match_sequence` returns them."""
         new = events.select(self._key, "seq", "ts", F.coalesce(self._condition, F.lit(False)).alias("meets"))
-        buckets = self._tails.partitions_of(new)
-        both = self._tails.read(buckets, before=batch_id).unionByName(new)
+        stored = self._job.cached(self._tails.lookup(new.select(self._key), before=batch_id))
+        both = stored.unionByName(new)
 
         latest = top_n(both, [self._key], [F.desc("seq")], self._length - 1)
         unbroken = F.min("meets").over(Window.partitionBy(self._key).orderBy("rank"))
         tails = latest.withColumn("unbroken", unbroken).where("unbroken")
-        self._job.meanwhile(self._tails.replace, tails, batch_id, buckets)
+        self._job.meanwhile(self._tails.upsert, tails, batch_id, stored)
         return match_sequence(both, [self._key], BY_ARRIVAL, [F.col("meets")] * self._length, self._within)
 
 
+class Reordering:
+    """Puts events back in order of time if they are under `disorder` seconds late, and drops the others.
+
+    The state is the last few seconds of events, as `(seq, key, ts, meets)`.
+    """
+
+    def __init__(self, job: StreamJob, key: str, condition: Column, disorder: int) -> None:
+        self._job = job
+        self._key = key
+        self._condition = condition
+        self._disorder = disorder
+        self._clock = Clock(job)
+        self.recent = job.versioned_table("state/recent", f"seq bigint, {key} bigint, ts timestamp, meets boolean")
+
+    def admit(self, events: DataFrame, batch_id: int) -> tuple[Tick, DataFrame]:
+        """Move the clock, and return the events in the state with those of the micro-batch that came in time."""
+        tick = self._clock.advance(events, batch_id)
+        arrived = tick.stamped(events.select("seq", self._key, "ts", self._condition.alias("meets")))
+        in_time = arrived.where(self.is_open("ts", F.col("newest_ts"))).drop("newest_ts")
+        return tick, self._job.cached(in_time.unionByName(self.recent.read(before=batch_id)))
+
+    def streaks(self, events: DataFrame, batch_id: int, length: int, within: int) -> DataFrame:
+        """Matches of `length` events in a row, by event time, that meet the condition in under `within` seconds.
+
+        Each is returned by every micro-batch until one returns it as `settled`: no event can come between any more.
+        """
+        tick, known = self.admit(events, batch_id)
+        self._job.meanwhile(self.recent.replace, known.where(self.is_open(shifted("ts", within), tick.after)), batch_id)
+        matches = match_sequence(known, [self._key], BY_EVENT_TIME, [F.col("meets")] * length, within)
+        return matches.where(self.is_open("ts", tick.before)).withColumn("settled", ~self.is_open("ts", tick.after))
+
+    def is_open(self, ts: Column | str, newest: Column) -> Column:
+        """Whether an event at `ts` would still be accepted when the clock shows `newest`."""
+        return is_recent(ts, newest, self._disorder)
+
+
 class AsOfStreams:
     """`operators.ordered.as_of` between two streams, either of which may run late by any amount.
 
@@ -57,8 +94,8 @@ class AsOfStreams:
         self._within = within
         self._forward = forward
         self._period = max(within, job.partition_seconds)
-        self._events = job.append_table("state/events", events, period_index("ts", self._period))
-        self._candidates = job.append_table("state/candidates", candidates, period_index("ts", self._period))
+        self._events = job.log_table("state/events", events, period_index("ts", self._period))
+        self._candidates = job.log_table("state/candidates", candidates, period_index("ts", self._period))
 
     def result_table(self, name: str, schema: str, event_time: str) -> VersionedTable:
         """A table of the job that is filed by the same periods, by the column that holds the event's time."""

@@ -2,19 +2,24 @@
 
 Spark's own sliding aggregation would keep one state row per key and window, 720 for a single event at the
 default sizes, and could not rank them until a watermark had closed the window for good. Here the state is
-the compact spans of `operators.windows`, filed by period. A micro-batch merges its spans into the periods
-it touches, and the job recomputes its results for just those. Windows that have not ended yet are
-included, and keep being revised until they have.
+a log of the compact spans of `operators.windows`, filed by period. A micro-batch appends its own spans and
+recomputes the results that those can change.
+
+A result table holds every window as it stands, the unfinished ones too. A window *closes* with the micro-batch
+whose events take the clock past its end, and is then also handed out once.
 """
 
 import math
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from functools import partial
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickweir.functions.time import last_second, period_index, shifted
-from clickweir.operators.ranking import BoardStyle, leaderboards
+from clickweir.functions.time import MICROS, last_second, period_index, shifted
+from clickweir.operators.ranking import BoardStyle, leaderboards, top_n
 from clickweir.operators.windows import (
     Windows,
     add_up,
@@ -25,19 +30,24 @@ from clickweir.operators.windows import (
     shortlist,
     top_of_runs,
 )
-from clickweir.sources.sinks import CONSOLE_ROWS
+from clickweir.sources.sinks import print_lines
 from clickweir.sources.tables import column_names
-from clickweir.streaming.clock import Clock, is_recent
+from clickweir.streaming.clock import Clock, Tick, is_recent
 from clickweir.streaming.job import StreamJob
 from clickweir.streaming.tables import VersionedTable
 
 
 @dataclass(frozen=True)
 class Restated:
-    """The `periods` whose windows a micro-batch changed, and all the spans in them."""
+    """The `periods` whose windows a micro-batch changed, and spans in them.
+
+    If it `is_partial`, they are only the spans of the batch's keys, in the blocks of windows that it reached with
+    each. Otherwise they are all.
+    """
 
     periods: list[int]
     spans: DataFrame
+    is_partial: bool
 
 
 class SpanStore:
@@ -47,89 +57,185 @@ class SpanStore:
     into the next period at most.
     """
 
-    def __init__(self, job: StreamJob, windows: Windows, keys: str, counts: str = "cnt bigint") -> None:
+    def __init__(self, job: StreamJob, windows: Windows, keys: str, counts: str = "cnt bigint", scope: str = ""):
         self._job = job
         self.windows = windows
         self.keys = column_names(keys)
-        self._period = math.ceil(job.partition_seconds / windows.size) * windows.size
-        self._length = self._period // windows.slide
-        self._schema = f"{keys}, first bigint, last bigint, {counts}"
-        event_period = self._period_of(F.col("last") - (windows.overlap - 1))
-        self._spans = job.versioned_table("state/spans", self._schema, event_period)
-
-    def run_table(self, name: str) -> VersionedTable:
-        """A table of the job that holds runs, filed by the period of their windows."""
-        return self._job.versioned_table(name, self._schema, self._period_of(F.col("first")))
+        self.period = math.ceil(job.partition_seconds / windows.size) * windows.size
+        self._length = self.period // windows.slide
+        self._spans = job.log_table(
+            f"{scope}state/spans",
+            f"{keys}, first bigint, last bigint, {counts}",
+            self._period_of(F.col("last") - (windows.overlap - 1)),
+            order=self.keys,
+            combine=partial(add_up, keys=self.keys),
+        )
 
     def result_table(self, name: str, schema: str) -> VersionedTable:
-        """A table of the job with a `window_end`, filed by the same periods."""
-        return self._job.versioned_table(name, schema, period_index(last_second(), self._period))
+        """A table of the job with a `window_end`, filed by the period of its windows."""
+        return self._job.versioned_table(name, schema, period_index(last_second(), self.period))
 
-    def add(self, spans: DataFrame, events: DataFrame, batch_id: int) -> Restated:
-        """Merge in the `spans` of a micro-batch of `events`, and restate the periods whose windows hold those."""
-        ends = self._period_of(self.windows.first("ts")), self._period_of(self.windows.last("ts"))
-        reaches = events.select(*ends).distinct().collect()
-        filed = {own for own, _ in reaches}
-        both = spans.unionByName(self._spans.read(filed, before=batch_id))
-        self._spans.replace(add_up(both, self.keys), batch_id, filed)
+    def add(self, spans: DataFrame, events: DataFrame, batch_id: int, changes_only: bool = False) -> Restated:
+        """Append the `spans` of a micro-batch of `events`, and restate the periods whose windows hold those.
+
+        With `changes_only`, which needs a single key that is never null, the restatement may be partial.
+        """
+        ends = self.windows.first("ts"), self.windows.last("ts")
+        reaches = events.select(*map(self._period_of, ends)).distinct().collect()
+        self._spans.append(add_up(spans, self.keys), batch_id, {own for own, _ in reaches})
 
         periods = sorted({period for reach in reaches for period in reach})
-        pieces = cut_spans(self._spans.read({*periods, *(period - 1 for period in periods)}), self._length)
-        return Restated(periods, pieces.where(self._period_of(F.col("first")).isin(periods)))
+        sources = {*periods, *(period - 1 for period in periods)}
+        if changes_only and self._spans.folders(sources, before=batch_id):
+            reached = events.select(*self.keys, F.explode(F.array(*map(self.block_of, ends))).alias("_block"))
+            pieces = cut_spans(self._spans.lookup(events.select(*self.keys), sources), self.windows.overlap)
+            blocked = pieces.withColumn("_block", self.block_of(F.col("first")))
+            changed = blocked.join(reached.distinct(), reached.columns, "left_semi").drop("_block")
+            return Restated(periods, changed, is_partial=True)
+        pieces = cut_spans(self._spans.read(sources), self._length)
+        return Restated(periods, pieces.where(self._period_of(F.col("first")).isin(periods)), is_partial=False)
 
     def runs(self, restated: Restated) -> DataFrame:
-        """The runs of every key in the restated periods."""
+        """The runs of the restated spans. None crosses into another block."""
         return count_runs(restated.spans, self.keys, self.windows)
 
-    def counts(self, restated: Restated) -> DataFrame:
-        """One row per window and key of the restated periods."""
-        return per_window(self.runs(restated), self.windows)
+    def ranking(self, runs: DataFrame, top: int, holders: DataFrame | None) -> DataFrame:
+        """Each window's `top` keys among `runs` and, if those are partial, the `holders` of its places so far.
+
+        Counts only rise, so a key that a micro-batch did not touch cannot have entered a ranking.
+        """
+        (key,) = self.keys
+        challengers = top_of_runs(runs, key, self.windows, top)
+        if holders is None:
+            return challengers
+        best = challengers.unionByName(holders).repartition("window_end").groupBy("window_end", key)
+        return top_n(best.agg(F.max("cnt").alias("cnt")), ["window_end"], [F.desc("cnt"), key], top)
 
-    def current(self, rows: DataFrame, events: DataFrame) -> DataFrame:
-        """The `rows` of windows up to the one that the newest of `events` is filling, newest first."""
-        newest = events.agg(F.max("ts")).scalar()
-        return rows.where(F.col("window_end") <= shifted(newest, self.windows.slide)).orderBy(F.desc("window_end"))
+    def block_of(self, window_number: Column) -> Column:
+        """Windows are restated in blocks of as many as one event is in."""
+        return F.floor(window_number / self.windows.overlap)
 
     def _period_of(self, window_number: Column) -> Column:
         return F.floor(window_number / self._length)
 
 
-class SlidingRanking:
-    """The `rankings` table of a job, with the `top` values of `key` per window, and its `leaderboards`.
+@dataclass(frozen=True)
+class Step:
+    """The `periods` that a micro-batch restated, the rows of the windows that it `closed`, and its `events`.
+
+    Where there is a grace, those have their `newest_ts`, and lack the ones too late for any window.
+    """
+
+    periods: list[int]
+    closed: DataFrame
+    events: DataFrame
+
+
+class SlidingResult(ABC):
+    """A `table` of results per window. A job with several has a `scope`, a prefix of table names, for each.
 
-    With `grace`, a window is final once an event that many seconds past its end has arrived.
+    With `grace`, a window closes once an event that many seconds past its end has arrived, and is final from then on.
+    Without it, a window closes at its end, and later events still revise it in the table.
     """
 
+    _changes_only: ClassVar[bool] = False
+
     def __init__(
-        self, job: StreamJob, windows: Windows, key: str, top: int, style: BoardStyle, grace: int | None = None
+        self, job: StreamJob, windows: Windows, keys: str, name: str, schema: str, grace: int | None, scope: str
     ) -> None:
         self._job = job
-        self._top = top
-        self._style = style
         self._grace = grace
-        self._clock = None if grace is None else Clock(job)
-        self._store = SpanStore(job, windows, key)
-        self.rankings = self._store.result_table("rankings", f"window_end timestamp, rank int, {key}, cnt bigint")
-        self.leaderboards = self._store.result_table("leaderboards", "window_end timestamp, board string")
+        self._clock = Clock(job, scope)
+        self._store = SpanStore(job, windows, keys, scope=scope)
+        self.table = self._store.result_table(scope + name, schema)
+
+    def add(self, events: DataFrame, batch_id: int, counted: Column | bool = True) -> Step:
+        """Apply a micro-batch. Its events that are not `counted` only tell the time."""
+        store, counted = self._store, F.lit(counted)
+        tick, timed = self._clock.advance(events, batch_id), events
+        if self._grace is not None:
+            events = events.where(is_recent("ts", tick.before, store.windows.size + self._grace))
+            timed = tick.stamped(events)
+        spans = event_spans(timed.where(counted), store.keys, store.windows, self._grace)
+        restated = store.add(spans, events.where(counted), batch_id, self._changes_only)
+        self.table.replace(self._results(restated, batch_id), batch_id, restated.periods)
+        return Step(restated.periods, self._closed_by(tick, restated.periods), timed)
+
+    def closers(self, step: Step) -> DataFrame:
+        """`(window_end, closed_seq)`: the event that closed each window of a step. It needs a grace."""
+        windows = self._store.windows
+        first = windows.first_open("newest_ts", self._grace)
+        # Windows beyond the last that holds the newest earlier event are empty.
+        last = F.least(windows.first_open("ts", self._grace) - 1, windows.last("newest_ts"))
+        closing = step.events.select(F.col("seq").alias("closed_seq"), first.alias("first"), last.alias("last"))
+        return per_window(closing.where(F.col("first") <= F.col("last")), windows)
+
+    @abstractmethod
+    def _results(self, restated: Restated, batch_id: int) -> DataFrame:
+        """The whole content of the table's restated periods."""
+
+    def _closed_by(self, tick: Tick, restated: list[int]) -> DataFrame:
+        grace, period, periods = self._grace or 0, self._store.period, set(restated)
+        if tick.micros_before is not None:
+            newest = tick.micros_before // MICROS
+            periods.update(range((newest - grace) // period, (newest + self._store.windows.size) // period + 1))
+        closes = is_recent("window_end", tick.before, grace) & ~is_recent("window_end", tick.after, grace)
+        return self.table.read(periods).where(closes)
+
+
+class SlidingCounts(SlidingResult):
+    """The table `counts`, with a row per window and value of `keys`. It is meant for keys with few values."""
 
-    def add(self, events: DataFrame, batch_id: int) -> None:
-        """Count a micro-batch and rank every window it reaches again. An event with a null key only tells the time."""
+    def __init__(
+        self,
+        job: StreamJob,
+        windows: Windows,
+        keys: str,
+        grace: int | None = None,
+        scope: str = "",
+        with_start: bool = False,
+    ) -> None:
+        schema = "window_start timestamp, " * with_start + f"window_end timestamp, {keys}, cnt bigint"
+        super().__init__(job, windows, keys, "counts", schema, grace, scope)
+
+    def _results(self, restated: Restated, batch_id: int) -> DataFrame:
+        windows = self._store.windows
+        counts = per_window(self._store.runs(restated), windows)
+        return counts.withColumn("window_start", shifted("window_end", -windows.size))
+
+
+class SlidingRanking(SlidingResult):
+    """The table `rankings`, with the `top` values of `key` per window. Only a micro-batch's own keys are recounted."""
+
+    _changes_only = True
+
+    def __init__(
+        self, job: StreamJob, windows: Windows, key: str, top: int, grace: int | None = None, scope: str = ""
+    ) -> None:
+        schema = f"window_end timestamp, rank int, {key}, cnt bigint"
+        super().__init__(job, windows, key, "rankings", schema, grace, scope)
+        self._top = top
+
+    def _results(self, restated: Restated, batch_id: int) -> DataFrame:
         (key,), windows = self._store.keys, self._store.windows
-        restated = self._count(events, batch_id)
-        periods = restated.periods
         runs = count_runs(shortlist(restated.spans, key, windows, self._top), [key], windows)
-        self.rankings.replace(top_of_runs(runs, key, windows, self._top), batch_id, periods)
-        self.leaderboards.replace(leaderboards(self.rankings.read(periods), key, self._style), batch_id, periods)
+        holders = self.table.read(restated.periods, before=batch_id) if restated.is_partial else None
+        return self._store.ranking(runs, self._top, holders)
+
+
+class RankingOutputs:
+    """What a ranking job offers besides its rankings: each as text in `leaderboards`, and once in `closed`."""
+
+    def __init__(self, job: StreamJob, rankings: VersionedTable, key: str, style: BoardStyle) -> None:
+        self._job = job
+        self._rankings = rankings
+        self._render = partial(leaderboards, key=key, style=style)
+        self.leaderboards = job.versioned_table("leaderboards", "window_end timestamp, board string", rankings.partition)
+        self.closed = job.append_table("closed", rankings.schema)
+
+    def write(self, step: Step, batch_id: int) -> None:
+        """With the job's `console` on, this also prints the board of every window that closed."""
+        self._job.meanwhile(self.closed.append, step.closed, batch_id)
+        self.leaderboards.replace(self._render(self._rankings.read(step.periods)), batch_id, step.periods)
         if self._job.console:
-            for row in reversed(self._store.current(self.leaderboards.read(periods), events).take(CONSOLE_ROWS)):
-                print(row.board)
-
-    def _count(self, events: DataFrame, batch_id: int) -> Restated:
-        keys, windows = self._store.keys, self._store.windows
-        timed = events
-        if self._clock:
-            tick = self._clock.advance(events, batch_id)
-            events = events.where(is_recent("ts", tick.before, windows.size + self._grace))
-            timed = tick.stamped(events)
-        spans = event_spans(timed.dropna(subset=keys), keys, windows, self._grace)
-        return self._store.add(spans, events.dropna(subset=keys), batch_id)
+            print_lines(self._render(step.closed).orderBy("window_end").select("board"))

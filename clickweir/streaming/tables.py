@@ -1,6 +1,6 @@
 """Parquet tables that a micro-batch can write exactly once.
 
-Both kinds keep their files under `part=<partition>/batch=<micro-batch>`. A micro-batch writes only under
+All kinds keep their files under `part=<partition>/batch=<micro-batch>`. A micro-batch writes only under
 its own number and reads state only from lower numbers. When Spark repeats a batch after a failure, it
 therefore sees the same state and overwrites whatever the first attempt left behind.
 
@@ -8,29 +8,28 @@ A batch lists and reads only the partitions that it touches, so old periods cost
 event needs them. With a table format that has `MERGE`, this module is the one to swap.
 """
 
+import json
 from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
+from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickweir.sources.files import Files
 from clickweir.sources.sinks import replace_partitions
 from clickweir.sources.tables import column_names, no_rows
 
-DEFAULT_BUCKETS = 16
-
 # Up to this many partitions, it is cheaper for every task to write a file to each than to regroup the rows.
 FEW_PARTITIONS = 12
+# Up to this many keys are handed to the Parquet reader, which skips the pages that cannot hold them.
+FEW_KEYS = 200
+# When a log has this many folders of one level, the next micro-batch folds them into its own.
+FOLDERS_PER_LEVEL = 12
 
 
-def bucket_of(key: str, buckets: int) -> Column:
-    """A partition expression for tables that are looked up by key instead of by time."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets))
-
-
-class _BatchTable:
-    """`partition` maps a row to a whole number, such as an hour or a bucket; without it there is one partition."""
+class BatchTable:
+    """`partition` maps a row to a whole number, such as an hour or a day; without it there is one partition."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition: Column | None = None) -> None:
         self.spark = spark
@@ -48,19 +47,22 @@ class _BatchTable:
         """The partitions that have been written."""
         return sorted(int(path.rpartition("=")[2]) for path in self._files.matching(f"{self.path}/part=*"))
 
-    def _batches(self, partitions: Collection[int] | None, before: int | None) -> dict[int, list[int]]:
-        """The batch numbers present in each partition, in ascending order."""
+    def superseded(self) -> list[str]:
+        """The folders that nothing reads any more."""
+        return []
+
+    def _names(self, partitions: Collection[int] | None) -> dict[int, list[str]]:
+        """What follows `batch=` in the folders of each partition."""
         if partitions is not None and not partitions:
             return {}
         found = defaultdict(list)
         wanted = "*" if partitions is None else "{" + ",".join(map(str, partitions)) + "}"
         for path in self._files.matching(f"{self.path}/part={wanted}/batch=*"):
-            part, batch = (int(level.partition("=")[2]) for level in path.split("/")[-2:])
-            if before is None or batch < before:
-                found[part].append(batch)
-        return {part: sorted(batches) for part, batches in found.items()}
+            part, name = (level.partition("=")[2] for level in path.split("/")[-2:])
+            found[int(part)].append(name)
+        return found
 
-    def _folder(self, part: int, batch: int) -> str:
+    def _folder(self, part: int, batch: object) -> str:
         return f"{self.path}/part={part}/batch={batch}"
 
     def _load(self, folders: Sequence[str]) -> DataFrame:
@@ -68,25 +70,26 @@ class _BatchTable:
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def _write(self, rows: DataFrame, batch_id: int, partitions: Collection[int]) -> None:
-        placed = rows.select(*self.columns).withColumns({"part": self.partition, "batch": F.lit(batch_id)})
-        replace_partitions(placed, self.path, "part", "batch", regroup=len(partitions) > FEW_PARTITIONS)
+    def _write(
+        self, rows: DataFrame, batch: int | Column, partitions: Collection[int], order: Sequence[str] = ()
+    ) -> None:
+        placed = rows.select(*self.columns).withColumn("part", self.partition).withColumn("batch", F.lit(batch))
+        replace_partitions(placed, self.path, "part", "batch", regroup=len(partitions) > FEW_PARTITIONS, order=order)
 
 
-class AppendTable(_BatchTable):
-    """Rows that never change once written. Any Parquet reader can read the folder as it is."""
+class AppendTable(BatchTable):
+    """Results that never change and that no micro-batch reads again. Any Parquet reader can read the folder as it is."""
 
-    def append(self, rows: DataFrame, batch_id: int, partitions: Collection[int] = (0,)) -> None:
-        """Add a micro-batch's rows, which fall in `partitions`."""
-        self._write(rows, batch_id, partitions)
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a micro-batch's rows."""
+        self._write(rows, batch_id, [0])
 
-    def read(self, partitions: Collection[int] | None = None, before: int | None = None) -> DataFrame:
-        """The rows in `partitions` that batches below `before` added; by default all of them."""
-        batches = self._batches(partitions, before)
-        return self._load([self._folder(part, batch) for part in batches for batch in batches[part]])
+    def read(self) -> DataFrame:
+        """All rows. Spark lists the folders itself, in parallel if they are many."""
+        return self._load([self.path] if self._files.exists(self.path) else []).select(*self.columns)
 
 
-class VersionedTable(_BatchTable):
+class VersionedTable(BatchTable):
     """Rows that later batches revise. A batch writes a whole new version of each partition it changes.
 
     The version before is kept for a repeat of the batch and for running readers. Older ones are removed
@@ -136,3 +139,186 @@ class VersionedTable(_BatchTable):
         touched = self.partitions_of(new)
         kept = self.read(touched, before=batch_id).join(new, list(keys), "left_anti")
         self.replace(new.unionByName(kept), batch_id, touched)
+
+    def _batches(self, partitions: Collection[int] | None, before: int | None) -> dict[int, list[int]]:
+        """The batch numbers present in each partition, in ascending order."""
+        numbers = {part: sorted(map(int, names)) for part, names in self._names(partitions).items()}
+        earlier = {part: [n for n in numbers[part] if before is None or n < before] for part in numbers}
+        return {part: batches for part, batches in earlier.items() if batches}
+
+
+class _Stretch(NamedTuple):
+    """The micro-batches whose rows one folder of a log holds. Each level stands for several of the one below."""
+
+    last: int
+    first: int
+    level: int
+
+    def __str__(self) -> str:
+        return "_".join(map(str, self))
+
+
+class LogTable(BatchTable):
+    """Rows that are only added, in a number of folders that grows with the logarithm of the number of batches.
+
+    Now and then a micro-batch folds the newest folders into its own, and may `combine` their rows into fewer.
+    Folded ones are removed if this run wrote them. Files are sorted by `order`.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition: Column | None = None,
+        order: Sequence[str] = (),
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        super().__init__(spark, path, schema, partition)
+        self._order = order
+        self._combine = combine
+        self._written: set[str] = set()
+
+    def append(self, rows: DataFrame, batch_id: int, partitions: Collection[int] = (0,)) -> None:
+        """Add a micro-batch's rows, which fall in `partitions`."""
+        if not partitions:
+            return
+        for folder in self._written.intersection(self._folded(partitions, before=batch_id)):
+            self._files.remove(folder)
+            self._written.remove(folder)
+
+        alone = _Stretch(batch_id, batch_id, 0)
+        targets, name, folded, older = dict.fromkeys(partitions, alone), F.lit(str(alone)), [], []
+        for part, live in self._live(partitions, before=batch_id).items():
+            while [stretch.level for stretch in live[-FOLDERS_PER_LEVEL:]] == [targets[part].level] * FOLDERS_PER_LEVEL:
+                live, newest = live[:-FOLDERS_PER_LEVEL], live[-FOLDERS_PER_LEVEL:]
+                folded += [self._folder(part, stretch) for stretch in newest]
+                targets[part] = _Stretch(batch_id, newest[0].first, newest[0].level + 1)
+                name = F.when(F.col("part") == part, str(targets[part])).otherwise(name)
+            older += live
+
+        if folded:
+            rows = self._fold(rows.select(*self.columns).unionByName(self._load(folded)), is_oldest=not older)
+        self._write(rows, name, partitions, self._order)
+        for part, target in targets.items():
+            self._written.add(self._folder(part, target))
+            if target.level:
+                self._files.make_folder(self._folder(part, target))
+
+    def read(self, partitions: Collection[int] | None = None, before: int | None = None) -> DataFrame:
+        """The content of `partitions` ahead of batch `before`; by default the current content of all."""
+        folders = self.folders(partitions, before)
+        return self._content(self._load(folders), len(folders))
+
+    def lookup(
+        self, keys: DataFrame, partitions: Collection[int] | None = None, before: int | None = None
+    ) -> DataFrame:
+        """The rows of `read` that have one of the non-null values in the single column of `keys`."""
+        folders, (key,) = self.folders(partitions, before), keys.columns
+        few = [value for (value,) in keys.distinct().take(FEW_KEYS + 1)] if folders else []
+        stored = self._load(folders)
+        wanted = stored.where(F.col(key).isin(few)) if len(few) <= FEW_KEYS else stored.join(keys, key, "left_semi")
+        return self._content(wanted.select(*self.columns), len(folders))
+
+    def folders(self, partitions: Collection[int] | None = None, before: int | None = None) -> list[str]:
+        """The folders that `read` reads."""
+        return [self._folder(part, stretch) for part, live in self._live(partitions, before).items() for stretch in live]
+
+    def superseded(self) -> list[str]:
+        """The folders that were folded into others, except by the last micro-batch, which may yet be repeated."""
+        return self._folded(None, before=max((live[-1].last for live in self._live(None, None).values()), default=0))
+
+    def _fold(self, rows: DataFrame, is_oldest: bool) -> DataFrame:
+        return self._combine(rows)
+
+    def _content(self, stored: DataFrame, folders: int) -> DataFrame:
+        return stored
+
+    def _stretches(self, partitions: Collection[int] | None, before: int | None) -> dict[int, list[_Stretch]]:
+        found = {}
+        for part, names in self._names(partitions).items():
+            stretches = sorted(_Stretch(*map(int, name.split("_"))) for name in names)
+            found[part] = [stretch for stretch in stretches if before is None or stretch.last < before]
+        return found
+
+    def _live(self, partitions: Collection[int] | None, before: int | None) -> dict[int, list[_Stretch]]:
+        return {part: _uncovered(stretches) for part, stretches in self._stretches(partitions, before).items()}
+
+    def _folded(self, partitions: Collection[int] | None, before: int) -> list[str]:
+        return [
+            self._folder(part, stretch)
+            for part, stretches in self._stretches(partitions, before).items()
+            for stretch in sorted(set(stretches).difference(_uncovered(stretches)))
+        ]
+
+
+def _uncovered(stretches: list[_Stretch]) -> list[_Stretch]:
+    """Of stretches in ascending order, those that no later one has folded in."""
+    live = []
+    for stretch in stretches:
+        live = [*(earlier for earlier in live if earlier.last < stretch.first), stretch]
+    return live
+
+
+class KeyedTable(LogTable):
+    """Rows that later batches replace by `keys`. A micro-batch writes the keys that it changes and no others.
+
+    A key's rows are those of the last batch that wrote it. A deletion is a row too, which hides the older ones.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> None:
+        super().__init__(spark, path, f"{schema}, _batch bigint, _deleted boolean", order=keys)
+        self._keys = keys
+        self._visible = column_names(schema)
+
+    def upsert(self, rows: DataFrame, batch_id: int, instead_of: DataFrame | None = None) -> None:
+        """Replace all rows that have the keys of `rows`, and delete those that have the keys of `instead_of`."""
+        changes = rows.select(*self._visible, F.lit(False).alias("_deleted"))
+        if instead_of is not None:
+            deletions = instead_of.select(*self._keys, F.lit(True).alias("_deleted"))
+            changes = changes.unionByName(deletions, allowMissingColumns=True)
+        self.append(changes.withColumn("_batch", F.lit(batch_id).cast("bigint")), batch_id)
+
+    def _fold(self, rows: DataFrame, is_oldest: bool) -> DataFrame:
+        """In the oldest folder a deletion has nothing left to hide."""
+        return self._newest(rows).where(~F.col("_deleted")) if is_oldest else self._newest(rows)
+
+    def _content(self, stored: DataFrame, folders: int) -> DataFrame:
+        return (self._newest(stored) if folders > 1 else stored).where(~F.col("_deleted")).select(*self._visible)
+
+    def _newest(self, stored: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(*self._keys).orderBy(F.desc("_batch")))
+        return stored.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+
+
+class BatchValue:
+    """A small JSON value that each micro-batch can set, kept by the same rules as a `VersionedTable`."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._path = path
+        self._files = Files(spark, path)
+        self._written: set[str] = set()
+
+    def read(self, before: int | None = None) -> Any:
+        """The value ahead of batch `before`, by default the current one; None if it was never set."""
+        earlier = [batch for batch in self._batches() if before is None or batch < before]
+        return json.loads(self._files.read_text(self._file(earlier[-1]))) if earlier else None
+
+    def write(self, value: Any, batch_id: int) -> None:
+        """Set the value. A repeated micro-batch arrives at the same one, so what it finds is left as it is."""
+        if not self._files.exists(self._file(batch_id)):
+            self._files.create_text(self._file(batch_id), json.dumps(value))
+            self._written.add(self._file(batch_id))
+        for path in self._written.intersection(self.superseded()):
+            self._files.remove(path)
+            self._written.remove(path)
+
+    def superseded(self) -> list[str]:
+        return [self._file(batch) for batch in self._batches()[:-2]]
+
+    def _batches(self) -> list[int]:
+        paths = self._files.matching(self._file("*"))
+        return sorted(int(path.rpartition("/")[2].removesuffix(".json")) for path in paths)
+
+    def _file(self, batch: int | str) -> str:
+        return f"{self._path}/{batch}.json"
