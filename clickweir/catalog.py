@@ -4,24 +4,25 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickweir.plans.ads import fraud
+from clickweir.plans.ads import fraud, restatement
 from clickweir.plans.ads import live as ad_jobs
 from clickweir.plans.ads import reports as ads
-from clickweir.plans.feeds import disorder, ingest, transport
+from clickweir.plans.feeds import disorder, ingest, store, transport
+from clickweir.plans.items import baskets, recommend
 from clickweir.plans.items import live as item_jobs
-from clickweir.plans.items import recommend
 from clickweir.plans.items import reports as items
 from clickweir.plans.logins import anomalies
 from clickweir.plans.logins import live as login_jobs
 from clickweir.plans.logins import reports as logins
 from clickweir.plans.marketing import live as marketing_jobs
 from clickweir.plans.marketing import reports as marketing
+from clickweir.plans.overview import live as overview_jobs
 from clickweir.plans.overview import reports as overview
 from clickweir.plans.visitors import live as visitor_jobs
 from clickweir.plans.visitors import models as visitor_models
 from clickweir.plans.visitors import reports as visitors
+from clickweir.plans.web import identity, navigation
 from clickweir.plans.web import live as web_jobs
-from clickweir.plans.web import navigation
 from clickweir.plans.web import reports as web
 from clickweir.streaming.job import StreamJob, pinned_parameters
 
@@ -49,6 +50,11 @@ JOBS: dict[str, type[StreamJob]] = {
     "failure-pattern": login_jobs.FailurePattern,
     "failure-bursts": login_jobs.FailureBursts,
     "login-incidents": login_jobs.LoginIncidents,
+    "failing-accounts": login_jobs.FailingAccounts,
+    "fraud-restatement": restatement.FraudRestatement,
+    "closed-windows": overview_jobs.ClosedWindows,
+    "alert-outbox": overview_jobs.AlertOutbox,
+    "behavior-store": store.BehaviorStore,
 }
 
 _REPORTS = [
@@ -67,6 +73,7 @@ _REPORTS = [
     items.next_viewed_items,
     items.purchase_funnel,
     recommend.item_recommendations,
+    baskets.basket_rules,
     visitors.hourly_traffic_backfill,
     visitors.sliding_unique_visitors,
     visitors.daily_active_visitors,
@@ -87,9 +94,11 @@ _REPORTS = [
     navigation.page_transitions,
     navigation.page_importance,
     navigation.page_click_depth,
+    identity.request_identity_job,
     marketing.marketing_rollup,
     marketing.marketing_funnel,
     marketing.install_attribution,
+    marketing.install_survival,
     ads.ad_click_verdicts,
     ads.ad_cap_effect_by_province,
     ads.ad_lifetime_cap,

@@ -14,17 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickweir.catalog import JOBS, REPORTS, open_job
 from clickweir.plans.feeds.ingest import feed_validation_report, ingest, ingest_text, load_name, validate
+from clickweir.plans.feeds.store import behavior_store
 from clickweir.plans.feeds.transport import TopicTail
 from clickweir.session import build_session, short_lived_tables
 from clickweir.sources.feeds import ACCESS, FEEDS, MalformedLineError
 from clickweir.sources.lines import read_text, stream_text
-from clickweir.sources.sinks import Days, show
-from clickweir.sources.tables import LINES, SCHEMAS, read_parquet, stream_parquet
+from clickweir.sources.sinks import Days, preview
+from clickweir.sources.store import TARGET_FILE_BYTES
+from clickweir.sources.tables import LINES, read_parquet
 from clickweir.sources.topics import KAFKA_SCHEME, FolderTopic, open_topic
+from clickweir.streaming.backlog import OutOfOrderError
 from clickweir.streaming.job import FeedJob, StreamJob
-from clickweir.streaming.tables import VersionedTable
 
-OK, BAD_LINES = 0, 3
+OK, BAD_LINES, OUT_OF_ORDER = 0, 3, 4
 
 # How an option's text becomes a value, by the type of the parameter that it sets.
 _PARSERS = {
@@ -40,16 +42,16 @@ _NOT_OPTIONS = {"spark", "data_dir", "output"}
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run a command. Returns the exit status: 0 on success, or 3 for malformed lines."""
+    """Run a command. Returns the exit status: 0 on success, 3 for malformed lines, 4 for rows out of order."""
     args = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         with short_lived_tables():
             return args.command(spark or build_session(f"clickweir {args.name}"), args) or OK
-    except MalformedLineError as error:
+    except (MalformedLineError, OutOfOrderError) as error:
         print(error, file=sys.stderr)
-        return BAD_LINES
+        return BAD_LINES if isinstance(error, MalformedLineError) else OUT_OF_ORDER
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -82,6 +84,10 @@ def build_parser() -> argparse.ArgumentParser:
     command = _add_command(commands, "superseded", _superseded)
     command.add_argument("--job", required=True, help="the output folder of a streaming job")
 
+    command = _add_command(commands, "compact", _compact)
+    command.add_argument("--store", required=True, help="the folder `store` in the output of a behavior-store job")
+    command.add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES, help="default: %(default)s")
+
     command = _add_command(commands, "ingest", _ingest)
     command.add_argument("feed", choices=FEEDS)
     _add_line_input(command)
@@ -107,22 +113,19 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job = args.target.create(spark, args.output, **_parameters(args))
-
-    def open_stream(address: str, table: str) -> DataFrame:
-        if args.format == "topic" or address.startswith(KAFKA_SCHEME):
-            return open_topic(address).stream(spark, args.max_files)
-        if args.format == "text":
-            return stream_text(spark, address, args.max_files)
-        return stream_parquet(spark, address, SCHEMAS[table], args.max_files)
-
-    _run(job, list(map(open_stream, args.input, job.inputs)), args)
+    if args.format == "topic" or args.input[0].startswith(KAFKA_SCHEME):
+        _run(job, [open_topic(address).stream(spark, args.max_files) for address in args.input], args)
+    elif args.format == "text":
+        _run(job, [stream_text(spark, path, args.max_files) for path in args.input], args)
+    else:
+        job.run_tables(args.input, max_files=args.max_files, every=args.every)
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     writes_itself = "output" in inspect.signature(args.target).parameters
     rows = args.target(spark, args.data, **_parameters(args), **({"output": args.output} if writes_itself else {}))
     if not args.output:
-        show(rows, args.target.__name__)
+        preview(rows, args.target.__name__)
     elif not writes_itself:
         rows.write.parquet(args.output)
 
@@ -136,15 +139,20 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.output:
         rows.write.format(args.format).option("header", True).save(args.output)
     else:
-        show(rows, args.table or "result")
+        preview(rows, args.table or "result")
 
 
 def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the old table versions that earlier runs of a streaming job left behind, which are safe to delete."""
-    for table in open_job(spark, args.job).tables.values():
-        if isinstance(table, VersionedTable):
-            for folder in table.superseded():
-                print(folder)
+    for path in open_job(spark, args.job).superseded():
+        print(path)
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fold each day's small files in a behaviour store into few, and print the days that were rewritten."""
+    for day, (before, after) in behavior_store(spark, args.store).compact(args.target_bytes).items():
+        if before != after:
+            print(f"event_day={day} files_before={before} files_after={after}")
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -215,6 +223,8 @@ def _add_parameters(command: argparse.ArgumentParser, target: Callable) -> None:
             (kind,) = set(typing.get_args(kind)) - {types.NoneType}
         if kind is bool:
             command.add_argument(option, action="store_true")
+        elif parameter.default is parameter.empty:
+            command.add_argument(option, type=_PARSERS[kind], required=True)
         else:
             command.add_argument(option, type=_PARSERS[kind], default=parameter.default, help="default: %(default)s")
     command.set_defaults(parameter_names=[parameter.name for parameter in parameters])
