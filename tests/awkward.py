@@ -36,7 +36,8 @@ def write_tables(folder):
         "login_lines": _lines(rng, logins, _comma_line),
     }
     stored = {name: _stored(rng, rows) for name, rows in tables.items()}
-    return data_folder(folder, marketing_events=_promotions(rng), **stored)
+    verdicts = [(user, user % 3 != 0, user % 2 == 0) for user in (*range(1, 12), 99)]
+    return data_folder(folder, marketing_events=_promotions(rng), ad_user_reviews=verdicts, **stored)
 
 
 def _times(rng, count, pauses):

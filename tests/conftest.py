@@ -1,10 +1,13 @@
 import os
 
+import pyarrow.parquet as pq
 import pytest
 
 from clickweir.operators.skew import MIN_SLICE_ROWS_SETTING
 from clickweir.session import LARGE_INPUT_BYTES_SETTING, SHARED_FOLDER_SETTING, build_session
+from clickweir.sources.tables import SCHEMAS, stream_parquet
 from tests import awkward
+from tests.support import arrow_table, numbered
 
 
 @pytest.fixture(scope="session")
@@ -75,3 +78,19 @@ def settings(spark):
 def as_if_large(settings):
     """Have even small tables split their hot keys and take the other detours that large ones do."""
     settings({MIN_SLICE_ROWS_SETTING: "5", LARGE_INPUT_BYTES_SETTING: "0"})
+
+
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """Hand a job more rows, numbered on from the earlier ones, and run it until it has dealt with them."""
+    inbox, delivered = tmp_path / "inbox", []
+    inbox.mkdir()
+
+    def deliver_to(job, rows):
+        schema, known = SCHEMAS[job.inputs[0]], len(delivered)
+        delivered.extend(rows)
+        if rows:
+            pq.write_table(arrow_table(schema, numbered(delivered)[known:]), inbox / f"{known}.parquet")
+        return job.run(stream_parquet(spark, str(inbox), schema))
+
+    return deliver_to

@@ -8,7 +8,7 @@ import pytest
 from clickweir.plans.feeds.ingest import ingest, read_quarantine
 from clickweir.plans.feeds.transport import TopicTail, behavior_archive_replay
 from clickweir.sources.feeds import ACCESS, BEHAVIOR, LOGINS, MalformedLineError
-from clickweir.sources.lines import read_text
+from clickweir.sources.lines import number_lines, read_text
 from clickweir.sources.tables import LINES, read_table
 from clickweir.sources.topics import FolderTopic, KafkaTopic, open_topic
 from tests.support import frame, midnight, numbered, tuples
@@ -101,6 +101,16 @@ def test_a_rerun_of_a_load_adds_no_rows_and_keeps_other_loads(spark, tmp_path):
     assert days == ["event_day=1970-01-01", "event_day=1970-01-02"]
 
 
+@pytest.mark.parametrize("strict", [False, True])
+def test_a_repaired_load_leaves_nothing_of_the_broken_one(spark, tmp_path, strict):
+    load = "week 1/[a]*"
+    ingest(frame(spark, LINES, [(7, "1,ip,fail,5"), (8, "broken")]), LOGINS, str(tmp_path), "other")
+    ingest(lines_of(spark, ["1,ip,fail,5", "broken"]), LOGINS, str(tmp_path), load)
+    table = ingest(lines_of(spark, ["1,ip,fail,86405", "2,ip,fail,86406"]), LOGINS, str(tmp_path), load, strict)
+    assert tuples(table, "seq", "ts") == [(1, 86_405), (2, 86_406), (7, 5)]
+    assert tuples(read_quarantine(spark, str(tmp_path)), "seq") == [(8,)]
+
+
 def test_a_strict_load_names_the_first_bad_line_and_writes_nothing(spark, tmp_path):
     with pytest.raises(MalformedLineError, match="line 2 is malformed"):
         ingest(lines_of(spark, ["1,ip,fail,5", "x,ip,fail,5", ""]), LOGINS, str(tmp_path), "load", strict=True)
@@ -139,8 +149,8 @@ def test_a_kafka_address_becomes_connector_options():
         open_topic("kafka://one.invalid:9092")
 
 
-def test_kafka_records_of_a_partition_keep_their_order(spark):
-    early, late = datetime(2024, 3, 1, 10), datetime(2024, 3, 1, 11)
-    rows = [(late, 0, 8, None), (early, 0, 7, "é".encode()), (early, 0, 6, b"first")]
+def test_kafka_records_keep_their_offset_order_when_timestamps_fall(spark):
+    hours = [(11, 0, 8, None), (10, 0, 7, "é".encode()), (12, 0, 6, b"first"), (9, 1, 3, b"early"), (13, 1, 4, b"late")]
+    rows = [(datetime(2024, 3, 1, hour), *record) for hour, *record in hours]
     records = spark.createDataFrame(rows, "timestamp timestamp, partition int, offset bigint, value binary")
-    assert [row.line for row in KafkaTopic.decode(records).orderBy("arrival").collect()] == ["first", "é", None]
+    assert tuples(number_lines(KafkaTopic.decode(records))) == numbered(["early", "first", "é", None, "late"])

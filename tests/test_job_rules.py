@@ -3,7 +3,6 @@
 import time
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,28 +12,10 @@ from clickweir.plans.logins import sql as login_sql
 from clickweir.plans.logins.live import ConsecutiveFailures, FailureBursts, FailurePattern
 from clickweir.plans.visitors.live import AbandonedCarts, PageViews
 from clickweir.plans.web.live import SiteVisits, TopUrls, UrlCountRevisions
-from clickweir.session import BROADCAST_ROWS_SETTING, DEFAULT_BROADCAST_ROWS, shared_folder
+from clickweir.session import BATCH_BYTES_SETTING, BROADCAST_ROWS_SETTING, DEFAULT_BROADCAST_ROWS, shared_folder
 from clickweir.sources.feeds import MalformedLineError
-from clickweir.sources.tables import SCHEMAS, stream_parquet
-from clickweir.streaming.job import BATCH_BYTES_SETTING
 from clickweir.streaming.tables import VersionedTable
-from tests.support import arrow_table, assert_matches_sql, data_folder, frame, numbered, tuples
-
-
-@pytest.fixture
-def deliver(spark, tmp_path):
-    """Hand a job more rows, numbered on from the earlier ones, and run it until it has dealt with them."""
-    inbox, delivered = tmp_path / "inbox", []
-    inbox.mkdir()
-
-    def deliver_to(job, rows):
-        schema, known = SCHEMAS[job.inputs[0]], len(delivered)
-        delivered.extend(rows)
-        if rows:
-            pq.write_table(arrow_table(schema, numbered(delivered)[known:]), inbox / f"{known}.parquet")
-        return job.run(stream_parquet(spark, str(inbox), schema))
-
-    return deliver_to
+from tests.support import assert_matches_sql, data_folder, frame, numbered, tuples
 
 
 def test_hot_items_break_ties_by_id_and_print_a_board_per_window(spark, deliver, capsys):
@@ -116,6 +97,7 @@ def test_the_cap_carries_on_across_micro_batches_until_a_day_is_forgotten(spark,
 
     assert tuples(warnings, "seq", "user_id") == [(7, 3), (11, 2), (13, 1)]
     assert tuples(job.passed.read(), "seq") == [(seq,) for seq in (1, 2, 3, 4, 5, 6, 12, 16)]
+    assert tuples(job.late.read(), "seq") == [(9,)]
 
 
 def test_province_counts_leave_out_capped_clicks_and_label_both_outputs(spark, deliver, capsys):
@@ -124,7 +106,7 @@ def test_province_counts_leave_out_capped_clicks_and_label_both_outputs(spark, d
     assert tuples(counts) == [(5, "", 1), (5, "north", 1)]
     assert tuples(job.warnings.read(), "seq") == [(2,)]
     printed = capsys.readouterr().out
-    assert "|count" in printed and "|blacklist" in printed
+    assert printed.count("count> ") == 2 and printed.count("blacklist> ") == 1
 
 
 def test_the_wall_clock_cap_ignores_the_times_that_clicks_carry(spark, deliver):
@@ -192,7 +174,8 @@ def test_a_lateness_bound_drops_views_of_forgotten_hours(spark, deliver, capsys)
     job = PageViews.create(spark, lateness=60, console=True)
     deliver(job, ["1,1,1,pv,3599", "1,1,1,pv,3600", "1,1,1,pv,7200"])
     assert tuples(deliver(job, ["1,1,1,pv,10", "1,1,1,pv,3610"])) == [(3600, 1), (7200, 2), (10800, 1)]
-    assert "|pv count" in capsys.readouterr().out
+    assert tuples(job.late.read(), "ts") == [(10,)]
+    assert "pv count> " in capsys.readouterr().out
 
 
 def test_a_strict_job_stops_at_a_bad_line_and_can_go_on_leniently(spark, deliver, tmp_path):

@@ -73,6 +73,11 @@ def test_propensity_ranks_the_next_days_buyers_without_seeing_that_day(spark, sa
     assert scores_by_user(purchase_propensity(spark, blind)) == pytest.approx(scores, abs=1e-9)
 
 
+def test_propensity_ranks_better_with_more_users(spark, large_dir, tmp_path):
+    purchase_propensity(spark, large_dir, f"{tmp_path}/out")
+    assert spark.read.json(f"{tmp_path}/out/quality").first().roc_auc >= 0.75
+
+
 def test_personal_lists_beat_the_most_viewed_items(spark, sample_dir, tmp_path):
     views = sql.views("user_id", "item_id")
     seen = set(query(sample_dir, f"SELECT user_id, item_id FROM {views} WHERE {BEFORE_CUTOFF}"))
@@ -153,6 +158,17 @@ def test_stray_times_do_not_move_the_forecast(spark, tmp_path):
     assert forecast == pytest.approx([10 * hour for hour in range(24)], abs=3)
 
 
+def test_the_forecast_learns_from_history_of_any_age(spark, tmp_path):
+    times = [CUTOFF - day * 86_400 + hour * 3600 for day in (15, 16, 17, 400) for hour in range(24) for _ in range(5)]
+    data_dir = data_folder(tmp_path, behavior_log=numbered([(1, 1, 1, "pv", ts) for ts in times]))
+    assert [views for _, views, _ in tuples(page_view_forecast(spark, data_dir))] == pytest.approx([5] * 24)
+
+
+def test_the_forecast_is_closer_on_more_traffic(spark, large_dir):
+    hours = tuples(page_view_forecast(spark, large_dir))
+    assert sum(abs(forecast - views) for _, forecast, views in hours) <= 0.2 * sum(views for _, _, views in hours)
+
+
 def test_unusual_logins_score_higher(spark, tmp_path):
     # A made-up account that logs in from home every morning.
     home, elsewhere, morning, night = "198.51.100.1", "198.51.100.2", 9 * 3600, 2 * 3600
@@ -166,7 +182,7 @@ def test_unusual_logins_score_higher(spark, tmp_path):
 
 def test_every_login_gets_one_finite_score(spark, awkward_dir, as_if_large):
     scores = tuples(login_anomaly_scores(spark, awkward_dir), "seq", "score")
-    assert [(seq,) for seq, _ in scores] == query(awkward_dir, f"SELECT seq FROM {sql.LOGINS} ORDER BY seq")
+    assert [(seq,) for seq, _ in scores] == query(awkward_dir, "SELECT seq FROM login_log ORDER BY seq")
     assert all(0 <= score < math.inf for _, score in scores)
 
 

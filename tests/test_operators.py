@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from clickweir.operators.capping import Cap
 from clickweir.operators.lateness import with_newest_time
 from clickweir.operators.ordered import as_of, with_previous, with_running
+from clickweir.operators.sequences import with_opening_time
 from clickweir.operators.skew import SLICE, Salting, Slicing, with_group_totals
 from clickweir.operators.windows import (
     Windows,
@@ -186,3 +187,15 @@ def test_a_cap_lets_the_first_events_through(spark, limit):
     cap, rows = Cap(("key",), limit, period=0), frame(spark, EVENTS, events)
     assert tuples(cap.passing(rows), "seq") == [(seq,) for seq in position if position[seq] <= limit]
     assert tuples(cap.warnings(rows), "seq") == [(seq,) for seq in position if position[seq] == limit + 1]
+
+
+@pytest.mark.parametrize("length", [3, 900])
+def test_periods_of_an_account_that_fails_every_second_for_a_day(spark, length):
+    rng = random.Random(0)
+    times = {0: range(86_400)} | {key: sorted(rng.sample(range(-2_000, 2_000), 40)) for key in range(1, 50)}
+    expected = []
+    for key, own in times.items():
+        openings = accumulate(own, lambda opened, ts: ts if ts - opened >= length else opened)
+        expected += [(key, ts, opened) for ts, opened in zip(own, openings)]
+    instants = frame(spark, "key bigint, ts timestamp", [row[:2] for row in expected])
+    assert tuples(with_opening_time(instants, ["key"], length * 1_000_000)) == expected

@@ -6,6 +6,7 @@ from clickweir.plans.ads import reports as ads
 from clickweir.plans.ads import sql as ad_sql
 from clickweir.plans.feeds import disorder, ingest, transport
 from clickweir.plans.feeds import sql as feed_sql
+from clickweir.plans.items import baskets
 from clickweir.plans.items import reports as items
 from clickweir.plans.items import sql as item_sql
 from clickweir.plans.logins import reports as logins
@@ -16,7 +17,7 @@ from clickweir.plans.overview import reports as overview
 from clickweir.plans.overview import sql as overview_sql
 from clickweir.plans.visitors import reports as visitors
 from clickweir.plans.visitors import sql as visitor_sql
-from clickweir.plans.web import navigation
+from clickweir.plans.web import identity, navigation
 from clickweir.plans.web import reports as web
 from clickweir.plans.web import sql as web_sql
 from tests.support import assert_matches_sql, data_folder, plan_of
@@ -41,6 +42,7 @@ STATEMENTS = {
     items.mean_event_time: item_sql.MEAN_VIEW_TIMES,
     items.next_viewed_items: item_sql.NEXT_VIEWED_ITEMS,
     items.purchase_funnel: item_sql.PURCHASE_FUNNEL,
+    baskets.basket_rules: item_sql.BASKET_RULES,
     visitors.hourly_traffic_backfill: visitor_sql.HOURLY_TRAFFIC,
     visitors.sliding_unique_visitors: visitor_sql.SLIDING_UNIQUE_VISITORS,
     visitors.daily_active_visitors: visitor_sql.DAILY_ACTIVE_VISITORS,
@@ -55,9 +57,11 @@ STATEMENTS = {
     web.ip_rate_offenders: web_sql.RATE_OFFENDERS,
     navigation.page_transitions: web_sql.PAGE_TRANSITIONS,
     navigation.page_click_depth: web_sql.PAGE_DEPTHS,
+    identity.request_identity_job: web_sql.IDENTIFIED_REQUESTS,
     marketing.marketing_rollup: marketing_sql.HOURLY_ROLLUP,
     marketing.marketing_funnel: marketing_sql.CHANNEL_FUNNEL,
     marketing.install_attribution: marketing_sql.ATTRIBUTED_INSTALLS,
+    marketing.install_survival: marketing_sql.INSTALL_SURVIVAL,
     ads.ad_click_verdicts: ad_sql.CLICK_VERDICTS,
     ads.ad_cap_effect_by_province: ad_sql.CAP_EFFECT,
     ads.ad_lifetime_cap: ad_sql.LIFETIME_CAP,

@@ -1,8 +1,12 @@
 """Every exact streaming job against its brute-force SQL, in one go and across restarts and crashes."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from clickweir.plans.ads import live as ads
+from clickweir.plans.ads import restatement
 from clickweir.plans.ads import sql as ad_sql
 from clickweir.plans.feeds import sql as feed_sql
 from clickweir.plans.feeds import transport
@@ -12,18 +16,21 @@ from clickweir.plans.logins import live as logins
 from clickweir.plans.logins import sql as login_sql
 from clickweir.plans.marketing import live as marketing
 from clickweir.plans.marketing import sql as marketing_sql
+from clickweir.plans.overview import live as overview
+from clickweir.plans.overview import sql as overview_sql
 from clickweir.plans.sql import PARSED_FEEDS
 from clickweir.plans.visitors import live as visitors
 from clickweir.plans.visitors import sql as visitor_sql
 from clickweir.plans.web import live as web
 from clickweir.plans.web import sql as web_sql
+from clickweir.session import BATCH_BYTES_SETTING
 from clickweir.streaming import tables
 from clickweir.streaming.job import FeedJob
-from clickweir.streaming.replay import replay
 from tests.support import assert_matches_sql, data_folder
 
 JOBS = [
     (items.HotItems, items.hot_items_job, item_sql.FEED_HOT_ITEMS),
+    (items.HotItems, items.hot_items_on_time_job, item_sql.FEED_HOT_ITEMS_ON_TIME),
     (items.ItemDailyStats, items.item_daily_stats_merge, item_sql.ITEM_DAILY_STATS),
     (visitors.PageViews, visitors.page_views_job, visitor_sql.FEED_PAGE_VIEWS),
     (visitors.UniqueVisitors, visitors.unique_visitors_job, visitor_sql.FEED_UNIQUE_VISITORS),
@@ -44,9 +51,13 @@ JOBS = [
     (logins.FailurePattern, logins.login_fail_pattern_job, login_sql.FEED_FAILURE_PATTERNS),
     (logins.FailureBursts, logins.login_fail_bursts_job, login_sql.FEED_FAILURE_BURSTS),
     (logins.LoginIncidents, logins.login_incidents_stream, login_sql.INCIDENTS),
+    (logins.FailingAccounts, logins.failing_accounts_feed_job, login_sql.FAILING_ACCOUNT_CHANGES),
+    (restatement.FraudRestatement, restatement.fraud_restatement_job, ad_sql.RESTATED_CLICKS),
+    (overview.ClosedWindows, overview.closed_windows_job, overview_sql.CLOSED_WINDOWS),
+    (overview.AlertOutbox, overview.alert_outbox_job, overview_sql.OUTBOX),
 ]
 
-each_job = pytest.mark.parametrize("job_class, run_stored, statement", JOBS, ids=[job.__name__ for job, _, _ in JOBS])
+each_job = pytest.mark.parametrize("job_class, run_stored, statement", JOBS, ids=[job.__name__ for _, job, _ in JOBS])
 
 
 class Crash(Exception):
@@ -69,31 +80,47 @@ def test_sample_logs(spark, sample_dir, job_class, run_stored, statement):
     assert_matches_sql(run_stored(spark, sample_dir), statement, sample_dir)
 
 
+def grow(data_dir, source_dir, names, third):
+    """Add to each table a file with one more third of its rows, by `seq` where there is one."""
+    for name in names:
+        table = pq.read_table(f"{source_dir}/{name}.parquet")
+        table = table.sort_by("seq") if "seq" in table.column_names else table
+        Path(data_dir, f"{name}.parquet").mkdir(parents=True, exist_ok=True)
+        part = table[len(table) * third // 3 : len(table) * (third + 1) // 3]
+        pq.write_table(part[::-1], f"{data_dir}/{name}.parquet/{third}.parquet")
+    return max(Path(data_dir, f"{name}.parquet/{third}.parquet").stat().st_size for name in names)
+
+
 @each_job
-def test_restarts_and_crashes_change_nothing(
-    spark, awkward_dir, as_if_large, tmp_path, monkeypatch, job_class, run_stored, statement
+def test_resuming_on_grown_tables_and_after_crashes_equals_a_fresh_run(
+    spark, awkward_dir, as_if_large, settings, tmp_path, monkeypatch, job_class, run_stored, statement
 ):
-    """Three increments, each by a new instance. The second dies halfway and the third just before its commit."""
-    parameters = {"archive": awkward_dir} if job_class is items.ItemDailyStats else {}
-    crashes = [None, (tables, "replace_partitions"), (job_class, "process")]
-    for streams, crash in zip(replay(spark, awkward_dir, job_class.inputs, f"{tmp_path}/inbox", 3), crashes):
+    """The tables grow twice. The second run dies halfway and the third just before its first commit.
+
+    That third run has cut its rows in two, and is taken up again with micro-batches of another size.
+    """
+    data_dir = f"{tmp_path}/data"
+    if archive := {items.ItemDailyStats: "behavior_log", restatement.FraudRestatement: "ad_click_log"}.get(job_class):
+        for third in range(3):
+            grow(data_dir, awkward_dir, [archive], third)
+
+    def resume():
+        return run_stored(spark, data_dir, output=f"{tmp_path}/job", partition_seconds=3600)
+
+    for third, crash in enumerate([None, (tables, "replace_partitions"), (job_class, "process")]):
+        added_bytes = grow(data_dir, awkward_dir, job_class.inputs, third)
         if crash:
+            settings({BATCH_BYTES_SETTING: str(added_bytes // third + 1)})
             with monkeypatch.context() as patch, pytest.raises(Crash):
                 crash_after(patch, *crash)
-                job_class.create(spark, f"{tmp_path}/job", **parameters).run(*streams)
-        job = job_class.create(spark, f"{tmp_path}/job", **parameters)
-        result = job.run(*streams)
+                resume()
+            settings({BATCH_BYTES_SETTING: str(10 * added_bytes)})
+        result = resume()
 
     assert_matches_sql(result, statement, awkward_dir)
-    if isinstance(job, FeedJob):
-        rejected = f"SELECT seq, line, reason FROM {PARSED_FEEDS[job.feed.name]} WHERE reason IS NOT NULL"
-        assert_matches_sql(job.quarantine.read(), rejected, awkward_dir)
-
-
-def test_hot_items_as_they_stood_when_each_window_ended(spark, sample_dir, awkward_dir):
-    assert_matches_sql(items.hot_items_on_time_job(spark, sample_dir), item_sql.FEED_HOT_ITEMS_ON_TIME, sample_dir)
-    in_increments = items.HotItems.create(spark, lateness=0).run_stored(awkward_dir, increments=3)
-    assert_matches_sql(in_increments, item_sql.FEED_HOT_ITEMS_ON_TIME, awkward_dir)
+    if issubclass(job_class, FeedJob):
+        rejected = f"SELECT seq, line, reason FROM {PARSED_FEEDS[job_class.feed.name]} WHERE reason IS NOT NULL"
+        assert_matches_sql(job_class.create(spark, f"{tmp_path}/job").quarantine.read(), rejected, awkward_dir)
 
 
 def test_a_failed_write_on_the_side_fails_its_micro_batch(spark, awkward_dir, tmp_path, monkeypatch):
