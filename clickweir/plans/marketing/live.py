@@ -33,10 +33,10 @@ class MarketingByChannel(StreamJob):
         self.closed = self.append_table("closed", self.counts.schema)
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        return promotions(events).select("channel", "behavior", "ts")
+        return promotions(events).select("channel", "behavior", "ts", is_counted_promotion().alias("counts"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        closed = self.sliding.add(batch, batch_id, counted=is_counted_promotion()).closed
+        closed = self.sliding.add(batch, batch_id, counted=F.col("counts")).closed
         self.closed.append(closed, batch_id)
         self.print(closed.orderBy("window_end"), "marketing")
 
