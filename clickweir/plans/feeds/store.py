@@ -41,7 +41,7 @@ class BehaviorStore(StreamJob):
 def event_store_compaction_job(
     spark: SparkSession, data_dir: str, increments: int = 3, target_bytes: int = TARGET_FILE_BYTES, **parameters
 ) -> DataFrame:
-    """Append the behaviour archive to a `BehaviorStore` in `increments`, compact that, and describe each of its days."""
+    """Append the behaviour archive to a `BehaviorStore` in `increments`, compact that, and describe each day."""
     job = BehaviorStore.for_backlog(spark, **parameters)
     job.run_stored(data_dir, increments)
     counts = [(day, *files) for day, files in job.store.compact(target_bytes).items()]

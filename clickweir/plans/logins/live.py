@@ -224,8 +224,8 @@ class FailingAccounts(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         stored = self.cached(self.failing.lookup(batch.select("user_id"), before=batch_id))
-        carried = stored.withColumnsRenamed({"last_seq": "seq", "last_fail_ts": "ts"}).withColumn("is_new", F.lit(False))
-        history = carried.unionByName(batch.withColumn("is_new", F.lit(True)))
+        carried = stored.withColumnsRenamed({"last_seq": "seq", "last_fail_ts": "ts"})
+        history = carried.withColumn("is_new", F.lit(False)).unionByName(batch.withColumn("is_new", F.lit(True)))
         changes = self.cached(streak_changes(history).where("is_new").select(*self.changes.columns), eager=True)
         self.meanwhile(self.changes.append, changes, batch_id)
         latest = top_n(changes, ["user_id"], [F.desc("seq")], 1).where(F.col("change") != "delete")

@@ -77,7 +77,8 @@ def install_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     events = having(read_promotions(spark, data_dir), "user_id")
     first = F.min(F.struct("ts", F.col("channel").isNull(), "channel"))
-    installs = events.where(did(INSTALL)).groupBy("user_id").agg(first.ts.alias("start"), first.channel.alias("channel"))
+    installers = events.where(did(INSTALL)).groupBy("user_id")
+    installs = installers.agg(first.ts.alias("start"), first.channel.alias("channel"))
     removals = events.where(did(UNINSTALL)).select("user_id", "ts")
     ends = (
         Salting.of(removals, ["user_id"])

@@ -65,7 +65,8 @@ WITH installs AS (
     SELECT user_id, us, channel FROM {_OF_USERS} WHERE behavior = 'INSTALL'
     QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY us, channel NULLS LAST) = 1
 ), followed AS (
-    SELECT *, (SELECT min(us) FROM {_OF_USERS} WHERE user_id = i.user_id AND behavior = 'UNINSTALL' AND us >= i.us) AS gone
+    SELECT *,
+        (SELECT min(us) FROM {_OF_USERS} WHERE user_id = i.user_id AND behavior = 'UNINSTALL' AND us >= i.us) AS gone
     FROM installs i
 ), ages AS (
     SELECT channel, ((coalesce(gone, (SELECT max(us) FROM {_OF_USERS})) - us) // 3600000000)::INT AS age_hours,

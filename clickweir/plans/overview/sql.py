@@ -1,6 +1,18 @@
 """What the cross-source reports return, as DuckDB statements."""
 
-from clickweir.plans.sql import CLICKS, COUNTED_PROMOTIONS, LOGINS, archive, day, failure_pairs, in_windows, period, period_end, views, with_newest
+from clickweir.plans.sql import (
+    CLICKS,
+    COUNTED_PROMOTIONS,
+    LOGINS,
+    archive,
+    day,
+    failure_pairs,
+    in_windows,
+    period,
+    period_end,
+    views,
+    with_newest,
+)
 
 HOURLY_OVERVIEW = f"""
 SELECT {period_end(3600)} AS window_end, count(*) FILTER (source = 'view') AS pv, count(DISTINCT visitor) AS uv,

@@ -52,7 +52,7 @@ class EventStore:
         return self._load(self._live(self._records()))
 
     def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> dict[date | None, tuple[int, int]]:
-        """Rewrite the days that have more files than their size calls for. Returns each day's files before and after."""
+        """Rewrite the days with more files than their size calls for. Returns each day's files before and after."""
         records = self._records()
         live = self._live(records)
         sizes = {day: self._file_sizes(day, loads) for day, loads in live.items()}

@@ -230,7 +230,8 @@ class RankingOutputs:
         self._job = job
         self._rankings = rankings
         self._render = partial(leaderboards, key=key, style=style)
-        self.leaderboards = job.versioned_table("leaderboards", "window_end timestamp, board string", rankings.partition)
+        boards = "window_end timestamp, board string"
+        self.leaderboards = job.versioned_table("leaderboards", boards, rankings.partition)
         self.closed = job.append_table("closed", rankings.schema)
 
     def write(self, step: Step, batch_id: int) -> None:

@@ -78,7 +78,7 @@ class BatchTable:
 
 
 class AppendTable(BatchTable):
-    """Results that never change and that no micro-batch reads again. Any Parquet reader can read the folder as it is."""
+    """Results that never change and that no micro-batch reads again. Any Parquet reader can read the folder."""
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a micro-batch's rows."""
@@ -222,7 +222,8 @@ class LogTable(BatchTable):
 
     def folders(self, partitions: Collection[int] | None = None, before: int | None = None) -> list[str]:
         """The folders that `read` reads."""
-        return [self._folder(part, stretch) for part, live in self._live(partitions, before).items() for stretch in live]
+        live = self._live(partitions, before)
+        return [self._folder(part, stretch) for part in live for stretch in live[part]]
 
     def superseded(self) -> list[str]:
         """The folders that were folded into others, except by the last micro-batch, which may yet be repeated."""

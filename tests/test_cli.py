@@ -71,7 +71,7 @@ def test_a_jobs_tables_are_exported_without_their_older_versions(spark, run, tmp
     assert tuples(spark.read.parquet(f"{tmp_path}/copy")) == [(60, 2)]
     assert run("export --job ~/job --table quarantine") == OK
     assert "|second|short" in capsys.readouterr().out
-    with pytest.raises(SystemExit, match="choose from counts, quarantine"):
+    with pytest.raises(SystemExit, match="choose from counts, late, quarantine"):
         run("export --job ~/job --table rankings")
 
 

@@ -49,7 +49,7 @@ def tried(*histories):
     """From one text per user, counted from 1, in which `f7` is a failure at second 7 and `s7` a success."""
     outcomes = {"f": "fail", "s": "success"}
     attempts = [(user, attempt) for user, history in enumerate(histories, 1) for attempt in history.split()]
-    return {"login_log": numbered([(user, "a", outcomes[attempt[0]], float(attempt[1:])) for user, attempt in attempts])}
+    return {"login_log": numbered([(user, "a", outcomes[text[0]], float(text[1:])) for user, text in attempts])}
 
 
 def promoted(*rows):
@@ -234,7 +234,9 @@ CASES = [
     case(
         "a click exactly a day before earns the install",
         marketing.install_attribution,
-        promoted(*[(user, "CLICK", "mail", 0) for user in "uv"], ("u", "INSTALL", "", DAY), ("v", "INSTALL", "", DAY + 1)),
+        promoted(
+            *[(user, "CLICK", "mail", 0) for user in "uv"], ("u", "INSTALL", "", DAY), ("v", "INSTALL", "", DAY + 1)
+        ),
         [("u", DAY, "mail", 0), ("v", DAY + 1, None, None)],
     ),
     case(
@@ -285,7 +287,7 @@ CASES = [
         "a null province is not the total",
         ads.ad_geo_rollup,
         clicked((1, 5, None, 0), (1, 6, None, 0)),
-        [(FIRST, "city", None, "ford", 2, 1), (FIRST, "province", None, None, 2, 1), (FIRST, "total", None, None, 2, 1)],
+        [(FIRST, grain, None, city, 2, 1) for grain, city in (("city", "ford"), ("province", None), ("total", None))],
     ),
     case(
         "failures two seconds apart alert by event time only",
