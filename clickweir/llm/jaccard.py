@@ -7,6 +7,7 @@ shingles (Chaudhuri, Ganti and Kaushik, ICDE 2006). Every pair is then found by
 """
 
 from fractions import Fraction
+from functools import cache
 from math import ceil
 
 import numpy as np
@@ -27,6 +28,9 @@ from clickweir.session import materialize
 CELL_BITS = 23
 MARKED_CELLS = 1 << 19
 
+# A set may ignore one in so many of its shingles, where those alone would bring it into a block.
+SPARE_EVERY = 64
+
 _CELL_MASK = np.uint64((1 << CELL_BITS) - 1)
 _SUMMARY = "struct<n_shingles long, digest binary, rare array<long>, common array<long>>"
 
@@ -115,8 +119,7 @@ def _summaries(texts: DataFrame, width: int, ratio: Fraction) -> DataFrame:
         sets, rare, common = shingle_sets(batch, width), [], []
         for one in sets:
             levels = commonness.value[one & _CELL_MASK]
-            # A similar set lacks fewer of the shingles than this prefix holds.
-            prefix = np.argsort(levels, kind="stable")[: len(one) - ceil(ratio * len(one)) + 1]
+            prefix = np.argsort(levels, kind="stable")[: _prefix_length(len(one), ratio)]
             is_common = levels[prefix] > 0
             rare.append(one[prefix[~is_common]])
             common.append(one[prefix[is_common]])
@@ -134,6 +137,13 @@ def _summaries(texts: DataFrame, width: int, ratio: Fraction) -> DataFrame:
     return summaries.withColumn("digest", F.when(F.col("doc_id").isNotNull(), F.col("digest")))
 
 
+@cache
+def _prefix_length(size: int, ratio: Fraction) -> int:
+    """All the shingles that a similar set can lack, all that the two sets can spare between them, and one more."""
+    lacking = size - ceil(size * ratio)
+    return lacking + ceil(size / SPARE_EVERY) + ceil(size / ratio / SPARE_EVERY) + 1
+
+
 def _placements(prefixes: DataFrame, ratio: Fraction) -> DataFrame:
     """`(block, node)`. Each shingle's block is its lowest node, so the many that near copies share give few blocks."""
 
@@ -146,6 +156,13 @@ def _placements(prefixes: DataFrame, ratio: Fraction) -> DataFrame:
     least, whole = ratio.as_integer_ratio()
     has_peer = (below * whole >= size * least) | (size * whole >= above * least)
     lowest = F.min("node").over(by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    rare = postings("rare").select(lowest.alias("block"), "node", has_peer.alias("has_peer")).where("has_peer")
-    common = with_group_totals(postings("common").drop("size"), ["shingle"], F.min, block="node")
-    return rare.select("block", "node").union(common.select("block", "node"))
+    rare = postings("rare").withColumns({"block": lowest, "has_peer": has_peer}).where("has_peer").drop("has_peer")
+    common = with_group_totals(postings("common"), ["shingle"], F.min, block="node")
+
+    # Long texts share the odd shingle by chance. So each node leaves the blocks that it has least to do with, as far
+    # as its spare shingles go. Those are under half of what it shares with a similar set, so the two still meet.
+    ties = rare.unionByName(common).groupBy("node", "block").agg(F.count("*").alias("ties"), F.min(size).alias("size"))
+    spare = F.least(F.ceil(size / SPARE_EVERY), F.floor((size * least - 1) / (2 * whole)))
+    own = Window.partitionBy("node")
+    is_needed = F.sum("ties").over(own.orderBy("ties", "block")) > F.min(spare).over(own)
+    return ties.withColumn("is_needed", is_needed).where("is_needed").select("block", "node")
