@@ -34,6 +34,8 @@ FURNITURE_WORDS = frozenset(
     "footer header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies "
     "reply share sidebar social sponsor sponsored subscribe".split()
 )
+# In a name like "has-sidebar" these say what lies inside or beside an element, not what it is.
+LAYOUT_WORDS = frozenset("has with without no".split())
 
 # Browsers, too, stop nesting elements at about this depth.
 MAX_DEPTH = 512
@@ -146,10 +148,12 @@ class Page(HTMLParser):
     def _is_marked_as_furniture(self, tag: str, attributes: dict[str, str]) -> bool:
         marks = {tag} & FURNITURE_TAGS
         if attributes:
-            words = _NAME_WORD.findall(f"{attributes.get('class', '')} {attributes.get('id', '')}")
             # Inside running text such words name other things, like a comment in a listing of code.
             if tag not in INLINE and tag not in HEADINGS:
-                marks |= FURNITURE_WORDS.intersection(map(str.lower, words))
+                for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
+                    words = set(map(str.lower, _NAME_WORD.findall(name)))
+                    if words.isdisjoint(LAYOUT_WORDS):
+                        marks |= words & FURNITURE_WORDS
             marks |= FURNITURE_ROLES & {attributes.get("role")}
         # An article's own header is its title.
         return bool(marks - {"header"} if self._open_tags["article"] else marks)
@@ -183,8 +187,9 @@ class Page(HTMLParser):
                 parent.links += element.links + (element.tag == "a")
                 parent.holds_title |= element.holds_title
         for element in self.elements[1:]:
-            # A form or a class like "with-sidebar" around the title and most of the text is the page's frame.
-            is_frame = element.holds_title and 2 * element.chars > self.body.chars and element.is_container
+            # What holds the title, and is an article or most of the text, is the page's frame however it is marked.
+            is_main = element.tag in ("article", "main") or 2 * element.chars > self.body.chars
+            is_frame = element.holds_title and element.is_container and is_main
             element.is_furniture = element.parent.is_furniture or (element.is_furniture and not is_frame)
 
 

@@ -20,6 +20,7 @@ ARTICLE = "".join(f"<p>{paragraph}</p>" for paragraph in PARAGRAPHS)
 TEXT = " ".join(PARAGRAPHS)
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">section {n}</a>' for n in range(8)) + "</ul>"
 REMARKS = "".join(f"<article><p>{prose(seed, 90)}</p></article>" for seed in range(10, 16))
+SCRAPS = "<p> </p> <div> </div> <a> </a> <li> <td> <nav> <![x <!-- < > &# &#99999999999; x".split()
 
 
 @pytest.mark.parametrize(
@@ -28,10 +29,10 @@ REMARKS = "".join(f"<article><p>{prose(seed, 90)}</p></article>" for seed in ran
         f"<div>{LINKS}</div><div><div>{ARTICLE}</div><div>{LINKS}</div></div><div>Small print.</div>",
         f"<table><tr><td>{LINKS}<td>{ARTICLE}<td>Buy now</table>",
         f"<nav>{LINKS}</nav><div>{'<br><br>'.join(PARAGRAPHS)}</div><footer>{prose(9, 300)}</footer>",
-        f'<div id="cookieNotice">{prose(9, 60)}</div><main>{ARTICLE}<section class="comments">{REMARKS}</section></main>',
+        f'<div id="cookieNotice">{prose(9, 60)}</div><main>{ARTICLE}<div class="comments">{REMARKS}</div></main>',
         f'<article>{ARTICLE}<div class="ad-slot">Buy</div><aside>More</aside><form>Name <input></form></article>',
         f'<div>{ARTICLE}<p hidden>no</p><p style="DISPLAY: none">no</p><script>"</p>no"</script><!-- no --></div>',
-        f"<div><div><p>{PARAGRAPHS[0]}<p>{PARAGRAPHS[1]}</div></div>{LINKS}<div><p>{PARAGRAPHS[2]}<p>{PARAGRAPHS[3]}</div>",
+        "<div><div><p>{}<p>{}</div></div>{links}<div><p>{}<p>{}</div>".format(*PARAGRAPHS, links=LINKS),
     ],
     ids=["unmarked", "table", "line breaks", "comments", "inside", "unseen", "in two parts"],
 )
@@ -44,6 +45,7 @@ def test_the_article_is_found_in_any_layout(page):
     [
         f"<header><h1>Site</h1></header><article><header><h1>Title</h1></header><div>{ARTICLE}</div></article>",
         f'<form><div class="with-sidebar"><div><h1>Title</h1>{ARTICLE}</div><div class="sidebar">x</div></div></form>',
+        f'<article class="tag-social"><h1>Title</h1>{ARTICLE}</article><div id="comments">{REMARKS}</div>',
     ],
 )
 def test_an_articles_own_title_stays_and_a_frame_is_not_furniture(page):
@@ -66,7 +68,7 @@ def test_deep_nesting_loses_no_text():
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <a> </a> <li> <td> <nav> <![x <!-- < > &# &#99999999999; x".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_malformed_markup_gives_trimmed_text(parts):
     text = main_text("".join(parts))
     assert text == " ".join(text.split())
@@ -83,7 +85,8 @@ def test_odd_rows(spark):
 
 def test_sample_pages_give_their_article_without_a_shuffle(spark, sample_dir):
     def article(page):
-        return " ".join(html.unescape(re.sub("<[^>]*>", " ", re.search("<article>.*</article>", page, re.S)[0])).split())
+        markup = re.search("<article>.*</article>", page, re.S)[0]
+        return " ".join(html.unescape(re.sub("<[^>]*>", " ", markup)).split())
 
     pages = tuples(read_corpus_table(spark, sample_dir, "pages"))
     texts = page_texts(spark, sample_dir)
