@@ -26,7 +26,7 @@ def embedding_components(
 
     Returns `(vec_id, n_links, component_id, kept)` for every row: `component_id` is the smallest id that links lead
     to, and that row is `kept`. No pair below the threshold is linked. A pair that ties with it is found with
-    probability `recall`, closer ones more surely, and identical vectors always. Every row is indexed; nothing is fitted.
+    probability `recall`, closer ones more surely, and identical vectors always. Every row is indexed.
 
     A row links with nothing if its label is null or its vector is null, zero, or has a null or non-finite component.
     The same goes for a null id, whose component is null and which is kept. Vectors of different lengths never link.

@@ -15,7 +15,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from clickweir.llm.batches import bounds_of, computed, ship_package, slices
 from clickweir.llm.frames import text_or_empty, with_fields

@@ -51,7 +51,8 @@ def test_hashing_for_any_size_keeps_its_recall(rows, length):
 def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     random = np.random.default_rng(0)
     ones = unit_rows(random.standard_normal((1_000, 64)))
-    rows = as_rows(np.vstack([ones, 3 * at_cosine(ones[:500], 0.930001, random), at_cosine(ones[500:], 0.929999, random)]))
+    above, below = at_cosine(ones[:500], 0.930001, random), at_cosine(ones[500:], 0.929999, random)
+    rows = as_rows(np.vstack([ones, 3 * above, below]))
     found, exact = tuples(embedding_components(spark.createDataFrame(rows, EMBEDDINGS))), all_pairs(rows)
     assert all(row == right or row == (row[0], 0, row[0], True) for row, right in zip(found, exact))
     assert sum(row[1] for row in found) >= 0.97 * sum(row[1] for row in exact) > 0
@@ -78,7 +79,8 @@ def test_odd_rows(spark):
 
 
 def test_sample_embeddings(spark, small_dir):
-    assert tuples(similar_embeddings(spark, small_dir)) == all_pairs(read_corpus_table(spark, small_dir, "embeddings").collect())
+    rows = read_corpus_table(spark, small_dir, "embeddings").collect()
+    assert tuples(similar_embeddings(spark, small_dir)) == all_pairs(rows)
 
 
 def test_an_empty_table(spark):

@@ -65,7 +65,8 @@ def test_texts_with_one_digest_are_kept_apart_by_their_witness(spark, monkeypatc
 
 
 def test_comparing_the_texts_catches_what_both_hashes_miss(spark, monkeypatch):
-    monkeypatch.setattr(exact_dedup, "_fingerprints", lambda: [F.lit(b"x").alias("digest"), F.lit("y").alias("witness")])
+    constants = [F.lit(b"x").alias("digest"), F.lit("y").alias("witness")]
+    monkeypatch.setattr(exact_dedup, "_fingerprints", lambda: constants)
     with pytest.raises(DigestCollision):
         exact_duplicates(documents(spark, ["a", "b"]))
 

@@ -19,6 +19,7 @@ from tests.llm.support import DOCS, components_and_links, documents, prose, with
 from tests.support import frame, tuples
 
 RESULT = ["doc_id", "n_shingles", "component_id", "n_links"]
+SMALL_SETS = st.lists(st.sets(st.integers(0, 11), min_size=1), min_size=2, max_size=30)
 
 
 def all_pairs(docs, width, percent):
@@ -89,7 +90,7 @@ def test_an_empty_table(spark):
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.lists(st.sets(st.integers(0, 11), min_size=1), min_size=2, max_size=30), st.integers(0, 29), st.integers(1, 10))
+@given(SMALL_SETS, st.integers(0, 29), st.integers(1, 10))
 def test_the_traversal_loses_no_pair_even_if_all_bits_collide(sets, split, tenths):
     split = split % len(sets) or None
     arrays = [np.array(sorted(one), np.uint64) * np.uint64(32) for one in sets]

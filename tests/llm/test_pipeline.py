@@ -3,6 +3,7 @@
 import pytest
 
 import corpus_pipeline
+from clickweir.llm.__main__ import main
 from clickweir.llm.frames import read_corpus_table
 from clickweir.session import materialize
 from tests.llm.support import library_ids, prose, with_clashing_columns
@@ -48,3 +49,8 @@ def test_an_empty_corpus(spark, tmp_path):
     packed = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, []))
     assert packed.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
     assert packed.collect() == []
+
+
+def test_a_report_from_the_command_line(spark, data_dir):
+    main(["license-findings", "--data", data_dir, "--output", f"{data_dir}/findings"], spark)
+    assert spark.read.parquet(f"{data_dir}/findings").count() == read_corpus_table(spark, data_dir, "documents").count()

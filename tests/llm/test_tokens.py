@@ -23,7 +23,7 @@ from tests.llm.support import DOCS, library_ids, library_tokenizer, prose, with_
 from tests.support import frame, plan_of, tuples
 
 BITS = [*" \n\t\r\x0b\x1c\x85\xa0 　'.,!<|_-é漢😀́²՘", "  ", "'s", "'ll", "the", "12", "<|endoftext|>"]
-TEXTS = st.lists(st.lists(st.sampled_from(BITS) | st.text(max_size=3), max_size=12).map("".join), min_size=1, max_size=4)
+TEXTS = st.lists(st.sampled_from(BITS) | st.text(max_size=3), max_size=12).map("".join)
 
 
 @cache
@@ -37,7 +37,7 @@ def packed(ids):
 
 
 @settings(max_examples=600, deadline=None)
-@given(TEXTS)
+@given(st.lists(TEXTS, min_size=1, max_size=4))
 def test_any_batch_gets_the_ids_and_counts_of_the_library(texts):
     codec, compiled, counter = coders()
     expected = [library_ids(text) for text in texts]
