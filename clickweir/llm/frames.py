@@ -75,16 +75,23 @@ def surviving_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def with_offsets(
-    rows: DataFrame, name: str, weight: Column, groups: Sequence[str], identity: Sequence[str], first: Sequence[str] = ()
+    rows: DataFrame,
+    name: str,
+    weight: Column,
+    groups: Sequence[str],
+    identity: Sequence[str],
+    first: Sequence[str] = (),
+    share: Column | float = 1.0,
 ) -> DataFrame:
     """Line up the rows of each group and add `name`, the total `weight` of the rows ahead.
 
     The line is ordered by the columns `first` and then in a repeatable, random-looking way by `identity`. It is
     cut into buckets by that hash, and only their totals meet, so a group may be of any size. `rows` are read
-    twice, and `groups` and `first` may not be null.
+    twice, and `groups` and `first` may not be null. Knowing each group's `share` of the rows saves the small ones
+    needless buckets.
     """
     draw = F.xxhash64(*identity)
-    bucketed = rows.withColumn(_BUCKET, F.pmod(draw, F.lit(4 * parallelism(rows.sparkSession))))
+    bucketed = rows.withColumn(_BUCKET, F.pmod(draw, F.ceil(F.lit(share) * (4 * parallelism(rows.sparkSession)))))
     stretch = [*groups, *first, _BUCKET]
 
     def ahead(value: Column, keys: Sequence[str], order: Sequence[str | Column]) -> Column:

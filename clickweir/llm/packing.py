@@ -6,6 +6,7 @@ interchangeable, so both steps are planned for the whole corpus at once on the h
 depends on the capacity alone. Spark then numbers the pieces of each length and looks up their places.
 """
 
+import json
 from bisect import bisect_left, bisect_right, insort
 from typing import NamedTuple
 
@@ -59,7 +60,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     placements = plan_packing(histogram, capacity)
     plan = spark.createDataFrame(placements, ", ".join(f"{name} long" for name in Placement._fields))
     plan = F.broadcast(plan) if may_broadcast(spark, len(placements)) else plan
-    ranked = with_offsets(stored, "rank", F.lit(1), ["length"], ["doc_id", "piece"])
+    counts = F.from_json(F.lit(json.dumps([histogram.get(n, 0) for n in range(capacity + 1)])), "array<long>")
+    share = counts[F.col("length").cast("int")] / sum(histogram.values())
+    ranked = with_offsets(stored, "rank", F.lit(1), ["length"], ["doc_id", "piece"], share=share)
     placed = ranked.join(plan, "length").withColumn("nth", F.col("rank") - F.col("first_rank"))
     return placed.where((F.col("nth") >= 0) & (F.col("nth") < F.col("sequences") * F.col("each"))).select(
         "row.*",
