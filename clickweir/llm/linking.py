@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickweir.llm.batches import ship_package
@@ -46,7 +46,7 @@ class Tile:
 def routes_of(placements: DataFrame, nodes: DataFrame) -> DataFrame:
     """The `nodes` `(node, cost, ...)` that `placements` `(block, node)` give company, with their `blocks` added."""
     slice_nodes = whole_setting(nodes.sparkSession, SLICE_NODES_SETTING, DEFAULT_SLICE_NODES)
-    placed = materialize(placements.distinct().join(nodes, "node"), "placements")
+    placed = materialize(_without_overlaps(placements).join(nodes, "node"), "placements")
     sized = with_group_totals(placed, ["block"], F.sum, members=F.lit(1), total_cost="cost")
     slices = F.ceil(F.greatest(F.col("members") / slice_nodes, F.col("total_cost") / SLICE_COST))
     blocks = F.sort_array(F.collect_list(F.struct("block", F.least(slices, F.col("members")).alias("slices"))))
@@ -136,6 +136,20 @@ def common_bits(matrix: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.n
     return counts
 
 
+def _without_overlaps(placements: DataFrame) -> DataFrame:
+    """Merge a block into a lower one that is the lowest of most of its nodes.
+
+    A group of near copies fills many blocks with much the same nodes. Merging loses no pair, and sends them once.
+    """
+    lowest = F.min("block").over(Window.partitionBy("node"))
+    homes = materialize(placements.distinct().withColumn("home", lowest), "homes")
+    votes = homes.groupBy("block", "home").agg(F.count("*").alias("votes"))
+    majority = F.when(2 * F.max("votes") > F.sum("votes"), F.max_by("home", "votes"))
+    moves = votes.groupBy("block").agg(majority.alias("into")).where(F.col("into") != F.col("block"))
+    moved = Salting.of(homes, ["block"]).join(homes, moves, "left")
+    return moved.select(F.coalesce("into", "block").alias("block"), "node").distinct()
+
+
 def _united(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Join the trees of each pair, by hooking the higher root to the lower and flattening, until none is apart."""
     while (apart := roots[left] != roots[right]).any():
