@@ -16,7 +16,7 @@ from clickweir.session import fresh_folder
 from clickweir.sources.files import Files
 
 # Working arrays take some ten times the size of the text, so tasks go through their rows in slices of this size.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -41,8 +41,9 @@ def ship_package(spark: SparkSession) -> None:
 def computed(spark: SparkSession, compute: Callable[[pa.Array], pa.Array], values: Column, data_type: str) -> Column:
     """A column of `compute` applied to bounded slices of `values`, which are strings or binaries and never null."""
 
-    def by_slice(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(part) for part in slices(batch)])
+    def by_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield from map(compute, slices(batch))
 
     ship_package(spark)
     # The mark keeps the optimizer from repeating the call in every expression that uses its result.
@@ -56,6 +57,8 @@ def slices(values: pa.Array) -> Iterator[pa.Array]:
     while start < len(values):
         end = max(start + 1, np.searchsorted(offsets, offsets[start] + SLICE_BYTES, "right") - 1)
         yield values[start:end]
+        # Workers live on between tasks, and Arrow's allocator would hold on to the most that it ever needed.
+        pa.default_memory_pool().release_unused()
         start = end
 
 

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -48,10 +49,7 @@ class ToxicityFilter:
         texts = docs.select("doc_id", "lang", text_or_empty().alias("text"), text_hash().alias("draw"))
         examples = texts.join(lookup(marks), "doc_id")
         in_sample = _sample_rule(examples, max_rows, max_bytes)
-        sample = examples.where(in_sample).groupBy("text").agg(F.max("toxic").alias("toxic"))
-        table = sample.withColumn("draw", text_hash()).toArrow().sort_by("draw")
-        model = TextCnn.fit(table["text"].combine_chunks(), table["toxic"].to_numpy())
-        classifier = spark.sparkContext.broadcast(model)
+        classifier = spark.sparkContext.broadcast(TextCnn.fit(*_collected(examples.where(in_sample))))
         unseen = examples.where(~in_sample).select("lang", "toxic", _score(spark, classifier).alias("score"))
         return cls(classifier, materialize(calibrated_thresholds(unseen), "thresholds"))
 
@@ -101,6 +99,14 @@ def _score(spark: SparkSession, classifier: Broadcast) -> Column:
     return computed(spark, lambda texts: pa.array(classifier.value.scores(texts)), text_or_empty(), "double")
 
 
+def _collected(sample: DataFrame) -> tuple[pa.Array, np.ndarray]:
+    """The distinct texts of the sample and their labels, in a repeatable order. No other copy of them is kept."""
+    distinct = sample.groupBy("draw", "text").agg(F.max("toxic").alias("toxic"))
+    table = distinct.toArrow().sort_by("draw")
+    pa.default_memory_pool().release_unused()
+    return table["text"].combine_chunks(), table["toxic"].to_numpy()
+
+
 def _sample_rule(examples: DataFrame, max_rows: int, max_bytes: int) -> Column:
     """Whether an example is in the sample: the distinct texts with the lowest draws that fit within both bounds."""
     size = F.octet_length("text")
