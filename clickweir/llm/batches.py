@@ -18,10 +18,23 @@ from clickweir.sources.files import Files
 # Working arrays take some ten times the size of the text, so tasks go through their rows in slices of this size.
 SLICE_BYTES = 2 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Get a session ready to run this package's functions in its Python workers.
+
+    Unless the session says otherwise, batches are then sent at about the size of a slice. At Spark's default each
+    task holds several copies of 64 MiB, outside the heap that an executor is sized by.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES * 9 // 10)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Make this package importable in the executors' Python workers, whether or not it is installed there."""
     if spark.sparkContext in _supplied:
         return
@@ -45,7 +58,7 @@ def computed(spark: SparkSession, compute: Callable[[pa.Array], pa.Array], value
         for batch in batches:
             yield from map(compute, slices(batch))
 
-    ship_package(spark)
+    prepare_workers(spark)
     # The mark keeps the optimizer from repeating the call in every expression that uses its result.
     return F.arrow_udf(by_slice, data_type).asNondeterministic()(values)
 
@@ -57,11 +70,16 @@ def slices(values: pa.Array) -> Iterator[pa.Array]:
     while start < len(values):
         end = max(start + 1, np.searchsorted(offsets, offsets[start] + SLICE_BYTES, "right") - 1)
         yield values[start:end]
-        # Workers live on between tasks, and Arrow's allocator would hold on to the most that it ever needed.
-        pa.default_memory_pool().release_unused()
+        _release_memory()
         start = end
 
 
+def _release_memory() -> None:
+    """Workers live on between tasks, and both allocators would hold on to the most that they ever needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def buffers(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of strings or binaries end to end, and the offsets at which they start and the last one ends."""
     values = values.cast(pa.large_binary())

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clickweir.llm.batches import buffers, computed, concatenated
 from clickweir.llm.frames import text_or_empty, with_fields
-from clickweir.llm.vocabulary import Memo, Vocabulary
+from clickweir.llm.vocabulary import MEMO_ENTRIES, Memo, Vocabulary
 
 ID_BYTES = 4
 # tiktoken's time can grow with the square of a pre-token's length, so longer ones go through the priority queue.
@@ -63,9 +63,9 @@ def id_count(ids: Column | str) -> Column:
 class Codec:
     """Encodes and decodes batches. Each Python worker remembers the ids of the words that it has met."""
 
-    def __init__(self, vocabulary: Vocabulary) -> None:
+    def __init__(self, vocabulary: Vocabulary, memo_entries: int = MEMO_ENTRIES) -> None:
         self._vocabulary = vocabulary
-        self._known = Memo()
+        self._known = Memo(memo_entries)
 
     def with_ids(self, docs: DataFrame) -> DataFrame:
         """Add `ids`. What is broadcast is bounded by the vocabulary."""
@@ -115,7 +115,8 @@ class CompiledCodec(Codec):
         joined = [token for _, _, token in vocabulary.merges]
         ordinary = {i for i, text in enumerate(vocabulary.strings) if len(text) > 1 and text not in vocabulary.specials}
         exact = joined == sorted(ordinary) and all(vocabulary.merge(vocabulary.strings[i]) == [i] for i in joined)
-        return cls(vocabulary) if exact else Codec(vocabulary)
+        # A forgotten word costs it little, so it gets by with a smaller memo.
+        return cls(vocabulary, MEMO_ENTRIES // 4) if exact else Codec(vocabulary)
 
     @cached_property
     def _encoding(self) -> tiktoken.Encoding:

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickweir.llm.batches import ship_package
+from clickweir.llm.batches import prepare_workers
 from clickweir.llm.cross_polytope import CrossPolytope, unit_rows
 from clickweir.llm.linking import Pairs, Tile, common_bits, routes_of, search_tiles, with_components
 from clickweir.operators.skew import Salting
@@ -70,7 +70,7 @@ def _placements(vectors: DataFrame, hashing: CrossPolytope) -> DataFrame:
                     at_home = np.arange(buckets.size) % buckets.shape[2] == 0
                     yield pa.record_batch({"bucket": buckets.ravel(), "node": nodes, "at_home": at_home})
 
-    ship_package(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     spaced = vectors.select("node", "content.embedding", F.xxhash64("content.label", "cost").alias("space"))
     postings = materialize(spaced.mapInArrow(probe, "bucket long, node long, at_home boolean"), "buckets")
     hosts = postings.where("at_home").groupBy("bucket").agg(F.min("node").alias("block"))

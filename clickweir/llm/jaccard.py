@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from clickweir.llm.batches import bounds_of, computed, ship_package, slices
+from clickweir.llm.batches import bounds_of, computed, prepare_workers, slices
 from clickweir.llm.frames import listed_documents, surviving_documents, text_hash, text_or_empty
 from clickweir.llm.linking import Pairs, Tile, routes_of, search_tiles, with_components
 from clickweir.llm.shingles import shingle_sets
@@ -94,7 +94,7 @@ def common_shingles(texts: DataFrame, width: int) -> np.ndarray:
                 cells, repeats = np.unique(values[1:][values[1:] == values[:-1]] & _CELL_MASK, return_counts=True)
                 yield pa.record_batch({"cell": cells.astype(np.int32), "repeats": repeats})
 
-    ship_package(texts.sparkSession)
+    prepare_workers(texts.sparkSession)
     counts = texts.select("text").mapInArrow(count, "cell int, repeats long")
     level = (F.log2(F.sum("repeats")) + 1).cast("byte").alias("level")
     cells = materialize(counts.groupBy("cell").agg(level), "common-shingles")

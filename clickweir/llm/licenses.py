@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from clickweir.llm.batches import bounds_of, computed, ship_package, slices
+from clickweir.llm.batches import bounds_of, computed, prepare_workers, slices
 from clickweir.llm.frames import text_or_empty, with_fields
 from clickweir.llm.license_templates import TEMPLATES, Template
 from clickweir.llm.words import NOT_ALPHANUMERIC, Words
@@ -58,7 +58,7 @@ def inverse_document_frequencies(docs: DataFrame, vocabulary: pa.Array) -> np.nd
                 present[:, size] = True
                 yield pa.record_batch({"word": np.arange(size + 1), "documents": present.sum(axis=0)})
 
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     counts = docs.select(text_or_empty().alias("text")).mapInArrow(count, "word long, documents long")
     totals = dict(counts.groupBy("word").sum("documents").collect())
     documents = np.array([totals.get(word, 0) for word in range(size + 1)])

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickweir.llm.batches import ship_package
+from clickweir.llm.batches import prepare_workers
 from clickweir.operators.graphs import connected_components
 from clickweir.operators.skew import Salting, with_group_totals
 from clickweir.session import materialize, whole_setting
@@ -77,7 +77,7 @@ def search_tiles(routed: DataFrame, find_pairs: Callable[[Tile], Pairs]) -> Data
         found = {"node": nodes, "digest": rows["digest"], "root": lowest[roots], "links": links}
         return pa.table(found).filter(links > 0)
 
-    ship_package(routed.sparkSession)
+    prepare_workers(routed.sparkSession)
     in_block = routed.select("*", F.posexplode("blocks").alias("nth", "at"))
     own = F.pmod(F.xxhash64("digest"), F.col("at.slices"))
     in_tile = in_block.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("at.slices") - 1))).select(

@@ -143,13 +143,16 @@ class Vocabulary:
 class Memo(dict):
     """Remembered results for short fragments. It starts afresh when it is full, which bounds its memory."""
 
+    def __init__(self, entries: int = MEMO_ENTRIES) -> None:
+        self._entries = entries
+
     def results(self, fragments: Sequence[bytes], compute: Callable[[bytes], object]) -> list:
         """The result for each of some distinct `fragments`."""
         found = list(map(self.get, fragments))
         for place in [place for place, result in enumerate(found) if result is None]:
             fragment = fragments[place]
             found[place] = compute(fragment)
-            if len(self) >= MEMO_ENTRIES:
+            if len(self) >= self._entries:
                 self.clear()
             if len(fragment) <= MEMO_KEY_BYTES:
                 self[fragment] = found[place]

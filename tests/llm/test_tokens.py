@@ -13,7 +13,6 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from clickweir.llm import vocabulary as vocabulary_module
 from clickweir.llm.bpe import Codec, CompiledCodec, decode_ids, encode_texts
 from clickweir.llm.frames import read_corpus_table
 from clickweir.llm.reports import document_lengths, token_digests
@@ -77,9 +76,8 @@ def test_other_kinds_of_tokenizer_are_refused():
         Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
-def test_the_memo_stays_bounded(monkeypatch):
-    monkeypatch.setattr(vocabulary_module, "MEMO_ENTRIES", 3)
-    memo = Memo()
+def test_the_memo_stays_bounded():
+    memo = Memo(entries=3)
     assert memo.results([b"x" * size for size in range(100)], len) == list(range(100))
     assert len(memo) <= 3
 
