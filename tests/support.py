@@ -73,8 +73,8 @@ def connect(data_dir):
     """DuckDB with the tables of a data folder as views."""
     database = duckdb.connect()
     database.sql("SET TimeZone = 'UTC'")
-    for name in SCHEMAS:
-        database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        database.read_parquet(str(path)).create_view(path.stem)
     return database
 
 
