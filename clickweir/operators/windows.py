@@ -11,7 +11,7 @@ Spans are aggregated before their first shuffle, which leaves a key with one row
 however hot it is. Everything after that is partitioned by key and stretch of time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,6 +22,11 @@ from clickweir.operators.ranking import top_n
 from clickweir.operators.stacking import stacked
 from clickweir.session import is_large, materialize, parallelism
 
+# Runs of any length are first found within blocks of so many windows, each a key's share of one task.
+BLOCK_WINDOWS = 1 << 14
+
+Aggregate = Callable[[str], Column]
+
 
 @dataclass(frozen=True)
 class Windows:
@@ -128,10 +133,26 @@ def count_runs(spans: DataFrame, keys: Sequence[str], windows: Windows) -> DataF
     return _accumulate(_changes(spread, groups, counts), groups, counts).drop("_block")
 
 
-def longest_runs(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+def longest_runs(spans: DataFrame, keys: Sequence[str], block: int = BLOCK_WINDOWS) -> DataFrame:
     """Turn spans into runs that end only where the key's count changes."""
-    changes = _changes(spans, keys, ["cnt"]).groupBy(*keys, "at").agg(F.sum("cnt").alias("cnt"))
-    return _accumulate(changes.where(F.col("cnt") != 0), keys, ["cnt"])
+    groups = [*keys, "_block"]
+    pieces = cut_spans(spans, block).withColumn("_block", _block_of("first", block))
+    changes = _changes(pieces, groups, ["cnt"]).groupBy(*groups, "at").agg(F.sum("cnt").alias("cnt"))
+    runs = _accumulate(changes.where(F.col("cnt") != 0), groups, ["cnt"]).drop("_block")
+    return _stitched(runs, [*keys, "cnt"], block, {})
+
+
+def spells(
+    rows: DataFrame, keys: Sequence[str], windows: Windows, block: int = BLOCK_WINDOWS, **summaries: Aggregate
+) -> DataFrame:
+    """`(keys, first, last)` for each unbroken stretch of windows in which a key has its one row of `rows`.
+
+    Rows name their window by `window_end`. `summaries` maps more columns to `F.min`, `F.max` or `F.sum`.
+    """
+    number = windows.first("window_end") - 1
+    single = rows.select(*keys, number.alias("first"), number.alias("last"), *summaries)
+    runs = _joined_up(single.withColumn("_block", _block_of("first", block)), [*keys, "_block"], summaries)
+    return _stitched(runs.drop("_block"), keys, block, summaries)
 
 
 def per_window(runs: DataFrame, windows: Windows) -> DataFrame:
@@ -236,6 +257,20 @@ def _accumulate(changes: DataFrame, groups: Sequence[str], counts: Sequence[str]
     return runs.where((F.col("first") <= F.col("last")) & (F.greatest(F.lit(0), *counts) > 0))
 
 
+def _joined_up(runs: DataFrame, keys: Sequence[str], summaries: dict[str, Aggregate]) -> DataFrame:
+    """Merge a key's runs that follow directly on each other. Those have equally many windows missing before them."""
+    so_far = Window.partitionBy(*keys).orderBy("first").rowsBetween(Window.unboundedPreceding, 0)
+    missing = F.col("last") - F.sum(F.col("last") - F.col("first") + 1).over(so_far)
+    merged = [aggregate(name).alias(name) for name, aggregate in {"first": F.min, "last": F.max, **summaries}.items()]
+    return runs.withColumn("_missing", missing).groupBy(*keys, "_missing").agg(*merged).drop("_missing")
+
+
+def _stitched(runs: DataFrame, keys: Sequence[str], block: int, summaries: dict[str, Aggregate]) -> DataFrame:
+    """Mend the runs that blocks cut apart. Only those at a block's edge meet, two per key and block at most."""
+    at_edge = (F.col("first") % block == 0) | ((F.col("last") + 1) % block == 0)
+    return runs.where(~at_edge).unionByName(_joined_up(runs.where(at_edge), keys, summaries))
+
+
 def _aligned_cells(runs: DataFrame) -> DataFrame:
     """Cut each run into the fewest cells that are a power of two long and start at a multiple of it.
 

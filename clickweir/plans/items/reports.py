@@ -8,7 +8,7 @@ from clickweir.operators.funnels import funnel
 from clickweir.operators.ordered import with_previous
 from clickweir.operators.ranking import leaderboards, top_n
 from clickweir.operators.sequences import BY_EVENT_TIME
-from clickweir.operators.windows import Windows, distinct_spans, event_spans, longest_runs, sliding_top
+from clickweir.operators.windows import Windows, distinct_spans, event_spans, longest_runs, sliding_top, spells
 from clickweir.plans.events import BUY, CART, FAVOURITE, VIEW, did, having, read_views
 from clickweir.plans.items.rules import BOARD, SIZE, SLIDE, TOP
 from clickweir.session import materialize
@@ -57,28 +57,17 @@ def hot_item_spells(
     spark: SparkSession, data_dir: str, size: int = SIZE, slide: int = SLIDE, top: int = TOP
 ) -> DataFrame:
     """Each unbroken stay of an item on the hot list: when it came and left, its best rank and its peak."""
-    ranking = hot_items(read_views(spark, data_dir, "item_id"), Windows(size, slide), top)
-    # Along consecutive windows, the time and the row number advance together, so their difference is constant.
-    appearance = F.row_number().over(Window.partitionBy("item_id").orderBy("window_end")).cast("bigint")
-    spells = ranking.withColumn("spell", F.unix_seconds("window_end") - appearance * slide)
-    return (
-        spells.groupBy("item_id", "spell")
-        .agg(
-            F.min("window_end").alias("first_window_end"),
-            F.max("window_end").alias("last_window_end"),
-            F.min("rank").alias("best_rank"),
-            F.max("cnt").alias("peak_cnt"),
-        )
-        .drop("spell")
-    )
+    windows = Windows(size, slide)
+    ranking = hot_items(read_views(spark, data_dir, "item_id"), windows, top)
+    stays = spells(ranking, ["item_id"], windows, rank=F.min, cnt=F.max)
+    return _with_window_ends(stays, windows).withColumnsRenamed({"rank": "best_rank", "cnt": "peak_cnt"})
 
 
 def item_view_count_history(spark: SparkSession, data_dir: str, size: int = SIZE, slide: int = SLIDE) -> DataFrame:
     """Every item's sliding view count, stored compactly as the stretches of windows in which it is constant."""
     windows = Windows(size, slide)
     runs = longest_runs(event_spans(read_views(spark, data_dir, "item_id"), ["item_id"], windows), ["item_id"])
-    first, last = windows.end(F.col("first")), windows.end(F.col("last"))
-    return runs.select("item_id", first.alias("first_window_end"), last.alias("last_window_end"), "cnt")
+    return _with_window_ends(runs, windows)
 
 
 def hot_items_per_category(spark: SparkSession, data_dir: str, size: int = HOUR, top: int = TOP) -> DataFrame:
@@ -133,5 +122,10 @@ def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel(events, ["user_id", "item_id"], BY_EVENT_TIME, steps, by="item_id")
 
 
+def _with_window_ends(runs: DataFrame, windows: Windows) -> DataFrame:
+    ends = {name: windows.end(F.col(name)) for name in ("first", "last")}
+    return runs.withColumns(ends).withColumnsRenamed({name: f"{name}_window_end" for name in ends})
+
+
 def _views_per_period(item_views: DataFrame, size: int, *keys: str) -> DataFrame:
     return item_views.groupBy(period_end("ts", size).alias("window_end"), *keys).agg(F.count("*").alias("cnt"))
