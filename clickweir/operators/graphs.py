@@ -83,16 +83,16 @@ def bipartite_core(edges: DataFrame, degrees: dict[str, int]) -> DataFrame:
 def shortest_depths(edges: DataFrame, start: DataFrame) -> DataFrame:
     """`(node, depth)`: the fewest directed edges `(src, dst)` from a `node` of `start` to each reachable node."""
     edges = materialize(edges.select("src", "dst"), "edges")
-    salting = Salting.of(edges, ["src"])
     passes = _Passes("depths")
     depth = 0
     reached, level = passes.save(start.select("node", F.lit(0).alias("depth")), found=F.count("*"))
-    while level["found"]:
-        frontier = reached.where(F.col("depth") == depth).select(F.col("node").alias("src"))
-        depth += 1
-        beyond = salting.join(edges, frontier).select(F.col("dst").alias("node"), F.lit(depth).alias("depth"))
-        nearest = reached.unionByName(beyond).groupBy("node").agg(F.min("depth").alias("depth"))
-        reached, level = passes.save(nearest, found=F.count_if(F.col("depth") == depth))
+    with Salting.of(edges, ["src"]).repeated_joins(edges) as edges_from:
+        while level["found"]:
+            frontier = reached.where(F.col("depth") == depth).select(F.col("node").alias("src"))
+            depth += 1
+            beyond = edges_from(frontier).select(F.col("dst").alias("node"), F.lit(depth).alias("depth"))
+            nearest = reached.unionByName(beyond).groupBy("node").agg(F.min("depth").alias("depth"))
+            reached, level = passes.save(nearest, found=F.count_if(F.col("depth") == depth))
     return reached
 
 
@@ -106,7 +106,6 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8,
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
     edges = materialize(edges.select("src", "dst", "share"), "edges")
-    salting = Salting.of(edges, ["src"])
     uniform = (
         edges.withColumn("node", F.explode(F.array("src", "dst")))
         .groupBy("node")
@@ -122,13 +121,14 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8,
     }
     passes = _Passes("page-rank")
     state, seen = passes.save(uniform, **measures)
-    while seen["nodes"] and seen["moved"] > tolerance * seen["total"]:
-        jump = (seen["total"] - damping * seen["linked"]) / seen["nodes"]
-        jumps = state.select("node", "leads_on", F.col("score").alias("earlier"), F.lit(jump).alias("score"))
-        for _ in range(steps_per_pass):
-            inflow = salting.join(edges, state.select(F.col("node").alias("src"), "score")).select(
-                F.col("dst").alias("node"), (F.col("score") * F.col("share") * damping).alias("score")
-            )
-            state = jumps.unionByName(inflow, allowMissingColumns=True).groupBy("node").agg(*per_node)
-        state, seen = passes.save(state, **measures)
+    with Salting.of(edges, ["src"]).repeated_joins(edges) as edges_from:
+        while seen["nodes"] and seen["moved"] > tolerance * seen["total"]:
+            jump = (seen["total"] - damping * seen["linked"]) / seen["nodes"]
+            jumps = state.select("node", "leads_on", F.col("score").alias("earlier"), F.lit(jump).alias("score"))
+            for _ in range(steps_per_pass):
+                inflow = edges_from(state.select(F.col("node").alias("src"), "score")).select(
+                    F.col("dst").alias("node"), (F.col("score") * F.col("share") * damping).alias("score")
+                )
+                state = jumps.unionByName(inflow, allowMissingColumns=True).groupBy("node").agg(*per_node)
+            state, seen = passes.save(state, **measures)
     return state.select("node", (F.col("score") / (seen["total"] or 1.0)).alias("score"))

@@ -5,7 +5,8 @@ and never a result: the same rows come out whichever keys it calls hot and where
 """
 
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -109,12 +110,36 @@ class Salting:
 
         Rows are salted by their content, so that a retried task sends them to the same place.
         """
+        return self._joined(self._spread(many), one, how)
+
+    @contextmanager
+    def repeated_joins(self, many: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+        """Within a `with` block, a function that does the inner `join` of `many` without shuffling it again.
+
+        `many` is salted, partitioned and sorted once, and cached. It should be a stored table, from which Spark can
+        rebuild what a lost executor held. Store the results before the block ends.
+        """
+        on = self._join_keys()
+        placed = self._spread(many).repartition(parallelism(many.sparkSession), *on).sortWithinPartitions(*on).persist()
+        try:
+            yield lambda one: self._joined(placed, one, "inner")
+        finally:
+            placed.unpersist()
+
+    def _join_keys(self) -> list[str]:
+        return [*self.keys, _SALT] if self.hot else list(self.keys)
+
+    def _salts_of_key(self) -> Column:
+        return F.when(_key_hash(self.keys).isin(set(self.hot)), self.salts).otherwise(1)
+
+    def _spread(self, many: DataFrame) -> DataFrame:
+        return many.withColumn(_SALT, F.pmod(F.hash(*many.columns), self._salts_of_key())) if self.hot else many
+
+    def _joined(self, spread: DataFrame, one: DataFrame, how: str) -> DataFrame:
         if not self.hot:
-            return many.join(one, list(self.keys), how)
-        salts = F.when(_key_hash(self.keys).isin(set(self.hot)), self.salts).otherwise(1)
-        spread = many.withColumn(_SALT, F.pmod(F.hash(*many.columns), salts))
-        copied = one.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-        return spread.join(copied, [*self.keys, _SALT], how).drop(_SALT)
+            return spread.join(one, self._join_keys(), how)
+        copied = one.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._salts_of_key() - 1)))
+        return spread.join(copied, self._join_keys(), how).drop(_SALT)
 
 
 def with_group_totals(

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import accumulate
+from itertools import accumulate, groupby
 
 import pytest
 from hypothesis import Phase, given
@@ -20,10 +20,12 @@ from clickweir.operators.windows import (
     contending_spans,
     distinct_spans,
     event_spans,
+    longest_runs,
     sliding_counts,
     sliding_top,
+    spells,
 )
-from clickweir.session import BROADCAST_ROWS_SETTING
+from clickweir.session import BROADCAST_ROWS_SETTING, materialize
 from tests.support import frame, plan_of, tuples
 
 EVENTS = "seq bigint, key bigint, ts timestamp, value bigint"
@@ -79,6 +81,27 @@ def test_ruling_out_the_long_tail_changes_no_ranking(spark, windows, top, seed):
     assert tuples(sliding_top(contending_spans(spans, "key", windows, top), "key", windows, top)) == expected
 
 
+@pytest.mark.parametrize("block", [1, 7, 1000])
+def test_runs_and_spells_reach_across_blocks(spark, block):
+    windows = Windows(6, 2)
+    events = skewed_events(200) + [(ts, -1, ts, 0) for ts in range(-60, 60, 6)]
+    counts = Counter((key, ts // 2 + step) for _, key, ts, _ in events for step in range(3))
+    steady, unbroken = [], []
+    for key in {key for key, _ in counts}:
+        history = [(number, counts[key, number]) for number in range(-60, 60)]
+        for cnt, run in groupby(history, lambda entry: entry[1]):
+            numbers, _ = zip(*run)
+            steady += [(key, numbers[0], numbers[-1], cnt)] * (cnt > 0)
+        for is_present, run in groupby(history, lambda entry: entry[1] > 0):
+            numbers, own = zip(*run)
+            unbroken += [(key, numbers[0], numbers[-1], max(own))] * is_present
+
+    spans = event_spans(frame(spark, EVENTS, events), ["key"], windows)
+    assert tuples(longest_runs(spans, ["key"], block)) == sorted(steady)
+    found = spells(sliding_counts(spans, ["key"], windows), ["key"], windows, block, cnt=F.max)
+    assert tuples(found) == sorted(unbroken)
+
+
 def test_most_of_a_long_tail_is_ruled_out(spark):
     windows = Windows(40, 1)
     spans = event_spans(frame(spark, EVENTS, skewed_events(20_000)), ["key"], windows)
@@ -169,6 +192,18 @@ def test_a_salted_join_equals_a_plain_one(spark, as_if_large, how):
     assert tuples(salting.join(many, one, how)) == tuples(many.join(one, "key", how))
 
 
+def test_repeated_joins_shuffle_only_the_small_side(spark, as_if_large, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    many = materialize(frame(spark, EVENTS, skewed_events()))
+    one = materialize(frame(spark, "key bigint, name string", [(0, "hot"), (2, "two"), (-7, "unused")]))
+    with Salting.of(many, ["key"]).repeated_joins(many) as join:
+        assert tuples(join(one)) == tuples(many.join(one, "key"))
+        joined = join(one)
+        joined.collect()
+        final_plan = joined._jdf.queryExecution().executedPlan().executedPlan().toString()
+        assert final_plan.count("ENSURE_REQUIREMENTS") == 1
+
+
 def test_group_totals_count_repeated_rows(spark):
     events = skewed_events() * 2
     totals = {history[0][1]: sum(event[3] for event in history) for history in histories(events)}
