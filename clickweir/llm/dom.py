@@ -15,6 +15,7 @@ INLINE = frozenset(
 )
 CONTAINERS = frozenset("body article main section div td center form".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+GROUPINGS = frozenset("div section ul ol".split())
 # A start tag ends an open element of the first kinds, unless one of the second kinds lies between.
 IMPLIED_ENDS = {
     "a": ({"a"}, {"td"}),
@@ -36,6 +37,9 @@ FURNITURE_WORDS = frozenset(
 )
 # In a name like "has-sidebar" these say what lies inside or beside an element, not what it is.
 LAYOUT_WORDS = frozenset("has with without no".split())
+# An unmarked grouping is a menu if it has so many links, and this share of its characters is in them.
+MENU_LINKS = 3
+MENU_LINK_SHARE = 0.8
 
 # Browsers, too, stop nesting elements at about this depth.
 MAX_DEPTH = 512
@@ -65,6 +69,11 @@ class Element:
     def is_container(self) -> bool:
         return self.tag in CONTAINERS
 
+    @property
+    def is_menu(self) -> bool:
+        is_all_links = self.links >= MENU_LINKS and self.link_chars > MENU_LINK_SHARE * self.chars
+        return self.tag in GROUPINGS and is_all_links and not self.holds_title
+
     def path_to_body(self) -> Iterator["Element"]:
         element = self
         while element:
@@ -97,7 +106,7 @@ class Page(HTMLParser):
         kept, done = [], 0
         for block in sorted(blocks, key=lambda block: block.first_piece):
             pieces = self._pieces[max(done, block.first_piece) : block.end_piece]
-            kept += [text for text, element in pieces if not element.is_furniture] + [" "]
+            kept += [" "] * (block.first_piece > done) + [text for text, element in pieces if not element.is_furniture]
             done = max(done, block.end_piece)
         return " ".join("".join(kept).split())
 
@@ -131,6 +140,7 @@ class Page(HTMLParser):
         chars = len(data.strip())
         if chars and element.is_container:
             element = self._add_element("#text")
+            element.end_piece = element.first_piece + 1
         element.chars += chars
         element.link_chars += chars if self._open_tags["a"] else 0
         self._pieces.append((data, element))
@@ -155,8 +165,8 @@ class Page(HTMLParser):
                     if words.isdisjoint(LAYOUT_WORDS):
                         marks |= words & FURNITURE_WORDS
             marks |= FURNITURE_ROLES & {attributes.get("role")}
-        # An article's own header is its title.
-        return bool(marks - {"header"} if self._open_tags["article"] else marks)
+        # The header of an article, or of the page's main part, is its title.
+        return bool(marks - {"header"} if self._open_tags["article"] or self._open_tags["main"] else marks)
 
     def _end(self, tags: set[str] | frozenset[str], barriers: set[str] | frozenset[str] = frozenset()) -> bool:
         """End the innermost open element with one of `tags`, and say whether there was one."""
@@ -190,7 +200,8 @@ class Page(HTMLParser):
             # What holds the title, and is an article or most of the text, is the page's frame however it is marked.
             is_main = element.tag in ("article", "main") or 2 * element.chars > self.body.chars
             is_frame = element.holds_title and element.is_container and is_main
-            element.is_furniture = element.parent.is_furniture or (element.is_furniture and not is_frame)
+            is_marked = element.is_furniture and not is_frame
+            element.is_furniture = element.parent.is_furniture or is_marked or element.is_menu
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from clickweir.llm.batches import computed
-from clickweir.llm.dom import Element, Page
+from clickweir.llm.dom import MENU_LINKS, Element, Page
 from clickweir.llm.frames import text_or_empty
 
 # A dense block beside the best one is part of the article if its density sum is at least this share of the best.
@@ -72,4 +72,34 @@ def _content_blocks(page: Page) -> list[Element]:
         admitted += [child for child in element.children if child in densest and density[child] >= threshold]
     # Where the page itself says which article the best block belongs to, its title and short parts belong too.
     article = next((element for element in best.path_to_body() if element.tag == "article"), None)
-    return [article] if article else list(blocks)
+    if article:
+        return [article]
+    blocks.update(_fellow_sections(best))
+    return [*_opening(min(blocks, key=lambda block: block.first_piece)), *blocks]
+
+
+def _fellow_sections(block: Element) -> list[Element]:
+    """If `block` is or lies in one section of a text, all sections of that text, however short."""
+    section = next((element for element in block.path_to_body() if element.tag == "section"), None)
+    if section is None or section.holds_title or section.parent.tag == "body":
+        return []
+    return [sibling for sibling in section.parent.children if sibling.tag == "section"]
+
+
+def _opening(block: Element) -> list[Element]:
+    """The title ahead of an article's first `block`, and the lead between the two.
+
+    A heading that is a link, or lies beyond the navigation, names the site and not the article.
+    """
+    passed = []
+    for element in block.path_to_body():
+        if element.holds_title or element.parent is None:
+            break
+        siblings = element.parent.children
+        for sibling in reversed(siblings[: siblings.index(element)]):
+            if sibling.tag == "nav" or (sibling.links >= MENU_LINKS and 2 * sibling.link_chars > sibling.chars):
+                return []
+            passed.append(sibling)
+            if sibling.holds_title:
+                return [] if sibling.is_furniture or sibling.link_chars == sibling.chars else passed
+    return []

@@ -33,8 +33,11 @@ SCRAPS = "<p> </p> <div> </div> <a> </a> <li> <td> <nav> <![x <!-- < > &# &#9999
         f'<article>{ARTICLE}<div class="ad-slot">Buy</div><aside>More</aside><form>Name <input></form></article>',
         f'<div>{ARTICLE}<p hidden>no</p><p style="DISPLAY: none">no</p><script>"</p>no"</script><!-- no --></div>',
         "<div><div><p>{}<p>{}</div></div>{links}<div><p>{}<p>{}</div>".format(*PARAGRAPHS, links=LINKS),
+        f"<article>{ARTICLE}<div><h3>More</h3>{LINKS}</div></article>",
+        f"<div><h1>Site</h1></div>{LINKS}<div><div>{ARTICLE}</div></div>",
+        f'<h1><a href="/">Site</a></h1><div>{ARTICLE}</div>',
     ],
-    ids=["unmarked", "table", "line breaks", "comments", "inside", "unseen", "in two parts"],
+    ids=["unmarked", "table", "breaks", "comments", "inside", "unseen", "two parts", "links", "site name", "logo"],
 )
 def test_the_article_is_found_in_any_layout(page):
     assert main_text(f"<html><head><title>Title</title></head><body>{page}</body></html>") == TEXT
@@ -46,12 +49,21 @@ def test_the_article_is_found_in_any_layout(page):
         f"<header><h1>Site</h1></header><article><header><h1>Title</h1></header><div>{ARTICLE}</div></article>",
         f'<form><div class="with-sidebar"><div><h1>Title</h1>{ARTICLE}</div><div class="sidebar">x</div></div></form>',
         f'<article class="tag-social"><h1>Title</h1>{ARTICLE}</article><div id="comments">{REMARKS}</div>',
+        f"{LINKS}<div><h1>Title</h1><div>{ARTICLE}</div></div><div>Small print.</div>",
+        f"<header><h1>Site</h1></header><main><header><h1>Title</h1></header><div>{ARTICLE}</div></main>",
     ],
 )
 def test_an_articles_own_title_stays_and_a_frame_is_not_furniture(page):
     assert main_text(page) == f"Title {TEXT}"
 
 
+def test_the_lead_short_sections_and_links_in_running_text_stay():
+    lead = "<h1>Title</h1>The le<b>ad</b>."
+    last = "<section><h2>End</h2><ul><li>See <a>one</a><li>or <a>two</a><li>or <a>three</a></ul></section>"
+    page = f"{LINKS}<div>{lead}<section>{ARTICLE}</section>{last}</div><div>Small print.</div>"
+    assert main_text(page) == f"Title The lead. {TEXT} End See one or two or three"
+
+
 def test_references_white_space_and_blocks():
     page = "<article><h1> A&amp;B </h2><p>un<b>broken</b>\n\t&#x263A;&nbsp;&amp;lt;<br>next<li>item</article>"
     assert main_text(page) == "A&B unbroken ☺ &lt; next item"
