@@ -37,17 +37,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Returns `(node, component)` for every node that is not that lowest node itself. Long chains take a
     logarithmic number of passes (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014).
     """
-    fingerprint = {"edges": F.count("*"), "checksum": F.bit_xor(F.xxhash64("high", "low"))}
     passes = _Passes("components")
     oriented = edges.select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low"))
-    links, after = passes.save(oriented.where(F.col("high") != F.col("low")).distinct(), **fingerprint)
-    before = None
-    while after != before:
-        before = after
-        links, after = passes.save(_small_star(_large_star(links)), **fingerprint)
+    links, seen = passes.save(oriented.where(F.col("high") != F.col("low")).distinct(), edges=F.count("*"))
+    while seen["edges"] and not _are_stars(links):
+        links, seen = passes.save(_small_star(_large_star(links)), edges=F.count("*"))
     return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node that has a lower neighbour has no other. Each component is then a star around its lowest."""
+    ends = links.withColumn("node", F.explode(F.array("high", "low")))
+    is_unsettled = F.max(F.col("node") == F.col("high")) & (F.count("*") > 1)
+    return ends.groupBy("node").agg(is_unsettled.alias("is_unsettled")).where("is_unsettled").isEmpty()
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each node's higher neighbours at the lowest node it knows."""
     ends = links.withColumn("node", F.explode(F.array("high", "low")))
