@@ -105,6 +105,11 @@ class Salting:
         slices = Counter(cut.key for cut in _sample_cuts(rows, keys))
         return cls(tuple(keys), frozenset(slices), max(slices.values(), default=0) + 1)
 
+    @property
+    def is_hot(self) -> Column:
+        """Whether a row's key has more rows than one task should get."""
+        return _key_hash(self.keys).isin(set(self.hot))
+
     def join(self, many: DataFrame, one: DataFrame, how: str = "inner") -> DataFrame:
         """Join `many` to `one`, which has at most one row per key. `how` is inner or left.
 
@@ -130,7 +135,7 @@ class Salting:
         return [*self.keys, _SALT] if self.hot else list(self.keys)
 
     def _salts_of_key(self) -> Column:
-        return F.when(_key_hash(self.keys).isin(set(self.hot)), self.salts).otherwise(1)
+        return F.when(self.is_hot, self.salts).otherwise(1)
 
     def _spread(self, many: DataFrame) -> DataFrame:
         return many.withColumn(_SALT, F.pmod(F.hash(*many.columns), self._salts_of_key())) if self.hot else many
