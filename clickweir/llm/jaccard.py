@@ -21,7 +21,7 @@ from clickweir.llm.frames import listed_documents, surviving_documents, text_has
 from clickweir.llm.linking import Pairs, Tile, routes_of, search_tiles, with_components
 from clickweir.llm.shingles import shingle_sets
 from clickweir.llm.signature_tree import similar_pairs
-from clickweir.operators.skew import with_group_totals
+from clickweir.operators.skew import Salting, with_group_totals
 from clickweir.session import materialize
 
 # The table of common shingles has a fixed number of one-byte cells, of which the commonest few are marked.
@@ -56,8 +56,7 @@ def jaccard_components(docs: DataFrame, width: int = 5, threshold: float = 0.8)
     nodes = nodes.agg(first.doc_id.alias("node"), first.text_hash.alias("text_hash"), F.count("*").alias("copies"))
     nodes = materialize(nodes, "distinct-sets")
 
-    prefixes = summaries.withColumnRenamed("doc_id", "node").join(nodes, ["node", "digest"], "left_semi")
-    routes = routes_of(_placements(prefixes.dropDuplicates(["node", "digest"]), ratio), nodes)
+    routes = routes_of(_placements(summaries.withColumnRenamed("doc_id", "node"), nodes, ratio), nodes)
     wanted = listed_documents(texts, routes.withColumnRenamed("node", "doc_id"))
     contents = wanted.select("doc_id", text_hash(), "text").toDF("node", "text_hash", "content")
     routed = contents.dropDuplicates(["node", "text_hash"]).join(routes, ["node", "text_hash"])
@@ -144,11 +143,18 @@ def _prefix_length(size: int, ratio: Fraction) -> int:
     return lacking + ceil(size / SPARE_EVERY) + ceil(size / ratio / SPARE_EVERY) + 1
 
 
-def _placements(prefixes: DataFrame, ratio: Fraction) -> DataFrame:
+def _placements(summaries: DataFrame, nodes: DataFrame, ratio: Fraction) -> DataFrame:
     """`(block, node)`. Each shingle's block is its lowest node, so the many that near copies share give few blocks."""
 
-    def postings(kind: str) -> DataFrame:
-        return prefixes.select(F.explode(kind).alias("shingle"), "node", F.col("n_shingles").alias("size"))
+    def postings(sets: DataFrame, kind: str) -> DataFrame:
+        return sets.select(F.explode(kind).alias("shingle"), "node", F.col("n_shingles").alias("size"))
+
+    prefixes = summaries.join(nodes, ["node", "digest"], "left_semi").dropDuplicates(["node", "digest"])
+    rare, common = postings(prefixes, "rare"), postings(prefixes, "common")
+    # A shingle passes for rare if no slice held it twice, however many slices of long texts or small files hold it.
+    salting = Salting.of(postings(summaries, "rare"), ["shingle"])
+    if salting.hot:
+        rare, common = rare.where(~salting.is_hot), common.union(rare.where(salting.is_hot))
 
     # A rare shingle has few nodes. They can be sorted, to leave out those that are not near another in size.
     by_size = Window.partitionBy("shingle").orderBy("size")
@@ -156,8 +162,8 @@ def _placements(prefixes: DataFrame, ratio: Fraction) -> DataFrame:
     least, whole = ratio.as_integer_ratio()
     has_peer = (below * whole >= size * least) | (size * whole >= above * least)
     lowest = F.min("node").over(by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    rare = postings("rare").withColumns({"block": lowest, "has_peer": has_peer}).where("has_peer").drop("has_peer")
-    common = with_group_totals(postings("common"), ["shingle"], F.min, block="node")
+    rare = rare.withColumns({"block": lowest, "has_peer": has_peer}).where("has_peer").drop("has_peer")
+    common = with_group_totals(common, ["shingle"], F.min, block="node")
 
     # Long texts share the odd shingle by chance. So each node leaves the blocks that it has least to do with, as far
     # as its spare shingles go. Those are under half of what it shares with a similar set, so the two still meet.

@@ -9,11 +9,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from clickweir.llm import jaccard
 from clickweir.llm.frames import read_corpus_table
-from clickweir.llm.jaccard import drop_near_duplicates, jaccard_components
+from clickweir.llm.jaccard import common_shingles, drop_near_duplicates, jaccard_components
 from clickweir.llm.linking import SLICE_NODES_SETTING
 from clickweir.llm.reports import similar_documents
 from clickweir.llm.signature_tree import candidate_pairs, similar_pairs
+from clickweir.operators.skew import with_group_totals
 from clickweir.session import BROADCAST_ROWS_SETTING
 from tests.llm.support import DOCS, components_and_links, documents, prose, with_clashing_columns
 from tests.support import frame, tuples
@@ -68,6 +70,21 @@ def test_variants_with_blocks_cut_into_many_tiles(spark, as_if_large, settings,
     assert tuples(linked, *RESULT) == all_pairs(list(enumerate(variants())), width, percent)
 
 
+def test_a_hot_shingle_that_no_slice_holds_twice_is_salted(spark, as_if_large, settings, monkeypatch):
+    def recorded(postings, *arguments, **values):
+        salted.append(postings)
+        return with_group_totals(postings, *arguments, **values)
+
+    salted = []
+    monkeypatch.setattr(jaccard, "with_group_totals", recorded)
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "1", "spark.sql.execution.arrow.maxBytesPerBatch": "1"})
+    texts = [f"{prose(0, 30)} {prose(seed, 1 + seed % 9)}" if seed % 3 == 0 else prose(seed, 30) for seed in range(120)]
+    docs = documents(spark, texts)
+    assert not common_shingles(docs, 5).any()
+    assert tuples(jaccard_components(docs), *RESULT) == all_pairs(list(enumerate(texts)), 5, 80)
+    assert set(tuples(salted[0], "node")) == {(doc_id,) for doc_id in range(0, 120, 3)}
+
+
 def test_odd_rows(spark):
     long = " ".join(map(str, range(200_000)))
     rows = [
