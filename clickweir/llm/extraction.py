@@ -21,12 +21,13 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """Add `text`, the article in the whole `html`, without markup and what surrounds it. Nothing is shuffled.
 
     Character references are decoded, and runs of white space and the ends of blocks become one space. Null and empty
-    pages, and pages without an article, give the empty text. Of equally dense elements the first is the best. Every
-    row is kept, repeated ones too, and an existing column `text` is replaced.
+    pages, and pages without an article, give the empty text. Bytes that are not UTF-8 become U+FFFD. Of equally dense
+    elements the first is the best. Every row is kept, repeated ones too, and an existing column `text` is replaced.
     """
 
     def extract(batch: pa.Array) -> pa.Array:
-        return pa.array(map(main_text, batch.to_pylist()), pa.string())
+        sources = batch.cast(pa.large_binary()).to_pylist()
+        return pa.array([main_text(source.decode(errors="replace")) for source in sources], pa.string())
 
     return pages.withColumn("text", computed(pages.sparkSession, extract, text_or_empty("html"), "string"))
 

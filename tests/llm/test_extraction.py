@@ -7,6 +7,7 @@ import re
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from clickweir.llm.dom import Page
 from clickweir.llm.extraction import composite_density, extract_main_text, main_text
@@ -95,6 +96,11 @@ def test_odd_rows(spark):
     assert extract_main_text(pages.limit(0)).collect() == []
 
 
+def test_a_page_in_another_encoding_keeps_the_rest_of_its_text(spark):
+    pages = spark.range(1).select(F.lit("<p>café noir</p>".encode("latin-1")).cast("string").alias("html"))
+    assert tuples(extract_main_text(pages), "text") == [("caf\ufffd noir",)]
+
+
 def test_sample_pages_give_their_article_without_a_shuffle(spark, sample_dir):
     def article(page):
         markup = re.search("<article>.*</article>", page, re.S)[0]
