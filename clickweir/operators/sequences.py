@@ -1,6 +1,6 @@
 """Patterns in a key's sequence of events. Events need a `ts` and a unique `seq`."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -10,10 +10,14 @@ from pyspark.sql.types import StructField, StructType, TimestampType
 
 from clickweir.functions.time import MICROS, shifted
 from clickweir.operators.ordered import with_previous, with_running
+from clickweir.session import is_large, materialize
 
 BY_ARRIVAL = ("seq",)
 BY_EVENT_TIME = ("ts", "seq")
 
+# A key's times are tiled in blocks of so many periods, each its share of one task.
+BLOCK_PERIODS = 256
+
 
 def match_sequence(
     events: DataFrame,
@@ -79,28 +83,83 @@ def bursts(events: DataFrame, keys: Sequence[str], in_burst: Column, span: int,
 def with_opening_time(instants: DataFrame, keys: Sequence[str], length_micros: int) -> DataFrame:
     """Tile each key's times with periods that open at the first `ts` not yet covered; adds `opened_ts`.
 
-    Where a period opens depends on where the one before did, which no window function can express. So the sorted
-    rows pass through numpy, an Arrow batch at a time. Each row points at the one that would open the period after
-    its own, and following those pointers by doubling finds all openings in a logarithmic number of steps. Reduce the
-    rows to one per key and `ts` first: a key's share then grows with the length of the log, not with its traffic.
+    Reduce the rows to one per key and `ts` first. Where a period opens depends on where the one before did, which no
+    window function can express, and a key that never pauses has no place to be cut at. So large input is cut into
+    blocks of time, and each says where its last period would open for each of the few ways in which it can begin.
+    Following only those through a key's history tells every block which period is still open at its start.
+    """
+    if not is_large(instants):
+        return _tiled(instants, keys, length_micros)
+    block, groups = F.floor(F.unix_micros("ts") / (BLOCK_PERIODS * length_micros)), [*keys, "_block"]
+    blocked = materialize(instants, "instants").withColumn("_block", block)
+    chained = _tiled(_beginnings(blocked, groups, length_micros), keys, length_micros, opening="last_opened_ts")
+    handed_on = chained.select(*keys, F.col("opened_ts").alias("ts")).distinct().withColumn("_block", block + 1)
+    tiled = _tiled(blocked.unionByName(handed_on, allowMissingColumns=True), groups, length_micros)
+    return tiled.where(F.col("_block") == block).drop("_block")
+
+
+def _tiled(instants: DataFrame, groups: Sequence[str], length_micros: int, opening: str = "ts") -> DataFrame:
+    """Add `opened_ts`. A row that no period of its group covers opens one at the time in its column `opening`.
+
+    The sorted rows pass through numpy, an Arrow batch at a time. Each row points at the one that would open the
+    period after its own, and following those pointers by doubling finds all openings in a logarithmic number of steps.
     """
+    first_uncovered = _uncovered_finder(length_micros)
 
     def scan(batches):
         opened = 0
         for batch in batches:
-            # The period left open by the batch before goes in front. A new key starts a whole period further on.
-            micros = np.append(opened, batch["ts"].cast(pa.int64()))
-            gaps = np.where(batch["_is_first"], length_micros, np.minimum(np.diff(micros), length_micros))
-            line = np.append(0, np.cumsum(gaps))
-            following = np.append(np.searchsorted(line, line + length_micros), len(line))
-            openers = np.array([0])
-            while openers[-1] < len(line):
+            # The period left open by the batch before goes in front.
+            owners = np.append(0, np.cumsum(batch["_is_first"]))
+            micros = np.append(np.iinfo(np.int64).min, batch["ts"].cast(pa.int64()))
+            starts = np.append(opened, batch[opening].cast(pa.int64()))
+            following, openers = np.append(first_uncovered(owners, micros, starts), len(micros)), np.array([0])
+            while openers[-1] < len(micros):
                 openers, following = np.append(openers, following[openers]), following[following]
-            openings = micros[openers[np.searchsorted(openers, np.arange(len(line)), "right") - 1]]
+            openings = starts[openers[np.searchsorted(openers, np.arange(len(micros)), "right") - 1]]
             opened = openings[-1]
             yield batch.append_column("opened_ts", pa.array(openings[1:], batch["ts"].type))
 
-    is_first = F.row_number().over(Window.partitionBy(*keys).orderBy("ts")) == 1
-    in_order = instants.withColumn("_is_first", is_first).sortWithinPartitions(*keys, "ts")
+    is_first = F.row_number().over(Window.partitionBy(*groups).orderBy("ts")) == 1
+    in_order = instants.withColumn("_is_first", is_first).sortWithinPartitions(*groups, "ts")
     schema = StructType([*in_order.schema, StructField("opened_ts", TimestampType())])
     return in_order.mapInArrow(scan, schema).drop("_is_first")
+
+
+def _beginnings(instants: DataFrame, blocks: Sequence[str], length_micros: int) -> DataFrame:
+    """Each `ts` at which a block's first period may open, and the `last_opened_ts` in the block if it does.
+
+    A period from an earlier block ends before one that opens at this block's first time would.
+    """
+    first_uncovered = _uncovered_finder(length_micros)
+
+    @F.arrow_udf("array<struct<first long, last long>>")
+    def traced(times: pa.Array) -> pa.Array:
+        micros, owners = times.flatten().to_numpy(), times.value_parent_indices().to_numpy()
+        places, bounds = np.arange(len(micros)), np.searchsorted(owners, np.arange(len(times) + 1))
+        following = first_uncovered(owners, micros, micros)
+        last = np.where(following < bounds[owners + 1], following, places)
+        while ((further := last[last]) != last).any():
+            last = further
+        firsts = np.flatnonzero(places <= following[bounds[owners]])
+        ways = pa.StructArray.from_arrays([micros[firsts], micros[last[firsts]]], ["first", "last"])
+        return pa.ListArray.from_arrays(np.searchsorted(firsts, bounds).astype(np.int32), ways)
+
+    listed = instants.groupBy(*blocks).agg(F.sort_array(F.collect_set(F.unix_micros("ts"))).alias("_times"))
+    # The mark keeps the optimizer from repeating the call in a filter ahead of the explosion.
+    ways = listed.withColumn("_ways", traced.asNondeterministic()("_times")).withColumn("_way", F.explode("_ways"))
+    first, last = F.timestamp_micros("_way.first"), F.timestamp_micros("_way.last")
+    return ways.select(*blocks, first.alias("ts"), last.alias("last_opened_ts"))
+
+
+def _uncovered_finder(length_micros: int) -> Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]:
+    """The search is a closure so that it travels by value, to workers that need not have this package."""
+
+    def first_uncovered(owners: np.ndarray, micros: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """For rows sorted by owner and time, the first row past the period that each one `starts`."""
+        times = np.unique(micros)
+        base = owners.astype(np.int64) * (len(times) + 1)
+        line, ends = np.searchsorted(times, micros), np.searchsorted(times, starts + length_micros)
+        return np.searchsorted(base + line, base + ends)
+
+    return first_uncovered

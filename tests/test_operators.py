@@ -25,7 +25,7 @@ from clickweir.operators.windows import (
     sliding_top,
     spells,
 )
-from clickweir.session import BROADCAST_ROWS_SETTING, materialize
+from clickweir.session import BROADCAST_ROWS_SETTING, LARGE_INPUT_BYTES_SETTING, materialize
 from tests.support import frame, plan_of, tuples
 
 EVENTS = "seq bigint, key bigint, ts timestamp, value bigint"
@@ -224,10 +224,11 @@ def test_a_cap_lets_the_first_events_through(spark, limit):
     assert tuples(cap.warnings(rows), "seq") == [(seq,) for seq in position if position[seq] == limit + 1]
 
 
-@pytest.mark.parametrize("length", [3, 900])
-def test_periods_of_an_account_that_fails_every_second_for_a_day(spark, length):
+@pytest.mark.parametrize("length, large_from", [(3, 1 << 63), (900, 1 << 63), (3, 0), (7, 0), (100, 0)])
+def test_periods_of_an_account_that_fails_every_second_for_a_day(spark, settings, length, large_from):
+    settings({LARGE_INPUT_BYTES_SETTING: str(large_from), "spark.sql.execution.arrow.maxRecordsPerBatch": "97"})
     rng = random.Random(0)
-    times = {0: range(86_400)} | {key: sorted(rng.sample(range(-2_000, 2_000), 40)) for key in range(1, 50)}
+    times = {None: range(1, 86_401)} | {key: sorted(rng.sample(range(-2_000, 2_000), key**2)) for key in range(1, 50)}
     expected = []
     for key, own in times.items():
         openings = accumulate(own, lambda opened, ts: ts if ts - opened >= length else opened)
