@@ -89,15 +89,15 @@ class UrlCountRevisions(StreamJob):
         return having(requests, "ts", "url").select("seq", "ts", "url")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        tick = self.clock.advance(batch, batch_id)
-        batch = batch.where(is_recent("ts", tick.before, self.size + self.disorder + self.lateness))
-        requests = self.cached(tick.stamped(batch))
+        batch = batch.where(is_recent("ts", self.clock.reading(batch_id), self.size + self.disorder + self.lateness))
+        extent = self.store.extent_of(batch)
+        requests = self.cached(self.clock.advance_to(extent.newest_micros, batch_id).stamped(batch))
         spans = side_by_side(
             ["url"],
             first_cnt=event_spans(requests, ["url"], self.windows, self.disorder),
             final_cnt=event_spans(requests, ["url"], self.windows, self.disorder + self.lateness),
         )
-        restated = self.store.add(spans, batch, batch_id, changes_only=True)
+        restated = self.store.add(spans, batch, extent, batch_id, changes_only=True)
         runs = self.cached(self.store.runs(restated), eager=True)
         revised = per_window(runs.where(F.col("final_cnt") > F.col("first_cnt")), self.windows)
         final = runs.select("url", "first", "last", F.col("final_cnt").alias("cnt"))

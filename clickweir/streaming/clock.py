@@ -45,14 +45,19 @@ class Clock:
     def __init__(self, job: StreamJob, scope: str = "") -> None:
         self._micros = job.batch_value(f"{scope}state/clock")
 
-    def reading(self) -> Column:
-        """The newest time so far, as a constant; null before any event."""
-        return _as_time(self._micros.read())
+    def reading(self, before: int | None = None) -> Column:
+        """The newest time ahead of batch `before`, by default so far, as a constant; null before any event."""
+        return _as_time(self._micros.read(before))
 
     def advance(self, events: DataFrame, batch_id: int) -> Tick:
         """Move the clock past a micro-batch."""
+        (newest,) = events.select(F.unix_micros(F.max("ts"))).first()
+        return self.advance_to(newest, batch_id)
+
+    def advance_to(self, newest_micros: int | None, batch_id: int) -> Tick:
+        """`advance` for a micro-batch whose newest time is known already."""
         before = self._micros.read(before=batch_id)
-        (after,) = events.select(F.unix_micros(F.greatest(F.max("ts"), _as_time(before)))).first()
+        after = max((micros for micros in (before, newest_micros) if micros is not None), default=None)
         self._micros.write(after, batch_id)
         return Tick(before, after)
 

@@ -37,6 +37,15 @@ from clickweir.streaming.job import StreamJob
 from clickweir.streaming.tables import VersionedTable
 
 
+@dataclass(frozen=True)
+class Extent:
+    """A micro-batch's newest time, the periods that its spans are `filed` in, and all that they have `reached`."""
+
+    newest_micros: int | None
+    filed: set[int]
+    reached: set[int]
+
+
 @dataclass(frozen=True)
 class Restated:
     """The `periods` whose windows a micro-batch changed, and spans in them.
@@ -75,19 +84,27 @@ class SpanStore:
         """A table of the job with a `window_end`, filed by the period of its windows."""
         return self._job.versioned_table(name, schema, period_index(last_second(), self.period))
 
-    def add(self, spans: DataFrame, events: DataFrame, batch_id: int, changes_only: bool = False) -> Restated:
+    def extent_of(self, events: DataFrame, counted: Column | bool = True) -> Extent:
+        """One scan of a micro-batch. Its events that are not `counted` only tell the time."""
+        own, last = (F.when(F.lit(counted), self._period_of(end)) for end in self._ends())
+        rows = events.groupBy(own.alias("own"), last.alias("last")).agg(F.max(F.unix_micros("ts")).alias("newest"))
+        reaches = rows.where(F.col("newest").isNotNull()).collect()
+        filed, beyond = {reach.own for reach in reaches} - {None}, {reach.last for reach in reaches} - {None}
+        return Extent(max((reach.newest for reach in reaches), default=None), filed, filed | beyond)
+
+    def add(
+        self, spans: DataFrame, events: DataFrame, extent: Extent, batch_id: int, changes_only: bool = False
+    ) -> Restated:
         """Append the `spans` of a micro-batch of `events`, and restate the periods whose windows hold those.
 
         With `changes_only`, which needs a single key that is never null, the restatement may be partial.
         """
-        ends = self.windows.first("ts"), self.windows.last("ts")
-        reaches = events.select(*map(self._period_of, ends)).distinct().collect()
-        self._spans.append(add_up(spans, self.keys), batch_id, {own for own, _ in reaches})
+        self._spans.append(add_up(spans, self.keys), batch_id, extent.filed)
 
-        periods = sorted({period for reach in reaches for period in reach})
+        periods = sorted(extent.reached)
         sources = {*periods, *(period - 1 for period in periods)}
         if changes_only and self._spans.folders(sources, before=batch_id):
-            reached = events.select(*self.keys, F.explode(F.array(*map(self.block_of, ends))).alias("_block"))
+            reached = events.select(*self.keys, F.explode(F.array(*map(self.block_of, self._ends()))).alias("_block"))
             pieces = cut_spans(self._spans.lookup(events.select(*self.keys), sources), self.windows.overlap)
             blocked = pieces.withColumn("_block", self.block_of(F.col("first")))
             changed = blocked.join(reached.distinct(), reached.columns, "left_semi").drop("_block")
@@ -115,6 +132,9 @@ class SpanStore:
         """Windows are restated in blocks of as many as one event is in."""
         return F.floor(window_number / self.windows.overlap)
 
+    def _ends(self) -> tuple[Column, Column]:
+        return self.windows.first("ts"), self.windows.last("ts")
+
     def _period_of(self, window_number: Column) -> Column:
         return F.floor(window_number / self._length)
 
@@ -152,12 +172,13 @@ class SlidingResult(ABC):
     def add(self, events: DataFrame, batch_id: int, counted: Column | bool = True) -> Step:
         """Apply a micro-batch. Its events that are not `counted` only tell the time."""
         store, counted = self._store, F.lit(counted)
-        tick, timed = self._clock.advance(events, batch_id), events
         if self._grace is not None:
-            events = events.where(is_recent("ts", tick.before, store.windows.size + self._grace))
-            timed = tick.stamped(events)
+            events = events.where(is_recent("ts", self._clock.reading(batch_id), store.windows.size + self._grace))
+        extent = store.extent_of(events, counted)
+        tick = self._clock.advance_to(extent.newest_micros, batch_id)
+        timed = events if self._grace is None else tick.stamped(events)
         spans = event_spans(timed.where(counted), store.keys, store.windows, self._grace)
-        restated = store.add(spans, events.where(counted), batch_id, self._changes_only)
+        restated = store.add(spans, events.where(counted), extent, batch_id, self._changes_only)
         self.table.replace(self._results(restated, batch_id), batch_id, restated.periods)
         return Step(restated.periods, self._closed_by(tick, restated.periods), timed)
 
