@@ -8,7 +8,7 @@ shared lists. So the result is exact without ever scoring all pairs of visitors
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweir.functions.time import midnight
@@ -16,7 +16,7 @@ from clickweir.operators.ordered import with_running
 from clickweir.operators.ranking import top_n
 from clickweir.operators.skew import Salting
 from clickweir.plans.events import DEFAULT_CUTOFF, read_views
-from clickweir.session import fresh_folder, materialize
+from clickweir.session import fresh_folder, materialize, may_broadcast, tasks_for
 
 # A shelf is a list of items by popularity: one per category, and one of all items.
 ALL_ITEMS = "all"
@@ -61,8 +61,7 @@ def item_recommendations(
 def recommend(seen: DataFrame, items: DataFrame, shelves: DataFrame, top: int, smoothing: float) -> DataFrame:
     """Each user's `top` unseen items by the probability that the model gives them."""
     tastes = materialize(
-        Salting.of(seen, ["item_id"])
-        .join(seen, items)
+        _look_up(seen, items.select("item_id", "category"), ["item_id"])
         .select("user_id", F.explode(F.array("category", F.lit(ALL_ITEMS))).alias("shelf"))
         .groupBy("user_id", "shelf")
         .agg(F.count("*").alias("seen_here")),
@@ -70,12 +69,19 @@ def recommend(seen: DataFrame, items: DataFrame, shelves: DataFrame, top: int, s
     )
     # An item that is on a user's category shelf scores higher there than on the shelf of all items.
     from_category = F.when(F.col("shelf") != ALL_ITEMS, F.col("seen_here") * F.col("share")).otherwise(0.0)
+    weight = from_category + smoothing * F.col("overall_share")
+    heads = _heads(tastes, shelves, top)
+    # Each of a user's heads holds `top` unseen items that weigh at least as much as its last, so no lighter one ranks.
+    lasts = _with_items(tastes.withColumn("place", _depth(top)), heads)
+    floors = lasts.groupBy("user_id").agg(F.max(weight).alias("floor"))
+    floored = materialize(tastes.join(floors.hint("merge"), "user_id", "left"), "floors")
+    contenders = _with_items(_places(floored, top), heads).where(F.col("floor").isNull() | (weight >= F.col("floor")))
     weights = (
-        _unseen_heads(tastes, seen, shelves, top)
+        _unseen(contenders.select("user_id", "item_id", weight.alias("weight")), seen, tastes, top)
         .groupBy("user_id", "item_id")
-        .agg(F.max(from_category + smoothing * F.col("overall_share")).alias("weight"))
+        .agg(F.max("weight").alias("weight"))
     )
-    history_sizes = tastes.where(F.col("shelf") == ALL_ITEMS).select("user_id", "seen_here")
+    history_sizes = tastes.where(F.col("shelf") == ALL_ITEMS).select("user_id", "seen_here").hint("merge")
     ranked = top_n(weights, ["user_id"], [F.desc("weight"), "item_id"], top).join(history_sizes, "user_id")
     probability = F.col("weight") / (F.col("seen_here") + smoothing)
     return ranked.select("user_id", "rank", "item_id", probability.alias("score"))
@@ -83,8 +89,10 @@ def recommend(seen: DataFrame, items: DataFrame, shelves: DataFrame, top: int, s
 
 def most_viewed(seen: DataFrame, shelves: DataFrame, top: int) -> DataFrame:
     """The yardstick: each user's `top` unseen items with the most distinct viewers."""
-    tastes = seen.groupBy("user_id").agg(F.count("*").alias("seen_here")).withColumn("shelf", F.lit(ALL_ITEMS))
-    return top_n(_unseen_heads(materialize(tastes, "tastes"), seen, shelves, top), ["user_id"], ["place"], top)
+    history_sizes = seen.groupBy("user_id").agg(F.count("*").alias("seen_here"))
+    tastes = materialize(history_sizes.withColumn("shelf", F.lit(ALL_ITEMS)), "tastes")
+    candidates = _with_items(_places(tastes, top), _heads(tastes, shelves, top))
+    return top_n(_unseen(candidates, seen, tastes, top), ["user_id"], ["place"], top)
 
 
 def _describe_items(history: DataFrame, seen: DataFrame) -> DataFrame:
@@ -111,15 +119,45 @@ def _shelves(items: DataFrame) -> DataFrame:
     )
 
 
-def _unseen_heads(tastes: DataFrame, seen: DataFrame, shelves: DataFrame, top: int) -> DataFrame:
-    """The unseen items at the head of each of a user's shelves, going deep enough to hold `top` of them."""
-    depth = F.col("seen_here") + top
-    chunk_end = F.least(F.col("chunk") + (_PLACES_PER_CHUNK - 1), depth)
-    places = (
-        tastes.withColumn("chunk", F.explode(F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_CHUNK))))
+def _depth(top: int) -> Column:
+    """How far down a shelf a user must go to be sure of `top` unseen items."""
+    return F.col("seen_here") + top
+
+
+def _heads(tastes: DataFrame, shelves: DataFrame, top: int) -> DataFrame:
+    """Each shelf as far down as any user goes."""
+    depths = materialize(tastes.groupBy("shelf").agg(F.max(_depth(top)).alias("depth")), "depths")
+    measured = _look_up(shelves, depths, ["shelf"])
+    return materialize(measured.where(F.col("place") <= F.col("depth")).drop("depth"), "heads")
+
+
+def _places(tastes: DataFrame, top: int) -> DataFrame:
+    """Every `place` at the head of each of a user's shelves."""
+    chunk_end = F.least(F.col("chunk") + (_PLACES_PER_CHUNK - 1), _depth(top))
+    return (
+        tastes.withColumn("chunk", F.explode(F.sequence(F.lit(1), _depth(top), F.lit(_PLACES_PER_CHUNK))))
         .withColumn("place", F.explode(F.sequence("chunk", chunk_end)))
         .drop("chunk")
     )
-    # Every user asks for the first places of the same shelves.
-    heads = Salting.of(places, ["shelf", "place"]).join(places, shelves)
-    return heads.join(seen, ["user_id", "item_id"], "left_anti")
+
+
+def _with_items(places: DataFrame, heads: DataFrame) -> DataFrame:
+    return _look_up(places, heads, ["shelf", "place"])
+
+
+def _unseen(candidates: DataFrame, seen: DataFrame, tastes: DataFrame, top: int) -> DataFrame:
+    """The `candidates` that their user has not seen, in as many tasks as all the places of `tastes` call for."""
+    (places,) = tastes.select(F.sum(_depth(top))).first()
+    pair, tasks = ["user_id", "item_id"], tasks_for(seen.sparkSession, places or 0)
+    return candidates.repartition(tasks, *pair).join(seen.repartition(tasks, *pair).hint("merge"), pair, "left_anti")
+
+
+def _look_up(many: DataFrame, one: DataFrame, keys: list[str]) -> DataFrame:
+    """Join `many` to the stored table `one`, which is broadcast only if it has few rows. `many` never is.
+
+    Spark's own choice goes by the size of the files behind each side. It does not see that one stored row becomes
+    dozens of places, and would gather all users' places on the driver.
+    """
+    if may_broadcast(one.sparkSession, one.count()):
+        return many.join(F.broadcast(one), keys)
+    return Salting.of(many, keys).join(many, one.hint("merge"))

@@ -1,5 +1,6 @@
 """The Spark session and the shared folder that jobs use for intermediate data."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -20,6 +21,10 @@ DEFAULT_LARGE_INPUT_BYTES = 4 << 20
 BROADCAST_ROWS_SETTING = "spark.clickweir.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
+# About how many narrow rows one task sorts or groups, where an operator sizes its tasks itself.
+TASK_ROWS_SETTING = "spark.clickweir.taskRows"
+DEFAULT_TASK_ROWS = 500_000
+
 # About how much input a streaming job takes in one micro-batch, which is cached while it is applied.
 BATCH_BYTES_SETTING = "spark.clickweir.batchBytes"
 DEFAULT_BATCH_BYTES = 256 << 30
@@ -70,6 +75,12 @@ def parallelism(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """How many tasks should share so many narrow rows: one if they fit it, and else at least one per core."""
+    needed = math.ceil(row_count / whole_setting(spark, TASK_ROWS_SETTING, DEFAULT_TASK_ROWS))
+    return max(needed, spark.sparkContext.defaultParallelism) if needed > 1 else 1
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of the size of `rows`. No job is run for it."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -69,6 +69,21 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def broadcast_sizes(rows):
+    """Compute `rows` and return how many rows each broadcast on the way held."""
+
+    def sizes(plan):
+        if plan.nodeName() == "AdaptiveSparkPlan":
+            return sizes(plan.executedPlan())
+        if plan.nodeName().endswith("QueryStage"):
+            return sizes(plan.plan())
+        own = [plan.metrics().apply("numOutputRows").value()] if plan.nodeName() == "BroadcastExchange" else []
+        return own + [size for i in range(plan.children().size()) for size in sizes(plan.children().apply(i))]
+
+    rows.collect()
+    return sizes(rows._jdf.queryExecution().executedPlan())
+
+
 def connect(data_dir):
     """DuckDB with the tables of a data folder as views."""
     database = duckdb.connect()

@@ -8,10 +8,11 @@ import pytest
 
 from clickweir.plans import sql
 from clickweir.plans.ads.fraud import click_fraud_scores
-from clickweir.plans.items.recommend import item_recommendations
+from clickweir.plans.items.recommend import item_recommendations, most_viewed
 from clickweir.plans.logins.anomalies import login_anomaly_scores
 from clickweir.plans.visitors.models import page_view_forecast, purchase_propensity, visitor_segments
-from tests.support import area_under_roc, connect, data_folder, midnight, numbered, query, tuples
+from clickweir.session import BROADCAST_ROWS_SETTING, TASK_ROWS_SETTING, materialize
+from tests.support import area_under_roc, broadcast_sizes, connect, data_folder, midnight, numbered, query, tuples
 
 CUTOFF = midnight(2024, 3, 7)
 BEFORE_CUTOFF = f"us < {CUTOFF * 1_000_000}"
@@ -116,6 +117,26 @@ def test_personal_lists_equal_scoring_every_item(spark, tmp_path, as_if_large):
         assert [score for other, _, _, score in lists if other == user] == pytest.approx(best)
 
 
+@pytest.mark.parametrize("limit", [0, 100])
+def test_the_places_of_all_users_are_never_broadcast(spark, settings, limit):
+    settings({BROADCAST_ROWS_SETTING: str(limit)})
+    seen = materialize(spark.range(150).selectExpr("id AS user_id", "1L AS item_id"))
+    shelves = materialize(spark.range(1, 50_000).selectExpr("'all' AS shelf", "id AS place", "id AS item_id"))
+    lists = most_viewed(seen, shelves, 10)
+    assert max(broadcast_sizes(lists), default=0) <= limit
+    assert tuples(lists, "user_id", "item_id") == [(user, item) for user in range(150) for item in range(2, 12)]
+
+
+def test_personal_lists_are_the_same_without_broadcasts(spark, tmp_path, settings, as_if_large):
+    views = [(user, item, item % 4, "pv", 0) for user in range(2, 30) for item in range(60) if item % user < 2]
+    data_dir = data_folder(tmp_path, behavior_log=numbered(views))
+    expected = tuples(item_recommendations(spark, data_dir, top=3))
+    settings({BROADCAST_ROWS_SETTING: "0", TASK_ROWS_SETTING: "100"})
+    # User 2 has seen every item.
+    assert [row[:2] for row in expected] == [(user, rank) for user in range(3, 30) for rank in (1, 2, 3)]
+    assert tuples(item_recommendations(spark, data_dir, top=3)) == expected
+
+
 def test_segments_gather_similar_users(spark, sample_dir, tmp_path):
     users = tuples(visitor_segments(spark, sample_dir, f"{tmp_path}/out"))
     counts = ", ".join(f"count(*) FILTER (behavior = '{behavior}')" for behavior in ("pv", "cart", "fav", "buy"))
