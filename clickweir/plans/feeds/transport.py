@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweir.functions.time import is_plausible, period_index
+from clickweir.operators.skew import Salting
 from clickweir.plans.events import having
-from clickweir.session import fresh_folder
+from clickweir.session import fresh_folder, tasks_for
 from clickweir.sources.files import Files
 from clickweir.sources.lines import number_lines
 from clickweir.sources.sinks import write_by_day, write_text_by_day
@@ -99,7 +100,7 @@ class BehaviorDedup(StreamJob):
         periods = self.events.partitions_of(batch)
         stored = self.events.read(periods, before=batch_id).withColumn("is_new", F.lit(False))
         copies = batch.withColumn("is_new", F.lit(True)).unionByName(stored)
-        firsts = copies.groupBy(*EVENT_COLUMNS).agg(F.min("seq").alias("seq"), F.bool_and("is_new").alias("is_new"))
+        firsts = _first_copies(_in_time_ranges(copies))
         self.events.append(firsts.where("is_new"), batch_id, periods)
         self.print(firsts.where("is_new").select(*self.events.columns).orderBy("seq"), "event")
 
@@ -107,6 +108,24 @@ class BehaviorDedup(StreamJob):
         return self.events.read()
 
 
+def _first_copies(copies: DataFrame) -> DataFrame:
+    return copies.groupBy(*EVENT_COLUMNS).agg(F.min("seq").alias("seq"), F.bool_and("is_new").alias("is_new"))
+
+
+def _in_time_ranges(copies: DataFrame) -> DataFrame:
+    """Give each task a stretch of event time with a bounded number of events, to group and to write.
+
+    Nearly all events are distinct, so grouping them ahead of the shuffle would hold a whole input split in memory
+    and save nothing. Only the events with enough copies to crowd a task are reduced first.
+    """
+    tasks = tasks_for(copies.sparkSession, copies.count())
+    if tasks == 1:
+        return copies
+    is_hot = Salting.of(copies, EVENT_COLUMNS).is_hot
+    thinned = copies.where(~is_hot).unionByName(_first_copies(copies.where(is_hot)))
+    return thinned.repartitionByRange(tasks, "ts", *[name for name in EVENT_COLUMNS if name != "ts"])
+
+
 def behavior_dedup_stream(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
     """Stream the behaviour archive through `BehaviorDedup` and return the first copies."""
     return BehaviorDedup.for_backlog(spark, **parameters).run_stored(data_dir)

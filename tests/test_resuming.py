@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from clickweir.cli import OK, OUT_OF_ORDER, main
 from clickweir.plans.ads.live import AdClicksByProvince, ad_blacklist_job, ad_cap_wall_clock_reset
 from clickweir.plans.ads.restatement import FraudRestatement
+from clickweir.plans.feeds.transport import BehaviorDedup
 from clickweir.plans.items.live import HotItems
 from clickweir.plans.logins.live import ConsecutiveFailures, FailingAccounts
 from clickweir.plans.marketing.live import InstallState, MarketingTotal
 from clickweir.plans.overview.live import AlertOutbox, ClosedWindows
 from clickweir.plans.visitors.live import EstimatedVisitors, RunningDailyVisitors, UniqueVisitors
 from clickweir.plans.web.live import SiteVisits, TopUrls
-from clickweir.session import BATCH_BYTES_SETTING
+from clickweir.session import BATCH_BYTES_SETTING, TASK_ROWS_SETTING
 from clickweir.sources.lines import stream_text
 from clickweir.sources.tables import LINES, SCHEMAS, stream_parquet
 from clickweir.streaming import backlog, tables
@@ -46,6 +47,18 @@ def test_a_table_rewritten_with_more_rows_gives_each_click_once(spark, tmp_path,
     assert sum(rows_by_file(tmp_path / "job").values()) == 90
 
 
+def test_a_large_batch_is_deduplicated_in_tasks_of_bounded_size(spark, tmp_path, settings, as_if_large, deliver):
+    settings({TASK_ROWS_SETTING: "50"})
+    events = [(user or None, 1, None, "pv", user // 400) for user in range(1_000)]
+    first, second = events[:600] + events[:1] * 300, events[::-1] + events[-1:] * 300
+    for rows in (first, second):
+        result = deliver(BehaviorDedup.create(spark, f"{tmp_path}/job"), rows)
+
+    arrived = first + second
+    assert tuples(result) == sorted((arrived.index(event) + 1, *event) for event in events)
+    assert max(rows_by_file(tmp_path / "job/events").values()) <= 100
+
+
 def test_a_followed_table_is_looked_at_again(spark, tmp_path, monkeypatch):
     later = [[(2, "1,ip,fail,5")], []]
 
