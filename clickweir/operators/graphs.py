@@ -109,13 +109,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8,
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    edges = materialize(edges.select("src", "dst", "share"), "edges")
-    uniform = (
-        edges.withColumn("node", F.explode(F.array("src", "dst")))
-        .groupBy("node")
-        .agg(F.max(F.col("node") == F.col("src")).alias("leads_on"))
-        .withColumns({"score": F.lit(1.0), "earlier": F.lit(0.0)})
-    )
+    nodes, edges = _numbered(materialize(edges.select("src", "dst", "share"), "edges"))
+    uniform = nodes.select("node", "leads_on", F.lit(1.0).alias("score"), F.lit(0.0).alias("earlier"))
     per_node = F.max("leads_on").alias("leads_on"), F.sum("score").alias("score"), F.max("earlier").alias("earlier")
     measures = {
         "nodes": F.count("*"),
@@ -135,4 +130,21 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8,
                 )
                 state = jumps.unionByName(inflow, allowMissingColumns=True).groupBy("node").agg(*per_node)
             state, seen = passes.save(state, **measures)
-    return state.select("node", (F.col("score") / (seen["total"] or 1.0)).alias("score"))
+    named = state.join(nodes.hint("merge"), "node", "left")
+    return named.select(F.col("name").alias("node"), (F.col("score") / (seen["total"] or 1.0)).alias("score"))
+
+
+def _numbered(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The nodes as `(name, leads_on, node)`, where `node` is a number, and the stored `edges` between those numbers.
+
+    Numbers are much cheaper than names such as URLs to hash, compare and shuffle at every step.
+    """
+    names = edges.withColumn("name", F.explode(F.array("src", "dst")))
+    described = names.groupBy("name").agg(F.max(F.col("name") == F.col("src")).alias("leads_on"))
+    number = F.when(F.col("name").isNotNull(), F.monotonically_increasing_id())
+    nodes = materialize(described.withColumn("node", number), "nodes")
+    numbered = edges
+    for end in ("src", "dst"):
+        numbers = nodes.select(F.col("name").alias(end), "node").hint("merge")
+        numbered = Salting.of(edges, [end]).join(numbered, numbers, "left").drop(end).withColumnRenamed("node", end)
+    return nodes, materialize(numbered, "numbered-edges")

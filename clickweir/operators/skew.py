@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from clickweir.session import parallelism, whole_setting
+from clickweir.session import parallelism, tasks_for, whole_setting
 
 MIN_SLICE_ROWS_SETTING = "spark.clickweir.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 2_000
@@ -122,12 +122,20 @@ class Salting:
         """Within a `with` block, a function that does the inner `join` of `many` without shuffling it again.
 
         `many` is salted, partitioned and sorted once, and cached. It should be a stored table, from which Spark can
-        rebuild what a lost executor held. Store the results before the block ends.
+        rebuild what a lost executor held. Store the results before the block ends. The other side is shuffled to
+        these partitions and hashed there, so no join sorts it or sends either side through the driver.
         """
-        on = self._join_keys()
-        placed = self._spread(many).repartition(parallelism(many.sparkSession), *on).sortWithinPartitions(*on).persist()
+        spark, on = many.sparkSession, self._join_keys()
+        tasks = max(tasks_for(spark, many.count()), spark.sparkContext.defaultParallelism)
+        placed = self._spread(many).repartition(tasks, *on).sortWithinPartitions(*on).persist()
+
+        def join(one: DataFrame) -> DataFrame:
+            # Without salts `one` may come partitioned by the keys already, and Spark would move `many` to match it.
+            matching = one if self.hot else one.repartition(tasks, *on)
+            return self._joined(placed, matching.hint("shuffle_hash"), "inner")
+
         try:
-            yield lambda one: self._joined(placed, one, "inner")
+            yield join
         finally:
             placed.unpersist()
 

@@ -25,8 +25,8 @@ from clickweir.operators.windows import (
     sliding_top,
     spells,
 )
-from clickweir.session import BROADCAST_ROWS_SETTING, LARGE_INPUT_BYTES_SETTING, materialize
-from tests.support import frame, plan_of, tuples
+from clickweir.session import BROADCAST_ROWS_SETTING, LARGE_INPUT_BYTES_SETTING, materialize, overridden
+from tests.support import broadcast_sizes, frame, plan_of, tuples
 
 EVENTS = "seq bigint, key bigint, ts timestamp, value bigint"
 
@@ -204,6 +204,17 @@ def test_repeated_joins_shuffle_only_the_small_side(spark, as_if_large, settings
         assert final_plan.count("ENSURE_REQUIREMENTS") == 1
 
 
+@pytest.mark.parametrize("key", ["id", "greatest(id, 4000)"])
+def test_repeated_joins_size_their_tasks_by_rows_and_broadcast_nothing(spark, key):
+    many = materialize(spark.range(5_000).selectExpr(f"{key} AS key", "id"))
+    salting = Salting.of(many, ["key"])
+    with overridden(spark, {"spark.sql.shuffle.partitions": "301"}), salting.repeated_joins(many) as join:
+        joined = join(many.groupBy("key").count())
+        assert broadcast_sizes(joined) == []
+        assert joined.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+        assert tuples(joined, "key", "id") == tuples(many)
+
+
 def test_group_totals_count_repeated_rows(spark):
     events = skewed_events() * 2
     totals = {history[0][1]: sum(event[3] for event in history) for history in histories(events)}
