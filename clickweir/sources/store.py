@@ -9,6 +9,7 @@ import json
 import math
 import uuid
 from collections import defaultdict
+from collections.abc import Sequence
 from datetime import date
 from itertools import accumulate
 
@@ -16,8 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweir.functions.time import utc_day
+from clickweir.session import overridden, tasks_for
 from clickweir.sources.files import Files
 from clickweir.sources.sinks import replace_partitions
+from clickweir.sources.sorting import sorted_by_file
 from clickweir.sources.tables import column_names, no_rows
 
 TARGET_FILE_BYTES = 256 << 20
@@ -26,6 +29,9 @@ TARGET_FILE_BYTES = 256 << 20
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 _COMPACTED = "compacted-"
 
+# Unless a task may keep several files open, Spark sorts all its rows by folder, even if they share one.
+_WRITE_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "2"}
+
 
 class CompactionError(RuntimeError):
     """A compaction was given up. The store is as it was."""
@@ -45,7 +51,8 @@ class EventStore:
 
     def append(self, events: DataFrame, number: int) -> None:
         """Add the load with this `number`. Adding it again changes nothing, even after a compaction."""
-        self._write(events.withColumn("event_day", utc_day("ts")), str(number))
+        dated, tasks = events.withColumn("event_day", utc_day("ts")), tasks_for(self._spark, events.count())
+        self._write(dated.repartitionByRange(tasks, "event_day", "seq") if tasks > 1 else dated, str(number), ["seq"])
 
     def read(self) -> DataFrame:
         """All events, with their `event_day`."""
@@ -61,7 +68,9 @@ class EventStore:
         name = _COMPACTED + uuid.uuid4().hex
         if crowded:
             old = self._load(crowded)
-            self._write(_one_task_per_file(old, {day: needed[day] for day in crowded}), name)
+            in_files = _one_task_per_file(old, {day: needed[day] for day in crowded})
+            with overridden(self._spark, _WRITE_WITHOUT_SORTING):
+                self._write(in_files, name)
             if self._checksums(old) != self._checksums(self._load({day: [name] for day in crowded})):
                 raise CompactionError(f"{name} does not hold the same rows as the loads that it read")
             self._commit(len(records), name, crowded)
@@ -83,9 +92,9 @@ class EventStore:
             for load in self._written.intersection(loads):
                 self._files.remove(self._folder(day, load))
 
-    def _write(self, events: DataFrame, load: str) -> None:
+    def _write(self, events: DataFrame, load: str, order: Sequence[str] = ()) -> None:
         placed = events.select(*column_names(self._schema), "event_day", F.lit(load).alias("load"))
-        replace_partitions(placed, self._path, "event_day", "load", regroup=False, order=["seq"])
+        replace_partitions(placed, self._path, "event_day", "load", regroup=False, order=order)
         self._written.add(load)
 
     def _records(self) -> list[dict]:
@@ -115,8 +124,10 @@ class EventStore:
     def _checksums(self, events: DataFrame) -> set[tuple]:
         """Per day, the number of rows and the sum of their hashes, which no order of the rows changes."""
         columns = column_names(self._schema)
-        row_hash = F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(20,0)")
-        return set(map(tuple, events.groupBy("event_day").agg(F.count("*"), F.sum(row_hash)).collect()))
+        row_hash = F.xxhash64(*columns, *map(F.isnull, columns))
+        # The signed halves of the hashes add up within 64 bits, which is much quicker than a sum of decimals.
+        halves = [F.sum(F.shiftright(bits, 32)) for bits in (row_hash, F.shiftleft(row_hash, 32))]
+        return set(map(tuple, events.groupBy("event_day").agg(F.count("*"), *halves).collect()))
 
     def _file_sizes(self, day: str, loads: list[str]) -> list[int]:
         return [size for load in loads for size in self._files.sizes(f"{self._folder(day, load)}/*.parquet")]
@@ -130,11 +141,11 @@ def _replaced(records: list[dict]) -> set[tuple[str, str]]:
 
 
 def _one_task_per_file(events: DataFrame, files: dict[str, int]) -> DataFrame:
-    """Spread the events of each day evenly over as many tasks of its own as it is to have `files`."""
+    """Spread the events of each day evenly over as many tasks of its own as it is to have `files`, each sorted."""
     tasks = {day: (end - count, count) for (day, count), end in zip(files.items(), accumulate(files.values()))}
     day = F.coalesce(F.col("event_day").cast("string"), F.lit(_NO_DAY))
     own = F.from_json(F.lit(json.dumps(tasks)), "map<string, array<int>>")[day]
-    return events.repartitionById(sum(files.values()), own[0] + F.pmod(F.hash("seq"), own[1]))
+    return sorted_by_file(events, sum(files.values()), own[0] + F.pmod(F.hash("seq"), own[1]), "seq")
 
 
 def _as_date(day: str) -> date | None:

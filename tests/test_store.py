@@ -2,14 +2,16 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from clickweir.cli import OK, main
 from clickweir.plans.feeds.store import behavior_store, event_store_compaction_job
+from clickweir.session import TASK_ROWS_SETTING
 from clickweir.sources import store as store_module
 from clickweir.sources.store import CompactionError, EventStore
 from clickweir.sources.tables import SCHEMAS
-from tests.support import data_folder, frame, query, tuples
+from tests.support import data_folder, frame, plan_of, query, tuples
 
 FIRST_DAY, SECOND_DAY = date(1970, 1, 1), date(1970, 1, 2)
 
@@ -60,6 +62,29 @@ def test_a_large_day_is_cut_into_files_near_the_target(store, append, tmp_path):
     assert store.read().count() == 605
 
 
+def test_large_loads_are_sorted_in_short_ranges_and_compacted_in_order(spark, append, settings, tmp_path):
+    settings({TASK_ROWS_SETTING: "50", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    store = behavior_store(spark, str(tmp_path))
+    for number in (1, 0):
+        append(store, number, *[0.000_001, 7, None, 86_400] * 150)
+    rows = tuples(store.read())
+    assert max(pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet")) <= 100
+
+    assert {day: after for day, (_, after) in store.compact().items()} == {FIRST_DAY: 1, SECOND_DAY: 1, None: 1}
+    assert len(rows) == 1_200 and tuples(store.read()) == rows
+    for path in tmp_path.rglob("*.parquet"):
+        seqs = pq.ParquetFile(path).read()["seq"].to_pylist()
+        assert seqs == sorted(seqs)
+
+
+def test_the_task_of_a_large_file_sorts_blocks_instead_of_rows(store, settings):
+    settings({TASK_ROWS_SETTING: "1"})
+    in_file = store_module._one_task_per_file(store.read().where(f"event_day = '{FIRST_DAY}'"), {str(FIRST_DAY): 1})
+    last_stage = plan_of(in_file).partition("Exchange")[0]
+    assert "Sort [first" in last_stage and "Sort [seq" not in last_stage
+    assert [row.seq for row in in_file.collect()] == [0, 1000]
+
+
 def test_rows_appended_during_a_compaction_stay(store, append, monkeypatch):
     commit = store._commit
     monkeypatch.setattr(store, "_commit", lambda *arguments: append(store, 2, 7) or commit(*arguments))
